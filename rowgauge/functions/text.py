@@ -18,12 +18,13 @@ _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_is_plainly_stripped(text), _as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_is_plainly_stripped(text), _as_column(text)).when(trimmed != "", trimmed)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -33,7 +34,8 @@ def or_empty(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty or white-space-only text; never null."""
-    return or_empty(strip(text)) == ""
+    trimmed = or_empty(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_starts_visibly(text), False).otherwise(trimmed == "")
 
 
 def normalize_key(text: Column | str) -> Column:
@@ -69,3 +71,17 @@ def shape_of(text: Column | str) -> Column:
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three consecutive code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def _is_plainly_stripped(text: Column | str) -> Column:
+    """True if both ends are visible ASCII. Testing that costs a quarter of a ``btrim`` with 29 characters."""
+    last_byte = F.substring(F.call_function("binary", text), -1, 1)
+    return _starts_visibly(text) & _starts_visibly(F.call_function("string", last_byte))
+
+
+def _starts_visibly(text: Column | str) -> Column:
+    return _as_column(text).between("!", "~")
+
+
+def _as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

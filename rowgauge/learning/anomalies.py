@@ -104,4 +104,5 @@ def _surprises(cells: DataFrame) -> DataFrame:
 
 def _reason(pairs: Sequence[tuple[str, str]]) -> Column:
     first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs, strict=True))
-    return F.format_string("%s %s with %s %s: seen %d times, expected %.0f", first, "a", second, "b", "count", "expected")
+    wording = "%s %s with %s %s: seen %d, expected %.0f"
+    return F.format_string(wording, first, "a", second, "b", "count", "expected")

@@ -19,8 +19,6 @@ from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.output import JSON, OutputFolder
 
-PAIRS_SCHEMA = "pair_id bigint, left_row_id bigint, right_row_id bigint, is_match boolean, reviewed_at timestamp_ntz"
-
 # The gap between two dates, and the relative gap between two amounts, at which closeness falls to 1/e.
 _DAY_SCALE = 7.0
 _AMOUNT_SCALE = 0.05
@@ -48,9 +46,8 @@ def score_pairs(deals: DataFrame, pairs: DataFrame, test_from: date) -> DataFram
     if train.agg(F.min("label") < F.max("label")).first()[0]:
         compared = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(train).transform(compared)
         probability = vector_to_array("probability")[1]
-    return compared.select(
-        "pair_id", "split", "is_match", probability.alias("match_probability"), (probability >= 0.5).alias("predicted_match")
-    )
+    scored = compared.select("pair_id", "split", "is_match", probability.alias("match_probability"))
+    return scored.withColumn("predicted_match", F.col("match_probability") >= 0.5)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

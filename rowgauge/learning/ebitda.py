@@ -54,8 +54,8 @@ def predict_ebitda(deals: DataFrame, rules: RuleSet, test_from: date) -> DataFra
     levels = ("focus_area", "industry", "overall")
     margins = materialize(_median_margins(rows.where(in_split(TRAIN)), levels))
     for level in levels:
-        of_level = margins.where(F.col("level") == level)
-        rows = attach(rows, of_level.select(F.col("peers").alias(level), F.col("median").alias(f"{level}_margin")), [level])
+        of_level = margins.where(F.col("level") == level).select("peers", "median")
+        rows = attach(rows, of_level.toDF(level, f"{level}_margin"), [level])
     margin = F.coalesce(*(f"{level}_margin" for level in levels))
     return rows.select("row_id", "split", "ebitda_usd", (margin * F.col("revenue_usd")).alias("predicted_ebitda_usd"))
 
@@ -72,8 +72,9 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 def _median_margins(train: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     margin = F.rint(F.col("ebitda_usd") / F.col("revenue_usd") * _MARGIN_STEPS) / _MARGIN_STEPS
+    groups = as_rows(((F.lit(level), F.col(level)) for level in levels), "level", "peers")
     counts = (
-        train.select(as_rows(((F.lit(level), F.col(level)) for level in levels), "level", "peers"), margin.alias("margin"))
+        train.select(groups, margin.alias("margin"))
         .where(F.isnotnull("peers"))
         .groupBy("level", "peers", "margin")
         .agg(F.count("*").alias("records"))

@@ -41,11 +41,13 @@ def predict_focus_areas(deals: DataFrame, rules: RuleSet, test_from: date) -> Da
     rows = standardize(deals, rules.aliases, ["industry", "focus_area"])
     rows, allowed = rules.allowed.contains(rows, {"focus_area": F.col("focus_area")})
     known = F.when(allowed["focus_area"], F.col("focus_area")).alias("known_focus_area")
-    words = F.concat(_words("company_name"), _words("notes"), F.array(F.concat(F.lit("industry:"), or_empty("industry"))))
-    rows = spill(rows.select("row_id", split_by_sourcing(allowed["focus_area"], test_from), known, words.alias("words")))
+    industry = F.array(F.concat(F.lit("industry:"), or_empty("industry")))
+    words = F.concat(_words("company_name"), _words("notes"), industry).alias("words")
+    rows = spill(rows.select("row_id", split_by_sourcing(allowed["focus_area"], test_from), known, words))
     areas = _learned_areas(rows)
     if areas:
-        hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True).transform(rows)
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+        hashed = hashing.transform(rows)
         label = F.array_position(F.lit(areas), F.col("known_focus_area")) - 1.0
         rows = NaiveBayes(smoothing=0.3).fit(hashed.where(in_split(TRAIN)).withColumn("label", label)).transform(hashed)
         predicted = F.get(F.lit(areas), F.col("prediction").cast("int"))

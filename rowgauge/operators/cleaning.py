@@ -15,12 +15,14 @@ from rowgauge.functions.text import EMAIL_PATTERN, matches_whole, or_empty, stri
 from rowgauge.operators.duplicates import keep_first, with_key
 from rowgauge.operators.scoring import score_records
 from rowgauge.rules import Flag, Lookup, Matches, RuleSet
-from rowgauge.scale.joins import union_all
+from rowgauge.scale.ordering import numbered
 
 TRIM_STEP = "whitespace_trim"
 STANDARDIZE_STEP = "standardization"
 DATE_STEP = "date_parse"
 
+_LOG_COUNTS = ("records_changed", "records_flagged")
+
 
 def trim_text(df: DataFrame) -> DataFrame:
     """Strip every text column. Text that is then empty becomes null, as does NaN."""
@@ -39,13 +41,9 @@ def standard_forms(df: DataFrame, aliases: Lookup, names: Sequence[str]) -> tupl
     A blank gives null. A value without an alias is kept, in title case.
     """
     fields = Fields(df)
-    spellings = {name: f"_spelling_{number}" for number, name in enumerate(names)}
-    df = df.withColumns({spelling: F.lower(strip(fields.text(name))) for name, spelling in spellings.items()})
-    df, found = aliases.get(df, {name: F.col(spelling) for name, spelling in spellings.items()})
-    return df, {
-        name: F.when(F.col(spelling) != "", F.coalesce(found[name], title_case(spelling)))
-        for name, spelling in spellings.items()
-    }
+    spellings = {name: F.lower(strip_to_null(fields.text(name))) for name in names}
+    df, found = aliases.get(df, spellings)
+    return df, {name: F.coalesce(found[name], title_case(spelling)) for name, spelling in spellings.items()}
 
 
 def flag_emails(df: DataFrame, name: str) -> DataFrame:
@@ -69,7 +67,8 @@ def add_flags(df: DataFrame, flags: Mapping[str, Flag]) -> DataFrame:
 
 def tidy(df: DataFrame, rules: RuleSet) -> DataFrame:
     """The steps that rewrite text: trim all of it, then standardize the categories."""
-    return standardize(trim_text(df), rules.aliases, rules.category_fields)
+    others = _trimmed(Fields(df), [name for name in df.columns if name not in rules.category_fields])
+    return standardize(df, rules.aliases, rules.category_fields).withColumns(others)
 
 
 def clean_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
@@ -95,46 +94,42 @@ def remediate_and_score(df: DataFrame, rules: RuleSet) -> DataFrame:
     return keep_first(score_records(clean_rows(df, rules), rules), rules)
 
 
-def audit_log(df: DataFrame, rules: RuleSet, cleaned: DataFrame | None = None) -> DataFrame:
+def audit_log(df: DataFrame, rules: RuleSet) -> DataFrame:
     """How many rows each step of :func:`remediate` changes or flags, numbered by ``step_no``.
 
     Trims, standardizations and invalid emails count over all input rows, flags over the surviving
-    ones. A trim that changes nothing is not listed. Pass the ``cleaned`` rows if they are saved
-    already; no shuffle is needed then.
+    ones. A trim that changes nothing is not listed.
     """
+    return finish_log(input_log(df, rules), remediate(df, rules), rules)
+
+
+def input_log(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """The part of the audit log that one scan of the input gives. It counts every row as a duplicate."""
     traced, changes = _trace(df, rules)
-    trimmed = Fields(traced)
+    trimmed, unused = Fields(traced), F.lit(None)
     entries = [
-        (step if step == TRIM_STEP else f"{name}_{step}", name, F.count_if(_differ(old, new)), F.lit(0))
+        (step if step == TRIM_STEP else f"{name}_{step}", name, F.count_if(_differ(old, new)), unused)
         for (step, name), (old, new) in changes.items()
     ]
-    changing = len(entries)
     for name in rules.email_fields:
-        entries.append(("email_validation_flag", name, F.count_if(Matches(name, EMAIL_PATTERN).fails(trimmed)), F.lit(0)))
-    entries.append(("duplicate_flagging", "+".join(rules.duplicate_key.fields), F.count("*"), -F.count("*")))
+        entries.append(("email_validation_flag", name, unused, F.count_if(Matches(name, EMAIL_PATTERN).fails(trimmed))))
+    entries.append((*_duplicate_step(rules), unused, F.count("*")))
+    return traced.select(_log_rows(entries, first_place=1 - len(entries)))
+
+
+def finish_log(started: DataFrame, cleaned: DataFrame, rules: RuleSet) -> DataFrame:
+    """Complete an :func:`input_log` from the cleaned rows: they are no duplicates, and they carry the flags."""
+    unused = F.lit(None)
+    entries = [(*_duplicate_step(rules), unused, -F.count("*"))]
     for name, flag in rules.flags.items():
-        entries.append((flag.log_step, flag.log_field, F.lit(0), F.count_if(column(name) != "")))
-
-    steps, names, of_input, of_output = zip(*entries, strict=True)
-    cleaned = remediate(df, rules) if cleaned is None else cleaned
-    sides = union_all([traced.agg(F.array(*of_input).alias("input")), cleaned.agg(F.array(*of_output).alias("output"))])
-    counts = F.zip_with(F.max("input"), F.max("output"), lambda before, after: before + after)
-    is_change = F.lit([number < changing for number in range(len(entries))])
-    log = F.arrays_zip(
-        F.lit(list(steps)).alias("step"), F.lit(list(names)).alias("field"), is_change.alias("is_change"), "records"
-    )
-    listed = F.filter(log, lambda entry: (entry["step"] != TRIM_STEP) | (entry["records"] > 0))
-    return (
-        sides.agg(counts.alias("records"))
-        .select(F.posexplode(listed))
-        .select(
-            (F.col("pos") + 1).alias("step_no"),
-            "col.step",
-            "col.field",
-            F.when(F.col("col.is_change"), F.col("col.records")).alias("records_changed"),
-            F.when(~F.col("col.is_change"), F.col("col.records")).alias("records_flagged"),
-        )
+        entries.append((flag.log_step, flag.log_field, unused, F.count_if(column(name) != "")))
+    log = (
+        started.unionByName(cleaned.select(_log_rows(entries, first_place=0)))
+        .groupBy("place", "step", "field")
+        .agg(*(F.sum(name).alias(name) for name in _LOG_COUNTS))
+        .where((F.col("step") != TRIM_STEP) | (F.col("records_changed") > 0))
     )
+    return numbered(log, ["place"], "step_no").select("step_no", "step", "field", *_LOG_COUNTS)
 
 
 def change_history(df: DataFrame, rules: RuleSet) -> DataFrame:
@@ -147,8 +142,13 @@ def change_history(df: DataFrame, rules: RuleSet) -> DataFrame:
     for name in rules.date_fields:
         unreadable = F.when(F.isnull(trimmed.day(name)), trimmed.text(name))
         changes[DATE_STEP, name] = (unreadable, F.lit(None).cast("string"))
-    rows = ((F.lit(step), F.lit(name), old, new) for (step, name), (old, new) in changes.items())
-    cells = traced.select(*map(column, rules.position), as_rows(rows, "step", "field", "old_value", "new_value"))
+    entries = [
+        F.when(_differ(old, new), F.array(F.lit(step), F.lit(name), old, new))
+        for (step, name), (old, new) in changes.items()
+    ]
+    names = ["step", "field", "old_value", "new_value"]
+    parts = (F.get("_change", place).alias(name) for place, name in enumerate(names))
+    cells = traced.withColumn("_change", F.explode(F.array(*entries))).where(F.isnotnull("_change"))
     # Survivors are joined by position, which no two rows share, rather than by the skewed key.
     survivors = (
         with_key(tidy(df, rules), rules)
@@ -157,7 +157,7 @@ def change_history(df: DataFrame, rules: RuleSet) -> DataFrame:
         .select("_survivor")
     )
     return (
-        cells.where(_differ(F.col("old_value"), F.col("new_value")))
+        cells.select(*map(column, rules.position), *parts)
         .join(survivors, rules.row_position() == F.col("_survivor"), "left")
         .withColumn("survived", F.isnotnull("_survivor"))
         .where(F.col("survived") | (F.col("step") != DATE_STEP))
@@ -165,6 +165,19 @@ def change_history(df: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def _duplicate_step(rules: RuleSet) -> tuple[str, str]:
+    return "duplicate_flagging", "+".join(rules.duplicate_key.fields)
+
+
+def _log_rows(entries: Sequence[tuple[str, str, Column, Column]], first_place: int) -> Column:
+    """Log entries as rows. Their ``place`` orders them around the removal of duplicates, which has 0."""
+    rows = (
+        (F.lit(place), F.lit(step), F.lit(name), changed, flagged)
+        for place, (step, name, changed, flagged) in enumerate(entries, first_place)
+    )
+    return as_rows(rows, "place", "step", "field", *_LOG_COUNTS)
+
+
 def _trace(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, dict[tuple[str, str], tuple[Column, Column]]]:
     """The trimmed rows, and on them each text cell before and after a step, by step and field."""
     fields = Fields(df)

@@ -39,7 +39,9 @@ def approx_quantiles(
     fields = Fields(df)
     fractions, accuracy = F.lit([percentile / 100 for percentile in percentiles]), math.ceil(4 / rank_error)
     values = {name: fields.value(name).cast("double") for name in names}
-    rows = ((F.lit(name), F.count(value), F.percentile_approx(value, fractions, accuracy)) for name, value in values.items())
+    rows = (
+        (F.lit(name), F.count(value), F.percentile_approx(value, fractions, accuracy)) for name, value in values.items()
+    )
     return (
         df.groupBy(*by)
         .agg(as_rows(rows, "field", "value_count", "estimates"))

@@ -7,7 +7,7 @@ samples, and every score is arithmetic on them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -167,6 +167,14 @@ def figures(dimension: str) -> list[Column]:
     return [*named, round_tenths(_pass_rate(dimension)).alias(f"{dimension}_pct")]
 
 
+def pass_rates(found: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables' tallies side by side: per ``dimension`` and ``item``, each one's rounded pass rate."""
+    rate = F.coalesce(*(F.when(F.col("dimension") == name, round_tenths(_pass_rate(name))) for name in DIMENSIONS))
+    rates = union_all(rows.select("dimension", "item", rate.alias(name)) for name, rows in found.items())
+    rules = rates.where(F.col("dimension") != SIZE).groupBy("dimension", "item")
+    return rules.agg(*(F.max(name).alias(name) for name in found))
+
+
 def is_standard(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
     """For each of the category fields that ``df`` has, whether its stripped value is allowed."""
     fields = Fields(df)

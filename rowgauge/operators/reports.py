@@ -18,6 +18,7 @@ from rowgauge.operators.profiling import ACCURACY, COMPLETENESS, CONSISTENCY, SC
 from rowgauge.rules import RuleSet
 from rowgauge.scale.background import Background
 from rowgauge.scale.joins import union_all
+from rowgauge.scale.ordering import numbered
 from rowgauge.scale.scratch import materialize
 
 TARGET_SCORE = 95
@@ -83,10 +84,11 @@ def report_figures(report: DataFrame) -> DataFrame:
         items = F.col(section) if isinstance(kind, MapType) else F.create_map(F.lit(""), section)
         entry = kind.valueType if isinstance(kind, MapType) else kind
         metrics = [field.name for field in entry if isinstance(field.dataType, NumericType)]
-        return F.transform_values(
-            items,
-            lambda _, item: F.map_from_arrays(F.lit(metrics), F.array(*(item[name].cast("double") for name in metrics))),
-        )
+
+        def numbers(_: Column, item: Column) -> Column:
+            return F.map_from_arrays(F.lit(metrics), F.array(*(item[name].cast("double") for name in metrics)))
+
+        return F.transform_values(items, numbers)
 
     sections = as_rows(((F.lit(name), numbers_by_item(name)) for name in report.columns), "section", "items")
     return (
@@ -99,10 +101,8 @@ def report_figures(report: DataFrame) -> DataFrame:
 
 def completeness_ranking(completeness: DataFrame) -> DataFrame:
     """A completeness table, one row per field, with ``label``, ``rank_no`` from the worst, and ``status``."""
-    entry = F.struct("completeness_pct", label_of("field").alias("label"), F.struct(*completeness.columns).alias("row"))
-    ranked = completeness.select(F.posexplode(F.sort_array(F.collect_list(entry))))
-    rank = (F.col("pos") + 1).alias("rank_no")
-    return ranked.select("col.row.*", "col.label", rank, _status(F.col("col.completeness_pct")))
+    ranked = numbered(completeness.withColumn("label", label_of("field")), ["completeness_pct", "label"])
+    return ranked.select("*", _status(F.col("completeness_pct")))
 
 
 def consistency_breakdown(consistency: DataFrame) -> DataFrame:
@@ -119,12 +119,13 @@ def compare_scorecards(before: DataFrame, after: DataFrame, target: float = TARG
     return (
         _side_by_side(before=before, after=after)
         .select(as_rows(rows, "metric", "score_before", "score_after"))
-        .withColumns({"delta": round_tenths(score_after - F.col("score_before")), "meets_target": score_after >= target})
+        .withColumn("delta", round_tenths(score_after - F.col("score_before")))
+        .withColumn("meets_target", score_after >= target)
     )
 
 
 def remediation_impact(before: DataFrame, after: DataFrame, log: DataFrame) -> DataFrame:
-    """What cleaning achieved, in one row, from the scorecards around it and its audit log."""
+    """What cleaning achieved, in one row, from the scorecards around it and its log of changes."""
     corrections = log.where(F.col("step").endswith(STANDARDIZE_STEP)).agg(
         F.count_if(F.col("records_changed") > 0).cast("int").alias("fields_standardized"),
         F.zeroifnull(F.sum("records_changed")).alias("values_corrected"),
@@ -146,7 +147,8 @@ def remediation_impact(before: DataFrame, after: DataFrame, log: DataFrame) -> D
 def _spelling_findings(df: DataFrame, rules: RuleSet) -> DataFrame:
     counts = materialize(categories.value_counts(df, rules))
     examples = categories.invalid_examples(counts, rules).groupBy("field").agg(_by_rank("value"))
-    findings = union_all([categories.cardinality(counts, rules, Fields(df).present(rules.spelling_count_fields)), examples])
+    spellings = categories.cardinality(counts, rules, Fields(df).present(rules.spelling_count_fields))
+    findings = union_all([spellings, examples])
     return findings.withColumnRenamed("field", "item").withColumn("dimension", F.lit(CONSISTENCY))
 
 

@@ -45,6 +45,10 @@ DEAL_FIELDS = (
 )
 TEXT_FIELDS = tuple(name for name in DEAL_FIELDS if name not in AMOUNT_FIELDS)
 
+# The fields that count towards completeness: those that a deal must have, and those that it should.
+CRITICAL_FIELDS = ("deal_id", "company_name", "industry", "deal_type", "deal_stage", "deal_owner", "date_sourced")
+IMPORTANT_FIELDS = ("focus_area", "source", *AMOUNT_FIELDS, "primary_contact", "contact_email")
+
 # A deal as exported, as stored with its position, and as the change feed delivers it.
 DEAL_SCHEMA = StructType(
     [StructField(name, DoubleType() if name in AMOUNT_FIELDS else StringType()) for name in DEAL_FIELDS]
@@ -60,6 +64,19 @@ DEAL_UPDATE_SCHEMA = StructType(
     ]
 )
 
+# The tables of the CRM by name.
+TABLE_SCHEMAS: dict[str, StructType | str] = {
+    "crm_deals": STORED_DEAL_SCHEMA,
+    "deal_updates": DEAL_UPDATE_SCHEMA,
+    "export_lines": "file_id bigint, line_no bigint, record_text string",
+    "review_fixes": "fix_id bigint, row_id bigint, field_name string, new_value string, fixed_at timestamp_ntz",
+    "reviewed_pairs": (
+        "pair_id bigint, left_row_id bigint, right_row_id bigint, is_match boolean, reviewed_at timestamp_ntz"
+    ),
+    "allowed_values": "field_name string, allowed_value string, parent_industry string",
+    "value_aliases": "field_name string, dirty string, clean string",
+}
+
 # The standard values of each category field, and the other spellings known for each of them.
 STANDARD_VALUES: dict[str, dict[str, tuple[str, ...]]] = {
     "industry": {
@@ -137,8 +154,8 @@ def deal_rules(
     return RuleSet(
         position=("row_id",),
         duplicate_key=DuplicateKey(normalized=("company_name",), exact=("date_sourced",)),
-        critical_fields=("deal_id", "company_name", "industry", "deal_type", "deal_stage", "deal_owner", "date_sourced"),
-        important_fields=("focus_area", "source", *AMOUNT_FIELDS, "primary_contact", "contact_email"),
+        critical_fields=CRITICAL_FIELDS,
+        important_fields=IMPORTANT_FIELDS,
         category_fields=tuple(STANDARD_VALUES),
         allowed=_allowed(allowed_values),
         aliases=_aliases(value_aliases),

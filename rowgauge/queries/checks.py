@@ -7,16 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rowgauge.plans.sql_checks import DealChecks, publish_checks
-from rowgauge.queries.data import ALLOWED, read_deals, read_rules
-from rowgauge.scale.scratch import scratch_folder
+from rowgauge.presets.deals import STORED_DEAL_SCHEMA
+from rowgauge.queries.data import ALLOWED, read_deals, read_rules, table_path
+from rowgauge.sources.storage import Folder
 
 IDS_PER_PAGE = 500
 
 
 def run_sql_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deals into a catalog table, publish the twelve checks on it as views, and count their rows."""
+    """Register the deals as a catalog table, publish the twelve checks on it as views, and count their rows.
+
+    The table is external, so nothing is copied.
+    """
     table = f"crm_deals_{uuid.uuid4().hex[:12]}"
-    read_deals(spark, data_dir).write.saveAsTable(table, "parquet", path=scratch_folder(spark, "deals"))
+    location = Folder(spark, table_path(data_dir, "crm_deals")).location()
+    spark.catalog.createTable(table, location, "parquet", STORED_DEAL_SCHEMA)
     return publish_checks(spark, table, read_rules(spark, data_dir, ALLOWED)).drop("view_name")
 
 

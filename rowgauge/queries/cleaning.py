@@ -77,9 +77,9 @@ def cell_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def remediation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on what cleaning achieves: rows removed, values corrected and points gained."""
     rules = read_rules(spark, data_dir, ALLOWED, ALIASES)
-    deals = read_deals(spark, data_dir).select(*dict.fromkeys(rules.position + rules.scored_fields + rules.cleaning_fields))
-    cleaned = spill(cleaning.remediate(deals, rules))
-    log = cleaning.audit_log(deals.select(*rules.position, *rules.cleaning_fields), rules, cleaned)
+    deals = read_deals(spark, data_dir).select(*rules.position, *rules.judged_fields)
+    cleaned = spill(cleaning.remediate(deals, rules).select(deals.columns))
+    log = cleaning.input_log(deals.select(*rules.position, *rules.cleaning_fields), rules)
     return reports.remediation_impact(scorecard(deals, rules), scorecard(cleaned, rules), log)
 
 
@@ -108,7 +108,7 @@ def remediate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = keep_first_counted(cleaning.clean_rows(events, rules), rules).drop(*rules.duplicate_key.names)
     with fresh_output(spark, "events").commit() as commit:
         cleaned = commit.replace("cleaned", survivors).result()
-        commit.replace("audit_log", cleaning.audit_log(events, rules, cleaned), JSON)
+        commit.replace("audit_log", cleaning.finish_log(cleaning.input_log(events, rules), cleaned, rules), JSON)
     day = F.col("ts").cast("date").alias("event_day")
     return cleaned.select("event_id", day, "user_id", "event_type", "value", "props", "copies_dropped", *rules.flags)
 

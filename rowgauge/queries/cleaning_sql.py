@@ -84,7 +84,8 @@ _ISSUES = [
 ]
 
 MANUAL_REVIEW_QUEUE = f"WITH cleaned AS {sql.CLEANED_DEALS} " + sql.stacked(
-    f"SELECT row_id, '{issue}' AS issue, '{name}' AS field, deal_id, company_name, deal_owner FROM cleaned WHERE {fault}"
+    f"""SELECT row_id, '{issue}' AS issue, '{name}' AS field, deal_id, company_name, deal_owner
+        FROM cleaned WHERE {fault}"""
     for issue, name, fault in _ISSUES
 )
 
@@ -118,7 +119,7 @@ REMEDIATE_EVENTS = f"""
         SELECT event_id, ts, user_id,
             CASE kind WHEN '' THEN NULL WHEN 'signup' THEN 'Sign-Up' WHEN 'view' THEN 'Page View'
                 ELSE {sql.title("kind")} END AS event_type,
-            CASE WHEN NOT isnan(value) THEN value END AS value, nullif({sql.strip("props")}, '') AS props
+            {sql.nan_to_null("value")} AS value, nullif({sql.strip("props")}, '') AS props
         FROM (SELECT *, {sql.key_of("event_type")} AS kind FROM events))
     SELECT event_id, ts::DATE AS event_day, user_id, event_type, value, props,
         count(*) OVER (PARTITION BY event_id) - 1 AS copies_dropped,

@@ -6,12 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgauge.learning.duplicate_matcher import PAIRS_SCHEMA
-from rowgauge.operators.review import FIXES_SCHEMA
-from rowgauge.presets.deals import DEAL_SCHEMA, DEAL_UPDATE_SCHEMA, STORED_DEAL_SCHEMA, deal_rules
+from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS, deal_rules
 from rowgauge.rules import RuleSet
 from rowgauge.scale.scratch import scratch_folder
-from rowgauge.sources.exports import LINES_SCHEMA, Exports
+from rowgauge.session import TUNING, fill_in
+from rowgauge.sources.exports import Exports
 from rowgauge.sources.output import OutputFolder
 
 # The day that stands in for today, so that a query gives the same result whenever it runs.
@@ -22,21 +21,20 @@ BATCHES = 3
 
 ALLOWED, ALIASES = "allowed_values", "value_aliases"
 
-_SCHEMAS = {
-    "crm_deals": STORED_DEAL_SCHEMA,
-    "deal_updates": DEAL_UPDATE_SCHEMA,
-    "export_lines": LINES_SCHEMA,
-    "review_fixes": FIXES_SCHEMA,
-    "reviewed_pairs": PAIRS_SCHEMA,
-    ALLOWED: "field_name string, allowed_value string, parent_industry string",
-    ALIASES: "field_name string, dirty string, clean string",
-}
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or a folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with its declared schema if it is a CRM table."""
-    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the folder, with its declared schema if it is a CRM table.
+
+    Every named query starts here, so this is also where a session gets the tuning that it left unset.
+    """
+    fill_in(spark, TUNING)
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:

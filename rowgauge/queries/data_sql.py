@@ -119,7 +119,9 @@ def tenths(value: str) -> str:
 
 def band(score: str) -> str:
     """The label of a score's band."""
-    return f"(CASE WHEN {score} < 50 THEN '<50' WHEN {score} < 75 THEN '50-75' WHEN {score} < 90 THEN '75-90' ELSE '90+' END)"
+    return f"""(
+        CASE WHEN {score} < 50 THEN '<50' WHEN {score} < 75 THEN '50-75' WHEN {score} < 90 THEN '75-90'
+            ELSE '90+' END)"""
 
 
 def cells(table: str, names: Iterable[str], others: str = "row_id") -> str:
@@ -127,9 +129,14 @@ def cells(table: str, names: Iterable[str], others: str = "row_id") -> str:
     return "(" + stacked(f"SELECT {others}, '{name}' AS field, {name} AS value FROM {table}" for name in names) + ")"
 
 
+def nan_to_null(name: str) -> str:
+    """The number, or null for NaN. DuckDB may fold ``isnan`` away, as Parquet statistics leave NaN out."""
+    return f"(CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END)"
+
+
 def without_nan(table: str) -> str:
     """The table with NaN amounts as null."""
-    amounts = listed(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in AMOUNTS)
+    amounts = listed(f"{nan_to_null(name)} AS {name}" for name in AMOUNTS)
     return f"(SELECT * REPLACE ({amounts}) FROM {table})"
 
 
@@ -142,14 +149,16 @@ REVERSED = f"coalesce({day('date_reviewed')} < {day('date_sourced')}, false)"
 FUTURE = "coalesce(" + " OR ".join(f"{day(name)} > {AUDIT_DATE}" for name in DATES) + ", false)"
 REVENUE_OUTLIER = "coalesce(revenue_usd NOT BETWEEN 1000000 AND 200000000, false)"
 
-# Each accuracy check as the rows that pass it and the rows that it judges.
-CHECKS = {
-    "email_format": (count(valid_email("contact_email")), count("contact_email <> ''")),
-    "date_sequence_sourced_reviewed": (count(f"NOT {REVERSED}"), "count(*)"),
-    "no_future_dates": (count(f"NOT {FUTURE}"), "count(*)"),
-    "ebitda_vs_revenue": (count("coalesce(abs(ebitda_usd) <= revenue_usd, true)"), "count(*)"),
-    "revenue_range": (count(f"NOT {REVENUE_OUTLIER}"), "count(*)"),
-}
+# Each rule on single rows: its dimension and name, the rows that pass, the rows it judges, and its columns.
+RULES = [
+    *(("completeness", name, count(f"NOT {blank(name)}"), "count(*)", [name]) for name in SCORED),
+    *(("consistency", name, count(allowed(name, strip(name))), f"count({name})", [name]) for name in CATEGORIES),
+    ("accuracy", "email_format", count(valid_email("contact_email")), count("contact_email <> ''"), ["contact_email"]),
+    ("accuracy", "date_sequence_sourced_reviewed", count(f"NOT {REVERSED}"), "count(*)", DATES),
+    ("accuracy", "no_future_dates", count(f"NOT {FUTURE}"), "count(*)", DATES),
+    ("accuracy", "ebitda_vs_revenue", count("coalesce(abs(ebitda_usd) <= revenue_usd, true)"), "count(*)", AMOUNTS[:2]),
+    ("accuracy", "revenue_range", count(f"NOT {REVENUE_OUTLIER}"), "count(*)", ["revenue_usd"]),
+]
 
 
 def trimmed(table: str) -> str:
@@ -160,7 +169,8 @@ def trimmed(table: str) -> str:
 
 def tidied(table: str) -> str:
     """The table trimmed and with standardized categories."""
-    return f"(SELECT * REPLACE ({listed(f'{standardized(name)} AS {name}' for name in CATEGORIES)}) FROM {trimmed(table)})"
+    categories = listed(f"{standardized(name)} AS {name}" for name in CATEGORIES)
+    return f"(SELECT * REPLACE ({categories}) FROM {trimmed(table)})"
 
 
 def flagged(table: str) -> str:
@@ -196,8 +206,9 @@ def scored(table: str) -> str:
     filled = " + ".join(f"({name} IS NOT NULL)::INT" for name in SCORED)
     standard = " + ".join(f"{allowed(name, strip(name))}::INT" for name in CATEGORIES if name != "focus_area")
     email = f"coalesce(contact_email = '' OR {valid_email('contact_email')}, true)::INT"
+    weighted = "completeness * 0.4::DOUBLE + consistency * 0.3::DOUBLE + accuracy * 0.3::DOUBLE"
     return f"""(
-        SELECT *, {tenths("completeness * 0.4::DOUBLE + consistency * 0.3::DOUBLE + accuracy * 0.3::DOUBLE")} AS quality_score
+        SELECT *, {tenths(weighted)} AS quality_score
         FROM (
             SELECT *, {percent(filled, "14")} AS completeness, {percent(standard, "4")} AS consistency,
                 {percent(f"{email} + (NOT {REVERSED})::INT", "2")} AS accuracy
@@ -210,7 +221,9 @@ def scorecard_from(rates: dict[str, list[str]], rows: str, by: str = "") -> str:
         f"round_even(list_avg([{listed(f'round_even({rate} * 10, 0)' for rate in found)}]), 0) / 10 AS {dimension}"
         for dimension, found in rates.items()
     )
-    composite = "completeness * 0.3::DOUBLE + consistency * 0.3::DOUBLE + accuracy * 0.25::DOUBLE + uniqueness * 0.15::DOUBLE"
+    composite = (
+        "completeness * 0.3::DOUBLE + consistency * 0.3::DOUBLE + accuracy * 0.25::DOUBLE + uniqueness * 0.15::DOUBLE"
+    )
     group = f"{by}, " if by else ""
     return f"""
         SELECT {group}total_records, {tenths(composite)} AS composite_score, {listed(rates)}
@@ -226,18 +239,25 @@ def scorecard(table: str, by: str = "", within: str = "", *, headed: bool = Fals
     def given(names: list[str], rate: str) -> str:
         return f"(CASE WHEN list_has_all(any_value(header), {names}) THEN {rate} END)" if headed else rate
 
-    needs = [["contact_email"], DATES, DATES, ["ebitda_usd", "revenue_usd"], ["revenue_usd"]]
-    standard = {name: percent(count(allowed(name, strip(name))), f"count({name})") for name in CATEGORIES}
-    rates = {
-        "completeness": [given([name], percent(count(f"NOT {blank(name)}"), "count(*)")) for name in SCORED],
-        "consistency": [given([name], f"coalesce({rate}, 0)") for name, rate in standard.items()],
-        "accuracy": [given(names, f"coalesce({percent(*check)}, 0)") for names, check in zip(needs, CHECKS.values())],
-        "uniqueness": [given(["company_name", "date_sourced"], percent(count("copies = 1"), "count(*)"))],
-    }
+    rates: dict[str, list[str]] = {}
+    for dimension, _, passed, judged, names in RULES:
+        rates.setdefault(dimension, []).append(given(names, f"coalesce({percent(passed, judged)}, 0)"))
+    rates["uniqueness"] = [given(["company_name", "date_sourced"], percent(count("copies = 1"), "count(*)"))]
     key = f"{within}, {KEY}" if within else KEY
     return scorecard_from(rates, f"(SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {table})", by)
 
 
+def comparison(before: str, after: str) -> str:
+    """Two scorecards side by side, one row per score."""
+    scores = """
+        unnest(['Composite', 'Completeness', 'Consistency', 'Accuracy', 'Uniqueness']) AS metric,
+        unnest([composite_score, completeness, consistency, accuracy, uniqueness])"""
+    return f"""
+        SELECT *, {tenths("score_after - score_before")} AS delta, score_after >= 95 AS meets_target
+        FROM (SELECT {scores} AS score_before FROM ({before}))
+        JOIN (SELECT {scores} AS score_after FROM ({after})) USING (metric)"""
+
+
 CLEANED_DEALS = cleaned(DEALS)
 
 # Every export record with its cells, null if its quoting is broken, and its file's header.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgauge.operators import duplicates, matching
+from rowgauge.operators import duplicates, matching, review
 from rowgauge.operators.cleaning import tidy
-from rowgauge.queries.data import ALIASES, read_deals, read_rules
+from rowgauge.queries.data import ALIASES, read_deals, read_rules, read_table
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,8 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-alike company names across the whole table, whatever their dates."""
     pairs = matching.similar_names(read_deals(spark, data_dir), "company_name")
     return pairs.toDF("company_a", "company_b", "similarity")
+
+
+def conflicting_pair_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The look-alike records that manual review called both the same deal and not, to be settled for good."""
+    return review.conflicting_verdicts(read_table(spark, data_dir, "reviewed_pairs"))

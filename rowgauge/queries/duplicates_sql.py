@@ -2,7 +2,8 @@
 
 from rowgauge.queries import data_sql as sql
 
-DUPLICATE_ROWS = f"SELECT *, count(*) OVER (PARTITION BY {sql.KEY}) AS group_size FROM {sql.DEALS} QUALIFY group_size > 1"
+DUPLICATE_ROWS = f"""
+    SELECT *, count(*) OVER (PARTITION BY {sql.KEY}) AS group_size FROM {sql.DEALS} QUALIFY group_size > 1"""
 
 FLAG_DUPLICATES = f"""
     SELECT row_id, deal_id, min(row_id) OVER (PARTITION BY {sql.KEY}) AS first_row_id,
@@ -38,7 +39,8 @@ MERGE_DUPLICATE_RECORDS = f"""
     SELECT * FROM merged"""
 
 _NEAR_PAIRS = f"""
-    named AS (SELECT row_id, {sql.COMPANY} AS company, {sql.day(sql.strip("date_sourced"))} AS sourced_on FROM crm_deals),
+    named AS (
+        SELECT row_id, {sql.COMPANY} AS company, {sql.day(sql.strip("date_sourced"))} AS sourced_on FROM crm_deals),
     entries AS (
         SELECT company, sourced_on, count(*) AS records, min(row_id) AS node
         FROM named WHERE company <> '' AND sourced_on IS NOT NULL GROUP BY ALL
@@ -80,10 +82,18 @@ COMPANY_ENTITY_CLUSTERS = f"""
 
 SIMILAR_COMPANY_NAMES = f"""
     WITH sets AS (
-        SELECT company, list_distinct([substring(company, place, 3) FOR place IN range(1, length(company) - 1)]) AS grams
+        SELECT company,
+            list_distinct([substring(company, place, 3) FOR place IN range(1, length(company) - 1)]) AS grams
         FROM (SELECT DISTINCT {sql.COMPANY} AS company FROM crm_deals)
     ), grams AS (SELECT company, len(grams) AS size, unnest(grams) AS gram FROM sets)
     SELECT a.company AS company_a, b.company AS company_b, count(*) / (a.size + b.size - count(*)) AS similarity
     FROM grams AS a JOIN grams AS b USING (gram)
     WHERE a.company < b.company AND 3 * greatest(a.size, b.size) <= 4 * least(a.size, b.size)
     GROUP BY a.company, b.company, a.size, b.size HAVING similarity >= 0.75"""
+
+CONFLICTING_PAIR_VERDICTS = f"""
+    SELECT least(left_row_id, right_row_id) AS row_id_a, greatest(left_row_id, right_row_id) AS row_id_b,
+        {sql.count("is_match")} AS for_match, {sql.count("NOT is_match")} AS against_match,
+        last(is_match ORDER BY reviewed_at, pair_id) AS latest_is_match
+    FROM reviewed_pairs WHERE is_match IS NOT NULL AND reviewed_at IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT is_match) = 2"""

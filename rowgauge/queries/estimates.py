@@ -20,6 +20,7 @@ from rowgauge.queries.data import ALIASES, ALLOWED, fresh_output, read_deals, re
 
 SEED = 42
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+VARYING_FIELDS = ("deal_id", "company_name", "date_sourced", "primary_contact", "contact_email", "contact_phone")
 
 # Verdicts and deals from these days on are held out to test the models.
 TEST_VERDICTS_FROM = date(2026, 3, 15)
@@ -40,8 +41,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely placeholders: values that fill 1% or more of a field that should vary."""
-    names = ["deal_id", "company_name", "date_sourced", "primary_contact", "contact_email", "contact_phone"]
-    return estimates.approx_frequent_values(read_deals(spark, data_dir), names)
+    return estimates.approx_frequent_values(read_deals(spark, data_dir), VARYING_FIELDS)
 
 
 def sampled_quality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgauge.operators.breakdowns import file_scorecards
+from rowgauge.operators.breakdowns import file_regressions, file_scorecards
 from rowgauge.operators.reports import profile_report, report_figures
 from rowgauge.operators.scoring import score_records
 from rowgauge.queries.data import ALLOWED, read_deals, read_exports, read_rules
@@ -35,6 +35,17 @@ def scorecard_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_scorecards(read_exports(spark, data_dir), read_rules(spark, data_dir, ALLOWED))
 
 
+def export_quality_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that an export fails clearly more often than the stored deals do: a gate before loading it."""
+    rules = read_rules(spark, data_dir, ALLOWED)
+    return file_regressions(read_exports(spark, data_dir), read_deals(spark, data_dir), rules)
+
+
+def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that were sent again under a new id, and would double their deals if loaded."""
+    return read_exports(spark, data_dir).resent()
+
+
 def scored_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored deals as they come back from headed CSV files."""
     scored = score_records(read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED))

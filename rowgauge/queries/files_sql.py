@@ -38,8 +38,10 @@ EXPORT_HEADER_DRIFT = f"""
     ), placed AS (
         SELECT *, [list_position(header, name) FOR name IN fields IF list_contains(header, name)] AS places FROM files)
     SELECT file_id, records,
-        coalesce(array_to_string([name FOR name IN fields IF NOT list_contains(header, name)], ','), '') AS missing_fields,
-        coalesce(array_to_string([name FOR name IN header IF NOT list_contains(fields, name)], ','), '') AS unknown_columns,
+        coalesce(array_to_string([name FOR name IN fields IF NOT list_contains(header, name)], ','), '')
+            AS missing_fields,
+        coalesce(array_to_string([name FOR name IN header IF NOT list_contains(fields, name)], ','), '')
+            AS unknown_columns,
         places <> list_sort(places) AS reordered,
         list_has_all(header, ['company_name', 'date_sourced']) AS can_profile,
         list_has_all(header, {_NEEDED_FOR_CLEANING}) AS can_remediate
@@ -47,6 +49,27 @@ EXPORT_HEADER_DRIFT = f"""
 
 SCORECARD_PER_EXPORT = sql.scorecard(sql.LOADED_EXPORTS, by="file_id", within="file_id", headed=True)
 
+_AGAINST_STORED_DEALS = sql.stacked(
+    f"""SELECT file_id, '{dimension}' AS dimension, '{rule}' AS rule, {judged} AS records, records - {passed} AS failed,
+            (SELECT {judged} FROM deals) AS usual_records, (SELECT {judged} - {passed} FROM deals) AS usual_failed
+        FROM loaded WHERE list_has_all(header, {names}) GROUP BY file_id"""
+    for dimension, rule, passed, judged, names in sql.RULES
+)
+
+EXPORT_QUALITY_REGRESSIONS = f"""
+    WITH loaded AS {sql.LOADED_EXPORTS}, deals AS {sql.DEALS}
+    SELECT file_id, dimension, rule, records, {sql.percent("failed", "records")} AS failed_pct,
+        {sql.percent("usual_failed", "usual_records")} AS usual_failed_pct,
+        (failed / records - usual_failed / usual_records)
+            / sqrt(pooled * (1 - pooled) * (1 / records + 1 / usual_records)) AS z_score
+    FROM (SELECT *, (failed + usual_failed) / (records + usual_records) AS pooled FROM ({_AGAINST_STORED_DEALS}))
+    WHERE failed_pct > usual_failed_pct AND z_score >= 3"""
+
+RESENT_EXPORT_FILES = """
+    SELECT file_id, min(file_id) OVER (PARTITION BY lines) AS first_file_id, len(lines) - 1 AS records
+    FROM (SELECT file_id, list(record_text ORDER BY record_text) AS lines FROM export_lines GROUP BY file_id)
+    WHERE records > 0 QUALIFY file_id > first_file_id"""
+
 _READ_BACK = sql.listed(f"CASE WHEN NOT {sql.missing_token(name)} THEN {name} END AS {name}" for name in sql.TEXTS)
 
 SCORED_CSV_ROUNDTRIP = f"SELECT * REPLACE ({_READ_BACK}) FROM {sql.scored(sql.DEALS)}"

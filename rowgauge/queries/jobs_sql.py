@@ -10,14 +10,7 @@ REMEDIATE_DEALS = f"SELECT * FROM {sql.CLEANED_DEALS}"
 
 REMEDIATE_AND_REPROFILE = sql.scorecard(sql.dates_as_text(sql.CLEANED_DEALS))
 
-_SCORES = """
-    unnest(['Composite', 'Completeness', 'Consistency', 'Accuracy', 'Uniqueness']) AS metric,
-    unnest([composite_score, completeness, consistency, accuracy, uniqueness])"""
-
-COMPARE_SAVED_REPORTS = f"""
-    SELECT *, {sql.tenths("score_after - score_before")} AS delta, score_after >= 95 AS meets_target
-    FROM (SELECT {_SCORES} AS score_before FROM ({PROFILE_RAW_DEALS}))
-    JOIN (SELECT {_SCORES} AS score_after FROM ({REMEDIATE_AND_REPROFILE})) USING (metric)"""
+COMPARE_SAVED_REPORTS = sql.comparison(PROFILE_RAW_DEALS, REMEDIATE_AND_REPROFILE)
 
 FULL_AUDIT_OF_EXPORTS = f"""
     WITH loaded AS {sql.LOADED_EXPORTS}
@@ -45,7 +38,8 @@ MERGE_DEAL_UPDATES = f"""
 
 def _fixed(name: str) -> str:
     new = f"new_values[list_position(names, '{name}')]"
-    return f"CASE WHEN list_contains(names, '{name}') THEN {sql.number(new) if name in sql.AMOUNTS else new} ELSE {name} END"
+    typed = sql.number(new) if name in sql.AMOUNTS else new
+    return f"CASE WHEN list_contains(names, '{name}') THEN {typed} ELSE {name} END"
 
 
 APPLY_REVIEW_FIXES = f"""

@@ -37,7 +37,8 @@ ACCURACY_CHECKS = sql.stacked(
     f"""SELECT '{name}' AS check_name, {passed} AS valid, {judged} - {passed} AS invalid,
             coalesce({sql.tenths(sql.percent(passed, judged))}, 0) AS accuracy_pct
         FROM {sql.DEALS}"""
-    for name, (passed, judged) in sql.CHECKS.items()
+    for dimension, name, passed, judged, _ in sql.RULES
+    if dimension == "accuracy"
 )
 
 _WITH_COPIES = f"(SELECT *, count(*) OVER (PARTITION BY {sql.KEY}) AS copies FROM crm_deals)"
@@ -53,11 +54,12 @@ def _share_of_lines(condition: str) -> str:
     return sql.percent(sql.count(condition), "count(*)")
 
 
+_LINE_VALUES = "orderkey partkey suppkey linenumber quantity extendedprice discount tax shipdate".split()
+
 LINEITEM_SCORECARD = sql.scorecard_from(
     {
         "completeness": [
-            *(_share_of_lines(f"l_{name} IS NOT NULL") for name in "orderkey partkey suppkey linenumber shipdate".split()),
-            *(_share_of_lines(f"NOT isnan(l_{name})") for name in "quantity extendedprice discount tax".split()),
+            *(_share_of_lines(f"{sql.nan_to_null(f'l_{name}')} IS NOT NULL") for name in _LINE_VALUES),
             *(_share_of_lines(f"NOT {sql.blank(name)}") for name in ["l_returnflag", "l_linestatus"]),
         ],
         "consistency": [
@@ -65,8 +67,8 @@ LINEITEM_SCORECARD = sql.scorecard_from(
             for name, codes in [("l_returnflag", ("A", "N", "R")), ("l_linestatus", ("F", "O"))]
         ],
         "accuracy": [
-            _share_of_lines("coalesce(isnan(l_quantity) OR l_quantity BETWEEN 1 AND 50, true)"),
-            _share_of_lines("coalesce(isnan(l_extendedprice) OR l_extendedprice BETWEEN 1000 AND 100000, true)"),
+            _share_of_lines(f"coalesce({sql.nan_to_null('l_quantity')} BETWEEN 1 AND 50, true)"),
+            _share_of_lines(f"coalesce({sql.nan_to_null('l_extendedprice')} BETWEEN 1000 AND 100000, true)"),
             _share_of_lines("coalesce(l_shipdate::DATE <= DATE '2001-01-01', true)"),
         ],
         "uniqueness": [_share_of_lines("copies = 1")],

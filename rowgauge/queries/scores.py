@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowgauge.functions.numbers import round_tenths
 from rowgauge.operators import breakdowns, scoring
-from rowgauge.operators.cleaning import remediate_and_score
+from rowgauge.operators.cleaning import remediate, remediate_and_score
+from rowgauge.operators.profiling import pass_rates, scorecard, tallies
+from rowgauge.operators.reports import compare_scorecards
+from rowgauge.operators.review import apply_fixes
 from rowgauge.plans.audit import CLEANED, RAW
-from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules
+from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules, read_table
+from rowgauge.scale.scratch import spill
 
 
 def record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,22 @@ def score_band_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.band_moves(read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED, ALIASES))
 
 
+def rule_pass_rates_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule's pass rate before and after cleaning, which explains why each dimension rose or fell."""
+    deals, rules = read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED, ALIASES)
+    cleaned = spill(remediate(deals, rules).select(*rules.judged_fields))
+    rates = pass_rates({"pct_before": tallies(deals, rules), "pct_after": tallies(cleaned, rules)})
+    delta = round_tenths(F.col("pct_after") - F.col("pct_before"))
+    return rates.withColumnRenamed("item", "rule").withColumn("delta", delta)
+
+
+def review_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard before and after the corrections from manual review: what that work was worth."""
+    deals, rules = read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED)
+    corrected = spill(apply_fixes(deals, read_table(spark, data_dir, "review_fixes")).select(*rules.judged_fields))
+    return compare_scorecards(scorecard(deals, rules), scorecard(corrected, rules))
+
+
 def scorecard_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full scorecard of each deal owner, ranked."""
     return breakdowns.owner_scorecards(read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED), "deal_owner")

@@ -1,10 +1,12 @@
 """The queries on record scores in DuckDB's SQL."""
 
 from rowgauge.queries import data_sql as sql
+from rowgauge.queries import jobs_sql
 
 _RAW = sql.scored(sql.DEALS)
 _CLEANED = sql.scored(sql.dates_as_text(sql.CLEANED_DEALS))
-_PHASES = f"(SELECT 'raw' AS phase, quality_score FROM {_RAW} UNION ALL SELECT 'cleaned', quality_score FROM {_CLEANED})"
+_PHASES = f"""(
+    SELECT 'raw' AS phase, quality_score FROM {_RAW} UNION ALL SELECT 'cleaned', quality_score FROM {_CLEANED})"""
 _MEDIAN = "(quantile_disc(quality_score, 0.5) - quantile_disc(-quality_score, 0.5)) / 2"
 
 RECORD_SCORES = f"SELECT row_id, deal_id, completeness, consistency, accuracy, quality_score FROM {_RAW}"
@@ -28,7 +30,8 @@ SCORE_HISTOGRAM = f"""
             lead(lo, 1, highest) OVER (PARTITION BY phase ORDER BY bin_no) AS hi
         FROM (SELECT *, unnest(range(20))::INT AS bin_no FROM ranges))
     SELECT bins.*, count(quality_score) AS records
-    FROM bins LEFT JOIN phases ON phases.phase = bins.phase AND quality_score >= lo AND (quality_score < hi OR bin_no = 19)
+    FROM bins
+    LEFT JOIN phases ON phases.phase = bins.phase AND quality_score >= lo AND (quality_score < hi OR bin_no = 19)
     GROUP BY ALL"""
 
 SCORE_BAND_MOVES = f"""
@@ -39,6 +42,24 @@ SCORE_BAND_MOVES = f"""
         {sql.count("new.quality_score < old.quality_score")} AS worsened
     FROM {_RAW} AS old LEFT JOIN {_CLEANED} AS new USING (row_id) GROUP BY ALL"""
 
+
+def _pass_rates(table: str) -> str:
+    rules = [*sql.RULES, ("uniqueness", "", sql.count("copies = 1"), "count(*)", [])]
+    rates = sql.listed(
+        f"{{dimension: '{dimension}', rule: '{rule}', pct: coalesce({sql.tenths(sql.percent(passed, judged))}, 0)}}"
+        for dimension, rule, passed, judged, _ in rules
+    )
+    rows = f"(SELECT *, count(*) OVER (PARTITION BY {sql.KEY}) AS copies FROM {table})"
+    return f"(SELECT unnest([{rates}], recursive := true) FROM {rows})"
+
+
+RULE_PASS_RATES_BEFORE_AFTER = f"""
+    SELECT dimension, rule, old.pct AS pct_before, new.pct AS pct_after, {sql.tenths("new.pct - old.pct")} AS delta
+    FROM {_pass_rates(sql.DEALS)} AS old
+    JOIN {_pass_rates(sql.dates_as_text(sql.CLEANED_DEALS))} AS new USING (dimension, rule)"""
+
+REVIEW_FIX_IMPACT = sql.comparison(jobs_sql.PROFILE_RAW_DEALS, sql.scorecard(f"({jobs_sql.APPLY_REVIEW_FIXES})"))
+
 _OWNED = f"(SELECT *, coalesce({sql.strip('deal_owner')}, '') AS owner FROM {sql.DEALS})"
 
 SCORECARD_BY_OWNER = f"""
@@ -61,7 +82,8 @@ QUALITY_ROLLUP = f"""
         coalesce(sector, '') AS industry, coalesce(channel, '') AS source, count(*) AS records,
         count(DISTINCT nullif(company, '')) AS companies, avg(quality_score) AS mean_score, {_MEDIAN} AS median_score
     FROM (
-        SELECT coalesce({sql.standardized("industry")}, '') AS sector, coalesce({sql.standardized("source")}, '') AS channel,
+        SELECT coalesce({sql.standardized("industry")}, '') AS sector,
+            coalesce({sql.standardized("source")}, '') AS channel,
             {sql.COMPANY} AS company, quality_score
         FROM {_RAW})
     GROUP BY CUBE (sector, channel)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgauge.presets.deals import DEAL_FIELDS, DEAL_SCHEMA
+from rowgauge.presets.deals import DEAL_FIELDS
 from rowgauge.queries.data import ALIASES, ALLOWED, BATCHES, fresh_output, read_deals, read_rules, read_table
 from rowgauge.streaming import cleaning, monitors, scorecard
 from rowgauge.streaming.replay import replay, replay_in_order
@@ -50,7 +50,7 @@ def stream_running_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard over everything received so far, after each export file that arrives."""
     rules, output = read_rules(spark, data_dir, ALLOWED), fresh_output(spark, "running-scorecard")
     for lines in replay_in_order(read_table(spark, data_dir, "export_lines"), "file_id", BATCHES):
-        scorecard.start_running_scorecard(lines, DEAL_SCHEMA, rules, output).awaitTermination()
+        scorecard.start_running_scorecard(lines, rules, output).awaitTermination()
     return scorecard.scorecard_history(output)
 
 

@@ -8,7 +8,8 @@ _EDITS = f"(SELECT * FROM {_UPDATES} WHERE NOT is_deleted)"
 STREAM_CLEAN_AND_SCORE = f"""
     WITH cleaned AS {sql.flagged(sql.tidied(_EDITS))}
     SELECT update_id, {sql.COLUMNS}, date_flag, financial_flag, quality_score
-    FROM cleaned JOIN (SELECT update_id, quality_score FROM {sql.scored(sql.dates_as_text("cleaned"))}) USING (update_id)"""
+    FROM cleaned
+    JOIN (SELECT update_id, quality_score FROM {sql.scored(sql.dates_as_text("cleaned"))}) USING (update_id)"""
 
 STREAM_FIRST_OCCURRENCES = f"""
     SELECT row_id, deal_id, company_name, date_sourced, count(*) OVER (PARTITION BY {sql.KEY}) - 1 AS copies_dropped
@@ -23,12 +24,13 @@ STREAM_CURRENT_OWNER_QUALITY = f"""
     WHERE NOT is_deleted GROUP BY owner"""
 
 _INCOMPLETE = " OR ".join(map(sql.blank, sql.CRITICAL))
-_NONSTANDARD = " OR ".join(f"({name} IS NOT NULL AND NOT {sql.allowed(name, sql.strip(name))})" for name in sql.CATEGORIES)
+_NONSTANDARD = " OR ".join(f"({name} NOTNULL AND NOT {sql.allowed(name, sql.strip(name))})" for name in sql.CATEGORIES)
 
 STREAM_DAILY_QUALITY = f"""
     SELECT changed_at::DATE AS changed_on, count(*) AS updates,
         {sql.count("synced_at > changed_at + INTERVAL 24 HOUR")} AS late_updates,
-        {sql.count(_INCOMPLETE)} AS incomplete, {sql.count(_NONSTANDARD)} AS nonstandard, avg(quality_score) AS mean_score
+        {sql.count(_INCOMPLETE)} AS incomplete, {sql.count(_NONSTANDARD)} AS nonstandard,
+        avg(quality_score) AS mean_score
     FROM {sql.scored(_EDITS)} GROUP BY changed_on"""
 
 STREAM_RUNNING_SCORECARD = f"""

@@ -101,10 +101,16 @@ class RuleSet:
         needed = self.duplicate_key.fields + self.category_fields + self.email_fields + self.date_fields
         return tuple(dict.fromkeys(needed))
 
+    @property
+    def judged_fields(self) -> tuple[str, ...]:
+        """Every field that some rule looks at."""
+        flagged = [check for flag in self.flags.values() for check in flag.labels.values()]
+        checked = [name for check in [*self.checks.values(), *self.record_checks, *flagged] for name in check.columns]
+        return tuple(dict.fromkeys([*self.scored_fields, *self.cleaning_fields, *checked]))
+
     def content_columns(self, columns: Iterable[str]) -> list[str]:
         """The columns that say something about the record, which a mere position does not."""
-        judged = self.scored_fields + self.cleaning_fields
-        return [name for name in columns if name in judged or name not in self.position]
+        return [name for name in columns if name not in self.position or name in self.judged_fields]
 
     def row_position(self) -> Column:
         """A row's position as one value: the position column itself, or a struct of several."""

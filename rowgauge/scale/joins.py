@@ -42,12 +42,12 @@ def attach(
         return _join(rows, F.broadcast(facts), keys, how)
     if rows.isStreaming:
         return _join(rows, facts, keys, how)
-    key_hash = F.xxhash64(*map(column, keys))
+    key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     if row_count:
         counts = facts.select(key_hash.alias("_hot"), F.col(row_count).alias("count"))
     else:
         counts = materialize(rows.groupBy(key_hash.alias("_hot")).count())
-    hot = F.broadcast(_hot_keys(counts))
+    hot = F.broadcast(materialize(_hot_keys(counts)))
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys that exceed one share of all rows, of which there are fewer than there are shares."""
     shares = shuffle_partitions(counts.sparkSession) * _SHARES_PER_PARTITION
     share = max((counts.agg(F.sum("count")).first()[0] or 0) / shares, 1)
-    return counts.where(F.col("count") > share).select("_hot", F.ceil(F.col("count") / share).alias("_parts"))
+    return counts.where(F.col("count") > share).groupBy("_hot").agg(F.ceil(F.sum("count") / share).alias("_parts"))
 
 
 def _join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

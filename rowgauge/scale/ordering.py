@@ -31,9 +31,14 @@ def first_per_group(
 
 def first_overall(df: DataFrame, order: Sequence[str], count: int, rank: str = "rank_no") -> DataFrame:
     """The first ``count`` rows by rising ``order``, numbered from 1 in the column ``rank``."""
-    entry = F.struct(F.struct(*order).alias("order"), F.struct(*df.columns).alias("row"))
-    top = df.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("top"))
-    return top.select(F.posexplode("top")).select("col.row.*", (F.col("pos") + 1).alias(rank))
+    return numbered(df.orderBy(*order).limit(count), order, rank)
+
+
+def numbered(few_rows: DataFrame, order: Sequence[str], rank: str = "rank_no") -> DataFrame:
+    """A table of bounded size, such as one row per rule, in order and numbered from 1."""
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*few_rows.columns).alias("row"))
+    places = few_rows.select(F.posexplode(F.sort_array(F.collect_list(entry))))
+    return places.select("col.row.*", (F.col("pos") + 1).alias(rank))
 
 
 def with_descending_rank(df: DataFrame, by: Sequence[str], value: str, rank: str = "rank_no") -> DataFrame:

@@ -1,27 +1,38 @@
 """Exact similarity self-joins that never compare all pairs of a group.
 
-Both joins put every text into a few blocks, as an indexed member or as a probe, such that each
-similar pair meets in some block. A block that turns out crowded, say because thousands of names end
-in ", inc.", is split again by the same lossless rule. No candidate is capped or dropped.
+Both joins work in three steps, none of which can lose a pair:
+
+1. Every text enters a few blocks, as an indexed member or as a probe, such that each similar pair
+   meets in some block. A block that turns out crowded, say because thousands of names end in
+   ", inc.", is split again by the same rule.
+2. Those that meet compare parity bitmaps of their contents, which rules out nearly all false
+   candidates in a few instructions (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+3. Only the remaining candidates fetch their texts and are measured.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgauge.functions.fields import as_rows, evaluated_once
+from rowgauge.functions.fields import as_rows, column, evaluated_once
 from rowgauge.functions.text import trigrams
 from rowgauge.scale.joins import attach, shuffle_partitions, union_all
-from rowgauge.scale.scratch import materialize
+from rowgauge.scale.scratch import materialize, spill
 
-BLOCK_SIZE = 200
+# Splitting a block pays from about this many members per row that the split makes of each.
+BLOCK_SIZE = 1_000
 
-_CENSUS_STRIDE = 8
-_RANKED_TRIGRAMS = 100_000
-_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
+# Texts that share a whole phrase stay together through many splits while each split copies them.
+# Up to this many of them are cheaper to compare by bitmap than to tell apart.
+_STUBBORN_SIZE = 1_000_000
+
+_CENSUS_STRIDE = 16
+_RARITY_BUCKETS = 2**14
+_TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _ROUNDING_SLACK = 1e-9
 
 
@@ -30,113 +41,145 @@ def edit_distance_pairs(
 ) -> DataFrame:
     """Every two entries, equal in ``within``, whose texts are 1 to ``max_distance`` edits apart.
 
-    ``entries`` is read more than once and has no text twice within a group. The result has the two
-    rows as structs ``a`` and ``b``, ``a`` holding the smaller text, and their ``distance``.
+    No text may occur twice within a group. The result has the two rows as structs ``a`` and ``b``,
+    ``a`` holding the smaller text, and their ``distance``.
 
     Of ``max_distance + 1`` segments of the shorter text, one survives all edits and has moved only
     a little (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
     """
+    characters = F.transform(F.array_remove(F.split(column(text), ""), ""), F.ascii)
+    items = _numbered(_spread(entries).select(F.struct("*").alias("entry"), _parity(characters).alias("bits")))
+    entry = F.col("entry")
     roles = [(False, 0), *((True, extra) for extra in range(max_distance + 1))]
     whole = (
-        _spread(entries, text)
-        .select(F.struct("*").alias("entry"), as_rows((map(F.lit, role) for role in roles), "probe", "extra"))
-        .withColumns({"id": F.xxhash64("entry"), "rest": F.col("entry")[text]})
+        items.select("*", entry[text].alias("rest"), as_rows((map(F.lit, role) for role in roles), "probe", "extra"))
         .withColumn("length", F.length("rest") - F.col("extra"))
         .where(F.col("length") >= 0)
-        .withColumn("block", F.xxhash64("length", *(F.col("entry")[name] for name in within)))
+        .withColumn("block", F.xxhash64("length", *(entry[name] for name in within)))
+        .drop("entry")
     )
 
     def split(members: DataFrame) -> DataFrame:
         return _split_by_segment(members, max_distance)
 
-    indexed, probe = F.col("indexed.entry"), F.col("probe.entry")
-    in_order = indexed[text] < probe[text]
-    distance = F.levenshtein(indexed[text], probe[text], max_distance)
-    pairs = _meetings(split(whole), split, block_size).where(in_order | (F.col("probe.extra") > 0))
-    for name in within:
-        pairs = pairs.where(indexed[name].eqNullSafe(probe[name]))
-    return (
-        pairs.where(distance > 0)
-        .select(
-            F.when(in_order, indexed).otherwise(probe).alias("a"),
-            F.when(in_order, probe).otherwise(indexed).alias("b"),
-            distance.alias("distance"),
-        )
-        .distinct()
+    meetings = _meetings(split(whole), split, block_size).where(
+        (_differing_bits(["bits"]) <= 2 * max_distance - F.col("probe.extra"))
+        & ((F.col("probe.extra") > 0) | (F.col("indexed.id") < F.col("probe.id")))
     )
+    x, y = F.col("x"), F.col("y")
+    pairs = _fetch(meetings, items.select("id", "entry"))
+    for name in within:
+        pairs = pairs.where(x[name].eqNullSafe(y[name]))
+    return pairs.select(
+        F.when(x[text] < y[text], x).otherwise(y).alias("a"),
+        F.when(x[text] < y[text], y).otherwise(x).alias("b"),
+        evaluated_once(F.levenshtein(x[text], y[text], max_distance)).alias("distance"),
+    ).where(F.col("distance") > 0)
 
 
 def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Rows (``a``, ``b``, ``similarity``), ``a < b``, for distinct values of a one-column table
+    """Rows (``a``, ``b``, ``similarity``), ``a < b``, for the distinct values of a one-column table
     whose trigram sets have a Jaccard similarity of at least ``threshold``.
 
     With trigrams in order of rarity, similar texts share one among their first few (Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). A crowded block is split
-    by the next shared trigram. Comparing 256-bit parities of the two sets discards nearly all
-    false candidates before a text is fetched (Sandes et al., "Bitmap Filter", 2020).
+    by the next shared trigram.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    sets = materialize(_rarest_first(texts))
-    tokens = sets.select("id", "tokens")
+    items = _numbered(_spread(texts.toDF("text").distinct()))
+    sets = materialize(_rarest_first(items.where(F.length("text") >= 3)))
 
     def split(members: DataFrame) -> DataFrame:
-        return _split_by_next_token(members.join(tokens, "id"))
+        return _split_by_next_token(members.join(sets.select("id", "tokens"), "id"))
 
+    members = _split_by_next_token(_by_size_class(sets, threshold))
     small, large = F.col("indexed.size"), F.col("probe.size")
-    differing = sum(F.bit_count(F.col(f"indexed.{word}").bitwiseXOR(F.col(f"probe.{word}"))) for word in _BITMAP_WORDS)
-    candidates = (
-        _meetings(_split_by_next_token(_by_size_class(sets, threshold)), split, block_size)
-        .where((small < large) | ((small == large) & (F.col("indexed.id") < F.col("probe.id"))))
-        .where(differing <= (small + large) * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK))
-        .select(F.col("indexed.id").alias("id_x"), F.col("probe.id").alias("id_y"))
-        .distinct()
+    most_differing = (small + large) * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
+    meetings = _meetings(members, split, block_size, _STUBBORN_SIZE).where(
+        ((small < large) | ((small == large) & (F.col("indexed.id") < F.col("probe.id"))))
+        & (_differing_bits(_TRIGRAM_WORDS) <= most_differing)
     )
-    named = sets.select("id", "text", "size")
-    shared = F.size(F.array_intersect(trigrams("x"), trigrams("y")))
+    x, y = trigrams("x"), trigrams("y")
+    similarity = evaluated_once(F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))
     return (
-        candidates.join(named.toDF("id_x", "x", "size_x"), "id_x")
-        .join(named.toDF("id_y", "y", "size_y"), "id_y")
-        .withColumn("shared", evaluated_once(shared))
-        .select(
-            F.least("x", "y").alias("a"),
-            F.greatest("x", "y").alias("b"),
-            (F.col("shared") / (F.col("size_x") + F.col("size_y") - F.col("shared"))).alias("similarity"),
-        )
+        _fetch(meetings, items.select("id", "text"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _meetings(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
-    """Join indexed members to the probes of their block, after splitting every crowded block.
+def _meetings(
+    members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int, stubborn_size: int = 0
+) -> DataFrame:
+    """Join indexed members to the probes of their block, after splitting the crowded blocks.
 
-    ``fan_out`` is the number of rows that a split would make of a member, and 0 in a block that
-    cannot be split because its members already match. A costlier split needs a larger crowd.
+    ``fan_out`` is the number of rows that a split would make of a member. It is 0 in a block that
+    cannot be split, because next to nothing is left in which its members could differ. A block of up
+    to ``stubborn_size`` members is also left as it is if the last split failed to halve it.
     """
-    settled = []
+    crowd, fan_out = F.count("*") * _CENSUS_STRIDE, F.avg("fan_out")
+    is_stubborn = F.coalesce(crowd * 2 > F.max("last_crowd"), F.lit(False)) & (crowd <= stubborn_size)
+    members, settled = members.withColumn("last_crowd", F.lit(None).cast("long")), []
     while True:
-        # Block sizes are only estimated. That steers the work and has no bearing on the result.
-        census = members.where(F.pmod(F.xxhash64("id"), F.lit(_CENSUS_STRIDE)) == 0)
-        crowded = materialize(
-            census.where(F.col("fan_out") > 0)
-            .groupBy("block")
-            .agg((F.count("*") * _CENSUS_STRIDE > F.avg("fan_out") * block_size).alias("crowded"))
-            .where("crowded")
+        blocks = _census(members).groupBy("block").agg(
+            F.when(crowd > F.greatest(fan_out, F.lit(1)) * block_size, crowd).alias("crowd"),
+            ((fan_out > 0) & ~is_stubborn).alias("splits"),
         )
-        if crowded.isEmpty():
+        crowded = materialize(blocks.where(F.isnotnull("crowd")))
+        crowds, splits = crowded.agg(F.count("*"), F.count_if("splits")).first()
+        marked = attach(members, crowded, ["block"]) if crowds else None
+        settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size) if crowds else members)
+        if not splits:
             break
-        marked = attach(members, crowded, ["block"])
-        settled.append(marked.where(F.isnull("crowded")).drop("crowded"))
-        members = split(materialize(marked.where("crowded").drop("crowded")))
-    members = union_all([*settled, members])
-    indexed, probes = members.where(~F.col("probe")), members.where("probe")
+        members = split(spill(marked.where("splits").withColumn("last_crowd", F.col("crowd")).drop("crowd", "splits")))
+    indexed, probes = (union_all(settled).where(F.col("probe") == role).drop("probe") for role in (False, True))
     # Spark's size estimate ignores how far the rows were multiplied, so rule out a broadcast.
-    return indexed.drop("probe").alias("indexed").hint("merge").join(probes.drop("probe").alias("probe"), "block")
+    return indexed.alias("indexed").hint("merge").join(probes.alias("probe"), "block")
+
+
+def _shared_out(members: DataFrame, block_size: int) -> DataFrame:
+    """Spread each remaining ``crowd`` over tasks: its probes are dealt out and its indexed members copied."""
+    most = F.lit(shuffle_partitions(members.sparkSession))
+    parts = F.least(F.ceil(F.coalesce("crowd", F.lit(1)) / block_size), most)
+    own_part, all_parts = F.array(F.pmod(F.xxhash64("id"), parts)), F.sequence(F.lit(0).cast("long"), parts - 1)
+    dealt = members.withColumn("part", F.explode(F.when(F.col("probe"), own_part).otherwise(all_parts)))
+    return dealt.withColumn("block", F.xxhash64("block", "part"))
+
+
+def _fetch(meetings: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct pair that met, with the payloads of rows (id, payload) as ``x`` and ``y``."""
+    candidates = meetings.select(F.col("indexed.id").alias("id_x"), F.col("probe.id").alias("id_y")).distinct()
+    return candidates.join(items.toDF("id_x", "x"), "id_x").join(items.toDF("id_y", "y"), "id_y")
+
+
+def _census(rows: DataFrame) -> DataFrame:
+    """A sample from which frequencies are estimated. They steer the work and cannot change the result."""
+    return rows.where(F.pmod(F.xxhash64("id"), F.lit(_CENSUS_STRIDE)) == 0)
 
 
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Use every task for rows that are few in bytes now but are about to be multiplied."""
-    return df.repartition(shuffle_partitions(df.sparkSession), key)
+def _spread(df: DataFrame) -> DataFrame:
+    """Use every task for distinct rows that are few in bytes now but are about to be multiplied."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *map(column, df.columns))
+
+
+def _numbered(df: DataFrame) -> DataFrame:
+    """The rows with an ``id``, which is stable because it is stored before anything uses it."""
+    return materialize(df.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _parity(numbers: Column) -> Column:
+    """A word in which each number has flipped one bit, so that each difference flips at most one."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def flip(word: Column, number: Column) -> Column:
+        return word.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(number, F.lit(64)).cast("int")))
+
+    return F.aggregate(numbers, zero, flip)
+
+
+def _differing_bits(words: Sequence[str]) -> Column:
+    return sum(F.bit_count(F.col(f"indexed.{word}").bitwiseXOR(F.col(f"probe.{word}"))) for word in words)
 
 
 def _split_by_segment(members: DataFrame, max_distance: int) -> DataFrame:
@@ -167,23 +210,25 @@ def _split_by_segment(members: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Per text an ``id``, its hashed trigrams as ``tokens`` from rare to common, and their bitmap."""
-    distinct = texts.toDF("text").distinct()
-    grams = materialize(_spread(distinct, "text")).select("text", F.explode(trigrams("text")).alias("gram"))
-    grams = grams.withColumn("gram", F.xxhash64("gram"))
-    # Any common order is correct, so trigrams beyond this fixed number simply count as rare.
-    commonest = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(_RANKED_TRIGRAMS)
-    rarity = F.floor(F.log2(F.coalesce("count", F.lit(1))) * 16)
-    token = F.shiftleft(rarity, 53) + F.shiftrightunsigned("gram", 11)
-    word = F.pmod(F.shiftright("gram", 6), F.lit(len(_BITMAP_WORDS)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("gram", F.lit(64)).cast("int"))
-    bitmap = [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_BITMAP_WORDS)]
-    return (
-        grams.join(F.broadcast(commonest), "gram", "left")
-        .groupBy("text")
-        .agg(F.sort_array(F.collect_list(token)).alias("tokens"), *bitmap)
-        .withColumns({"size": F.size("tokens"), "id": F.monotonically_increasing_id()})
+def _rarest_first(items: DataFrame) -> DataFrame:
+    """Per ``id``, the text's hashed trigrams as ``tokens`` from rare to common, and their bitmap."""
+    hashes = F.transform(trigrams("text"), lambda gram: F.shiftrightunsigned(F.xxhash64(gram), 10))
+
+    def bucket(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(_RARITY_BUCKETS)).cast("int")
+
+    # Frequencies are kept per hash bucket, so the table has a fixed size for any alphabet.
+    counts = _census(items).select(F.explode(hashes).alias("hashed")).groupBy(bucket(F.col("hashed")).alias("bucket"))
+    grades = dict(counts.agg(F.floor(F.log2(F.count("*") + 1) * 8)).collect())
+    table = F.from_json(F.lit(json.dumps([grades.get(place, 0) for place in range(_RARITY_BUCKETS)])), "array<bigint>")
+    tokens = F.transform(hashes, lambda hashed: F.shiftleft(F.get(table, bucket(hashed)), 54) + hashed)
+
+    def word(place: int) -> Column:
+        words = F.lit(len(_TRIGRAM_WORDS))
+        return _parity(F.filter("tokens", lambda token: F.pmod(F.shiftright(token, 6), words) == place))
+
+    return items.select("id", F.sort_array(tokens).alias("tokens")).withColumns(
+        {"size": F.size("tokens"), **{name: word(place) for place, name in enumerate(_TRIGRAM_WORDS)}}
     )
 
 
@@ -197,8 +242,7 @@ def _by_size_class(sets: DataFrame, threshold: float) -> DataFrame:
     least_overlap = F.greatest(F.ceil(size * least_share - _ROUNDING_SLACK), F.lit(1)).cast("int")
     classes = F.sequence(_size_class(F.when(probe, least_overlap).otherwise(size)), _size_class(size))
     return (
-        sets.drop("text")
-        .withColumn("probe", F.explode(F.lit([False, True])))
+        sets.withColumn("probe", F.explode(F.lit([False, True])))
         .withColumn("block", F.explode(classes))
         .withColumns({"place": F.lit(0), "reach": size - least_overlap + 1})
     )

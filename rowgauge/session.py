@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. The library also runs on any other."""
+"""Session settings that suit these jobs. They affect speed only; the library runs on any session."""
 
 from __future__ import annotations
 
@@ -6,20 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Above this many groups a task stops hashing sketches and sorts all its rows. The default is 128.
+# Settings that can be changed on a running session.
+TUNING = {
+    # Many rules fuse into one generated method, and the JVM never compiles one above 8,000 bytes.
+    # With this limit Spark generates such a stage operator by operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Above this many groups a task stops hashing sketches and lists, and sorts all its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
     # Rules compile to hundreds of expressions, and noting each one's Python call site is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An audit runs the same plans before and after cleaning, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session of this process. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("rowgauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The tuned session of this process. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("rowgauge").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in(spark, TUNING)
+    return spark
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -20,6 +20,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -51,7 +52,7 @@ def read_csv(
 def load_csv(
     spark: SparkSession,
     path: str,
-    types: StructType | None = None,
+    types: StructType | str | None = None,
     *,
     position: str | None = "row_id",
     missing: tuple[str, ...] = MISSING_TOKENS,
@@ -67,6 +68,7 @@ def load_csv(
     names = cells.columns
     added = [position] if position and position not in names else []
     cells = _numbered(cells, position) if added else spill(cells)
+    types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
     chosen = _infer_types(cells, [name for name in names if name not in declared], missing) | declared
     return cells.select(*added, *(_typed(name, chosen[name], missing) for name in names))

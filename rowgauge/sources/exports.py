@@ -6,21 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rowgauge.functions.csv_cells import has_broken_quoting, is_missing_token, split_cells, unquote
-from rowgauge.functions.fields import column, evaluated_once
+from rowgauge.functions.fields import evaluated_once
 from rowgauge.functions.numbers import parse_number
 from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_files import cell_counts, type_name
 
-LINES_SCHEMA = "file_id bigint, line_no bigint, record_text string"
 POSITION = ("file_id", "line_no")
 
 
 class Exports:
-    """The files in ``lines`` (see :data:`LINES_SCHEMA`), read against a declared schema.
+    """The files in rows (``file_id``, ``line_no``, ``record_text``), read against a declared schema.
 
     A file's lowest ``line_no`` is its header. Every other record is judged on its own and where it
     lies, so a file of any size is parsed by many tasks.
@@ -51,10 +50,11 @@ class Exports:
         Cells go to fields by exact header name. Absent fields, missing-value tokens and cells that
         do not fit their type are null.
         """
-        cells, places = F.col("cells"), F.col("places")
-        contents = [unquote(F.get(cells, places[index])).alias(name) for index, name in enumerate(self.schema.names)]
-        accepted = self._records.where(F.isnull("reason"))
-        return accepted.select(*POSITION, *contents).select(*POSITION, *map(_typed, self.schema))
+        contents = F.transform(F.transform("places", lambda place: F.get("cells", place)), unquote)
+        values = F.transform(contents, lambda content: F.when(~is_missing_token(content), content))
+        rows = self._records.where(F.isnull("reason")).select(*POSITION, values.alias("values"))
+        typed = (_typed(F.get("values", place), field) for place, field in enumerate(self.schema))
+        return rows.select(*POSITION, *typed)
 
     def rejected(self) -> DataFrame:
         """The records that cannot be loaded, with the reason and the unchanged text."""
@@ -100,6 +100,18 @@ class Exports:
             *(has_columns(names, F.lit(list(fields))).alias(name) for name, fields in needs.items()),
         )
 
+    def resent(self) -> DataFrame:
+        """Each file whose lines, in any order, repeat those of an earlier one, the ``first_file_id``.
+
+        Files are compared by a 128-bit sum of their lines' hashes. Those without records are left out.
+        """
+        sums = (F.sum(F.xxhash64(F.lit(seed), "record_text").cast("decimal(20, 0)")) for seed in range(2))
+        digests = self.lines.groupBy("file_id").agg((F.count("*") - 1).alias("records"), F.array(*sums).alias("digest"))
+        files = materialize(digests.where(F.col("records") > 0))
+        firsts = files.groupBy("records", "digest").agg(F.min("file_id").alias("first_file_id"))
+        matched = attach(files, firsts, ["records", "digest"], "inner")
+        return matched.where(F.col("file_id") > F.col("first_file_id")).select("file_id", "first_file_id", "records")
+
     @cached_property
     def _records(self) -> DataFrame:
         """Every record with its ``cells``, its header's layout and, if it is rejected, a ``reason``."""
@@ -127,9 +139,6 @@ def has_columns(names: Column, wanted: Column) -> Column:
     return F.size(F.array_except(wanted, names)) == 0
 
 
-def _typed(field: StructField) -> Column:
-    content = column(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(~is_missing_token(content), content).alias(field.name)
-    value = parse_number(content) if isinstance(field.dataType, DoubleType) else content.try_cast(field.dataType)
+def _typed(text: Column, field: StructField) -> Column:
+    value = parse_number(text) if isinstance(field.dataType, DoubleType) else text.try_cast(field.dataType)
     return value.alias(field.name)

@@ -14,7 +14,7 @@ _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parq
 
 
 def open_input(
-    spark: SparkSession, source: str, types: StructType | None = None, *, multi_line: bool = True
+    spark: SparkSession, source: str, types: StructType | str | None = None, *, multi_line: bool = True
 ) -> DataFrame:
     """Open a catalog table, a Parquet file or folder, or else headed CSV.
 

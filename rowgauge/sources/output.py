@@ -72,7 +72,8 @@ class OutputFolder:
 
     def superseded(self) -> list[str]:
         """Published folders that no table needs any more, for a retention policy to act on."""
-        written = {f"{self.root}/{part['path']}" for commit in self._newest_first() for part in commit["tables"].values()}
+        parts = (part for commit in self._newest_first() for part in commit["tables"].values())
+        written = {f"{self.root}/{part['path']}" for part in parts}
         return sorted(written.difference(*map(self.paths, self.tables())))
 
     def _parts(self, table: str) -> list[dict]:

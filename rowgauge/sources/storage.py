@@ -8,13 +8,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files."""
+    """A path on shared storage, and the small text files in it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def location(self) -> str:
+        """The absolute path, with the file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
         if not self._files.exists(self._path):

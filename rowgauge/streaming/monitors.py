@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowgauge.functions.fields import Fields, as_rows
+from rowgauge.functions.fields import Fields
 from rowgauge.functions.numbers import count_true, in_tenths
 from rowgauge.functions.text import is_blank, or_empty, strip
 from rowgauge.operators.profiling import is_standard
@@ -88,7 +88,9 @@ def owner_quality(output: OutputFolder) -> DataFrame:
     return output.read(OWNERS).drop("tenths")
 
 
-def start_score_drops(updates: DataFrame, rules: RuleSet, output: OutputFolder, every: str | None = None) -> StreamingQuery:
+def start_score_drops(
+    updates: DataFrame, rules: RuleSet, output: OutputFolder, every: str | None = None
+) -> StreamingQuery:
     """Keep a table of the edits that put a deal into a lower band than the edit before them.
 
     A late edit takes its place in the deal's history, which can raise or withdraw the alert on its

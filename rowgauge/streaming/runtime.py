@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowgauge.scale.joins import attach, shuffle_partitions
 from rowgauge.scale.ordering import first_per_group
+from rowgauge.session import fill_in
 from rowgauge.sources.output import Commit, OutputFolder
 
 # A keyed table is rewritten as one piece when it has grown to this many.
 MAX_PIECES = 32
 
+_STARTING = threading.Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,15 +34,15 @@ def start(writer: DataStreamWriter, spark: SparkSession, folder: str, every: str
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    # A query copies the session's settings as it starts, so they are only lent for that moment.
+    with _STARTING:
+        lent = fill_in(spark, defaults)
+        try:
+            return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def publish_batches(

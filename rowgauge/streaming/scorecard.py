@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowgauge.operators import profiling
 from rowgauge.operators.duplicates import with_key
+from rowgauge.presets.deals import DEAL_SCHEMA
 from rowgauge.rules import RuleSet
 from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.ordering import first_per_group
@@ -21,7 +22,7 @@ HISTORY, TALLIES, SIGHTINGS, QUARANTINE = "scorecard_history", "running_tallies"
 
 
 def start_running_scorecard(
-    lines: DataFrame, schema: StructType, rules: RuleSet, output: OutputFolder, every: str | None = None
+    lines: DataFrame, rules: RuleSet, output: OutputFolder, every: str | None = None, schema: StructType = DEAL_SCHEMA
 ) -> StreamingQuery:
     """Add one scorecard per export file, over that file and all earlier ones.
 
@@ -32,11 +33,11 @@ def start_running_scorecard(
     def write(batch: DataFrame, commit: Commit) -> None:
         exports = Exports(batch, schema)
         commit.append(QUARANTINE, exports.rejected())
-        records = materialize(exports.loaded())
-        sightings = materialize(_new_sightings(records, rules, output))
-        commit.append(SIGHTINGS, sightings.drop("sighting"))
-        steps = _steps(materialize(profiling.row_tallies(records, rules, ["file_id"])), sightings)
-        first, last = steps.agg(F.min("file_id"), F.max("file_id")).first()
+        records = materialize(exports.loaded().select("file_id", *rules.judged_fields))
+        sightings = commit.append(SIGHTINGS, _new_sightings(records, rules, output))
+        tallies = materialize(profiling.row_tallies(records, rules, ["file_id"]))
+        steps = _steps(tallies, sightings.result())
+        first, last = tallies.agg(F.min("file_id"), F.max("file_id")).first()
         if first is not None and output.has(TALLIES):
             steps = union_all([_carried_tallies(output, first), steps])
         running = materialize(_accumulated(steps))
