@@ -21,7 +21,7 @@ from rowgauge.queries.catalog import named_queries
 from rowgauge.rules import RuleSet
 from rowgauge.session import get_session
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.inputs import open_input
+from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.output import OutputFolder
 from rowgauge.streaming import cleaning, monitors, scorecard
 
@@ -37,7 +37,7 @@ _STREAMS = {
 
 _ARGUMENTS = {
     "input": {"help": "a catalog table, or a Parquet or headed CSV file or folder"},
-    "exports": {"help": "a table of CSV records: file_id, line_no, record_text"},
+    "exports": {"help": "a folder of numbered CSV files, or a table of their records: file_id, line_no, record_text"},
     "updates": {"help": "a table of change-feed rows"},
     "fixes": {"help": "a table of corrections: fix_id, row_id, field_name, new_value, fixed_at"},
     "output": {"help": "the folder in which results are published"},
@@ -84,7 +84,7 @@ class Run:
     @cached_property
     def exports(self) -> Exports:
         """The exports of deals."""
-        return Exports(self.table(self.options.exports, "export_lines"), DEAL_SCHEMA)
+        return Exports(open_export_lines(self.spark, self.options.exports), DEAL_SCHEMA)
 
     @cached_property
     def output(self) -> OutputFolder:
@@ -101,7 +101,9 @@ class Run:
 
 def _profile(run: Run) -> DataFrame:
     """Measure a table, and save its report and record scores."""
-    return audit.run_profile(run.input, run.rules, run.output)
+    card = audit.run_profile(run.input, run.rules, run.output)
+    run.output.read(f"score_summary_{audit.RAW}").show()
+    return card
 
 
 def _remediate(run: Run) -> DataFrame:

@@ -32,13 +32,16 @@ MISSING_TOKENS = (
     "null",
 )
 
-# A closed quoted cell, a plain cell, or else a lone quote that stands for a broken rest.
-_CELL = r'(?s)\G("(?:[^"]++|"")*+"(?=,)|(?!")[^,]*+|")(?:,|.+)'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_WHOLE_CELL = rf'{_OPEN_CELL}"(?=,)|(?!")[^,]*+'
+
+# The next whole cell with its comma, or else a lone quote that stands for the broken rest.
+_NEXT_CELL = rf'(?s)\G({_WHOLE_CELL}|")(?:,|.+)'
 
 
 def split_cells(record: Column) -> Column:
     """The record's cells as written, quotes included. See :func:`has_broken_quoting`."""
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CELL), 1)
     return F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
 
 
@@ -47,6 +50,11 @@ def has_broken_quoting(cells: Column) -> Column:
     return F.array_contains(cells, '"')
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """True if the text is the sound beginning of a record that stops within a quoted cell."""
+    return text.rlike(rf"\A(?:(?:{_WHOLE_CELL}),)*+{_OPEN_CELL}\z")
+
+
 def unquote(cell: Column) -> Column:
     """The content of one cell of :func:`split_cells`."""
     inner = F.substring(cell, 2, F.length(cell) - 2)

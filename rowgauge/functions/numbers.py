@@ -36,7 +36,7 @@ def in_tenths(value: Column) -> Column:
 
 
 def round_tenths(value: Column) -> Column:
-    """Round to one decimal by scaling first, halves to even. All scores round this way."""
+    """The value rounded to one decimal by scaling first, halves to even, as all scores are."""
     return in_tenths(value) / 10
 
 
@@ -45,6 +45,14 @@ def percent_half_up(count: Column, total: Column) -> Column:
     return F.call_function("div", count * 2000 + total, F.nullifzero(total * 2)) / 10
 
 
+def uniform_draw(identity: Column | str, seed: int) -> Column:
+    """A random number in [0, 1) that hangs on ``identity`` and ``seed`` alone.
+
+    Unlike ``rand``, it is the same after a task retry or a change of file layout.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row. A null condition does not hold."""
     return reduce(add, (F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

@@ -13,18 +13,19 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The form of a valid email address.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
+_FIRST_VISIBLE, _LAST_VISIBLE = "!", "~"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.when(_is_plainly_stripped(text), _as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.coalesce(_if_plainly_stripped(text), _trim(text))
 
 
 def strip_to_null(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(_is_plainly_stripped(text), _as_column(text)).when(trimmed != "", trimmed)
+    trimmed = _trim(text)
+    return F.coalesce(_if_plainly_stripped(text), F.when(trimmed != "", trimmed))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -34,8 +35,9 @@ def or_empty(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty or white-space-only text; never null."""
-    trimmed = or_empty(F.btrim(text, F.lit(WHITE_SPACE)))
-    return F.when(_starts_visibly(text), False).otherwise(trimmed == "")
+    text = _as_column(text)
+    starts_visibly = (text >= _FIRST_VISIBLE) & (text <= _LAST_VISIBLE)
+    return F.coalesce(F.when(starts_visibly, False), or_empty(_trim(text)) == "")
 
 
 def normalize_key(text: Column | str) -> Column:
@@ -73,14 +75,15 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _is_plainly_stripped(text: Column | str) -> Column:
-    """True if both ends are visible ASCII. Testing that costs a quarter of a ``btrim`` with 29 characters."""
-    last_byte = F.substring(F.call_function("binary", text), -1, 1)
-    return _starts_visibly(text) & _starts_visibly(F.call_function("string", last_byte))
+def _trim(text: Column | str) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _starts_visibly(text: Column | str) -> Column:
-    return _as_column(text).between("!", "~")
+def _if_plainly_stripped(text: Column | str) -> Column:
+    """The text if both ends are visible ASCII, as they mostly are. That test costs a quarter of a trim."""
+    last_byte = F.call_function("string", F.substring(F.call_function("binary", text), -1, 1))
+    is_plain = (F.least(text, last_byte) >= _FIRST_VISIBLE) & (F.greatest(text, last_byte) <= _LAST_VISIBLE)
+    return F.when(is_plain, _as_column(text))
 
 
 def _as_column(text: Column | str) -> Column:

@@ -19,18 +19,16 @@ from rowgauge.functions.numbers import count_true
 from rowgauge.operators.cleaning import clean_rows
 from rowgauge.rules import RuleSet
 from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import first_overall
+from rowgauge.scale.ordering import with_descending_rank
 from rowgauge.scale.scratch import materialize
 
 # A combination counts as surprising from this many times rarer than chance.
 MIN_RARITY = 3.0
 
 
-def rank_anomalies(deals: DataFrame, rules: RuleSet, count: int = 100) -> DataFrame:
-    """The ``count`` oddest rows of :func:`score_anomalies`, numbered by ``rank_no``."""
-    scored = score_anomalies(deals, rules)
-    ranked = first_overall(scored.withColumn("_order", -F.col("anomaly_score")), ["_order", "row_id"], count)
-    return ranked.select("rank_no", *scored.columns)
+def rank_anomalies(deals: DataFrame, rules: RuleSet) -> DataFrame:
+    """The rows of :func:`score_anomalies` with their ``rank_no``, from 1 for the oddest."""
+    return with_descending_rank(materialize(score_anomalies(deals, rules)), [], "anomaly_score")
 
 
 def score_anomalies(deals: DataFrame, rules: RuleSet) -> DataFrame:
@@ -49,8 +47,8 @@ def score_anomalies(deals: DataFrame, rules: RuleSet) -> DataFrame:
         attach(cells, surprises.withColumn("reason", _reason(list(pairs.values()))), ["pair", "a", "b"], "inner")
         .groupBy("row_id", "deal_id")
         .agg(
-            (F.sum("millinats") / 1000).alias("anomaly_score"),
-            F.max(F.struct("millinats", "reason"))["reason"].alias("reason"),
+            (F.sum("hundredths") / 100).alias("anomaly_score"),
+            F.max(F.struct("hundredths", "reason"))["reason"].alias("reason"),
         )
     )
 
@@ -99,7 +97,7 @@ def _surprises(cells: DataFrame) -> DataFrame:
 
     counts = cells.dropna().groupBy("pair", "a", "b").count().withColumn("expected", total("a") / total() * total("b"))
     surprise = F.log(F.col("expected") / (F.col("count") + 1))
-    return counts.where(surprise >= math.log(MIN_RARITY)).withColumn("millinats", F.floor(surprise * 1000))
+    return counts.where(surprise >= math.log(MIN_RARITY)).withColumn("hundredths", F.floor(surprise * 100))
 
 
 def _reason(pairs: Sequence[tuple[str, str]]) -> Column:

@@ -20,6 +20,9 @@ from rowgauge.sources.output import JSON, OutputFolder
 # A focus area or industry with fewer known margins than this defers to the next wider group.
 MIN_PEERS = 5
 
+_PEER_LEVELS = ("focus_area", "industry")
+_OVERALL = "overall"
+
 # Margins lie within ±100% and are counted in this many steps each way, which bounds every median.
 _MARGIN_STEPS = 1_000
 
@@ -44,19 +47,18 @@ def predict_ebitda(deals: DataFrame, rules: RuleSet, test_from: date) -> DataFra
     fields = Fields(deals)
     plausible = deals.where(fields["revenue_usd"].between(REVENUE_RANGE.low, REVENUE_RANGE.high))
     rows = materialize(
-        standardize(plausible, rules.aliases, ["industry", "focus_area"]).select(
+        standardize(plausible, rules.aliases, _PEER_LEVELS).select(
             "row_id",
             split_by_sourcing(~EBITDA_WITHIN_REVENUE.fails(fields), test_from),
-            *fields.values(["revenue_usd", "ebitda_usd", "focus_area", "industry"]),
-            F.lit("").alias("overall"),
+            *fields.values(["revenue_usd", "ebitda_usd", *_PEER_LEVELS]),
         )
     )
-    levels = ("focus_area", "industry", "overall")
-    margins = materialize(_median_margins(rows.where(in_split(TRAIN)), levels))
-    for level in levels:
-        of_level = margins.where(F.col("level") == level).select("peers", "median")
-        rows = attach(rows, of_level.toDF(level, f"{level}_margin"), [level])
-    margin = F.coalesce(*(f"{level}_margin" for level in levels))
+    margins = materialize(_median_margins(rows.where(in_split(TRAIN))))
+    for level in _PEER_LEVELS:
+        of_level = margins.where((F.col("level") == level) & (F.col("records") >= MIN_PEERS))
+        rows = attach(rows, of_level.select("peers", "median").toDF(level, f"{level}_margin"), [level])
+    overall = margins.where(F.col("level") == _OVERALL).agg(F.max("median")).scalar()
+    margin = F.coalesce(*(f"{level}_margin" for level in _PEER_LEVELS), overall)
     return rows.select("row_id", "split", "ebitda_usd", (margin * F.col("revenue_usd")).alias("predicted_ebitda_usd"))
 
 
@@ -70,14 +72,13 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _median_margins(train: DataFrame, levels: tuple[str, ...]) -> DataFrame:
+def _median_margins(train: DataFrame) -> DataFrame:
     margin = F.rint(F.col("ebitda_usd") / F.col("revenue_usd") * _MARGIN_STEPS) / _MARGIN_STEPS
-    groups = as_rows(((F.lit(level), F.col(level)) for level in levels), "level", "peers")
+    groups = [*((F.lit(level), F.col(level)) for level in _PEER_LEVELS), (F.lit(_OVERALL), F.lit(""))]
     counts = (
-        train.select(groups, margin.alias("margin"))
+        train.select(as_rows(groups, "level", "peers"), margin.alias("margin"))
         .where(F.isnotnull("peers"))
         .groupBy("level", "peers", "margin")
         .agg(F.count("*").alias("records"))
     )
-    medians = summarize_counts(counts, ["level", "peers"], "margin")
-    return medians.where((F.col("records") >= MIN_PEERS) | (F.col("level") == levels[-1]))
+    return summarize_counts(counts, ["level", "peers"], "margin")

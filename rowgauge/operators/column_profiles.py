@@ -60,6 +60,7 @@ def format_patterns(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> Data
         .groupBy("field", shape_of("value").alias("shape"))
         .agg(F.count("*").alias("records"), F.min("position").alias("position"))
     )
+    # One row per named field, so it can be broadcast.
     totals = shapes.groupBy("field").agg(F.sum("records").alias("total"))
     return (
         attach(cells, shapes, ["position", "field"], "inner")

@@ -8,11 +8,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import Fields, as_rows
-from rowgauge.functions.numbers import percent
+from rowgauge.functions.numbers import percent, uniform_draw
 from rowgauge.functions.text import normalize_key
 from rowgauge.operators.profiling import COMPLETENESS, CONSISTENCY, SIZE, row_tallies
 from rowgauge.rules import RuleSet
@@ -75,7 +75,7 @@ def sampled_quality(df: DataFrame, rules: RuleSet, fraction: float, seed: int) -
 
     The margin is six standard errors of the least certain case, a rate of 50%.
     """
-    sample = df.where(lottery_number(rules, seed) < fraction)
+    sample = df.where(uniform_draw(rules.row_position(), seed) < fraction)
     size = F.col("counted")
     return (
         row_tallies(sample, rules, dimensions=[COMPLETENESS, CONSISTENCY])
@@ -88,10 +88,3 @@ def sampled_quality(df: DataFrame, rules: RuleSet, fraction: float, seed: int) -
             F.try_divide(F.lit(300), F.sqrt(size)).alias("margin_pct"),
         )
     )
-
-
-def lottery_number(rules: RuleSet, seed: int) -> Column:
-    """A uniform draw from [0, 1) per row. It hangs on position and seed alone, unlike ``rand``, so it
-    survives task retries and changes of file layout.
-    """
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), rules.row_position()), 11) / 2**53

@@ -1,7 +1,7 @@
 """Checks with plain SQL semantics, for analysts who compare results with their own database.
 
 They differ from the profile on purpose: only spaces are trimmed, categories are compared as stored,
-percentages round halves up, and only the surplus copies of a duplicate count against uniqueness.
+halves are rounded up, and only the surplus copies of a duplicate count against uniqueness.
 """
 
 from __future__ import annotations

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from rowgauge.sources.output import Commit, OutputFolder
 
 BASE, CHANGES, QUARANTINE, DONE_DAYS = "base", "changes", "quarantine", "done_days"
 
-_EPOCH = date(1970, 1, 1)
-
 
 class MergedTable:
     """A base table with ``row_id`` plus the updates to it, matched on the stripped ``id_field``.
@@ -98,4 +94,4 @@ def _latest(updates: DataFrame) -> DataFrame:
 
 
 def _midnight(day: int) -> Column:
-    return F.lit(_EPOCH + timedelta(days=day))
+    return F.date_from_unix_date(F.lit(day))

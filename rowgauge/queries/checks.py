@@ -17,11 +17,14 @@ IDS_PER_PAGE = 500
 def run_sql_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the deals as a catalog table, publish the twelve checks on it as views, and count their rows.
 
-    The table is external, so nothing is copied.
+    The table is external and named after its location, so nothing is copied and a rerun finds it again.
     """
-    table = f"crm_deals_{uuid.uuid4().hex[:12]}"
     location = Folder(spark, table_path(data_dir, "crm_deals")).location()
-    spark.catalog.createTable(table, location, "parquet", STORED_DEAL_SCHEMA)
+    table = f"crm_deals_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex[:12]}"
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, location, "parquet", STORED_DEAL_SCHEMA)
     return publish_checks(spark, table, read_rules(spark, data_dir, ALLOWED)).drop("view_name")
 
 

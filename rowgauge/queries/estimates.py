@@ -74,5 +74,5 @@ def impute_ebitda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_record_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred oddest deals that pass every fixed rule, each with the combination that makes it odd."""
+    """The deals that pass every fixed rule but are odd in combination, ranked and each with its reason."""
     return rank_anomalies(read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED, ALIASES))

@@ -96,8 +96,8 @@ WORST_RECORDS_PER_OWNER = f"""
 
 STAGE_TOTALS_BEFORE_AFTER = f"""
     SELECT stage, {sql.count("is_raw")} AS deals_before, {sql.count("NOT is_raw")} AS deals_after,
-        coalesce(fsum(deal_size_usd) FILTER (WHERE is_raw), 0) AS size_before,
-        coalesce(fsum(deal_size_usd) FILTER (WHERE NOT is_raw), 0) AS size_after
+        coalesce(sum(deal_size_usd) FILTER (WHERE is_raw), 0) AS size_before,
+        coalesce(sum(deal_size_usd) FILTER (WHERE NOT is_raw), 0) AS size_after
     FROM (
         SELECT *, CASE WHEN {sql.allowed("deal_stage", "deal_stage")} THEN deal_stage ELSE '(other)' END AS stage
         FROM (

@@ -7,7 +7,7 @@ group, which Spark does before the shuffle too, or cut the ordered rows into ran
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from rowgauge.scale.scratch import materialize
 
 SLICE = "_slice"
 
+Aggregate = Callable[[str], Column]
+
 
 def first_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank_no"
@@ -59,28 +61,36 @@ def in_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
 
     The cuts come from a sample, so materialize the result before using it twice.
     """
-    return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    # A row's former partition breaks ties, so that even a run of equal rows can be cut.
+    sliced = df.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*by, *order, SLICE)
+    return sliced.withColumn(SLICE, F.spark_partition_id())
 
 
-def with_running_total(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
-    """Add ``total_before``, the weight of the group's earlier rows, and ``group_total``."""
-    sliced = materialize(in_slices(df.withColumn("_weight", weight.cast("long")), by, order))
-    group = Window.partitionBy(*by)
+def with_running_total(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column, aggregate: Aggregate = F.sum
+) -> DataFrame:
+    """Add ``total_before``, the summed weight of the group's earlier rows, and the ``group_total``.
+
+    Weights are whole numbers from 0. Pass ``F.max`` as ``aggregate`` for a running maximum instead.
+    """
+    sliced = materialize(in_slices(df.withColumn("_weight", F.zeroifnull(weight.cast("long"))), by, order))
     earlier = (Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by)
     carried = (
         sliced.groupBy(*by, SLICE)
-        .agg(F.sum("_weight").alias("_subtotal"))
+        .agg(aggregate("_weight").alias("_subtotal"))
         .select(
             *by,
             SLICE,
-            F.zeroifnull(F.sum("_subtotal").over(group.orderBy(SLICE).rowsBetween(*earlier))).alias("_weight"),
-            F.sum("_subtotal").over(group).alias("_carried"),
+            F.zeroifnull(aggregate("_subtotal").over(group.orderBy(SLICE).rowsBetween(*earlier))).alias("_weight"),
+            aggregate("_subtotal").over(group).alias("_carried"),
         )
     )
     before = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last("_carried"), *order).rowsBetween(*earlier)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns({"total_before": F.sum("_weight").over(before), "group_total": F.max("_carried").over(before)})
+        .withColumn("total_before", aggregate("_weight").over(before))
+        .withColumn("group_total", F.max("_carried").over(before))
         .where(F.isnull("_carried"))
         .drop(SLICE, "_weight", "_carried")
     )

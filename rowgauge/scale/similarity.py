@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import as_rows, column, evaluated_once
+from rowgauge.functions.numbers import uniform_draw
 from rowgauge.functions.text import trigrams
 from rowgauge.scale.joins import attach, shuffle_partitions, union_all
 from rowgauge.scale.scratch import materialize, spill
@@ -30,7 +31,7 @@ BLOCK_SIZE = 1_000
 # Up to this many of them are cheaper to compare by bitmap than to tell apart.
 _STUBBORN_SIZE = 1_000_000
 
-_CENSUS_STRIDE = 16
+_CENSUS_SHARE = 1 / 16
 _RARITY_BUCKETS = 2**14
 _TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _ROUNDING_SLACK = 1e-9
@@ -118,9 +119,9 @@ def _meetings(
     cannot be split, because next to nothing is left in which its members could differ. A block of up
     to ``stubborn_size`` members is also left as it is if the last split failed to halve it.
     """
-    crowd, fan_out = F.count("*") * _CENSUS_STRIDE, F.avg("fan_out")
+    crowd, fan_out = F.count("*") / _CENSUS_SHARE, F.avg("fan_out")
     is_stubborn = F.coalesce(crowd * 2 > F.max("last_crowd"), F.lit(False)) & (crowd <= stubborn_size)
-    members, settled = members.withColumn("last_crowd", F.lit(None).cast("long")), []
+    members, settled = members.withColumn("last_crowd", F.lit(None).cast("double")), []
     while True:
         blocks = _census(members).groupBy("block").agg(
             F.when(crowd > F.greatest(fan_out, F.lit(1)) * block_size, crowd).alias("crowd"),
@@ -155,7 +156,7 @@ def _fetch(meetings: DataFrame, items: DataFrame) -> DataFrame:
 
 def _census(rows: DataFrame) -> DataFrame:
     """A sample from which frequencies are estimated. They steer the work and cannot change the result."""
-    return rows.where(F.pmod(F.xxhash64("id"), F.lit(_CENSUS_STRIDE)) == 0)
+    return rows.where(uniform_draw("id", seed=0) < _CENSUS_SHARE)
 
 
 def _spread(df: DataFrame) -> DataFrame:

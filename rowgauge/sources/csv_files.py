@@ -16,6 +16,8 @@ from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import with_running_total
 from rowgauge.scale.scratch import materialize, spill
 
+FILE = "_file"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -67,13 +69,26 @@ def load_csv(
     cells = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     names = cells.columns
     added = [position] if position and position not in names else []
-    cells = _numbered(cells, position) if added else spill(cells)
+    cells = in_file_order(cells, position) if added else spill(cells)
     types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
     chosen = _infer_types(cells, [name for name in names if name not in declared], missing) | declared
     return cells.select(*added, *(_typed(name, chosen[name], missing) for name in names))
 
 
+def in_file_order(scan: DataFrame, position: str, *, per_file: bool = False) -> DataFrame:
+    """Number the rows of a file scan from 1, across all files or ``per_file``, and add their :data:`FILE`.
+
+    Within a split the rows are consecutive, so only the splits' sizes have to be put in order.
+    """
+    split = {FILE: F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
+    rows = spill(scan.withColumns({**split, "_serial": F.monotonically_increasing_id()}))
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
+    starts = with_running_total(sizes, [FILE] if per_file else [], list(split), F.col("rows"))
+    shifts = materialize(starts.select(*split, (F.col("total_before") - F.col("first") + 1).alias("_shift")))
+    return attach(rows, shifts, list(split), "inner").withColumn(position, F.col("_serial") + F.col("_shift"))
+
+
 def type_name(cells: Column, missing: Column, numbers: Column, whole_numbers: Column) -> Column:
     """A column's type from counts of its cells. Whole numbers with gaps are doubles."""
     return (
@@ -113,13 +128,3 @@ def _typed(name: str, kind: DataType, missing: tuple[str, ...]) -> Column:
     else:
         value = cell.try_cast(kind)
     return F.when(~is_missing_token(cell, missing), value).alias(name)
-
-
-def _numbered(cells: DataFrame, position: str) -> DataFrame:
-    """Number the rows in file order: within a split they are consecutive, and splits are summed."""
-    split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    rows = spill(cells.withColumns({**split, "_serial": F.monotonically_increasing_id()}))
-    sizes = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-    starts = with_running_total(sizes, [], list(split), F.col("rows"))
-    shifts = materialize(starts.select(*split, (F.col("total_before") - F.col("first") + 1).alias("_shift")))
-    return attach(rows, shifts, list(split), "inner").withColumn(position, F.col("_serial") + F.col("_shift"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowgauge.sources.csv_files import load_csv
+from rowgauge.sources.export_files import land_export_files
 from rowgauge.sources.storage import Folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parquet)")
@@ -21,11 +22,20 @@ def open_input(
     ``types`` and ``multi_line`` apply to CSV only, whose rows also get a ``row_id``; see
     :func:`~rowgauge.sources.csv_files.load_csv`.
     """
+    stored = _open_stored(spark, source)
+    return load_csv(spark, source, types, multi_line=multi_line) if stored is None else stored
+
+
+def open_export_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Open landed export records in a catalog table or Parquet, or else land a folder of CSV files."""
+    stored = _open_stored(spark, source)
+    return land_export_files(spark, source) if stored is None else stored
+
+
+def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:
     if _TABLE_NAME.fullmatch(source) and spark.catalog.tableExists(source):
         return spark.table(source)
-    if _first_file(spark, source).endswith(".parquet"):
-        return spark.read.parquet(source)
-    return load_csv(spark, source, types, multi_line=multi_line)
+    return spark.read.parquet(source) if _first_file(spark, source).endswith(".parquet") else None
 
 
 def _first_file(spark: SparkSession, path: str) -> str:

@@ -33,7 +33,7 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._markers = Folder(spark, f"{self.root}/_commits")
-        self._known: dict[str, dict] = {}
+        self._known: dict[int, dict] = {}
         self._lock = threading.Lock()
 
     @contextmanager
@@ -43,8 +43,7 @@ class OutputFolder:
             commit = Commit(self, background)
             yield commit
         with self._lock:
-            number = len(self._markers.names())
-            self._markers.create(f"{number:010d}.json", json.dumps({"tag": tag, "tables": commit.tables}))
+            self._markers.create(_marker(self._count()), json.dumps({"tag": tag, "tables": commit.tables}))
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
@@ -88,10 +87,18 @@ class OutputFolder:
         return parts[::-1]
 
     def _newest_first(self) -> Iterator[dict]:
-        for name in reversed(self._markers.names()):
-            if name not in self._known:
-                self._known[name] = json.loads(self._markers.read(name))
-            yield self._known[name]
+        for number in reversed(range(self._count())):
+            if number not in self._known:
+                self._known[number] = json.loads(self._markers.read(_marker(number)))
+            yield self._known[number]
+
+    def _count(self) -> int:
+        """The number of commits. They have no gaps, so the folder is listed only until one has been read."""
+        count = max(self._known.copy(), default=None)
+        count = len(self._markers.names()) if count is None else count + 1
+        while self._markers.has(_marker(count)):
+            count += 1
+        return count
 
 
 class Commit:
@@ -129,6 +136,10 @@ class Commit:
         return self._background.submit(_save, self._output, part, df)
 
 
+def _marker(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _save(output: OutputFolder, part: dict, df: DataFrame) -> DataFrame:
     path = f"{output.root}/{part['path']}"
     if part["format"] == CSV:

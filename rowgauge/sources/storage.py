@@ -26,6 +26,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether a file of this name exists."""
+        return self._files.exists(self._path_of(self._path, name))
+
     def read(self, name: str) -> str:
         """The content of one file."""
         stream = self._files.open(self._path_of(self._path, name))

@@ -21,7 +21,7 @@ from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.ordering import with_previous
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.output import Commit, OutputFolder
-from rowgauge.streaming.runtime import KeyedTable, once_per_id, publish_batches
+from rowgauge.streaming.runtime import KeyedTable, append_compactly, once_per_id, publish_batches
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -104,7 +104,7 @@ def start_score_drops(
             both = history.withColumn("is_new", F.lit(False)).unionByName(arrived)
             edits = both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new"))
         ordered = with_previous(edits, ["deal_id"], ["changed_at", "update_id"])
-        commit.append(EDITS, ordered.where("is_new").select(batch.columns))
+        append_compactly(output, commit, EDITS, ordered.where("is_new").select(batch.columns))
         is_drop = band_number(F.col(SCORE)) < band_number(F.col("previous")[SCORE])
         verdicts = ordered.where(F.when(F.col("is_new"), is_drop).otherwise(F.col("previous.is_new"))).select(
             "update_id",

@@ -14,7 +14,7 @@ from rowgauge.scale.ordering import first_per_group
 from rowgauge.session import fill_in
 from rowgauge.sources.output import Commit, OutputFolder
 
-# A keyed table is rewritten as one piece when it has grown to this many.
+# A table that batches add to is rewritten as one piece when it has grown to this many.
 MAX_PIECES = 32
 
 _STARTING = threading.Lock()
@@ -76,6 +76,14 @@ def once_per_id(stream: DataFrame, id_field: str) -> DataFrame:
     return stream.withColumn("_lane", lane).dropDuplicates([id_field, "_lane"]).drop("_lane").dropDuplicates([id_field])
 
 
+def append_compactly(output: OutputFolder, commit: Commit, table: str, rows: DataFrame) -> None:
+    """Add rows to a table that every batch reads, without letting its pieces pile up."""
+    if output.has(table) and len(output.paths(table)) >= MAX_PIECES:
+        commit.replace(table, output.read(table).unionByName(rows))
+    else:
+        commit.append(table, rows)
+
+
 class KeyedTable:
     """A published table with one current row per key, to which a batch adds only the rows it changes."""
 

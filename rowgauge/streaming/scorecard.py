@@ -11,12 +11,13 @@ from rowgauge.operators import profiling
 from rowgauge.operators.duplicates import with_key
 from rowgauge.presets.deals import DEAL_SCHEMA
 from rowgauge.rules import RuleSet
+from rowgauge.scale.background import Background
 from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.ordering import first_per_group
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.output import Commit, OutputFolder
-from rowgauge.streaming.runtime import publish_batches
+from rowgauge.streaming.runtime import append_compactly, publish_batches
 
 HISTORY, TALLIES, SIGHTINGS, QUARANTINE = "scorecard_history", "running_tallies", "key_sightings", "quarantine"
 
@@ -34,8 +35,10 @@ def start_running_scorecard(
         exports = Exports(batch, schema)
         commit.append(QUARANTINE, exports.rejected())
         records = materialize(exports.loaded().select("file_id", *rules.judged_fields))
-        sightings = commit.append(SIGHTINGS, _new_sightings(records, rules, output))
-        tallies = materialize(profiling.row_tallies(records, rules, ["file_id"]))
+        with Background(output.spark) as background:
+            sightings = background.submit(lambda: materialize(_new_sightings(records, rules, output)))
+            tallies = materialize(profiling.row_tallies(records, rules, ["file_id"]))
+        append_compactly(output, commit, SIGHTINGS, sightings.result())
         steps = _steps(tallies, sightings.result())
         first, last = tallies.agg(F.min("file_id"), F.max("file_id")).first()
         if first is not None and output.has(TALLIES):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
+from itertools import accumulate
 from math import inf, nan
 from pathlib import Path
 
@@ -14,7 +16,8 @@ from hypothesis import strategies as st
 from rowgauge.functions.csv_cells import MISSING_TOKENS
 from rowgauge.operators.reports import profile_report
 from rowgauge.sources.csv_files import load_csv, read_csv, write_csv
-from rowgauge.sources.inputs import open_input
+from rowgauge.sources.export_files import land_export_files
+from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.json_files import read_report, write_json
 from rowgauge.sources.output import CSV, OutputFolder
 from tests.comparing import assert_same_rows
@@ -78,6 +81,28 @@ def test_files_with_different_headers_are_an_error(spark, tmp_path):
         load_csv(spark, str(tmp_path))
 
 
+def test_landing_joins_the_lines_of_a_record_across_splits(spark, configure, as_if_large, tmp_path):
+    draw, expected = random.Random(6), []
+    cells = ["", "a", 'b"', '""', '"c,d"', '"\n"', '"e\n\n""f"",\ng"', '"\n,"', '",""\r\n"""']
+    for file_id, line_end in [(7, "\n"), (20260409, "\r\n")]:
+        records = [",".join(draw.choices(cells, k=3)) for _ in range(500)]
+        (tmp_path / f"deals {file_id}.csv").write_text(line_end.join(records), newline="")
+        starts = accumulate((record.count("\n") + 1 for record in records), initial=1)
+        expected += [(file_id, start, record) for start, record in zip(starts, records)]
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    assert_same_rows(land_export_files(spark, str(tmp_path)).collect(), expected)
+
+
+def test_landing_keeps_the_neighbours_of_an_unclosed_quote(spark, tmp_path):
+    lines = ["x,y", '1,"cut', "2,b", '3,"c"', '4,"cut', "5,e"]
+    (tmp_path / "2026-04-09.csv").write_text("\n".join(lines))
+    landed = open_export_lines(spark, str(tmp_path))
+    assert sorted(landed.collect()) == [(20260409, *line) for line in enumerate(lines, 1)]
+    (tmp_path / "copy of 2026-04-09.csv").write_text("x,y")
+    with pytest.raises(ValueError, match="needs a number"):
+        open_export_lines(spark, str(tmp_path))
+
+
 def test_an_input_may_be_a_table_parquet_or_csv(spark, tmp_path):
     rows = table(spark, "row_id long, kind string", [(5, "a"), (9, "b")])
     rows.createOrReplaceTempView("some_rows")

@@ -105,14 +105,17 @@ def test_the_scorecard_history_counts_duplicates_across_files_and_keeps_its_past
         job.deliver(*export(4, HEADER, record()))
 
 
-def test_a_keyed_table_keeps_its_rows_when_it_is_compacted(spark, output, monkeypatch):
+def test_tables_keep_their_rows_when_their_pieces_are_merged(spark, output, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_PIECES", 2)
-    keyed = runtime.KeyedTable(output, "rows", ["key"])
+    keyed = runtime.KeyedTable(output, "latest", ["key"])
     for value, keys in enumerate([[1, 2, None], [2, 3], [3, None], [3]]):
+        rows = table(spark, "key int, value int", [(key, value) for key in keys])
         with output.commit() as commit:
-            keyed.upsert(commit, table(spark, "key int, value int", [(key, value) for key in keys]))
+            keyed.upsert(commit, rows)
+            runtime.append_compactly(output, commit, "all", rows)
     assert values_of(keyed.read(), "key", "value") == [(None, 2), (1, 0), (2, 1), (3, 3)]
-    assert len(output.paths("rows")) == 2
+    assert values_of(output.read("all"), "value") == [0, 0, 0, 1, 1, 2, 2, 3]
+    assert len(output.paths("latest")) == len(output.paths("all")) == 2
 
 
 @pytest.mark.parametrize(("rows", "batches"), [(90, 3), (0, 1)])
