@@ -1,4 +1,4 @@
-"""Quality by owner, file, month and category, and what cleaning does to it."""
+"""Quality by owner, month and category, and what cleaning does to it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import Fields, as_rows, column
-from rowgauge.functions.numbers import in_tenths, percent
+from rowgauge.functions.numbers import in_tenths
 from rowgauge.functions.text import normalize_key, or_empty, strip
 from rowgauge.operators import profiling
 from rowgauge.operators.cleaning import clean_rows, remediate, remediate_and_score, standardize
@@ -19,7 +19,6 @@ from rowgauge.scale.joins import union_all
 from rowgauge.scale.ordering import first_per_group, with_descending_rank
 from rowgauge.scale.quantiles import summarize_counts
 from rowgauge.scale.scratch import materialize
-from rowgauge.sources.exports import Exports, has_columns
 
 OTHER_CATEGORY = "(other)"
 UNKNOWN_MONTH = "unknown"
@@ -34,39 +33,6 @@ def owner_scorecards(df: DataFrame, rules: RuleSet, owner: str, target: float =
     return ranked.withColumn("meets_target", F.col("composite_score") >= target)
 
 
-def file_scorecards(exports: Exports, rules: RuleSet) -> DataFrame:
-    """The scorecard of each export file on its own, without the rules whose columns its header lacks."""
-    tallies = _within_headers(profiling.tallies(exports.loaded(), rules, ["file_id"]), exports, rules)
-    return profiling.scorecard_of(tallies, rules, ["file_id"])
-
-
-def file_regressions(exports: Exports, baseline: DataFrame, rules: RuleSet, min_z: float = 3.0) -> DataFrame:
-    """Each row rule that an export file fails so much more often than ``baseline`` that chance is unlikely.
-
-    ``z_score`` is that of the test for two proportions, so a short file needs a larger gap than a long one.
-    """
-    found = _within_headers(profiling.row_tallies(exports.loaded(), rules, ["file_id"]), exports, rules)
-    usual = profiling.row_tallies(baseline, rules).toDF("dimension", "item", "usually_failed", "usually_counted")
-    failed, counted, usually_failed, usually_counted = map(F.col, ["failed", "counted", *usual.columns[2:]])
-    pooled = F.try_divide(failed + usually_failed, counted + usually_counted)
-    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), counted) + F.try_divide(F.lit(1), usually_counted))
-    gap = F.try_divide(failed, counted) - F.try_divide(usually_failed, usually_counted)
-    return (
-        # The baseline has one row per rule.
-        found.join(F.broadcast(usual), ["dimension", "item"])
-        .select(
-            "file_id",
-            "dimension",
-            F.col("item").alias("rule"),
-            counted.alias("records"),
-            percent(failed, counted).alias("failed_pct"),
-            percent(usually_failed, usually_counted).alias("usual_failed_pct"),
-            F.try_divide(gap, F.sqrt(variance)).alias("z_score"),
-        )
-        .where(F.col("z_score") >= min_z)
-    )
-
-
 def monthly_trend(scored: DataFrame, date_field: str, months: int = 3) -> DataFrame:
     """Record scores per calendar ``month``, beside the month before and the last ``months`` together.
 
@@ -180,13 +146,3 @@ def totals_before_after(df: DataFrame, rules: RuleSet, category: str, amount: st
         *(F.count_if(within[phase]).alias(f"records_{phase}") for phase in phases),
         *(F.zeroifnull(F.sum(F.when(within[phase], F.col("amount")))).alias(f"amount_{phase}") for phase in phases),
     )
-
-
-def _within_headers(tallies: DataFrame, exports: Exports, rules: RuleSet) -> DataFrame:
-    """Of each file's tallies, those of the rules that its header has the columns for."""
-    rule = F.struct("dimension", "item")
-    needs = [
-        F.when(rule == F.struct(F.lit(dimension), F.lit(item)), F.lit(list(columns)))
-        for (dimension, item), columns in profiling.rule_columns(rules).items()
-    ]
-    return tallies.join(exports.headers, "file_id").where(has_columns(F.col("names"), F.coalesce(*needs)))

@@ -72,6 +72,7 @@ def suggest_aliases(df: DataFrame, rules: RuleSet, max_distance: int = 2) -> Dat
 
     ``distance`` is the least edit distance to an allowed value or alias of the field. Its value is
     the ``suggestion`` if that distance is within ``max_distance`` and under half the spelling's length.
+    Spellings are compared only with their field's known ones, never with each other.
     """
     spark = df.sparkSession
     spellings = materialize(

@@ -1,4 +1,4 @@
-"""The cleaning steps, their fixed order, and the records kept of what they did.
+"""The cleaning steps and their fixed order.
 
 Only the removal of duplicates shuffles. Every other step is a projection and accepts a stream.
 """
@@ -10,23 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgauge.functions.fields import Fields, as_rows, column
+from rowgauge.functions.fields import Fields
 from rowgauge.functions.text import EMAIL_PATTERN, matches_whole, or_empty, strip, strip_to_null, title_case
 from rowgauge.operators.duplicates import keep_first, with_key
 from rowgauge.operators.scoring import score_records
-from rowgauge.rules import Flag, Lookup, Matches, RuleSet
-from rowgauge.scale.ordering import numbered
-
-TRIM_STEP = "whitespace_trim"
-STANDARDIZE_STEP = "standardization"
-DATE_STEP = "date_parse"
-
-_LOG_COUNTS = ("records_changed", "records_flagged")
+from rowgauge.rules import Flag, Lookup, RuleSet
 
 
 def trim_text(df: DataFrame) -> DataFrame:
     """Strip every text column. Text that is then empty becomes null, as does NaN."""
-    return df.select([value.alias(name) for name, value in _trimmed(Fields(df), df.columns).items()])
+    return df.select([value.alias(name) for name, value in trimmed_values(Fields(df), df.columns).items()])
+
+
+def trimmed_values(fields: Fields, names: Sequence[str]) -> dict[str, Column]:
+    """What :func:`trim_text` makes of each named column."""
+    return {name: strip_to_null(fields[name]) if fields.is_text(name) else fields.value(name) for name in names}
 
 
 def standardize(df: DataFrame, aliases: Lookup, names: Sequence[str]) -> DataFrame:
@@ -67,7 +65,7 @@ def add_flags(df: DataFrame, flags: Mapping[str, Flag]) -> DataFrame:
 
 def tidy(df: DataFrame, rules: RuleSet) -> DataFrame:
     """The steps that rewrite text: trim all of it, then standardize the categories."""
-    others = _trimmed(Fields(df), [name for name in df.columns if name not in rules.category_fields])
+    others = trimmed_values(Fields(df), [name for name in df.columns if name not in rules.category_fields])
     return standardize(df, rules.aliases, rules.category_fields).withColumns(others)
 
 
@@ -92,108 +90,3 @@ def remediate_and_score(df: DataFrame, rules: RuleSet) -> DataFrame:
     Scoring comes before the shuffle, so a caller that wants only scores shuffles only scores.
     """
     return keep_first(score_records(clean_rows(df, rules), rules), rules)
-
-
-def audit_log(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """How many rows each step of :func:`remediate` changes or flags, numbered by ``step_no``.
-
-    Trims, standardizations and invalid emails count over all input rows, flags over the surviving
-    ones. A trim that changes nothing is not listed.
-    """
-    return finish_log(input_log(df, rules), remediate(df, rules), rules)
-
-
-def input_log(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """The part of the audit log that one scan of the input gives. It counts every row as a duplicate."""
-    traced, changes = _trace(df, rules)
-    trimmed, unused = Fields(traced), F.lit(None)
-    entries = [
-        (step if step == TRIM_STEP else f"{name}_{step}", name, F.count_if(_differ(old, new)), unused)
-        for (step, name), (old, new) in changes.items()
-    ]
-    for name in rules.email_fields:
-        entries.append(("email_validation_flag", name, unused, F.count_if(Matches(name, EMAIL_PATTERN).fails(trimmed))))
-    entries.append((*_duplicate_step(rules), unused, F.count("*")))
-    return traced.select(_log_rows(entries, first_place=1 - len(entries)))
-
-
-def finish_log(started: DataFrame, cleaned: DataFrame, rules: RuleSet) -> DataFrame:
-    """Complete an :func:`input_log` from the cleaned rows: they are no duplicates, and they carry the flags."""
-    unused = F.lit(None)
-    entries = [(*_duplicate_step(rules), unused, -F.count("*"))]
-    for name, flag in rules.flags.items():
-        entries.append((flag.log_step, flag.log_field, unused, F.count_if(column(name) != "")))
-    log = (
-        started.unionByName(cleaned.select(_log_rows(entries, first_place=0)))
-        .groupBy("place", "step", "field")
-        .agg(*(F.sum(name).alias(name) for name in _LOG_COUNTS))
-        .where((F.col("step") != TRIM_STEP) | (F.col("records_changed") > 0))
-    )
-    return numbered(log, ["place"], "step_no").select("step_no", "step", "field", *_LOG_COUNTS)
-
-
-def change_history(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """The old and new value of every cell that cleaning changes, and whether its row ``survived``.
-
-    Dates are read after duplicates go, so only surviving rows can lose an unreadable date.
-    """
-    traced, changes = _trace(df, rules)
-    trimmed = Fields(traced)
-    for name in rules.date_fields:
-        unreadable = F.when(F.isnull(trimmed.day(name)), trimmed.text(name))
-        changes[DATE_STEP, name] = (unreadable, F.lit(None).cast("string"))
-    entries = [
-        F.when(_differ(old, new), F.array(F.lit(step), F.lit(name), old, new))
-        for (step, name), (old, new) in changes.items()
-    ]
-    names = ["step", "field", "old_value", "new_value"]
-    parts = (F.get("_change", place).alias(name) for place, name in enumerate(names))
-    cells = traced.withColumn("_change", F.explode(F.array(*entries))).where(F.isnotnull("_change"))
-    # Survivors are joined by position, which no two rows share, rather than by the skewed key.
-    survivors = (
-        with_key(tidy(df, rules), rules)
-        .groupBy(*rules.duplicate_key.names)
-        .agg(F.min(rules.row_position()).alias("_survivor"))
-        .select("_survivor")
-    )
-    return (
-        cells.select(*map(column, rules.position), *parts)
-        .join(survivors, rules.row_position() == F.col("_survivor"), "left")
-        .withColumn("survived", F.isnotnull("_survivor"))
-        .where(F.col("survived") | (F.col("step") != DATE_STEP))
-        .drop("_survivor")
-    )
-
-
-def _duplicate_step(rules: RuleSet) -> tuple[str, str]:
-    return "duplicate_flagging", "+".join(rules.duplicate_key.fields)
-
-
-def _log_rows(entries: Sequence[tuple[str, str, Column, Column]], first_place: int) -> Column:
-    """Log entries as rows. Their ``place`` orders them around the removal of duplicates, which has 0."""
-    rows = (
-        (F.lit(place), F.lit(step), F.lit(name), changed, flagged)
-        for place, (step, name, changed, flagged) in enumerate(entries, first_place)
-    )
-    return as_rows(rows, "place", "step", "field", *_LOG_COUNTS)
-
-
-def _trace(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, dict[tuple[str, str], tuple[Column, Column]]]:
-    """The trimmed rows, and on them each text cell before and after a step, by step and field."""
-    fields = Fields(df)
-    fields.require(rules.position + rules.cleaning_fields)
-    stored = {name: f"_stored_{number}" for number, name in enumerate(df.columns) if fields.is_text(name)}
-    both = df.withColumns({**{copy: fields[name] for name, copy in stored.items()}, **_trimmed(fields, df.columns)})
-    traced, forms = standard_forms(both, rules.aliases, rules.category_fields)
-    changes = {(TRIM_STEP, name): (F.col(copy), fields[name]) for name, copy in stored.items()}
-    changes.update({(STANDARDIZE_STEP, name): (fields.text(name), form) for name, form in forms.items()})
-    return traced, changes
-
-
-def _trimmed(fields: Fields, names: Sequence[str]) -> dict[str, Column]:
-    return {name: strip_to_null(fields[name]) if fields.is_text(name) else fields.value(name) for name in names}
-
-
-def _differ(old: Column, new: Column) -> Column:
-    """Whether a cell changed. '' turning into null is no change."""
-    return or_empty(old) != or_empty(new)

@@ -12,7 +12,7 @@ from rowgauge.functions.fields import Fields, as_rows
 from rowgauge.functions.numbers import round_tenths
 from rowgauge.functions.text import label_of
 from rowgauge.operators import categories, profiling
-from rowgauge.operators.cleaning import STANDARDIZE_STEP
+from rowgauge.operators.audit_trail import STANDARDIZE_STEP
 from rowgauge.operators.duplicates import duplicate_examples, repeated_keys
 from rowgauge.operators.profiling import ACCURACY, COMPLETENESS, CONSISTENCY, SCORES, UNIQUENESS
 from rowgauge.rules import RuleSet
@@ -34,20 +34,7 @@ def profile_report(df: DataFrame, rules: RuleSet, profiled_at: datetime | None =
     The table is scanned three times, side by side and each time for a few columns only: for the
     row rules, for the spellings of the categories and for the duplicate keys.
     """
-    fields = Fields(df)
-    fields.require(rules.position)
-    with Background(df.sparkSession) as background:
-        found = [background.submit(_spelling_findings, df, rules)]
-        if fields.has_all(rules.duplicate_key.fields):
-            found.append(background.submit(_duplicate_findings, df, rules))
-        tallies = materialize(profiling.row_tallies(df, rules))
-    findings = [tallies, *(future.result() for future in found)]
-    if fields.has_all(rules.duplicate_key.fields):
-        size = tallies.where(F.col("dimension") == profiling.SIZE)
-        findings.append(size.select(*profiling.key_tally(F.col("failed"), F.col("counted"))))
-    details = ("failed", "counted", "unique_values", "expected_unique", "examples")
-    per_rule = union_all(findings).groupBy("dimension", "item").agg(*(F.max(name).alias(name) for name in details))
-
+    per_rule = _findings_per_rule(df, rules)
     examples = F.coalesce("examples", F.array())
     valid, invalid, rate = profiling.figures(CONSISTENCY)
     consistency = [valid, invalid, "unique_values", "expected_unique", rate, examples.alias("invalid_examples")]
@@ -144,6 +131,23 @@ def remediation_impact(before: DataFrame, after: DataFrame, log: DataFrame) -> D
     )
 
 
+def _findings_per_rule(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """One row per rule: its tally and, where they apply, its counts of spellings and its ``examples``."""
+    fields = Fields(df)
+    fields.require(rules.position)
+    has_key = fields.has_all(rules.duplicate_key.fields)
+    with Background(df.sparkSession) as background:
+        spellings = background.submit(_spelling_findings, df, rules)
+        repeated = background.submit(materialize, repeated_keys(df, rules)) if has_key else None
+        tallies = materialize(profiling.row_tallies(df, rules))
+    findings = [tallies, spellings.result()]
+    if repeated is not None:
+        findings.append(_duplicate_findings(repeated.result(), tallies, rules))
+    # Each figure comes from one of the findings and is null in the others.
+    figures = ("failed", "counted", "unique_values", "expected_unique", "examples")
+    return union_all(findings).groupBy("dimension", "item").agg(*(F.max(name).alias(name) for name in figures))
+
+
 def _spelling_findings(df: DataFrame, rules: RuleSet) -> DataFrame:
     counts = materialize(categories.value_counts(df, rules))
     examples = categories.invalid_examples(counts, rules).groupBy("field").agg(_by_rank("value"))
@@ -152,15 +156,13 @@ def _spelling_findings(df: DataFrame, rules: RuleSet) -> DataFrame:
     return findings.withColumnRenamed("field", "item").withColumn("dimension", F.lit(CONSISTENCY))
 
 
-def _duplicate_findings(df: DataFrame, rules: RuleSet) -> DataFrame:
-    repeated = materialize(repeated_keys(df, rules))
-    nothing = F.lit(None).cast("long")
-    return union_all(
-        [
-            repeated.agg(*profiling.key_tally(F.sum("group_size"), nothing)),
-            duplicate_examples(repeated, rules).agg(*profiling.key_tally(nothing, nothing), _by_rank("example")),
-        ]
-    )
+def _duplicate_findings(repeated: DataFrame, tallies: DataFrame, rules: RuleSet) -> DataFrame:
+    parts = [
+        repeated.agg(F.zeroifnull(F.sum("group_size")).alias("failed")),
+        tallies.where(F.col("dimension") == profiling.SIZE).select("counted"),
+        duplicate_examples(repeated, rules).agg(_by_rank("example")),
+    ]
+    return union_all(parts).withColumns({"dimension": F.lit(UNIQUENESS), "item": F.lit("")})
 
 
 def _by_rank(value: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import Fields
 from rowgauge.functions.text import is_blank, normalize_key, title_case
-from rowgauge.operators import categories, cleaning, reports
+from rowgauge.operators import audit_trail, categories, cleaning, reports
 from rowgauge.operators.duplicates import keep_first_counted
 from rowgauge.operators.profiling import scorecard
 from rowgauge.operators.review import review_queue
@@ -64,13 +64,13 @@ def flag_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remediation_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step changes or flags, as it comes back from the saved JSON log."""
-    log = cleaning.audit_log(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
+    log = audit_trail.audit_log(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
     return _published("audit_log", log, JSON)
 
 
 def cell_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trail of every cell that cleaning changes, with its old and new value."""
-    history = cleaning.change_history(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
+    history = audit_trail.change_history(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
     return _published("change_history", history)
 
 
@@ -79,7 +79,7 @@ def remediation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_rules(spark, data_dir, ALLOWED, ALIASES)
     deals = read_deals(spark, data_dir).select(*rules.position, *rules.judged_fields)
     cleaned = spill(cleaning.remediate(deals, rules).select(deals.columns))
-    log = cleaning.input_log(deals.select(*rules.position, *rules.cleaning_fields), rules)
+    log = audit_trail.input_log(deals.select(*rules.position, *rules.cleaning_fields), rules)
     return reports.remediation_impact(scorecard(deals, rules), scorecard(cleaned, rules), log)
 
 
@@ -108,7 +108,8 @@ def remediate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = keep_first_counted(cleaning.clean_rows(events, rules), rules).drop(*rules.duplicate_key.names)
     with fresh_output(spark, "events").commit() as commit:
         cleaned = commit.replace("cleaned", survivors).result()
-        commit.replace("audit_log", cleaning.finish_log(cleaning.input_log(events, rules), cleaned, rules), JSON)
+        log = audit_trail.finish_log(audit_trail.input_log(events, rules), cleaned, rules)
+        commit.replace("audit_log", log, JSON)
     day = F.col("ts").cast("date").alias("event_day")
     return cleaned.select("event_id", day, "user_id", "event_type", "value", "props", "copies_dropped", *rules.flags)
 

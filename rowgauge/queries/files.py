@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgauge.operators.breakdowns import file_regressions, file_scorecards
+from rowgauge.operators.export_quality import file_regressions, file_scorecards
 from rowgauge.operators.reports import profile_report, report_figures
 from rowgauge.operators.scoring import score_records
 from rowgauge.queries.data import ALLOWED, read_deals, read_exports, read_rules

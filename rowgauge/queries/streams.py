@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rowgauge.presets.deals import DEAL_FIELDS
-from rowgauge.queries.data import ALIASES, ALLOWED, BATCHES, fresh_output, read_deals, read_rules, read_table
+from rowgauge.presets.deals import DEAL_FIELDS, DEAL_UPDATE_SCHEMA, STORED_DEAL_SCHEMA
+from rowgauge.queries.data import ALIASES, ALLOWED, BATCHES, fresh_output, read_rules, read_table, table_path
 from rowgauge.streaming import cleaning, monitors, scorecard
 from rowgauge.streaming.replay import replay, replay_in_order
 
@@ -20,8 +21,9 @@ def stream_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deduplicated deal table, kept up to date while records stream in."""
     rules, output = read_rules(spark, data_dir), fresh_output(spark, "first-occurrences")
-    deals = read_deals(spark, data_dir).select("row_id", "deal_id", *rules.duplicate_key.fields)
-    cleaning.start_first_occurrences(replay(deals, BATCHES), rules, output).awaitTermination()
+    schema = StructType([STORED_DEAL_SCHEMA[name] for name in ("row_id", "deal_id", *rules.duplicate_key.fields)])
+    deals = replay(spark, table_path(data_dir, "crm_deals"), schema, BATCHES)
+    cleaning.start_first_occurrences(deals, rules, output).awaitTermination()
     return cleaning.first_occurrences(output, rules)
 
 
@@ -55,4 +57,4 @@ def stream_running_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "deal_updates"), BATCHES)
+    return replay(spark, table_path(data_dir, "deal_updates"), DEAL_UPDATE_SCHEMA, BATCHES)

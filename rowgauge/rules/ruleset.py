@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import Fields, column
-from rowgauge.functions.text import normalize_key
-from rowgauge.rules.checks import Check, Flag
+from rowgauge.functions.text import EMAIL_PATTERN, normalize_key
+from rowgauge.rules.checks import Check, Flag, Matches
 from rowgauge.rules.lookups import InlineLookup, Lookup
 
 # The weight of each dimension in a table's composite score, and in a single record's score.
@@ -95,6 +95,11 @@ class RuleSet:
         """The fields that count towards completeness."""
         return self.critical_fields + self.important_fields
 
+    @property
+    def email_checks(self) -> dict[str, Check]:
+        """The check on each of the email fields."""
+        return {name: Matches(name, EMAIL_PATTERN) for name in self.email_fields}
+
     @property
     def cleaning_fields(self) -> tuple[str, ...]:
         """The fields without which a table cannot be cleaned."""

@@ -113,7 +113,25 @@ def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = BLOCK_SI
 def _meetings(
     members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int, stubborn_size: int = 0
 ) -> DataFrame:
-    """Join indexed members to the probes of their block, after splitting the crowded blocks.
+    """Join indexed members to the probes of their block, after splitting the crowded blocks."""
+    members, settled = members.withColumn("last_crowd", F.lit(None).cast("double")), []
+    while True:
+        crowded = materialize(_crowded_blocks(members, block_size, stubborn_size))
+        if crowded.isEmpty():
+            settled.append(members)
+            break
+        marked = attach(members, crowded, ["block"])
+        settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size))
+        if crowded.where("splits").isEmpty():
+            break
+        members = split(spill(marked.where("splits").withColumn("last_crowd", F.col("crowd")).drop("crowd", "splits")))
+    indexed, probes = (union_all(settled).where(F.col("probe") == role).drop("probe") for role in (False, True))
+    # Spark's size estimate ignores how far the rows were multiplied, so rule out a broadcast.
+    return indexed.alias("indexed").hint("merge").join(probes.alias("probe"), "block")
+
+
+def _crowded_blocks(members: DataFrame, block_size: int, stubborn_size: int) -> DataFrame:
+    """Each crowded ``block`` with the estimated size of its ``crowd``, and whether it ``splits``.
 
     ``fan_out`` is the number of rows that a split would make of a member. It is 0 in a block that
     cannot be split, because next to nothing is left in which its members could differ. A block of up
@@ -121,22 +139,15 @@ def _meetings(
     """
     crowd, fan_out = F.count("*") / _CENSUS_SHARE, F.avg("fan_out")
     is_stubborn = F.coalesce(crowd * 2 > F.max("last_crowd"), F.lit(False)) & (crowd <= stubborn_size)
-    members, settled = members.withColumn("last_crowd", F.lit(None).cast("double")), []
-    while True:
-        blocks = _census(members).groupBy("block").agg(
+    return (
+        _census(members)
+        .groupBy("block")
+        .agg(
             F.when(crowd > F.greatest(fan_out, F.lit(1)) * block_size, crowd).alias("crowd"),
             ((fan_out > 0) & ~is_stubborn).alias("splits"),
         )
-        crowded = materialize(blocks.where(F.isnotnull("crowd")))
-        crowds, splits = crowded.agg(F.count("*"), F.count_if("splits")).first()
-        marked = attach(members, crowded, ["block"]) if crowds else None
-        settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size) if crowds else members)
-        if not splits:
-            break
-        members = split(spill(marked.where("splits").withColumn("last_crowd", F.col("crowd")).drop("crowd", "splits")))
-    indexed, probes = (union_all(settled).where(F.col("probe") == role).drop("probe") for role in (False, True))
-    # Spark's size estimate ignores how far the rows were multiplied, so rule out a broadcast.
-    return indexed.alias("indexed").hint("merge").join(probes.alias("probe"), "block")
+        .where(F.isnotnull("crowd"))
+    )
 
 
 def _shared_out(members: DataFrame, block_size: int) -> DataFrame:

@@ -21,6 +21,8 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An audit runs the same plans before and after cleaning, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark then removes each of its own checkpoints once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -39,8 +39,8 @@ def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:
 
 
 def _first_file(spark: SparkSession, path: str) -> str:
-    names = Folder(spark, path).names()
-    if not names:
+    name = next(Folder(spark, path).names(), None)
+    if name is None:
         raise FileNotFoundError(f"{path} is neither a catalog table nor a path with data")
-    is_partition = "=" in names[0] and not path.endswith(names[0])
-    return _first_file(spark, f"{path}/{names[0]}") if is_partition else names[0]
+    is_partition = "=" in name and not path.endswith(name)
+    return _first_file(spark, f"{path}/{name}") if is_partition else name

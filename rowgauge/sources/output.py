@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,23 @@ from rowgauge.sources.storage import Folder
 
 PARQUET, CSV, JSON = "parquet", "csv", "json"
 
+_WRITERS = {PARQUET: lambda df, path: df.write.parquet(path), CSV: write_csv, JSON: write_json}
+
+
+@dataclass(frozen=True)
+class Piece:
+    """One written folder of a table. It either ``replaces`` the table's earlier pieces or adds to them."""
+
+    table: str
+    name: str
+    file_format: str
+    replaces: bool
+    schema: dict
+
+    def path(self, root: str) -> str:
+        """The piece's folder."""
+        return f"{root}/{self.table}/{self.name}"
+
 
 class OutputFolder:
     """The tables that jobs have published under one root. One process at a time may write there."""
@@ -33,8 +51,8 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._markers = Folder(spark, f"{self.root}/_commits")
-        self._known: dict[int, dict] = {}
-        self._lock = threading.Lock()
+        self._seen: list[tuple[str, list[Piece]]] = []
+        self._lock = threading.RLock()
 
     @contextmanager
     def commit(self, tag: str = "") -> Iterator[Commit]:
@@ -42,118 +60,101 @@ class OutputFolder:
         with Background(self.spark) as background:
             commit = Commit(self, background)
             yield commit
+        content = json.dumps({"tag": tag, "pieces": [asdict(piece) for piece in commit.pieces]})
         with self._lock:
-            self._markers.create(_marker(self._count()), json.dumps({"tag": tag, "tables": commit.tables}))
+            self._markers.create(_marker(len(self._commits())), content)
 
-    def has(self, table: str) -> bool:
-        """Whether the table has been published."""
-        return self.tag(table) is not None
-
-    def tag(self, table: str) -> str | None:
-        """The tag of the last commit that wrote the table; None if there is none."""
-        return next((commit["tag"] for commit in self._newest_first() if table in commit["tables"]), None)
-
-    def last_tag(self) -> str | None:
-        """The tag of the last commit; None if there is none."""
-        return next((commit["tag"] for commit in self._newest_first()), None)
+    def read(self, table: str) -> DataFrame:
+        """The table as it stands now, read with the schema it was written with."""
+        return _read(self, self._current(table))
 
     def paths(self, table: str) -> list[str]:
         """The folders that make up the table now: its last replacement and all later additions."""
-        return [f"{self.root}/{part['path']}" for part in self._parts(table)]
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it stands now, read with the schema it was written with."""
-        return _read(self, self._parts(table))
+        return [piece.path(self.root) for piece in self._current(table)]
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted({table for commit in self._newest_first() for table in commit["tables"]})
+        return sorted({piece.table for piece in self._pieces()})
+
+    def has(self, table: str) -> bool:
+        """Whether the table has been published."""
+        return self.tag(table) is not None
+
+    def tag(self, table: str | None = None) -> str | None:
+        """The tag of the last commit, or of the last that wrote ``table``; None if there is none."""
+        for tag, pieces in reversed(self._commits()):
+            if table is None or any(piece.table == table for piece in pieces):
+                return tag
+        return None
 
     def superseded(self) -> list[str]:
         """Published folders that no table needs any more, for a retention policy to act on."""
-        parts = (part for commit in self._newest_first() for part in commit["tables"].values())
-        written = {f"{self.root}/{part['path']}" for part in parts}
+        written = {piece.path(self.root) for piece in self._pieces()}
         return sorted(written.difference(*map(self.paths, self.tables())))
 
-    def _parts(self, table: str) -> list[dict]:
-        parts = []
-        for commit in self._newest_first():
-            if table in commit["tables"]:
-                parts.append(commit["tables"][table])
-                if parts[-1]["replaces"]:
-                    break
-        if not parts:
+    def _current(self, table: str) -> list[Piece]:
+        pieces = [piece for piece in self._pieces() if piece.table == table]
+        if not pieces:
             raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
-        return parts[::-1]
+        return pieces[max((place for place, piece in enumerate(pieces) if piece.replaces), default=0) :]
 
-    def _newest_first(self) -> Iterator[dict]:
-        for number in reversed(range(self._count())):
-            if number not in self._known:
-                self._known[number] = json.loads(self._markers.read(_marker(number)))
-            yield self._known[number]
+    def _pieces(self) -> list[Piece]:
+        return [piece for _, pieces in self._commits() for piece in pieces]
 
-    def _count(self) -> int:
-        """The number of commits. They have no gaps, so the folder is listed only until one has been read."""
-        count = max(self._known.copy(), default=None)
-        count = len(self._markers.names()) if count is None else count + 1
-        while self._markers.has(_marker(count)):
-            count += 1
-        return count
+    def _commits(self) -> list[tuple[str, list[Piece]]]:
+        """The tag and pieces of every commit. Their numbers have no gaps, so only new ones are read."""
+        with self._lock:
+            while self._markers.has(name := _marker(len(self._seen))):
+                content = json.loads(self._markers.read(name))
+                self._seen.append((content["tag"], [Piece(**piece) for piece in content["pieces"]]))
+            return list(self._seen)
 
 
 class Commit:
-    """The writes of one :meth:`OutputFolder.commit`.
-
-    Each write starts at once and runs beside the others. Its future gives the rows as read back.
-    """
+    """The writes of one :meth:`OutputFolder.commit`. Each starts at once and runs beside the others."""
 
     def __init__(self, output: OutputFolder, background: Background) -> None:
-        self.tables: dict[str, dict] = {}
+        self.pieces: list[Piece] = []
         self._output = output
         self._background = background
-        self._name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, table: str, df: DataFrame, file_format: str = PARQUET) -> Future[DataFrame]:
+    def replace(self, table: str, df: DataFrame, file_format: str = PARQUET) -> Write:
         """Make ``df`` the table's whole content."""
-        return self._write(table, df, file_format, replaces=True)
+        return self._start(table, df, file_format, replaces=True)
 
-    def append(self, table: str, df: DataFrame) -> Future[DataFrame]:
+    def append(self, table: str, df: DataFrame) -> Write:
         """Add the rows of ``df`` to a Parquet table."""
-        return self._write(table, df, PARQUET, replaces=False)
-
-    def _write(self, table: str, df: DataFrame, file_format: str, replaces: bool) -> Future[DataFrame]:
-        if table in self.tables:
-            raise ValueError(f"table {table!r} is written twice in one commit")
-        if file_format not in (PARQUET, CSV, JSON):
-            raise ValueError(f"unknown file format {file_format!r}")
-        part = {
-            "path": f"{table}/{self._name}",
-            "format": file_format,
-            "replaces": replaces,
-            "schema": df.schema.jsonValue(),
-        }
-        self.tables[table] = part
-        return self._background.submit(_save, self._output, part, df)
+        return self._start(table, df, PARQUET, replaces=False)
 
+    def _start(self, table: str, df: DataFrame, file_format: str, replaces: bool) -> Write:
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        piece = Piece(table, name, file_format, replaces, df.schema.jsonValue())
+        self.pieces.append(piece)
+        running = self._background.submit(_WRITERS[file_format], df, piece.path(self._output.root))
+        return Write(self._output, piece, running)
 
-def _marker(number: int) -> str:
-    return f"{number:010d}.json"
 
+@dataclass(frozen=True)
+class Write:
+    """A write in progress."""
+
+    output: OutputFolder
+    piece: Piece
+    running: Future
+
+    def result(self) -> DataFrame:
+        """Wait for the write, and read its rows back."""
+        self.running.result()
+        return _read(self.output, [self.piece])
 
-def _save(output: OutputFolder, part: dict, df: DataFrame) -> DataFrame:
-    path = f"{output.root}/{part['path']}"
-    if part["format"] == CSV:
-        write_csv(df, path)
-    elif part["format"] == JSON:
-        write_json(df, path)
-    else:
-        df.write.parquet(path)
-    return _read(output, [part])
+
+def _marker(number: int) -> str:
+    return f"{number:010d}.json"
 
 
-def _read(output: OutputFolder, parts: list[dict]) -> DataFrame:
-    paths = [f"{output.root}/{part['path']}" for part in parts]
-    schema, file_format = StructType.fromJson(parts[-1]["schema"]), parts[-1]["format"]
-    if file_format == CSV:
+def _read(output: OutputFolder, pieces: list[Piece]) -> DataFrame:
+    paths, newest = [piece.path(output.root) for piece in pieces], pieces[-1]
+    schema = StructType.fromJson(newest.schema)
+    if newest.file_format == CSV:
         return read_csv(output.spark, paths, schema, missing=("",))
-    return output.spark.read.schema(schema).format(file_format).load(paths)
+    return output.spark.read.schema(schema).format(newest.file_format).load(paths)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,15 @@ class Folder:
         """The absolute path, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without hidden ones; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> Iterator[str]:
+        """The names in the folder, without hidden ones; none if it does not exist."""
+        if self._files.exists(self._path):
+            names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+            yield from (name for name in names if not name.startswith(("_", ".")))
+
+    def file_count(self) -> int:
+        """The number of files at or anywhere under the path."""
+        return self._files.getContentSummary(self._path).getFileCount()
 
     def has(self, name: str) -> bool:
         """Whether a file of this name exists."""

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowgauge.plans.batches import batch_ranges
 from rowgauge.scale.scratch import scratch_folder
+from rowgauge.sources.storage import Folder
 
 
-def replay(df: DataFrame, batches: int) -> DataFrame:
-    """A stream that delivers all rows of ``df`` in about ``batches`` micro-batches, in no set order."""
-    spark = df.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    delivery = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
-    df.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
-    files = len(spark.read.schema(df.schema).parquet(inbox).inputFiles())
-    if not files:
-        df.write.mode("append").parquet(inbox)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(math.ceil(files / batches), 1)}
-    return spark.readStream.schema(df.schema).options(**options).parquet(inbox)
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int) -> DataFrame:
+    """A stream that delivers a Parquet table in about ``batches`` micro-batches, in no set order.
+
+    A table of many files is read where it lies. One of too few is first dealt out to more.
+    """
+    if Folder(spark, path).file_count() <= batches:
+        path = _deal_out(spark.read.schema(schema).parquet(path), batches)
+    files = max(Folder(spark, path).file_count() // batches, 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
 def replay_in_order(df: DataFrame, number: str, batches: int) -> Iterator[DataFrame]:
@@ -36,3 +35,10 @@ def replay_in_order(df: DataFrame, number: str, batches: int) -> Iterator[DataFr
     for first, last in batch_ranges(df.select(number).distinct(), number, batches) or [(0, 0)]:
         df.where(F.col(number).between(first, last)).write.mode("append").parquet(inbox)
         yield spark.readStream.schema(df.schema).parquet(inbox)
+
+
+def _deal_out(df: DataFrame, batches: int) -> str:
+    """Store ``df`` in a new folder with ``batches`` files for each task that reads it now."""
+    inbox = scratch_folder(df.sparkSession, "inbox")
+    df.repartition(batches * max(df.rdd.getNumPartitions(), 1)).write.parquet(inbox)
+    return inbox

@@ -56,7 +56,7 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        if output.last_tag() == tag:
+        if output.tag() == tag:
             # The job stopped after publishing. Spark still has to rebuild its own state from the batch.
             batch.write.format("noop").mode("append").save()
             return

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rowgauge.functions.fields import MissingColumnsError
-from rowgauge.operators import categories, cleaning, duplicates
+from rowgauge.operators import audit_trail, categories, cleaning, duplicates
 from rowgauge.operators.profiling import scorecard
 from rowgauge.plans.sql_checks import DealChecks
 from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules
@@ -48,7 +48,7 @@ def test_the_log_counts_changes_before_and_flags_after_duplicates_go(spark, rule
         {"company_name": "ACME ", "industry": "hc", "contact_email": "none", "stage_date": "2030-01-01"},
         {"company_name": "Other", "source": "BROKER", "ebitda_usd": -1.0},
     )
-    assert cleaning.audit_log(rows, rules).collect() == [
+    assert audit_trail.audit_log(rows, rules).collect() == [
         (1, "whitespace_trim", "company_name", 1, None),
         (2, "whitespace_trim", "industry", 1, None),
         (3, "whitespace_trim", "city", 1, None),

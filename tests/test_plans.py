@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from rowgauge.operators import cleaning, column_profiles, duplicates, profiling, scoring
+from rowgauge.operators import audit_trail, cleaning, column_profiles, duplicates, profiling, scoring
 from rowgauge.plans.sql_checks import DealChecks
 from rowgauge.presets.deals import DEAL_FIELDS
 from rowgauge.queries.data import read_deals, read_exports
@@ -50,7 +50,7 @@ def test_any_number_of_row_rules_take_one_scan(stored, rules):
         profiling.row_tallies(stored, rules),
         column_profiles.null_counts(stored, DEAL_FIELDS),
         DealChecks(stored, rules).missing_values(),
-        cleaning.input_log(stored, rules),
+        audit_trail.input_log(stored, rules),
     ]:
         found = _operators(summary)
         assert (found["Scan"], found["Exchange"], found["HashAggregate"]) == (1, 1, 2)

@@ -118,9 +118,10 @@ def test_tables_keep_their_rows_when_their_pieces_are_merged(spark, output, monk
     assert len(output.paths("latest")) == len(output.paths("all")) == 2
 
 
-@pytest.mark.parametrize(("rows", "batches"), [(90, 3), (0, 1)])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, output, rows, batches):
-    stream = replay(spark.range(rows), 3)
+@pytest.mark.parametrize(("rows", "files", "batches"), [(90, 1, 3), (90, 6, 3), (0, 1, 1)])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, output, tmp_path, rows, files, batches):
+    spark.range(0, rows, numPartitions=files).write.parquet(str(tmp_path / "stored"))
+    stream = replay(spark, str(tmp_path / "stored"), "id long", 3)
     runtime.publish_batches(stream, output, lambda batch, commit: commit.append("ids", batch)).awaitTermination()
     assert values_of(output.read("ids"), "id") == list(range(rows))
     assert len(output.paths("ids")) == batches
