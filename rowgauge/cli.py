@@ -25,14 +25,14 @@ from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.output import OutputFolder
 from rowgauge.streaming import cleaning, monitors, scorecard
 
-# Each streaming job with the kind of table in the Parquet files that it watches.
+# Each streaming job: the kind of table that arrives, how it starts, and how its result is read.
 _STREAMS = {
-    "clean-and-score": (cleaning.start_clean_and_score, "deal_updates"),
-    "first-occurrences": (cleaning.start_first_occurrences, "crm_deals"),
-    "daily-quality": (monitors.start_daily_quality, "deal_updates"),
-    "owner-quality": (monitors.start_owner_quality, "deal_updates"),
-    "score-drops": (monitors.start_score_drops, "deal_updates"),
-    "running-scorecard": (scorecard.start_running_scorecard, "export_lines"),
+    "clean-and-score": ("deal_updates", cleaning.start_clean_and_score, cleaning.cleaned_edits),
+    "first-occurrences": ("crm_deals", cleaning.start_first_occurrences, cleaning.first_occurrences),
+    "daily-quality": ("deal_updates", monitors.start_daily_quality, monitors.daily_quality),
+    "owner-quality": ("deal_updates", monitors.start_owner_quality, monitors.owner_quality),
+    "score-drops": ("deal_updates", monitors.start_score_drops, monitors.score_drops),
+    "running-scorecard": ("export_lines", scorecard.start_running_scorecard, scorecard.scorecard_history),
 }
 
 _ARGUMENTS = {
@@ -53,6 +53,8 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no CSV cell holds a line feed, so large files can be split"},
     "--reprofile": {"action": "store_true", "help": "also profile the cleaned rows"},
     "--batches": {"type": int, "default": 1, "help": "the number of batches to publish the backlog in"},
+    "--snapshot": {"action": "store_true", "help": "also publish the whole result as the plain table 'current'"},
+    "--compact": {"action": "store_true", "help": "afterwards rewrite the table without its outdated rows"},
     "--page-size": {"type": int, "help": "spread the ids of a duplicate group over rows of this many"},
     "--sql": {"help": "a query on the published views, such as 'SELECT * FROM check_3a_future_dates'"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
@@ -98,6 +100,10 @@ class Run:
         lookups = {kind: self.table(source, kind) for kind, source in sources.items() if source}
         return pkgutil.resolve_name(self.options.rules)(self.options.audit_date, **lookups)
 
+    def snapshot(self, current: DataFrame) -> DataFrame:
+        """An incrementally kept table, published in one piece for other tools if that was asked for."""
+        return self.output.publish("current", current) if self.options.snapshot else current
+
 
 def _profile(run: Run) -> DataFrame:
     """Measure a table, and save its report and record scores."""
@@ -141,7 +147,7 @@ def _append(run: Run) -> DataFrame:
     table = GrowingTable(run.output, run.rules)
     table.start(run.input)
     table.insert(run.exports, run.options.batches)
-    return table.read().groupBy().count()
+    return run.snapshot(table.read()).groupBy().count()
 
 
 def _merge(run: Run) -> DataFrame:
@@ -149,7 +155,9 @@ def _merge(run: Run) -> DataFrame:
     table = MergedTable(run.output, "deal_id")
     table.start(run.input)
     table.apply(run.table(run.options.updates, "deal_updates"), run.options.batches)
-    return table.read().groupBy("origin").count()
+    if run.options.compact:
+        table.compact()
+    return run.snapshot(table.read()).groupBy("origin").count()
 
 
 def _fix(run: Run) -> DataFrame:
@@ -158,11 +166,12 @@ def _fix(run: Run) -> DataFrame:
     return run.output.read("fix_trail").groupBy("field_name").count()
 
 
-def _watch(run: Run) -> None:
+def _watch(run: Run) -> DataFrame:
     """Run or resume a streaming job on the files in a folder."""
-    start, kind = _STREAMS[run.options.job]
+    kind, start, read = _STREAMS[run.options.job]
     stream = run.spark.readStream.schema(TABLE_SCHEMAS[kind]).parquet(run.options.inbox, recursiveFileLookup=True)
     start(stream, run.rules, run.output, run.options.every).awaitTermination()
+    return run.snapshot(read(run.output))
 
 
 def _show(run: Run) -> DataFrame | None:
@@ -190,10 +199,10 @@ _COMMANDS: dict[str, tuple[Callable[[Run], DataFrame | None], Sequence[str]]] =
     "checks": (_checks, ["input", "--sql", "--page-size", *_RULE_OPTIONS]),
     "ingest": (_ingest, ["exports", "output"]),
     "audit": (_audit, ["exports", "output", *_RULE_OPTIONS]),
-    "append": (_append, ["input", "exports", "output", "--batches", *_RULE_OPTIONS]),
-    "merge": (_merge, ["input", "updates", "output", "--batches"]),
+    "append": (_append, ["input", "exports", "output", "--batches", "--snapshot", *_RULE_OPTIONS]),
+    "merge": (_merge, ["input", "updates", "output", "--batches", "--compact", "--snapshot"]),
     "fix": (_fix, ["input", "fixes", "output"]),
-    "watch": (_watch, ["job", "inbox", "output", "--every", *_RULE_OPTIONS]),
+    "watch": (_watch, ["job", "inbox", "output", "--every", "--snapshot", *_RULE_OPTIONS]),
     "show": (_show, ["output", "table"]),
     "query": (_query, ["name", "data_dir"]),
 }

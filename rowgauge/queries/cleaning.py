@@ -12,11 +12,12 @@ from rowgauge.functions.text import is_blank, normalize_key, title_case
 from rowgauge.operators import audit_trail, categories, cleaning, reports
 from rowgauge.operators.duplicates import keep_first_counted
 from rowgauge.operators.profiling import scorecard
+from rowgauge.operators.repairs import suggest_repairs
 from rowgauge.operators.review import review_queue
 from rowgauge.presets import event_rules
 from rowgauge.queries.data import ALIASES, ALLOWED, fresh_output, read_deals, read_rules, read_table
 from rowgauge.scale.scratch import spill
-from rowgauge.sources.output import JSON, PARQUET
+from rowgauge.sources.output import JSON
 
 EVENT_AUDIT_DATE = date(2024, 1, 28)
 
@@ -65,13 +66,13 @@ def flag_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def remediation_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step changes or flags, as it comes back from the saved JSON log."""
     log = audit_trail.audit_log(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
-    return _published("audit_log", log, JSON)
+    return fresh_output(spark, "audit-log").publish("audit_log", log, JSON)
 
 
 def cell_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trail of every cell that cleaning changes, with its old and new value."""
     history = audit_trail.change_history(read_deals(spark, data_dir), read_rules(spark, data_dir, ALIASES))
-    return _published("change_history", history)
+    return fresh_output(spark, "history").publish("change_history", history)
 
 
 def remediation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list of problems that cleaning leaves for a person, with the deal and its owner."""
     rules = read_rules(spark, data_dir, ALLOWED, ALIASES)
     cleaned = cleaning.remediate(read_deals(spark, data_dir), rules)
-    return _published("review_queue", review_queue(cleaned, rules, ["deal_id", "company_name", "deal_owner"]))
+    queue = review_queue(cleaned, rules, ["deal_id", "company_name", "deal_owner"])
+    return fresh_output(spark, "review").publish("review_queue", queue)
 
 
 def suggest_category_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,11 @@ def suggest_category_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.suggest_aliases(read_deals(spark, data_dir), read_rules(spark, data_dir, ALLOWED, ALIASES))
 
 
+def suggest_cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed values for dates in other formats and for mistyped emails, to shorten manual review."""
+    return suggest_repairs(read_deals(spark, data_dir), read_rules(spark, data_dir))
+
+
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each alias is used, and whether it leads to an allowed value."""
     rules = read_rules(spark, data_dir, ALLOWED, ALIASES)
@@ -112,9 +119,3 @@ def remediate_events(spark: SparkSession, data_dir: str) -> DataFrame:
         commit.replace("audit_log", log, JSON)
     day = F.col("ts").cast("date").alias("event_day")
     return cleaned.select("event_id", day, "user_id", "event_type", "value", "props", "copies_dropped", *rules.flags)
-
-
-def _published(table: str, df: DataFrame, file_format: str = PARQUET) -> DataFrame:
-    with fresh_output(df.sparkSession, table).commit() as commit:
-        saved = commit.replace(table, df, file_format)
-    return saved.result()

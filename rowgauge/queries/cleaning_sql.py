@@ -105,6 +105,21 @@ SUGGEST_CATEGORY_ALIASES = f"""
         CASE WHEN distance <= 2 AND distance < length(spelling) / 2 THEN meaning END AS suggestion
     FROM compared QUALIFY row_number() OVER (PARTITION BY field, spelling ORDER BY distance, meaning) = 1"""
 
+_OTHER_DATE_FORMS = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{8}|[0-9]{4}-[0-9-]+[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?"
+
+SUGGEST_CELL_REPAIRS = rf"""
+    WITH trimmed AS {sql.trimmed("crm_deals")}
+    SELECT row_id, field, value AS old_value,
+        try_strptime(regexp_extract(value, '[^ T]*'), ['%m/%d/%Y', '%Y%m%d', '%Y-%m-%d'])::DATE::VARCHAR AS new_value
+    FROM {sql.cells("trimmed", sql.DATES)}
+    WHERE regexp_full_match(value, '{_OTHER_DATE_FORMS}') AND new_value IS NOT NULL
+    UNION ALL
+    SELECT row_id, field, value, regexp_replace(
+        regexp_replace(regexp_replace(value, '^<|>$', '', 'g'), ' at |\(at\)|@@', '@', 'g'), ',([a-zA-Z]+)$', '.\1')
+        AS address
+    FROM {sql.cells("trimmed", ["contact_email"])}
+    WHERE NOT {sql.valid_email("value")} AND {sql.valid_email("address")}"""
+
 ALIAS_USAGE = f"""
     WITH trimmed AS {sql.trimmed("crm_deals")}
     SELECT field_name, dirty, clean, count(value) AS records_matched, {sql.count("value <> clean")} AS records_changed,

@@ -24,7 +24,7 @@ def stream_first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType([STORED_DEAL_SCHEMA[name] for name in ("row_id", "deal_id", *rules.duplicate_key.fields)])
     deals = replay(spark, table_path(data_dir, "crm_deals"), schema, BATCHES)
     cleaning.start_first_occurrences(deals, rules, output).awaitTermination()
-    return cleaning.first_occurrences(output, rules)
+    return cleaning.first_occurrences(output)
 
 
 def stream_current_owner_quality(spark: SparkSession, data_dir: str) -> DataFrame:

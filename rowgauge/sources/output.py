@@ -64,6 +64,12 @@ class OutputFolder:
         with self._lock:
             self._markers.create(_marker(len(self._commits())), content)
 
+    def publish(self, table: str, df: DataFrame, file_format: str = PARQUET) -> DataFrame:
+        """Replace a single table, and return its rows as read back."""
+        with self.commit() as commit:
+            commit.replace(table, df, file_format)
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame:
         """The table as it stands now, read with the schema it was written with."""
         return _read(self, self._current(table))

@@ -33,19 +33,20 @@ def start_first_occurrences(
     records: DataFrame, rules: RuleSet, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the first row per duplicate key, even if that row arrives after its copies."""
-    survivors = _survivors(output, rules)
-    changed = keep_first_counted(with_key(records, rules), rules)
+    key = rules.duplicate_key.names
+    changed = keep_first_counted(with_key(records, rules), rules).withColumn("_key", F.struct(*key)).drop(*key)
+    survivors = _survivors(output)
     return publish_batches(changed, output, lambda batch, commit: survivors.upsert(commit, batch), "update", every)
 
 
-def first_occurrences(output: OutputFolder, rules: RuleSet) -> DataFrame:
+def first_occurrences(output: OutputFolder) -> DataFrame:
     """The current survivors of :func:`start_first_occurrences`, each with its ``copies_dropped``."""
-    return _survivors(output, rules).read().drop(*rules.duplicate_key.names)
+    return _survivors(output).read().drop("_key")
 
 
 def _edits_path(output: OutputFolder) -> str:
     return f"{output.root}/cleaned_edits"
 
 
-def _survivors(output: OutputFolder, rules: RuleSet) -> KeyedTable:
-    return KeyedTable(output, "survivors", rules.duplicate_key.names)
+def _survivors(output: OutputFolder) -> KeyedTable:
+    return KeyedTable(output, "survivors", ["_key"])

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from rowgauge.functions.fields import MissingColumnsError
 from rowgauge.operators import audit_trail, categories, cleaning, duplicates
 from rowgauge.operators.profiling import scorecard
+from rowgauge.operators.repairs import suggest_repairs
 from rowgauge.plans.sql_checks import DealChecks
 from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules
 from rowgauge.rules import InlineLookup, TableLookup
@@ -81,6 +82,14 @@ def test_tidying_and_deduplicating_again_or_in_another_order_changes_nothing(spa
     assert_same_rows(shuffled.collect(), survivors)
 
 
+def test_repairs_are_proposed_only_where_they_give_a_sound_value(spark, rules):
+    days = ["3/5/2024", " 20240305", "2024-03-05 09:30", "13/05/2024", "2024", "2024-3-5"]
+    mails = ["a at b.example", "<a@@b,example>", "ask broker", "a@b.example"]
+    rows = deals(spark, *({"stage_date": day} for day in days), *({"contact_email": mail} for mail in mails))
+    proposed = values_of(suggest_repairs(rows, rules), "row_id", "new_value")
+    assert proposed == [*((row_id, "2024-03-05") for row_id in (1, 2, 3)), (7, "a@b.example"), (8, "a@b.example")]
+
+
 def test_cleaning_names_every_absent_column(spark, rules):
     with pytest.raises(MissingColumnsError, match="industry, contact_email"):
         cleaning.remediate(deals(spark, {}).drop("industry", "contact_email", "notes"), rules)

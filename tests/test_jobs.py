@@ -67,6 +67,22 @@ def test_the_command_line_says_which_columns_are_absent(spark, output, capsys):
     assert output.tables() == []
 
 
+def test_the_command_line_keeps_tables_current(spark, tmp_path):
+    stored, feed, exports = (str(tmp_path / name) for name in ("stored", "feed", "export-1.csv"))
+    deals(spark, {}).write.parquet(stored)
+    table(spark, "deal_updates", [update(1, 0, company_name="Renamed")]).write.parquet(feed)
+    Path(exports).write_text("\n".join([HEADER, record(), record(company_name="New")]))
+    runs = [
+        (["append", stored, exports], [], ["Acme", "New"]),
+        (["merge", stored, feed], ["--compact"], ["Renamed"]),
+        (["watch", "clean-and-score", feed], [], ["Renamed"]),
+    ]
+    for command, options, companies in runs:
+        folder = str(tmp_path / command[0])
+        main([*command, folder, "--snapshot", *options])
+        assert values_of(OutputFolder(spark, folder).read("current"), "company_name") == companies
+
+
 def test_ingestion_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, output):
     # The last three records are damaged on purpose.
     exports = _exports(spark, export(1, HEADER, record(), record() + ",", "short", record(notes='"open')))

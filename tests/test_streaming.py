@@ -55,7 +55,7 @@ def test_an_earlier_row_replaces_its_copy_and_nothing_counts_twice(rules, output
         job.deliver(deal(2, company_name="ACME "), deal(7, date_sourced=None))
     job.run()
     job.deliver(deal(9))
-    survivors = values_of(cleaning.first_occurrences(output, rules), "row_id", "company_name", "copies_dropped")
+    survivors = values_of(cleaning.first_occurrences(output), "row_id", "company_name", "copies_dropped")
     assert survivors == [(2, "ACME ", 2), (6, "Acme", 1)]
 
 
