@@ -48,10 +48,10 @@ def normalize_key(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalize every run of cased letters: "o'vel b2b-labs" gives "O'Vel B2B-Labs".
 
-    ``initcap`` starts words only after spaces, so each run borrows a space for the call.
+    ``initcap`` starts words only after spaces, so a dummy word is put before each run for the call.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    spaced = F.regexp_replace(text, f"{_CASED}+", " A $0")
+    return F.replace(F.initcap(spaced), F.lit(" A "))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -164,7 +164,8 @@ def list_groups(df: DataFrame, by: Sequence[str], id_field: str) -> DataFrame:
 
 def list_groups_in_pages(df: DataFrame, by: Sequence[str], id_field: str, page_size: int) -> DataFrame:
     """Like :func:`list_groups`, with one row per ``page_no`` of ``page_size`` rows; null ids come first."""
-    rows = df.select(*by, id_field)
+    # The partition number tells identical rows apart, so that the join can spread those too.
+    rows = df.select(*by, id_field, F.spark_partition_id().alias("_partition"))
     repeated = materialize(rows.groupBy(*by).count().where(F.col("count") > 1))
     members = materialize(attach(rows, repeated, by, "left_semi", row_count="count"))
     page = F.floor(F.col("total_before") / page_size) + 1

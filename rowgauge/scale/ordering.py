@@ -88,7 +88,7 @@ def with_running_total(
     )
     before = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last("_carried"), *order).rowsBetween(*earlier)
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        _with_carried_rows(sliced, carried)
         .withColumn("total_before", aggregate("_weight").over(before))
         .withColumn("group_total", F.max("_carried").over(before))
         .where(F.isnull("_carried"))
@@ -97,7 +97,7 @@ def with_running_total(
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the group's preceding row as a struct, null for its first row."""
+    """Add ``previous``: the group's preceding row as a struct, null for its first. ``order`` has no ties."""
     row = F.struct(*(name for name in df.columns if name not in by))
     sliced = materialize(in_slices(df, by, order))
     next_slice = F.lead(SLICE).over(Window.partitionBy(*by).orderBy(SLICE))
@@ -108,8 +108,14 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
         .where(F.isnotnull(SLICE))
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        _with_carried_rows(sliced, carried)
         .withColumn("previous", F.lag(row).over(Window.partitionBy(*by, SLICE).orderBy(*order)))
         .where(F.isnull("_carried"))
         .drop(SLICE, "_carried")
     )
+
+
+def _with_carried_rows(sliced: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each slice with the rows handed to it, in a task of its own. Hashing would pile several slices up."""
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    return sliced.unionByName(carried, allowMissingColumns=True).repartitionById(slices, SLICE)

@@ -1,4 +1,4 @@
-"""Session settings that suit these jobs. They affect speed only; the library runs on any session."""
+"""Session settings that suit these jobs. The library also runs on any other session."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that can be changed on a running session.
+# Settings that affect speed only, and can be changed on a running session.
 TUNING = {
     # Many rules fuse into one generated method, and the JVM never compiles one above 8,000 bytes.
     # With this limit Spark generates such a stage operator by operator instead.

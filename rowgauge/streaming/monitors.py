@@ -5,9 +5,7 @@ Scores are summed in whole tenths, so the figures do not depend on how the feed
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +21,7 @@ from rowgauge.scale.scratch import materialize
 from rowgauge.sources.output import Commit, OutputFolder
 from rowgauge.streaming.runtime import KeyedTable, append_compactly, once_per_id, publish_batches
 
-LATE_AFTER = timedelta(hours=24)
+LATE_AFTER_HOURS = 24
 
 DAYS, OWNERS, EDITS = "daily_quality", "owner_quality", "edits"
 
@@ -36,7 +34,7 @@ def start_daily_quality(
     fields = Fields(scored)
     scored, standard = is_standard(scored, rules, rules.category_fields)
     marks = {
-        "late_updates": F.col("synced_at") > F.col("changed_at") + _interval(LATE_AFTER),
+        "late_updates": F.col("synced_at") > F.col("changed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)),
         "incomplete": count_true(map(fields.is_blank, rules.critical_fields)) > 0,
         "nonstandard": count_true(F.isnotnull(fields[name]) & ~allowed for name, allowed in standard.items()) > 0,
     }
@@ -94,18 +92,17 @@ def start_score_drops(
     """Keep a table of the edits that put a deal into a lower band than the edit before them.
 
     A late edit takes its place in the deal's history, which can raise or withdraw the alert on its
-    successor. Only the histories of the deals in a batch are put in order again.
+    successor.
     """
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        edits = arrived = materialize(batch.distinct().withColumn("is_new", F.lit(True)))
+        edits = batch.distinct().withColumn("is_new", F.lit(True))
         if output.has(EDITS):
-            history = attach(output.read(EDITS), arrived.select("deal_id").distinct(), ["deal_id"], "left_semi")
-            both = history.withColumn("is_new", F.lit(False)).unionByName(arrived)
-            edits = both.groupBy(batch.columns).agg(F.every("is_new").alias("is_new"))
+            edits = _among_stored_edits(materialize(edits), output.read(EDITS))
         ordered = with_previous(edits, ["deal_id"], ["changed_at", "update_id"])
         append_compactly(output, commit, EDITS, ordered.where("is_new").select(batch.columns))
         is_drop = band_number(F.col(SCORE)) < band_number(F.col("previous")[SCORE])
+        # A new edit is recorded if it is a drop. A stored one is judged again if its predecessor is new.
         verdicts = ordered.where(F.when(F.col("is_new"), is_drop).otherwise(F.col("previous.is_new"))).select(
             "update_id",
             "deal_id",
@@ -129,6 +126,23 @@ def _alerts(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "alerts", ["update_id"])
 
 
+def _among_stored_edits(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived edits together with the stored ones that can be their neighbours. A repeat is not new.
+
+    Of a deal's edits before its earliest arrival only the last one matters, so however long its
+    history is, little of it is shuffled.
+    """
+    since = arrived.groupBy("deal_id").agg(F.min("changed_at").alias("since"))
+    history = attach(stored, since, ["deal_id"], "inner").withColumn("is_new", F.lit(False))
+    slot = F.when(F.col("changed_at") < F.col("since"), None).otherwise(F.col("update_id"))
+    return (
+        union_all([history, arrived])
+        .groupBy("deal_id", slot)
+        .agg(F.max(F.struct("changed_at", "update_id", SCORE)).alias("edit"), F.every("is_new").alias("is_new"))
+        .select("deal_id", "edit.*", "is_new")
+    )
+
+
 def _scored_by_deal(updates: DataFrame, rules: RuleSet) -> DataFrame:
     return score_records(updates.where(~is_blank("deal_id")), rules).withColumn("deal_id", strip("deal_id"))
 
@@ -147,7 +161,3 @@ def _owner_amounts(versions: DataFrame, sign: int) -> DataFrame:
 def _owner_totals(amounts: DataFrame) -> DataFrame:
     totals = amounts.groupBy("owner").agg(*(F.sum(name).alias(name) for name in ("deals", "low_deals", "tenths")))
     return totals.where(F.col("deals") > 0).withColumn("mean_score", F.try_divide("tenths", "deals") / 10)
-
-
-def _interval(span: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(span.total_seconds()))

@@ -40,8 +40,8 @@ def test_text_forms_agree_with_python(spark, values):
 
 
 def test_title_case_starts_a_word_after_any_character_without_case(spark):
-    values = ["bio-tech", "o'vel b2b-labs", "ANIMAL  HEALTH", " a", "教育ab"]
-    expected = ["Bio-Tech", "O'Vel B2B-Labs", "Animal  Health", " A", "教育Ab"]
+    values = ["bio-tech", "o'vel b2b-labs", "ANIMAL  HEALTH", " a a a-a ", "教育ab", "ŉx"]
+    expected = ["Bio-Tech", "O'Vel B2B-Labs", "Animal  Health", " A A A-A ", "教育Ab", "ʼNx"]
     assert evaluate(spark, text.title_case("x"), values) == expected
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowgauge.presets.deals import TABLE_SCHEMAS
+from rowgauge.rules import TableLookup
 from rowgauge.streaming import cleaning, monitors, runtime, scorecard
 from rowgauge.streaming.replay import replay
 from tests.rows import HEADER, arrow_table, deal, export, record, table, update, values_of
@@ -47,6 +49,20 @@ def test_each_edit_is_written_once_even_if_its_batch_runs_again(rules, output):
     assert written == [(1, "Healthcare", 100.0), (3, "Healthcare", 85.0)]
 
 
+def test_a_job_can_keep_running_and_join_a_long_alias_table(spark, rules, output, tmp_path):
+    joined = replace(rules, aliases=TableLookup(rules.aliases.table(spark), max_inline=3))
+    (tmp_path / "inbox").mkdir()
+    stream = spark.readStream.schema(TABLE_SCHEMAS["deal_updates"]).parquet(str(tmp_path / "inbox"))
+    query = cleaning.start_clean_and_score(stream, joined, output, every="200 milliseconds")
+    try:
+        table(spark, "deal_updates", [update(1, 0, source="broker")]).write.parquet(str(tmp_path / "inbox"), "append")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert values_of(cleaning.cleaned_edits(output), "update_id", "source") == [(1, "Intermediary")]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_an_earlier_row_replaces_its_copy_and_nothing_counts_twice(rules, output, published):
     job = Job(cleaning.start_first_occurrences, "crm_deals", rules, output)
@@ -89,6 +105,8 @@ def test_a_late_edit_raises_one_alert_and_withdraws_another(rules, output):
         job.deliver(update(3, 2, 9, **POOR), update(2, 3, **FLAWED))
     job.run()
     assert monitors.score_drops(output).collect() == [(3, "D-1", 1, 100.0, 70.0)]
+    job.deliver(update(4, 20, **POOR))
+    assert values_of(monitors.score_drops(output), "update_id", "previous_update_id") == [(3, 1), (4, 2)]
 
 
 def test_the_scorecard_history_counts_duplicates_across_files_and_keeps_its_past(rules, output):
