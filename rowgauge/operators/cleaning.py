@@ -63,10 +63,12 @@ def add_flags(df: DataFrame, flags: Mapping[str, Flag]) -> DataFrame:
     return df.withColumns({name: flag.text(fields) for name, flag in flags.items()})
 
 
-def tidy(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """The steps that rewrite text: trim all of it, then standardize the categories."""
-    others = trimmed_values(Fields(df), [name for name in df.columns if name not in rules.category_fields])
-    return standardize(df, rules.aliases, rules.category_fields).withColumns(others)
+def tidy(df: DataFrame, rules: RuleSet, names: Sequence[str] | None = None) -> DataFrame:
+    """The steps that rewrite text, on all columns or the named ones: trim, and standardize categories."""
+    names = df.columns if names is None else names
+    categories = [name for name in rules.category_fields if name in names]
+    others = trimmed_values(Fields(df), [name for name in names if name not in categories])
+    return standardize(df, rules.aliases, categories).withColumns(others)
 
 
 def clean_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
@@ -78,10 +80,16 @@ def clean_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
     return add_flags(parse_dates(with_key(tidy(df, rules), rules), rules.date_fields), rules.flags)
 
 
-def remediate(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Trim, standardize, keep the first row per duplicate key, read the dates and add the flags."""
+def remediate(df: DataFrame, rules: RuleSet, *, keep_key: bool = False) -> DataFrame:
+    """Trim, standardize, keep the first row per duplicate key, read the dates and add the flags.
+
+    Only the columns that decide which rows stay are tidied first, so no work goes into dropped copies.
+    """
     Fields(df).require(rules.position + rules.cleaning_fields)
-    return keep_first(clean_rows(df, rules), rules)
+    deciding = rules.duplicate_key.fields + rules.position
+    survivors = keep_first(with_key(tidy(df, rules, deciding), rules), rules, keep_key=keep_key)
+    tidied = tidy(survivors, rules, [name for name in df.columns if name not in deciding])
+    return add_flags(parse_dates(tidied, rules.date_fields), rules.flags)
 
 
 def remediate_and_score(df: DataFrame, rules: RuleSet) -> DataFrame:

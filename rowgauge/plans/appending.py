@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgauge.operators.cleaning import clean_rows
+from rowgauge.operators.cleaning import clean_rows, remediate
 from rowgauge.operators.duplicates import keep_first
 from rowgauge.plans.batches import batch_ranges
 from rowgauge.rules import RuleSet
@@ -34,7 +34,7 @@ class GrowingTable:
     def start(self, df: DataFrame) -> None:
         """Clean ``df`` into the table, unless the table exists already."""
         if not self._output.has(ROWS):
-            cleaned = keep_first(clean_rows(df, self._rules), self._rules, keep_key=True)
+            cleaned = remediate(df, self._rules, keep_key=True)
             with self._output.commit() as commit:
                 commit.replace(ROWS, cleaned.withColumns(dict.fromkeys(POSITION, F.lit(None).cast("long"))))
 

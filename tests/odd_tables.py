@@ -17,9 +17,11 @@ FIRST_ID = 10**15
 _DEAL_CHANGES = [
     dict.fromkeys(DEAL_FIELDS),
     dict.fromkeys(DEAL_FIELDS),
-    *(dict.fromkeys(TEXT_FIELDS, text) for text in ["", " ", "\t", "\xa0　", "N/A", " N/A ", '"', ",", "\\", "a\nb"]),
+    *(dict.fromkeys(TEXT_FIELDS, blank) for blank in ["", " ", "\t", "\xa0\N{IDEOGRAPHIC SPACE}"]),
+    *(dict.fromkeys(TEXT_FIELDS, text) for text in ["N/A", " N/A ", '"', ",", "\\", "a\nb"]),
     *({"company_name": name} for name in ["Acme", " ACME\n", "acme", "Acne", "Acnes", "Agnes", "A", "Ab", "Zz"]),
-    *({"company_name": name} for name in ["Éclair Co", "Éclair Co", "ГРУППА 👍", "группа 👎", "o'vel b2b-labs", "教育a"]),
+    *({"company_name": name} for name in ["Éclair Co", "E\N{COMBINING ACUTE ACCENT}clair Co"]),
+    *({"company_name": name} for name in ["ГРУППА 👍", "группа 👎", "o'vel b2b-labs", "教育a"]),
     *({"company_name": name, "date_sourced": None, "deal_id": None} for name in [None, "", "Undated", "UNDATED"]),
     *({"date_sourced": day} for day in ["2024-3-1", " 2024-03-01", "2024-03-01\n", "2024-02-30", "2024", "0001-01-01"]),
     *({"date_sourced": day} for day in ["9999-12-31", "20240301", "2024-03-01T00:00", "２０２４-03-01", "0000-01-01"]),
@@ -41,7 +43,9 @@ _DEAL_CHANGES = [
 _EXPORTS = [
     *export(FIRST_ID, HEADER),
     *export(FIRST_ID + 1, '"deal_id,company_name', "D-1,Acme", '"open', ""),
-    *export(FIRST_ID + 2, '﻿"notes",extra,notes,extra, city', "a,1,b,2.5,x", '"",NA,"N/A", 7 ,', "a,1,b", first_line=7),
+    *export(
+        FIRST_ID + 2, '\N{BOM}"notes",extra,notes,extra, city', "a,1,b,2.5,x", '"",NA,"N/A", 7 ,', "a,1,b", first_line=7
+    ),
     *export(FIRST_ID + 3, "", "", "x", "x,y"),
     *export(FIRST_ID + 5, "", "x,y", "", "x", first_line=3),
     *export(FIRST_ID + 6, HEADER, *(record(company_name=f"Bad {number}", source="?") for number in range(30))),

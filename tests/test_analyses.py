@@ -1,4 +1,4 @@
-"""Fuzzy matching, outliers and breakdowns at the edges of their definitions."""
+"""Fuzzy matching, outliers and breakdowns at the edges of their definitions. All rows are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cleaning, its audit log and duplicates on hand-made rows."""
+"""Cleaning, its audit log and duplicates on rows that are made up, faults included."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from rowgauge.operators import audit_trail, categories, cleaning, duplicates
 from rowgauge.operators.profiling import scorecard
 from rowgauge.operators.repairs import suggest_repairs
 from rowgauge.plans.sql_checks import DealChecks
+from rowgauge.presets import event_rules
 from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules
 from rowgauge.rules import InlineLookup, TableLookup
 from tests.comparing import assert_same_rows
@@ -90,6 +91,13 @@ def test_repairs_are_proposed_only_where_they_give_a_sound_value(spark, rules):
     assert proposed == [*((row_id, "2024-03-05") for row_id in (1, 2, 3)), (7, "a@b.example"), (8, "a@b.example")]
 
 
+def test_a_position_made_of_content_goes_by_the_cleaned_values(spark):
+    schema = "event_id int, ts date, user_id int, event_type string, value double, props string"
+    events = table(spark, schema, [(1, None, 7, kind, 5.0, None) for kind in ["purchase", "view", None]])
+    cleaned = cleaning.remediate(events, event_rules(date(2024, 1, 1)))
+    assert values_of(cleaned, "event_type") == ["Page View"]
+
+
 def test_cleaning_names_every_absent_column(spark, rules):
     with pytest.raises(MissingColumnsError, match="industry, contact_email"):
         cleaning.remediate(deals(spark, {}).drop("industry", "contact_email", "notes"), rules)

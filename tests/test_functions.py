@@ -1,4 +1,4 @@
-"""The column expressions against Python's own handling of the same values."""
+"""The column expressions against Python's own handling of the same made-up values."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from rowgauge.functions.numbers import is_whole_number, parse_number, percent, p
 from tests import brute_force
 from tests.rows import evaluate
 
-_ALPHABET = "aZ9 -'!~\x7f\t\n\x1c\x85\xa0 　​﻿éÉßǆгГ教́👍𐐨"
+_ALPHABET = "aZ9 -'!~\x7f\t\n\x1c\x85\xa0 \u3000\u200b\ufefféÉßǆгГ教\u0301👍𐐨"
 
 
 def _all_texts(alphabet: str, longest: int) -> list[str]:

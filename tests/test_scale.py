@@ -1,4 +1,4 @@
-"""The skew-safe building blocks against brute force, on inputs with one dominant key."""
+"""The skew-safe building blocks against brute force, on made-up inputs with one dominant key."""
 
 from __future__ import annotations
 

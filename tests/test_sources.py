@@ -28,7 +28,7 @@ def _text_of(folder: str | Path) -> str:
     return "".join(path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("part-*")))
 
 
-@given(st.lists(st.text('a ,"\\\n\r\t#\x00é👍﻿', max_size=5), min_size=300, max_size=300))
+@given(st.lists(st.text('a ,"\\\n\r\t#\x00é👍\ufeff', max_size=5), min_size=300, max_size=300))
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, texts):
     texts = [*texts, "x" * 100_000, '""', " N/A", *MISSING_TOKENS, None]
     rows = table(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
@@ -54,7 +54,7 @@ def test_csv_has_a_header_iso_dates_doubled_quotes_and_empty_nulls(spark, tmp_pa
 def test_loading_infers_types_from_all_values(spark, tmp_path):
     lines = ["name,count,gappy,mixed,none,code", "  padded ,1,N/A,1,,007", '"a\nb",-2,3,TBD,null,008']
     content = "\r\n".join([*lines, ' N/A ,3,4,2,"",009', ""])
-    (tmp_path / "in.csv").write_text("﻿" + content, encoding="utf-8", newline="")
+    (tmp_path / "in.csv").write_text("\ufeff" + content, encoding="utf-8", newline="")
     loaded = load_csv(spark, str(tmp_path / "in.csv"), "code string, absent double")
     assert loaded.schema.simpleString() == (
         "struct<row_id:bigint,name:string,count:bigint,gappy:double,mixed:string,none:double,code:string>"
