@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
@@ -20,6 +21,7 @@ from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS
 from rowgauge.queries.catalog import named_queries
 from rowgauge.rules import RuleSet
 from rowgauge.session import get_session
+from rowgauge.sources.csv_files import MalformedCsvError
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.output import OutputFolder
@@ -37,7 +39,7 @@ _STREAMS = {
 
 _ARGUMENTS = {
     "input": {"help": "a catalog table, or a Parquet or headed CSV file or folder"},
-    "exports": {"help": "a folder of numbered CSV files, or a table of their records: file_id, line_no, record_text"},
+    "exports": {"help": "a folder of CSV files, or a table of their records: file_id, line_no, record_text"},
     "updates": {"help": "a table of change-feed rows"},
     "fixes": {"help": "a table of corrections: fix_id, row_id, field_name, new_value, fixed_at"},
     "output": {"help": "the folder in which results are published"},
@@ -50,7 +52,6 @@ _ARGUMENTS = {
     "--rules": {"default": "rowgauge.presets:deal_rules", "help": "module:function that takes the audit date"},
     "--allowed-values": {"help": "a table of standard values: field_name, allowed_value, parent_industry"},
     "--value-aliases": {"help": "a table of aliases: field_name, dirty, clean"},
-    "--single-line": {"action": "store_true", "help": "no CSV cell holds a line feed, so large files can be split"},
     "--reprofile": {"action": "store_true", "help": "also profile the cleaned rows"},
     "--batches": {"type": int, "default": 1, "help": "the number of batches to publish the backlog in"},
     "--snapshot": {"action": "store_true", "help": "also publish the whole result as the plain table 'current'"},
@@ -61,6 +62,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "the number of result rows to print"},
 }
 _RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases")
+_REJECTED = "rejected_input"
 
 
 class Run:
@@ -74,14 +76,23 @@ class Run:
         """The session, started on first use."""
         return get_session()
 
-    def table(self, source: str, kind: str = "crm_deals") -> DataFrame:
-        """An input table. ``kind`` gives the column types if it is CSV."""
-        return open_input(self.spark, source, TABLE_SCHEMAS[kind], multi_line=not self.options.single_line)
+    def table(self, source: str, kind: str) -> DataFrame:
+        """A further input. If it is CSV, ``kind`` gives the column types and a malformed record is an error."""
+        return open_input(self.spark, source, TABLE_SCHEMAS[kind], position=None)
 
     @cached_property
     def input(self) -> DataFrame:
-        """The main input."""
-        return self.table(self.options.input)
+        """The main input, with a ``row_id``."""
+        return open_input(self.spark, self.options.input, TABLE_SCHEMAS["crm_deals"], quarantine=self.quarantine)
+
+    def quarantine(self, rejected: DataFrame) -> None:
+        """Report the malformed records of a CSV input, as a view and, if there is an output folder, as a table."""
+        rejected.createOrReplaceTempView(_REJECTED)
+        count = rejected.count()
+        if "output" in self.options and (count or self.output.has(_REJECTED)):
+            self.output.publish(_REJECTED, rejected)
+        if count:
+            print(f"rowgauge: {count} malformed records were not loaded; see the table {_REJECTED}", file=sys.stderr)
 
     @cached_property
     def exports(self) -> Exports:
@@ -215,12 +226,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (action, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in [*names, "--single-line", "--rows"]:
+        for argument in [*names, "--rows"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
     try:
         result = options.action(Run(options))
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, MalformedCsvError, FileNotFoundError) as error:
         parser.exit(1, f"rowgauge: {error}\n")
     if result is not None:
         result.show(options.rows, truncate=False)

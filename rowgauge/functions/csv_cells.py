@@ -55,6 +55,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf"\A(?:(?:{_WHOLE_CELL}),)*+{_OPEN_CELL}\z")
 
 
+def is_whole_record(text: Column) -> Column:
+    """True if the text is a record with sound quoting from start to end."""
+    return F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_WHOLE_CELL}),)*+\z")
+
+
 def unquote(cell: Column) -> Column:
     """The content of one cell of :func:`split_cells`."""
     inner = F.substring(cell, 2, F.length(cell) - 2)

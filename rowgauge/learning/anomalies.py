@@ -26,21 +26,21 @@ from rowgauge.scale.scratch import materialize
 MIN_RARITY = 3.0
 
 
-def rank_anomalies(deals: DataFrame, rules: RuleSet) -> DataFrame:
+def rank_anomalies(deals: DataFrame, rules: RuleSet, min_rarity: float = MIN_RARITY) -> DataFrame:
     """The rows of :func:`score_anomalies` with their ``rank_no``, from 1 for the oddest."""
-    return with_descending_rank(materialize(score_anomalies(deals, rules)), [], "anomaly_score")
+    return with_descending_rank(materialize(score_anomalies(deals, rules, min_rarity)), [], "anomaly_score")
 
 
-def score_anomalies(deals: DataFrame, rules: RuleSet) -> DataFrame:
+def score_anomalies(deals: DataFrame, rules: RuleSet, min_rarity: float = MIN_RARITY) -> DataFrame:
     """Every rule-abiding deal with a surprising combination, its ``anomaly_score`` and the main ``reason``.
 
     The score adds up, over the deal's surprising combinations, the logarithm of how many times rarer
-    than chance each one is.
+    than chance each one is. A combination is surprising from ``min_rarity`` times; lower that to list more deals.
     """
     traits = _traits()
     described = materialize(_rule_abiding(deals, rules, traits))
     pairs = dict(enumerate(combinations(traits, 2)))
-    surprises = materialize(_surprises(described.select(_combinations(pairs))))
+    surprises = materialize(_surprises(described.select(_combinations(pairs)), min_rarity))
     telling = surprises.agg(F.collect_set("pair")).first()[0] or [0]
     cells = described.select("row_id", "deal_id", _combinations({number: pairs[number] for number in sorted(telling)}))
     return (
@@ -91,13 +91,13 @@ def _combinations(pairs: dict[int, tuple[str, str]]) -> Column:
     return as_rows(((F.lit(number), F.col(a), F.col(b)) for number, (a, b) in pairs.items()), "pair", "a", "b")
 
 
-def _surprises(cells: DataFrame) -> DataFrame:
+def _surprises(cells: DataFrame, min_rarity: float) -> DataFrame:
     def total(*sides: str) -> Column:
         return F.sum("count").over(Window.partitionBy("pair", *sides))
 
     counts = cells.dropna().groupBy("pair", "a", "b").count().withColumn("expected", total("a") / total() * total("b"))
     surprise = F.log(F.col("expected") / (F.col("count") + 1))
-    return counts.where(surprise >= math.log(MIN_RARITY)).withColumn("hundredths", F.floor(surprise * 100))
+    return counts.where(surprise >= math.log(min_rarity)).withColumn("hundredths", F.floor(surprise * 100))
 
 
 def _reason(pairs: Sequence[tuple[str, str]]) -> Column:

@@ -71,7 +71,7 @@ def _compare(deals: DataFrame, pairs: DataFrame, test_from: date) -> DataFrame:
         split_by_day(is_labelled, F.col("reviewed_at").cast("date"), test_from),
         F.explode(F.array("left_row_id", "right_row_id")).alias("row_id"),
     )
-    involved = attach(deals, materialize(sides.select("row_id").distinct()), ["row_id"], "left_semi")
+    involved = attach(deals, materialize(sides.select("row_id").distinct()), ["row_id"], "left_semi", skewed=False)
     records = materialize(involved.select("row_id", _comparable(Fields(deals)).alias("record")))
     both = (
         attach(sides, records, ["row_id"], "inner")

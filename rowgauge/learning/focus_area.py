@@ -19,7 +19,6 @@ from rowgauge.sources.output import JSON, OutputFolder
 
 # Words are hashed, so the model has at most this many weights per focus area at any table size.
 WORD_BUCKETS = 2**14
-MAX_FOCUS_AREAS = 1_000
 
 
 def run_focus_area_imputation(deals: DataFrame, rules: RuleSet, test_from: date, output: OutputFolder) -> DataFrame:
@@ -67,9 +66,8 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def _learned_areas(rows: DataFrame) -> list[str]:
-    seen = rows.where(in_split(TRAIN)).select("known_focus_area").distinct().limit(MAX_FOCUS_AREAS + 1).collect()
-    if len(seen) > MAX_FOCUS_AREAS:
-        raise ValueError(f"the model cannot tell more than {MAX_FOCUS_AREAS} focus areas apart")
+    """The model's classes. Each is an allowed value, so their number does not grow with the table."""
+    seen = rows.where(in_split(TRAIN)).select("known_focus_area").distinct().collect()
     return sorted(area for (area,) in seen)
 
 

@@ -63,7 +63,7 @@ def format_patterns(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> Data
     # One row per named field, so it can be broadcast.
     totals = shapes.groupBy("field").agg(F.sum("records").alias("total"))
     return (
-        attach(cells, shapes, ["position", "field"], "inner")
+        attach(cells, shapes, ["position", "field"], "inner", skewed=False)
         .where(shape_of("value") == F.col("shape"))
         .groupBy("field", "shape", "records")
         .agg(F.min("value").alias("example"))

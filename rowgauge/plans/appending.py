@@ -13,7 +13,8 @@ from rowgauge.plans.batches import batch_ranges
 from rowgauge.rules import RuleSet
 from rowgauge.scale.joins import fits_broadcast
 from rowgauge.scale.scratch import materialize
-from rowgauge.sources.exports import POSITION, Exports
+from rowgauge.sources.csv_records import POSITION
+from rowgauge.sources.exports import Exports
 from rowgauge.sources.output import OutputFolder
 
 ROWS, DONE_FILES = "rows", "done_files"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS, deal_rules
 from rowgauge.rules import RuleSet
 from rowgauge.scale.scratch import scratch_folder
-from rowgauge.session import TUNING, fill_in
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.output import OutputFolder
 
@@ -28,11 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, with its declared schema if it is a CRM table.
-
-    Every named query starts here, so this is also where a session gets the tuning that it left unset.
-    """
-    fill_in(spark, TUNING)
+    """A table of the folder, with its declared schema if it is a CRM table."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 

@@ -29,6 +29,7 @@ def attach(
     how: str = "left",
     *,
     row_count: str | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to ``facts``, which has few rows per key. Null keys match.
 
@@ -36,17 +37,17 @@ def attach(
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the rows stay where they are.
     Beyond it, both sides are shuffled and each hot key is spread over as many tasks as it needs.
     ``row_count`` names a column of ``facts`` that already counts each key's rows, which spares
-    the pass that looks for hot keys.
+    the pass that looks for hot keys. Turn ``skewed`` off where no key can have many rows.
     """
     if fits_broadcast(facts):
         return _join(rows, F.broadcast(facts), keys, how)
-    if rows.isStreaming:
+    if rows.isStreaming or not skewed:
         return _join(rows, facts, keys, how)
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     if row_count:
         counts = facts.select(key_hash.alias("_hot"), F.col(row_count).alias("count"))
     else:
-        counts = materialize(rows.groupBy(key_hash.alias("_hot")).count())
+        counts = rows.groupBy(key_hash.alias("_hot")).count()
     hot = F.broadcast(materialize(_hot_keys(counts)))
     parts = F.coalesce("_parts", F.lit(1))
 
@@ -77,8 +78,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys that exceed one share of all rows, of which there are fewer than there are shares."""
     shares = shuffle_partitions(counts.sparkSession) * _SHARES_PER_PARTITION
-    share = max((counts.agg(F.sum("count")).first()[0] or 0) / shares, 1)
-    return counts.where(F.col("count") > share).groupBy("_hot").agg(F.ceil(F.sum("count") / share).alias("_parts"))
+    share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(1))).scalar()
+    loads = counts.select("_hot", (F.col("count") / share).alias("load"))
+    return loads.where(F.col("load") > 1).groupBy("_hot").agg(F.ceil(F.sum("load")).alias("_parts"))
 
 
 def _join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

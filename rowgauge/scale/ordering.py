@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
 
 SLICE = "_slice"
@@ -96,6 +97,13 @@ def with_running_total(
     )
 
 
+def with_block_starts(df: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Add ``_block_start``, the number of rows in all lower blocks. Only the blocks' sizes are put in order."""
+    starts = with_running_total(df.groupBy(*block).agg(F.count("*").alias("_rows")), [], block, F.col("_rows"))
+    starts = materialize(starts.select(*block, "_rows", F.col("total_before").alias("_block_start")))
+    return attach(df, starts, block, "inner", row_count="_rows").drop("_rows")
+
+
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``: the group's preceding row as a struct, null for its first. ``order`` has no ties."""
     row = F.struct(*(name for name in df.columns if name not in by))

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from rowgauge.functions.csv_cells import MISSING_TOKENS, is_missing_token
+from rowgauge.functions.csv_cells import MISSING_TOKENS, is_missing_token, unquote
 from rowgauge.functions.dates import parse_date
 from rowgauge.functions.fields import Fields, column
 from rowgauge.functions.numbers import is_whole_number, parse_number
 from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import with_running_total
-from rowgauge.scale.scratch import materialize, spill
+from rowgauge.scale.ordering import with_block_starts, with_running_total
+from rowgauge.scale.scratch import spill
+from rowgauge.sources.csv_records import POSITION, REJECTION, below_headers, headers_of, read_records, with_cells
 
-FILE = "_file"
-
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -27,28 +27,29 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_LINES_NUMBERED_TOGETHER = 20_000
+
+
+class MalformedCsvError(ValueError):
+    """CSV files cannot be loaded as one table without losing something."""
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files, with ISO dates and empty cells for null and NaN."""
-    df.select(Fields(df).values(df.columns)).write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+    df.select(Fields(df).values(df.columns)).write.options(**DIALECT, emptyValue="", lineSep="\n").csv(path)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType,
-    *,
-    missing: tuple[str, ...] = MISSING_TOKENS,
-    multi_line: bool = True,
+    spark: SparkSession, path: str | list[str], schema: StructType, *, missing: tuple[str, ...] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read files whose header is exactly ``schema``. A file with another header is an error.
+    """Read back what :func:`write_csv` wrote, with a task per file. Open any other CSV with :func:`load_csv`.
 
-    Cells that equal one of the ``missing`` tokens, or do not fit their type, are null. Turn
-    ``multi_line`` off if no cell holds a line feed: Spark can then split a large file among tasks.
+    A header other than ``schema`` or a record of another length is an error. Cells that equal one of the
+    ``missing`` tokens, or do not fit their type, are null.
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    cells = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).schema(as_text).csv(path)
-    return cells.select([_typed(field.name, field.dataType, missing) for field in schema])
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(as_text)
+    return reader.csv(path).select([_typed(field.name, field.dataType, missing) for field in schema])
 
 
 def load_csv(
@@ -58,35 +59,39 @@ def load_csv(
     *,
     position: str | None = "row_id",
     missing: tuple[str, ...] = MISSING_TOKENS,
-    multi_line: bool = True,
+    quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Load files that share one header, whatever its columns, for repeated use.
+    """Load files of any size that share one header, whatever its columns, for repeated use.
 
     A column named in ``types`` gets that type. Any other becomes bigint, double or string, going by
-    all its values. Unless the files have a column ``position``, one is added that numbers the rows
-    from 1 by file name and place in the file. The text is parsed once, into shared storage.
+    all its values. Unless the files have a column ``position``, one is added that numbers the records
+    from 1 by file name and place in the file. Empty lines are skipped.
+
+    Records with broken quoting or the wrong number of cells go to ``quarantine``, as a table of their
+    ``file``, ``line_no``, ``reason`` and text. Without one they raise :class:`MalformedCsvError`.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    names = cells.columns
-    added = [position] if position and position not in names else []
-    cells = in_file_order(cells, position) if added else spill(cells)
+    files, records = read_records(spark, path, _with_ids_by_name)
+    records = records.where(F.col("record_text") != "")
+    headers = headers_of(records)
+    names, body = _column_names(headers, path), below_headers(records, headers)
+    added = {position: F.col("record_no")} if position and position not in names else {}
+    judged = with_cells(_with_record_numbers(body) if added else body)
+
+    sound = F.isnull("reason")
+    contents = (F.when(sound, unquote(F.get("cells", place))).alias(f"cell_{place}") for place in range(len(names)))
+    report = judged.withColumn("record_text", F.when(~sound, F.col("record_text")))
+    parsed = spill(report.select(*POSITION, *REJECTION, *added.values(), *contents))
+    (quarantine or _refuse)(parsed.where(~sound).join(files, "file_id").select("file", "line_no", *REJECTION))
+
+    rows, from_paths = parsed.where(sound), []
+    if "partition" in files.columns:
+        rows, from_paths = attach(rows, files, ["file_id"]), ["partition.*"]
+    given = {name: F.col(f"cell_{place}") for place, name in enumerate(names)}
+    cells = rows.select(*(value.alias(name) for name, value in (added | given).items()), *from_paths)
     types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
     chosen = _infer_types(cells, [name for name in names if name not in declared], missing) | declared
-    return cells.select(*added, *(_typed(name, chosen[name], missing) for name in names))
-
-
-def in_file_order(scan: DataFrame, position: str, *, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 1, across all files or ``per_file``, and add their :data:`FILE`.
-
-    Within a split the rows are consecutive, so only the splits' sizes have to be put in order.
-    """
-    split = {FILE: F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    rows = spill(scan.withColumns({**split, "_serial": F.monotonically_increasing_id()}))
-    sizes = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-    starts = with_running_total(sizes, [FILE] if per_file else [], list(split), F.col("rows"))
-    shifts = materialize(starts.select(*split, (F.col("total_before") - F.col("first") + 1).alias("_shift")))
-    return attach(rows, shifts, list(split), "inner").withColumn(position, F.col("_serial") + F.col("_shift"))
+    return cells.withColumns({name: _typed(name, chosen[name], missing) for name in names})
 
 
 def type_name(cells: Column, missing: Column, numbers: Column, whole_numbers: Column) -> Column:
@@ -109,6 +114,36 @@ def cell_counts(content: Column, missing: tuple[str, ...] = MISSING_TOKENS) -> d
     }
 
 
+def _with_ids_by_name(files: DataFrame) -> DataFrame:
+    ranked = with_running_total(files, [], ["file"], F.lit(1))
+    return ranked.select(*files.columns, F.col("total_before").alias("file_id"))
+
+
+def _column_names(headers: DataFrame, path: str) -> list[str]:
+    """The names in the one header of all files. An empty or repeated name gets its place from 0 appended."""
+    distinct = [row.names for row in headers.select("names").distinct().take(2)]
+    if len(distinct) > 1:
+        raise MalformedCsvError(f"in {path}, one header does not conform to another: {distinct[0]} and {distinct[1]}")
+    if not any(distinct):
+        raise MalformedCsvError(f"{path} has no readable header")
+    uses = Counter(map(str.lower, distinct[0]))
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{n}" for n, name in enumerate(distinct[0])]
+
+
+def _with_record_numbers(records: DataFrame) -> DataFrame:
+    block = ["file_id", "block"]
+    blocks = with_block_starts(records.withColumn("block", F.floor(F.col("line_no") / _LINES_NUMBERED_TOGETHER)), block)
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    return blocks.withColumn("record_no", F.col("_block_start") + within)
+
+
+def _refuse(rejected: DataFrame) -> None:
+    first = rejected.orderBy("file", "line_no").first()
+    if first:
+        place = f"line {first.line_no} of {first.file}"
+        raise MalformedCsvError(f"{rejected.count()} records are malformed, first {first.reason} in {place}")
+
+
 def _infer_types(cells: DataFrame, names: Sequence[str], missing: tuple[str, ...]) -> dict[str, DataType]:
     if not names:
         return {}

@@ -1,89 +1,29 @@
-"""Landing a folder of CSV files as one row per record, the form that :class:`Exports` reads.
-
-Spark's own reader gives each file to one task as soon as a cell may hold a line feed. Here the files
-are split freely into lines, and the few lines that belong to one record are joined afterwards.
-"""
+"""Landing a folder of CSV files as one row per record, the form that :class:`Exports` reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgauge.functions.csv_cells import ends_inside_quotes, has_broken_quoting, split_cells
-from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import Aggregate, with_running_total
-from rowgauge.scale.scratch import materialize, spill
-from rowgauge.sources.csv_files import FILE, in_file_order
-
-# A quote that stays open for more lines than this is taken for a mistake.
-MAX_RECORD_LINES = 10_000
+from rowgauge.sources.csv_records import read_records
 
 
 def land_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows (``file_id``, ``line_no``, ``record_text``) for all records of the files, headers included.
 
-    The digits in a file's name are its id, so "deals-2026-04-09.csv" keeps id 20260409 in every run.
-    ``line_no`` is the line on which the record starts. If a quote is never closed properly, its lines
-    stay separate records, so that a damaged record does not take its neighbours with it.
-    """
-    numbered = in_file_order(spark.read.text(path, lineSep="\n"), "line_no", per_file=True)
-    _require_distinct_ids(numbered.select(FILE).distinct())
-    lines = numbered.select(_file_id().alias("file_id"), "line_no", "value")
-    lines = attach(lines, materialize(_spanned_lines(lines)), ["file_id", "line_no"])
-    spans = (
-        lines.where(F.isnotnull("start"))
-        .groupBy("file_id", "start")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
-    )
-    text = F.array_join("lines.value", "\n")
-    whole = F.array(F.struct(F.col("start").alias("line_no"), text.alias("value")))
-    records = F.when(has_broken_quoting(split_cells(_without_return(text))), F.col("lines")).otherwise(whole)
-    single = lines.where(F.isnull("start")).drop("start")
-    landed = single.unionByName(spans.select("file_id", F.inline(records)))
-    return spill(landed.select("file_id", "line_no", _without_return(F.col("value")).alias("record_text")))
-
-
-def _spanned_lines(lines: DataFrame) -> DataFrame:
-    """Each line of a record that spans several, with the ``start`` of that record.
-
-    A line either ends inside or outside quotes however it began (it *settles* the matter), or turns
-    inside into outside and back (it *flips*), or changes nothing. So a line begins as the last
-    settling line ended, flipped once for each flipping line since.
+    A file's id comes from its name, so it is the same in every run. The digits of "deals-2026-04-09.csv" give
+    20260409. A name without a number gets a negative id from its hash, and so comes before all numbered files.
     """
-    line_no, settled = F.col("line_no"), F.col("settled")
+    _, records = read_records(spark, path, _with_ids_from_names)
+    return records
 
-    def running(rows: DataFrame, name: str, value: Column, aggregate: Aggregate = F.max) -> DataFrame:
-        totals = with_running_total(rows, ["file_id"], ["line_no"], value, aggregate)
-        return totals.withColumnRenamed("total_before", name).drop("group_total")
 
-    rows = lines.select(
-        "file_id",
-        "line_no",
-        ends_inside_quotes(F.col("value")).cast("int").alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), "value")).cast("int").alias("from_inside"),
-    )
-    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
-    rows = running(materialize(rows), "flips", from_outside > from_inside, F.sum)
-    # The line number makes the latest settling line the greatest; the last bit carries its outcome.
-    rows = running(rows, "settled", F.when(from_outside == from_inside, line_no * 2 + (from_outside + flips) % 2))
-    begins_inside = (settled + flips) % 2 == 1
-    continued = running(rows, "start", F.when(~begins_inside, line_no)).where(begins_inside)
-    spans = continued.groupBy("file_id", "start").agg(F.max("line_no").alias("end"))
-    members = F.explode(F.sequence("start", "end")).alias("line_no")
-    return spans.where(F.col("end") - F.col("start") < MAX_RECORD_LINES).select("file_id", members, "start")
-
-
-def _file_id() -> Column:
-    name = F.url_decode(F.substring_index(FILE, "/", -1))
-    return F.regexp_replace(name, r"\.csv.*|[^0-9]", "").try_cast("long")
-
-
-def _require_distinct_ids(files: DataFrame) -> None:
-    ids = files.groupBy(_file_id().alias("file_id")).agg(F.count("*").alias("files"), F.min(FILE).alias("example"))
-    clash = ids.where(F.isnull("file_id") | (F.col("files") > 1)).first()
+def _with_ids_from_names(files: DataFrame) -> DataFrame:
+    name = F.url_decode(F.substring_index("file", "/", -1))
+    number = F.regexp_replace(name, r"\.csv.*|[^0-9]", "").try_cast("long")
+    files = files.withColumn("file_id", F.coalesce(number, -1 - F.shiftrightunsigned(F.xxhash64(name), 11)))
+    ids = files.groupBy("file_id").agg(F.count("*").alias("files"), F.min("file").alias("example"))
+    clash = ids.where(F.col("files") > 1).first()
     if clash:
         raise ValueError(f"the name of {clash.example} needs a number that no other export's name has")
-
-
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return files

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rowgauge.functions.csv_cells import has_broken_quoting, is_missing_token, split_cells, unquote
-from rowgauge.functions.fields import evaluated_once
+from rowgauge.functions.csv_cells import is_missing_token, unquote
 from rowgauge.functions.numbers import parse_number
 from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_files import cell_counts, type_name
-
-POSITION = ("file_id", "line_no")
+from rowgauge.sources.csv_records import POSITION, REJECTION, below_headers, headers_of, with_cells
 
 
 class Exports:
@@ -32,17 +33,7 @@ class Exports:
     @cached_property
     def headers(self) -> DataFrame:
         """Per ``file_id``, the ``header_line`` and its column ``names``; none if its quoting is broken."""
-        starts = self.lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-        # With the last place at which any header stands, the scan can skip nearly all the text.
-        last_start = starts.agg(F.max("line_no")).first()[0]
-        cells = split_cells(F.regexp_replace(F.min_by("record_text", "line_no"), "\\A\ufeff", ""))
-        names = F.when(has_broken_quoting(F.col("cells")), F.array()).otherwise(F.transform("cells", unquote))
-        return materialize(
-            self.lines.where(F.col("line_no") <= last_start)
-            .groupBy("file_id")
-            .agg(F.min("line_no").alias("header_line"), cells.alias("cells"))
-            .select("file_id", "header_line", names.alias("names"))
-        )
+        return headers_of(self.lines)
 
     def loaded(self) -> DataFrame:
         """The well-formed records as typed rows, after their ``file_id`` and ``line_no``.
@@ -50,16 +41,21 @@ class Exports:
         Cells go to fields by exact header name. Absent fields, missing-value tokens and cells that
         do not fit their type are null.
         """
-        contents = F.transform(F.transform("places", lambda place: F.get("cells", place)), unquote)
-        values = F.transform(contents, lambda content: F.when(~is_missing_token(content), content))
-        rows = self._records.where(F.isnull("reason")).select(*POSITION, values.alias("values"))
         typed = (_typed(F.get("values", place), field) for place, field in enumerate(self.schema))
-        return rows.select(*POSITION, *typed)
+        return self._outcomes.where(F.isnull("reason")).select(*POSITION, *typed)
 
     def rejected(self) -> DataFrame:
         """The records that cannot be loaded, with the reason and the unchanged text."""
-        report = (*POSITION, "reason", "cells_expected", "cells_found", "record_text")
-        return self._records.where(F.isnotnull("reason")).select(*report)
+        return self._outcomes.where(F.isnotnull("reason")).select(*POSITION, *REJECTION)
+
+    @contextmanager
+    def parsed_once(self) -> Iterator[None]:
+        """Within the block, :meth:`loaded` and :meth:`rejected` share one pass over the records."""
+        self._outcomes.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            self._outcomes.unpersist()
 
     def inferred_types(self) -> DataFrame:
         """Per file and header cell, the type that all its well-formed records suggest, and why."""
@@ -116,22 +112,16 @@ class Exports:
     def _records(self) -> DataFrame:
         """Every record with its ``cells``, its header's layout and, if it is rejected, a ``reason``."""
         places = F.transform(F.lit(self.schema.names), lambda name: F.array_position("names", name).cast("int") - 1)
-        layouts = self.headers.select(
-            "file_id", "header_line", F.size("names").alias("cells_expected"), places.alias("places")
-        )
-        found, expected = F.col("cells_found"), F.col("cells_expected")
-        reason = (
-            F.when(found.isNull(), "BAD_QUOTING")
-            .when(found < expected, "TOO_FEW_CELLS")
-            .when(found > expected, "TOO_MANY_CELLS")
-        )
-        return (
-            attach(self.lines, layouts, ["file_id"], "inner")
-            .where(F.col("line_no") > F.col("header_line"))
-            .withColumn("cells", evaluated_once(split_cells(F.col("record_text"))))
-            .withColumn("cells_found", F.when(~has_broken_quoting(F.col("cells")), F.size("cells")))
-            .withColumn("reason", reason)
-        )
+        return with_cells(below_headers(self.lines, self.headers.withColumn("places", places)))
+
+    @cached_property
+    def _outcomes(self) -> DataFrame:
+        """Every record with its ``values`` in schema order if it is sound, and otherwise with its text."""
+        contents = F.transform(F.transform("places", lambda place: F.get("cells", place)), unquote)
+        values = F.transform(contents, lambda content: F.when(~is_missing_token(content), content))
+        sound = F.isnull("reason")
+        slim = self._records.withColumn("record_text", F.when(~sound, F.col("record_text")))
+        return slim.select(*POSITION, *REJECTION, F.when(sound, values).alias("values"))
 
 
 def has_columns(names: Column, wanted: Column) -> Column:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowgauge.functions.fields import column
+from rowgauge.scale.ordering import with_block_starts
+from rowgauge.scale.scratch import spill
 from rowgauge.sources.csv_files import load_csv
 from rowgauge.sources.export_files import land_export_files
 from rowgauge.sources.storage import Folder
@@ -15,15 +21,22 @@ _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parq
 
 
 def open_input(
-    spark: SparkSession, source: str, types: StructType | str | None = None, *, multi_line: bool = True
+    spark: SparkSession,
+    source: str,
+    types: StructType | str | None = None,
+    *,
+    position: str | None = "row_id",
+    quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Open a catalog table, a Parquet file or folder, or else headed CSV.
 
-    ``types`` and ``multi_line`` apply to CSV only, whose rows also get a ``row_id``; see
-    :func:`~rowgauge.sources.csv_files.load_csv`.
+    If the column ``position`` is absent, one is added that numbers the rows by file name and place in the
+    file. ``types`` and ``quarantine`` apply to CSV only; see :func:`~rowgauge.sources.csv_files.load_csv`.
     """
     stored = _open_stored(spark, source)
-    return load_csv(spark, source, types, multi_line=multi_line) if stored is None else stored
+    if stored is None:
+        return load_csv(spark, source, types, position=position, quarantine=quarantine)
+    return stored if position is None or position in stored.columns else _in_stored_order(stored, position)
 
 
 def open_export_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -38,6 +51,17 @@ def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:
     return spark.read.parquet(source) if _first_file(spark, source).endswith(".parquet") else None
 
 
+def _in_stored_order(df: DataFrame, position: str) -> DataFrame:
+    place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+    try:
+        rows = df.withColumns(place)
+    except AnalysisException:
+        # Only Parquet tells where a row lies. A view has no order of its own until it is written down.
+        rows = spill(df).withColumns(place)
+    number = F.col("_block_start") + F.col("_index") + 1
+    return with_block_starts(rows, ["_file"]).select(number.alias(position), *map(column, df.columns))
+
+
 def _first_file(spark: SparkSession, path: str) -> str:
     name = next(Folder(spark, path).names(), None)
     if name is None:

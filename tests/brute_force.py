@@ -30,6 +30,17 @@ def components(links: Iterable[tuple]) -> set[frozenset]:
     return {nodes for nodes in sets.values() if len(nodes) > 1}
 
 
+def csv_records(lines: list[str]) -> list[tuple[int, str]]:
+    """Each record with its first line number. A line stands alone unless it begins a sound longer record."""
+    records, start = [], 0
+    while start < len(lines):
+        sound = (end for end in range(start + 1, len(lines) + 1) if csv_cells("\n".join(lines[start:end])))
+        end = next(sound, start + 1)
+        records.append((start + 1, "\n".join(lines[start:end])))
+        start = end
+    return records
+
+
 def csv_cells(record: str) -> list[str] | None:
     """A record's cell contents, read character by character; None if its quoting is broken."""
     cells, state = [""], "start"

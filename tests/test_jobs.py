@@ -67,6 +67,16 @@ def test_the_command_line_says_which_columns_are_absent(spark, output, capsys):
     assert output.tables() == []
 
 
+def test_the_command_line_reports_malformed_records(spark, output, tmp_path, capsys):
+    # The first two records are damaged on purpose.
+    rows = [record(company_name="Acme, Inc."), record(company_name='"cut'), record(), record()]
+    (tmp_path / "deals.csv").write_text("\n".join([HEADER, *rows]))
+    main(["profile", str(tmp_path / "deals.csv"), output.root])
+    assert "2 malformed records" in capsys.readouterr().err
+    assert values_of(output.read("rejected_input"), "line_no", "reason") == [(2, "TOO_MANY_CELLS"), (3, "BAD_QUOTING")]
+    assert values_of(output.read("scored_raw"), "row_id") == [3, 4]
+
+
 def test_the_command_line_keeps_tables_current(spark, tmp_path):
     stored, feed, exports = (str(tmp_path / name) for name in ("stored", "feed", "export-1.csv"))
     deals(spark, {}).write.parquet(stored)

@@ -15,11 +15,12 @@ from hypothesis import strategies as st
 
 from rowgauge.functions.csv_cells import MISSING_TOKENS
 from rowgauge.operators.reports import profile_report
-from rowgauge.sources.csv_files import load_csv, read_csv, write_csv
+from rowgauge.sources.csv_files import MalformedCsvError, load_csv, read_csv, write_csv
 from rowgauge.sources.export_files import land_export_files
 from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.json_files import read_report, write_json
 from rowgauge.sources.output import CSV, OutputFolder
+from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.rows import deals, table, values_of
 
@@ -70,7 +71,7 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, configur
     for name, numbers in {"a": range(1, 11), "b": range(11, 3_001), "c": range(0), "d": range(3_001, 3_501)}.items():
         (tmp_path / f"{name}.csv").write_text("".join(f"{line}\n" for line in ["number", *numbers]))
     configure("spark.sql.files.maxPartitionBytes", "2000")
-    loaded = load_csv(spark, str(tmp_path), multi_line=False)
+    loaded = load_csv(spark, str(tmp_path))
     assert sorted(loaded.collect()) == [(number, number) for number in range(1, 3_501)]
 
 
@@ -103,6 +104,54 @@ def test_landing_keeps_the_neighbours_of_an_unclosed_quote(spark, tmp_path):
         open_export_lines(spark, str(tmp_path))
 
 
+def test_landing_reads_any_mix_of_sound_and_broken_quotes_as_a_sequential_reader_does(spark, configure, tmp_path):
+    draw = random.Random(8)
+    lines = ["".join(draw.choices('",a', k=draw.randrange(6))) for _ in range(1_500)]
+    (tmp_path / "1.csv").write_text("".join(f"{line}\n" for line in lines))
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    landed = land_export_files(spark, str(tmp_path)).drop("file_id")
+    assert sorted(landed.collect()) == brute_force.csv_records(lines)
+
+
+def test_a_long_note_after_a_cut_record_loads_whole_from_many_tasks(spark, configure, tmp_path):
+    note = "\n".join(f"D-{number},looks like a deal" for number in range(20_000))
+    (tmp_path / "in.csv").write_text(f'deal_id,notes\nD-1,"cut\nD-2,"{note}"\n\nD-3,a,b\nD-4,last\n')
+    configure("spark.sql.files.maxPartitionBytes", "40000")
+    rejected, tracker = [], spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("long note", "")
+    loaded = load_csv(spark, str(tmp_path / "in.csv"), quarantine=rejected.append)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(loaded.collect()) == [(2, "D-2", note), (4, "D-4", "last")]
+    reasons = [(2, "BAD_QUOTING", 'D-1,"cut'), (20_004, "TOO_MANY_CELLS", "D-3,a,b")]
+    assert values_of(*rejected, "line_no", "reason", "record_text") == reasons
+    (reading,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup("long note"))).stageIds
+    assert tracker.getStageInfo(reading).numTasks > 10
+
+
+def test_malformed_records_are_an_error_unless_they_have_somewhere_to_go(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('id,name,revenue\nD-1,Acme, Inc.,5000000\nD-3,"cut,1\nD-4,b,2\n')
+    with pytest.raises(MalformedCsvError, match="2 records are malformed, first TOO_MANY_CELLS in line 2"):
+        load_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), table(spark, "id string, name string, revenue double", []).schema).collect()
+
+
+def test_an_export_without_a_number_keeps_its_id_and_comes_first(spark, tmp_path):
+    (tmp_path / "all_deals_raw.csv").write_text("x")
+    (alone,) = values_of(land_export_files(spark, str(tmp_path)), "file_id")
+    (tmp_path / "0.csv").write_text("x")
+    assert values_of(land_export_files(spark, str(tmp_path)), "file_id") == [alone, 0]
+
+
+def test_inputs_without_a_position_are_numbered_in_stored_order(spark, tmp_path):
+    rows = table(spark, "name string, kind string", [("z", "a"), ("y", "a"), ("x", "b")]).coalesce(1)
+    rows.createOrReplaceTempView("unnumbered_rows")
+    rows.write.partitionBy("kind").parquet(str(tmp_path / "parquet"))
+    rows.write.partitionBy("kind").csv(str(tmp_path / "csv"), header=True)
+    for source in ["unnumbered_rows", str(tmp_path / "parquet"), str(tmp_path / "csv")]:
+        assert sorted(open_input(spark, source).collect()) == [(1, "z", "a"), (2, "y", "a"), (3, "x", "b")]
+
+
 def test_an_input_may_be_a_table_parquet_or_csv(spark, tmp_path):
     rows = table(spark, "row_id long, kind string", [(5, "a"), (9, "b")])
     rows.createOrReplaceTempView("some_rows")
