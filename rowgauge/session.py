@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +33,22 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """The tuned session of this process. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("rowgauge").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    fill_in(spark, TUNING)
+    _fill_in(spark, TUNING)
     return spark
 
 
-def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has left unset, for the length of the block."""
+    lent = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that the session has left unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

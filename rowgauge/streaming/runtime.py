@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowgauge.scale.joins import attach, shuffle_partitions
 from rowgauge.scale.ordering import first_per_group
-from rowgauge.session import fill_in
+from rowgauge.session import lent_settings
 from rowgauge.sources.output import Commit, OutputFolder
 
 # A table that batches add to is rewritten as one piece when it has grown to this many.
@@ -36,13 +36,8 @@ def start(writer: DataStreamWriter, spark: SparkSession, folder: str, every: str
     }
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they are only lent for that moment.
-    with _STARTING:
-        lent = fill_in(spark, defaults)
-        try:
-            return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
+    with _STARTING, lent_settings(spark, defaults):
+        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def publish_batches(
