@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "--page-size": {"type": int, "help": "spread the ids of a duplicate group over rows of this many"},
     "--sql": {"help": "a query on the published views, such as 'SELECT * FROM check_3a_future_dates'"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
+    "--database": {"help": "an existing catalog database in which to keep a view of each published table"},
     "--rows": {"type": int, "default": 20, "help": "the number of result rows to print"},
 }
 _RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases")
@@ -102,7 +103,7 @@ class Run:
     @cached_property
     def output(self) -> OutputFolder:
         """The output folder."""
-        return OutputFolder(self.spark, self.options.output)
+        return OutputFolder(self.spark, self.options.output, self.options.database)
 
     @cached_property
     def rules(self) -> RuleSet:
@@ -111,9 +112,9 @@ class Run:
         lookups = {kind: self.table(source, kind) for kind, source in sources.items() if source}
         return pkgutil.resolve_name(self.options.rules)(self.options.audit_date, **lookups)
 
-    def snapshot(self, current: DataFrame) -> DataFrame:
+    def current(self, read: Callable[[], DataFrame], snapshot: Callable[[], DataFrame] | None = None) -> DataFrame:
         """An incrementally kept table, published in one piece for other tools if that was asked for."""
-        return self.output.publish("current", current) if self.options.snapshot else current
+        return self.output.publish("current", (snapshot or read)()) if self.options.snapshot else read()
 
 
 def _profile(run: Run) -> DataFrame:
@@ -149,8 +150,7 @@ def _ingest(run: Run) -> DataFrame:
 
 def _audit(run: Run) -> DataFrame:
     """Run or resume the whole audit on CSV exports."""
-    label = " ".join(str(getattr(run.options, option[2:].replace("-", "_"))) for option in _RULE_OPTIONS)
-    return audit.run_full_audit(run.exports, run.rules, run.output, label)
+    return audit.run_full_audit(run.exports, run.rules, run.output)
 
 
 def _append(run: Run) -> DataFrame:
@@ -158,7 +158,7 @@ def _append(run: Run) -> DataFrame:
     table = GrowingTable(run.output, run.rules)
     table.start(run.input)
     table.insert(run.exports, run.options.batches)
-    return run.snapshot(table.read()).groupBy().count()
+    return run.current(table.read, table.snapshot).groupBy().count()
 
 
 def _merge(run: Run) -> DataFrame:
@@ -168,7 +168,7 @@ def _merge(run: Run) -> DataFrame:
     table.apply(run.table(run.options.updates, "deal_updates"), run.options.batches)
     if run.options.compact:
         table.compact()
-    return run.snapshot(table.read()).groupBy("origin").count()
+    return run.current(table.read, table.snapshot).groupBy("origin").count()
 
 
 def _fix(run: Run) -> DataFrame:
@@ -182,7 +182,7 @@ def _watch(run: Run) -> DataFrame:
     kind, start, read = _STREAMS[run.options.job]
     stream = run.spark.readStream.schema(TABLE_SCHEMAS[kind]).parquet(run.options.inbox, recursiveFileLookup=True)
     start(stream, run.rules, run.output, run.options.every).awaitTermination()
-    return run.snapshot(read(run.output))
+    return run.current(lambda: read(run.output))
 
 
 def _show(run: Run) -> DataFrame | None:
@@ -226,7 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (action, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in [*names, "--rows"]:
+        for argument in [*names, "--database", "--rows"] if "output" in names else [*names, "--rows"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
     try:

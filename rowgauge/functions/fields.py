@@ -18,7 +18,12 @@ class MissingColumnsError(ValueError):
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_rows(rows: Iterable[Iterable[Column]], *names: str) -> Column:
@@ -39,6 +44,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def content_digest(df: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*map(column, df.columns)).cast("decimal(20, 0)"))).first()
+    return f"{rows}:{total}"
+
+
 class Fields:
     """The columns of one DataFrame, read according to their types."""
 

@@ -25,6 +25,17 @@ def is_whole_number(text: Column) -> Column:
     return text.rlike(_WHOLE_NUMBER)
 
 
+def plain_notation(number: Column) -> Column:
+    """A double as text that reads back exactly, without an exponent from 0.001 up to 1e25."""
+    size, text = F.abs(number), number.cast("string")
+    expanded = F.regexp_replace(text.cast("decimal(38, 12)").cast("string"), r"(?<=[0-9])0+\z", "")
+    return (
+        F.when((size < 1e7) | (size > 1e25), text)
+        .when((size < 1e15) & (number == F.rint(number)), F.concat(number.cast("long").cast("string"), F.lit(".0")))
+        .otherwise(expanded)
+    )
+
+
 def percent(count: Column | str, total: Column | str) -> Column:
     """``count / total * 100`` unrounded; null if the total is zero."""
     return F.try_divide(count, total) * 100

@@ -11,33 +11,35 @@ from rowgauge.operators.cleaning import clean_rows, remediate
 from rowgauge.operators.duplicates import keep_first
 from rowgauge.plans.batches import batch_ranges
 from rowgauge.rules import RuleSet
-from rowgauge.scale.joins import fits_broadcast
+from rowgauge.scale.ordering import continue_numbering
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_records import POSITION
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.output import OutputFolder
+from rowgauge.sources.keyed_tables import KeyedLog
+from rowgauge.sources.output import Commit, OutputFolder
 
-ROWS, DONE_FILES = "rows", "done_files"
+ROWS, KEYS, DONE_FILES = "rows", "keys", "done_files"
 
 
 class GrowingTable:
     """The cleaned rows in ``output``, together with the list of export files that they cover.
 
-    Rows are stored with their duplicate key, which the cleaned values no longer reveal once
-    unreadable dates are null. A batch's rows and its files are published together.
+    The duplicate keys, which the cleaned values no longer reveal once unreadable dates are null, are kept
+    in a narrow table of their own. A batch's rows, keys and files are published together.
     """
 
     def __init__(self, output: OutputFolder, rules: RuleSet) -> None:
         self._output = output
         self._rules = rules
         self._key = rules.duplicate_key.names
+        self._known = KeyedLog(output, KEYS, self._key)
 
     def start(self, df: DataFrame) -> None:
         """Clean ``df`` into the table, unless the table exists already."""
         if not self._output.has(ROWS):
             cleaned = remediate(df, self._rules, keep_key=True)
             with self._output.commit() as commit:
-                commit.replace(ROWS, cleaned.withColumns(dict.fromkeys(POSITION, F.lit(None).cast("long"))))
+                self._add(commit, cleaned.withColumns(dict.fromkeys(POSITION, F.lit(None).cast("long"))))
 
     def insert(self, exports: Exports, batches: int = 1) -> None:
         """Clean the files that are not done yet, by rising ``file_id``, and add the rows with a new key."""
@@ -50,18 +52,22 @@ class GrowingTable:
             in_batch = F.col("file_id").between(first, last)
             with self._output.commit() as commit:
                 commit.append(DONE_FILES, pending.where(in_batch))
-                commit.append(ROWS, self._unseen(keep_first(arrivals.where(in_batch), rules, keep_key=True)))
+                self._add(commit, self._unseen(keep_first(arrivals.where(in_batch), rules, keep_key=True)))
 
     def read(self) -> DataFrame:
         """All rows. ``file_id`` and ``line_no`` are null in those that the table started with."""
         return self._output.read(ROWS).drop(*self._key)
 
+    def snapshot(self) -> DataFrame:
+        """:meth:`read` as the input of an audit: the inserted rows follow the others in position, as they arrived."""
+        (position,) = self._rules.position
+        return continue_numbering(self.read(), position, POSITION)
+
+    def _add(self, commit: Commit, rows: DataFrame) -> None:
+        self._known.add(commit, commit.append(ROWS, rows).result().select(*self._key))
+
     def _unseen(self, candidates: DataFrame) -> DataFrame:
-        stored, candidates = self._output.read(ROWS), materialize(candidates)
-        key = F.struct(*self._key)
-        known, arrived = stored.select(key.alias("_known")), candidates.select(*self._key)
-        if fits_broadcast(arrived):
-            # A small batch then only scans the table's keys instead of shuffling them.
-            known = known.join(F.broadcast(arrived), F.col("_known") == key, "left_semi")
+        candidates, key = materialize(candidates), F.struct(*self._key)
+        known = self._known.lookup(candidates.select(*self._key)).select(key.alias("_known"))
         unseen = candidates.join(known, key == F.col("_known"), "left_anti")
-        return stored.limit(0).unionByName(unseen, allowMissingColumns=True)
+        return self._output.read(ROWS).limit(0).unionByName(unseen, allowMissingColumns=True)

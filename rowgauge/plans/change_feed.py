@@ -9,8 +9,9 @@ from rowgauge.functions.fields import Fields, column
 from rowgauge.functions.text import is_blank, strip
 from rowgauge.plans.batches import batch_ranges
 from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import first_per_group
+from rowgauge.scale.ordering import continue_numbering, first_per_group
 from rowgauge.scale.scratch import materialize
+from rowgauge.sources.keyed_tables import KeyedLog
 from rowgauge.sources.output import Commit, OutputFolder
 
 BASE, CHANGES, QUARANTINE, DONE_DAYS = "base", "changes", "quarantine", "done_days"
@@ -28,6 +29,7 @@ class MergedTable:
     def __init__(self, output: OutputFolder, id_field: str) -> None:
         self._output = output
         self._id_field = id_field
+        self._set_aside = KeyedLog(output, "quarantined_ids", ["update_id"])
 
     def start(self, df: DataFrame) -> None:
         """Write ``df`` as the base table, unless there is one already."""
@@ -65,9 +67,14 @@ class MergedTable:
         alive = _latest(self._output.read(CHANGES)).where(~F.col("is_deleted"))
         return shown(self._untouched(), "table", "row_id").unionByName(shown(alive, "update", "update_id"))
 
+    def snapshot(self) -> DataFrame:
+        """:meth:`read` as the input of an audit: untouched rows keep their ``row_id``, and updates follow them."""
+        kept = F.when(F.col("origin") == "table", F.col("origin_id"))
+        return continue_numbering(self.read().select(kept.alias("row_id"), "*"), "row_id", ["origin_id"])
+
     def quarantined(self) -> DataFrame:
         """The updates that were set aside for lack of an id, each once."""
-        return self._output.read(QUARANTINE).dropDuplicates(["update_id"])
+        return self._output.read(QUARANTINE)
 
     def compact(self) -> None:
         """Rewrite the table without replaced rows and outdated updates, which makes reading cheaper."""
@@ -79,7 +86,11 @@ class MergedTable:
     def _write_batch(self, commit: Commit, updates: DataFrame) -> None:
         anonymous = is_blank(column(self._id_field))
         commit.append(CHANGES, _latest(self._with_id(updates.where(~anonymous))))
-        commit.append(QUARANTINE, updates.where(anonymous).withColumn("reason", F.lit("BLANK_ID")))
+        strays = updates.where(anonymous).dropDuplicates(["update_id"]).withColumn("reason", F.lit("BLANK_ID"))
+        if self._set_aside.exists():
+            strays = materialize(strays)
+            strays = strays.join(self._set_aside.lookup(strays.select("update_id")), "update_id", "left_anti")
+        self._set_aside.add(commit, commit.append(QUARANTINE, strays).result().select("update_id"))
 
     def _untouched(self) -> DataFrame:
         changed = materialize(self._output.read(CHANGES).select("_id").distinct())

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgauge.functions.fields import content_digest
 from rowgauge.scale.joins import attach
 
 # A map literal is searched entry by entry, so longer tables are better joined.
@@ -39,6 +40,10 @@ class Lookup(ABC):
     def table(self, spark: SparkSession) -> DataFrame:
         """All entries as rows (``field``, ``key``, ``value``)."""
 
+    @abstractmethod
+    def digest(self) -> str:
+        """A text that changes whenever an entry does."""
+
 
 @dataclass(frozen=True)
 class InlineLookup(Lookup):
@@ -66,6 +71,9 @@ class InlineLookup(Lookup):
         rows = [(field, key, value) for field, entries in self.entries.items() for key, value in entries.items()]
         return spark.createDataFrame(rows, "field string, key string, value string")
 
+    def digest(self) -> str:
+        return repr(sorted((field, sorted(entries.items())) for field, entries in self.entries.items()))
+
 
 class TableLookup(Lookup):
     """A lookup kept in a table of three columns: field, key and value.
@@ -93,6 +101,9 @@ class TableLookup(Lookup):
     def table(self, spark: SparkSession) -> DataFrame:
         return self._entries
 
+    def digest(self) -> str:
+        return content_digest(self._entries) if self._inline is None else self._inline.digest()
+
     @cached_property
     def _inline(self) -> InlineLookup | None:
         rows = self._entries.limit(self._max_inline + 1).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -113,6 +114,11 @@ class RuleSet:
         checked = [name for check in [*self.checks.values(), *self.record_checks, *flagged] for name in check.columns]
         return tuple(dict.fromkeys([*self.scored_fields, *self.cleaning_fields, *checked]))
 
+    def digest(self) -> str:
+        """A short text that changes with any rule or lookup entry. Checks are told apart by their ``repr``."""
+        stated = [value.digest() if isinstance(value, Lookup) else value for value in vars(self).values()]
+        return hashlib.sha256(repr(stated).encode()).hexdigest()
+
     def content_columns(self, columns: Iterable[str]) -> list[str]:
         """The columns that say something about the record, which a mere position does not."""
         return [name for name in columns if name not in self.position or name in self.judged_fields]

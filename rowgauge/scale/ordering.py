@@ -104,6 +104,14 @@ def with_block_starts(df: DataFrame, block: Sequence[str]) -> DataFrame:
     return attach(df, starts, block, "inner", row_count="_rows").drop("_rows")
 
 
+def continue_numbering(df: DataFrame, number: str, order: Sequence[str]) -> DataFrame:
+    """Give the rows whose ``number`` is null the next free ones, by rising ``order``. Only those rows move."""
+    last = df.agg(F.zeroifnull(F.max(number))).first()[0]
+    ranked = with_running_total(df.where(F.isnull(number)), [], order, F.lit(1))
+    fresh = ranked.withColumn(number, F.col("total_before") + last + 1).drop("total_before", "group_total")
+    return df.where(F.isnotnull(number)).unionByName(fresh)
+
+
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``: the group's preceding row as a struct, null for its first. ``order`` has no ties."""
     row = F.struct(*(name for name in df.columns if name not in by))

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from rowgauge.functions.csv_cells import MISSING_TOKENS, is_missing_token, unquote
 from rowgauge.functions.dates import parse_date
 from rowgauge.functions.fields import Fields, column
-from rowgauge.functions.numbers import is_whole_number, parse_number
+from rowgauge.functions.numbers import is_whole_number, parse_number, plain_notation
 from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import with_block_starts, with_running_total
 from rowgauge.scale.scratch import spill
@@ -35,8 +35,10 @@ class MalformedCsvError(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files, with ISO dates and empty cells for null and NaN."""
-    df.select(Fields(df).values(df.columns)).write.options(**DIALECT, emptyValue="", lineSep="\n").csv(path)
+    """Write a new folder of headed CSV files, with ISO dates, plain amounts and empty cells for null and NaN."""
+    amounts = {name: plain_notation(column(name)) for name, kind in df.dtypes if kind == "double"}
+    cells = df.select(Fields(df).values(df.columns)).withColumns(amounts)
+    cells.write.options(**DIALECT, emptyValue="", lineSep="\n").csv(path)
 
 
 def read_csv(

@@ -1,8 +1,9 @@
 """Publishing several tables at once, so that a reader sees all of a run's results or none.
 
-Every write goes to a folder of its own, ``<root>/<table>/<time>-<random>``. When all writes of a
-run have finished, one small file in ``<root>/_commits`` names them. Readers follow those files, so
-a stopped run leaves the previous results in place, and nothing is ever overwritten or removed.
+Every write goes to a folder of its own, ``<root>/<table>/<time>-<random>``. When all writes of a run
+have finished, one small file in ``<root>/_commits`` lists the folders of every table. Readers follow the
+latest such file, so a stopped run leaves the previous results in place, and nothing is ever overwritten
+or removed.
 """
 
 from __future__ import annotations
@@ -10,59 +11,81 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowgauge.scale.background import Background
+from rowgauge.sources.catalog import point_view
 from rowgauge.sources.csv_files import read_csv, write_csv
 from rowgauge.sources.json_files import write_json
 from rowgauge.sources.storage import Folder
 
 PARQUET, CSV, JSON = "parquet", "csv", "json"
 
+# This many pieces of similar size are merged into one, so a row is rewritten once per eightfold growth of its table.
+MERGED_TOGETHER = 8
+
 _WRITERS = {PARQUET: lambda df, path: df.write.parquet(path), CSV: write_csv, JSON: write_json}
 
+# Writes rows to folders whose paths begin with the one given, and returns each path with notes on its layout.
+Store = Callable[[DataFrame, str], dict[str, dict]]
+
 
 @dataclass(frozen=True)
 class Piece:
-    """One written folder of a table. It either ``replaces`` the table's earlier pieces or adds to them."""
+    """One written folder of a table, with its size in bytes."""
 
-    table: str
     name: str
+    size: int
+    layout: dict
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table as one commit left it."""
+
+    tag: str
     file_format: str
-    replaces: bool
     schema: dict
-
-    def path(self, root: str) -> str:
-        """The piece's folder."""
-        return f"{root}/{self.table}/{self.name}"
+    pieces: Sequence[Piece] = ()
 
 
 class OutputFolder:
-    """The tables that jobs have published under one root. One process at a time may write there."""
+    """The tables that jobs have published under one root. One process at a time may write there.
+
+    With ``database``, each table also has a view of its name there, which every commit points at the current rows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._database = database
         self._markers = Folder(spark, f"{self.root}/_commits")
-        self._seen: list[tuple[str, list[Piece]]] = []
+        self._count, self._tables = 0, {}
         self._lock = threading.RLock()
+        if database:
+            self._point_views(self.tables())
 
     @contextmanager
     def commit(self, tag: str = "") -> Iterator[Commit]:
         """Publish the tables written in the block together, if the block and all writes succeed."""
         with Background(self.spark) as background:
-            commit = Commit(self, background)
+            commit = Commit(self, background, tag)
             yield commit
-        content = json.dumps({"tag": tag, "pieces": [asdict(piece) for piece in commit.pieces]})
         with self._lock:
-            self._markers.create(_marker(len(self._commits())), content)
+            tables = dict(self._current())
+            for write in commit.writes:
+                tables[write.name] = write.applied_to(tables.get(write.name))
+            self._markers.create(_marker(self._count), json.dumps(tables, default=asdict))
+            if self._database:
+                self._point_views({write.name for write in commit.writes})
 
     def publish(self, table: str, df: DataFrame, file_format: str = PARQUET) -> DataFrame:
         """Replace a single table, and return its rows as read back."""
@@ -70,97 +93,146 @@ class OutputFolder:
             commit.replace(table, df, file_format)
         return self.read(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it stands now, read with the schema it was written with."""
-        return _read(self, self._current(table))
+    def read(self, table: str, pieces: Sequence[Piece] | None = None) -> DataFrame:
+        """The table as it stands now, or some of its pieces, read with the schema it was written with."""
+        paths = self.paths(table, pieces)
+        return _read(self.spark, self._current()[table], paths)
+
+    def pieces(self, table: str) -> Sequence[Piece]:
+        """What makes up the table now: its last replacement and all later additions."""
+        if not self.has(table):
+            raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
+        return self._tables[table].pieces
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that make up the table now: its last replacement and all later additions."""
-        return [piece.path(self.root) for piece in self._current(table)]
+    def paths(self, table: str, pieces: Sequence[Piece] | None = None) -> list[str]:
+        """The folders of the table's current :meth:`pieces`, or of the given ones."""
+        return [f"{self.root}/{table}/{piece.name}" for piece in pieces or self.pieces(table)]
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted({piece.table for piece in self._pieces()})
+        return sorted(self._current())
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
-        return self.tag(table) is not None
+        return table in self._current()
 
-    def tag(self, table: str | None = None) -> str | None:
-        """The tag of the last commit, or of the last that wrote ``table``; None if there is none."""
-        for tag, pieces in reversed(self._commits()):
-            if table is None or any(piece.table == table for piece in pieces):
-                return tag
-        return None
+    def tag(self, table: str) -> str | None:
+        """The tag of the last commit that wrote ``table``; None if there is none."""
+        return self._tables[table].tag if self.has(table) else None
+
+    def commits(self) -> int:
+        """The number of commits so far."""
+        self._current()
+        return self._count
 
     def superseded(self) -> list[str]:
-        """Published folders that no table needs any more, for a retention policy to act on."""
-        written = {piece.path(self.root) for piece in self._pieces()}
+        """Published folders that no table needs any more, for a retention policy to act on. Reads all commits."""
+        history = (entry for number in range(self.commits()) for entry in self._committed(number).items())
+        written = {path for name, table in history for path in self.paths(name, table.pieces)}
         return sorted(written.difference(*map(self.paths, self.tables())))
 
-    def _current(self, table: str) -> list[Piece]:
-        pieces = [piece for piece in self._pieces() if piece.table == table]
-        if not pieces:
-            raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
-        return pieces[max((place for place, piece in enumerate(pieces) if piece.replaces), default=0) :]
-
-    def _pieces(self) -> list[Piece]:
-        return [piece for _, pieces in self._commits() for piece in pieces]
-
-    def _commits(self) -> list[tuple[str, list[Piece]]]:
-        """The tag and pieces of every commit. Their numbers have no gaps, so only new ones are read."""
+    def _current(self) -> dict[str, Table]:
+        """The tables in the latest commit. The numbers have no gaps, so doubling and halving finds it."""
         with self._lock:
-            while self._markers.has(name := _marker(len(self._seen))):
-                content = json.loads(self._markers.read(name))
-                self._seen.append((content["tag"], [Piece(**piece) for piece in content["pieces"]]))
-            return list(self._seen)
+            ahead = 1
+            while self._markers.has(_marker(self._count + ahead - 1)):
+                ahead *= 2
+            if ahead > 1:
+                unknown = range(self._count + ahead // 2, self._count + ahead - 1)
+                self._count = unknown.start + bisect_left(unknown, True, key=lambda n: not self._markers.has(_marker(n)))
+                self._tables = self._committed(self._count - 1)
+            return self._tables
+
+    def _committed(self, number: int) -> dict[str, Table]:
+        return {
+            name: Table(**table | {"pieces": [Piece(**piece) for piece in table["pieces"]]})
+            for name, table in json.loads(self._markers.read(_marker(number))).items()
+        }
+
+    def _point_views(self, names: Iterable[str]) -> None:
+        for name in names:
+            table = self._current()[name]
+            schema = StructType.fromJson(table.schema)
+            point_view(self.spark, f"{self._database}.`{name}`", table.file_format, schema, self.paths(name))
 
 
 class Commit:
     """The writes of one :meth:`OutputFolder.commit`. Each starts at once and runs beside the others."""
 
-    def __init__(self, output: OutputFolder, background: Background) -> None:
-        self.pieces: list[Piece] = []
+    def __init__(self, output: OutputFolder, background: Background, tag: str) -> None:
+        self.writes: list[Write] = []
         self._output = output
         self._background = background
+        self._tag = tag
 
     def replace(self, table: str, df: DataFrame, file_format: str = PARQUET) -> Write:
         """Make ``df`` the table's whole content."""
-        return self._start(table, df, file_format, replaces=True)
-
-    def append(self, table: str, df: DataFrame) -> Write:
-        """Add the rows of ``df`` to a Parquet table."""
-        return self._start(table, df, PARQUET, replaces=False)
-
-    def _start(self, table: str, df: DataFrame, file_format: str, replaces: bool) -> Write:
-        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        piece = Piece(table, name, file_format, replaces, df.schema.jsonValue())
-        self.pieces.append(piece)
-        running = self._background.submit(_WRITERS[file_format], df, piece.path(self._output.root))
-        return Write(self._output, piece, running)
+        return self._start(table, df, file_format, None, instead_of=None)
+
+    def append(
+        self,
+        table: str,
+        df: DataFrame,
+        store: Store | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Write:
+        """Add the rows of ``df`` to a Parquet table.
+
+        If earlier pieces of similar size have piled up, they are merged alongside, through ``condense``.
+        """
+        if piled := _piled_up(self._output.pieces(table) if self._output.has(table) else []):
+            self._start(table, condense(self._output.read(table, piled)), PARQUET, store, instead_of=piled)
+        return self._start(table, df, PARQUET, store, instead_of=[])
+
+    def _start(
+        self, table: str, df: DataFrame, file_format: str, store: Store | None, instead_of: list[Piece] | None
+    ) -> Write:
+        spark, folder = self._output.spark, f"{self._output.root}/{table}/"
+        path = f"{folder}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+        def write() -> list[Piece]:
+            layouts = (store or _WRITERS[file_format])(df, path) or {path: {}}
+            return [Piece(at.removeprefix(folder), Folder(spark, at).size(), layout) for at, layout in layouts.items()]
+
+        described = Table(self._tag, file_format, df.schema.jsonValue())
+        self.writes.append(Write(self._output, table, described, instead_of, self._background.submit(write)))
+        return self.writes[-1]
 
 
 @dataclass(frozen=True)
 class Write:
-    """A write in progress."""
+    """A write in progress. Its pieces take the place of some of the table's, or with None of all."""
 
     output: OutputFolder
-    piece: Piece
-    running: Future
+    name: str
+    table: Table
+    instead_of: list[Piece] | None
+    running: Future[list[Piece]]
 
     def result(self) -> DataFrame:
         """Wait for the write, and read its rows back."""
-        self.running.result()
-        return _read(self.output, [self.piece])
+        return _read(self.output.spark, self.table, self.output.paths(self.name, self.running.result()))
+
+    def applied_to(self, before: Table | None) -> Table:
+        """The table after this write."""
+        earlier = () if before is None or self.instead_of is None else before.pieces
+        staying = [piece for piece in earlier if piece not in self.instead_of]
+        return replace(self.table, pieces=staying + self.running.result())
 
 
 def _marker(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _read(output: OutputFolder, pieces: list[Piece]) -> DataFrame:
-    paths, newest = [piece.path(output.root) for piece in pieces], pieces[-1]
-    schema = StructType.fromJson(newest.schema)
-    if newest.file_format == CSV:
-        return read_csv(output.spark, paths, schema, missing=("",))
-    return output.spark.read.schema(schema).format(newest.file_format).load(paths)
+def _piled_up(pieces: Sequence[Piece]) -> list[Piece]:
+    """The smallest :data:`MERGED_TOGETHER` pieces of which none is over that many times another's size, if any."""
+    by_size = sorted(pieces, key=lambda piece: piece.size)
+    runs = (by_size[start : start + MERGED_TOGETHER] for start in range(len(by_size) - MERGED_TOGETHER + 1))
+    return next((run for run in runs if run[-1].size <= MERGED_TOGETHER * run[0].size), [])
+
+
+def _read(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
+    schema = StructType.fromJson(table.schema)
+    if table.file_format == CSV:
+        return read_csv(spark, paths, schema, missing=("",))
+    return spark.read.schema(schema).format(table.file_format).load(paths)

@@ -30,6 +30,10 @@ class Folder:
         """The number of files at or anywhere under the path."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The number of bytes at or anywhere under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether a file of this name exists."""
         return self._files.exists(self._path_of(self._path, name))

@@ -10,8 +10,9 @@ from rowgauge.operators.cleaning import clean_rows
 from rowgauge.operators.duplicates import keep_first_counted, with_key
 from rowgauge.operators.scoring import score_records
 from rowgauge.rules import RuleSet
+from rowgauge.sources.keyed_tables import KeyedTable
 from rowgauge.sources.output import OutputFolder
-from rowgauge.streaming.runtime import KeyedTable, once_per_id, publish_batches, start
+from rowgauge.streaming.runtime import once_per_id, publish_batches, start
 
 
 def start_clean_and_score(
@@ -36,7 +37,7 @@ def start_first_occurrences(
     key = rules.duplicate_key.names
     changed = keep_first_counted(with_key(records, rules), rules).withColumn("_key", F.struct(*key)).drop(*key)
     survivors = _survivors(output)
-    return publish_batches(changed, output, lambda batch, commit: survivors.upsert(commit, batch), "update", every)
+    return publish_batches(changed, output, lambda batch, commit: survivors.add(commit, batch), "update", every)
 
 
 def first_occurrences(output: OutputFolder) -> DataFrame:

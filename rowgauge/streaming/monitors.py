@@ -15,11 +15,12 @@ from rowgauge.functions.text import is_blank, or_empty, strip
 from rowgauge.operators.profiling import is_standard
 from rowgauge.operators.scoring import LOW_SCORE, SCORE, band_number, score_records
 from rowgauge.rules import RuleSet
-from rowgauge.scale.joins import attach, union_all
+from rowgauge.scale.joins import union_all
 from rowgauge.scale.ordering import with_previous
 from rowgauge.scale.scratch import materialize
+from rowgauge.sources.keyed_tables import KeyedLog, KeyedTable
 from rowgauge.sources.output import Commit, OutputFolder
-from rowgauge.streaming.runtime import KeyedTable, append_compactly, once_per_id, publish_batches
+from rowgauge.streaming.runtime import once_per_id, publish_batches
 
 LATE_AFTER_HOURS = 24
 
@@ -71,10 +72,11 @@ def start_owner_quality(
         changes = materialize(batch.groupBy("deal_id").agg(F.max("version").alias("version")))
         amounts = []
         if deals.exists():
-            compared = changes.join(deals.matching(changes).withColumnRenamed("version", "replaced"), "deal_id", "left")
+            stored = deals.lookup(changes.select("deal_id")).withColumnRenamed("version", "replaced")
+            compared = changes.join(stored, "deal_id", "left")
             changes = materialize(compared.where(F.isnull("replaced") | (F.col("version") > F.col("replaced"))))
             amounts = [output.read(OWNERS), _owner_amounts(changes.select("replaced.*"), -1)]
-        deals.upsert(commit, changes.select("deal_id", "version"))
+        deals.add(commit, changes.select("deal_id", "version"))
         commit.replace(OWNERS, _owner_totals(union_all([*amounts, _owner_amounts(changes.select("version.*"), 1)])))
 
     versions = _scored_by_deal(updates, rules).select("deal_id", version.alias("version"))
@@ -94,13 +96,14 @@ def start_score_drops(
     A late edit takes its place in the deal's history, which can raise or withdraw the alert on its
     successor.
     """
+    history = KeyedLog(output, EDITS, ["deal_id"])
 
     def write(batch: DataFrame, commit: Commit) -> None:
         edits = batch.distinct().withColumn("is_new", F.lit(True))
-        if output.has(EDITS):
-            edits = _among_stored_edits(materialize(edits), output.read(EDITS))
+        if history.exists():
+            edits = _among_stored_edits(materialize(edits), history)
         ordered = with_previous(edits, ["deal_id"], ["changed_at", "update_id"])
-        append_compactly(output, commit, EDITS, ordered.where("is_new").select(batch.columns))
+        history.add(commit, ordered.where("is_new").select(batch.columns))
         is_drop = band_number(F.col(SCORE)) < band_number(F.col("previous")[SCORE])
         # A new edit is recorded if it is a drop. A stored one is judged again if its predecessor is new.
         verdicts = ordered.where(F.when(F.col("is_new"), is_drop).otherwise(F.col("previous.is_new"))).select(
@@ -111,7 +114,7 @@ def start_score_drops(
             F.col(SCORE).alias("score_after"),
             is_drop.alias("is_drop"),
         )
-        _alerts(output).upsert(commit, verdicts)
+        _alerts(output).add(commit, verdicts)
 
     edits = _scored_by_deal(updates.where(~F.col("is_deleted")), rules)
     return publish_batches(edits.select("deal_id", "changed_at", "update_id", SCORE), output, write, every=every)
@@ -126,14 +129,14 @@ def _alerts(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "alerts", ["update_id"])
 
 
-def _among_stored_edits(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _among_stored_edits(arrived: DataFrame, stored: KeyedLog) -> DataFrame:
     """The arrived edits together with the stored ones that can be their neighbours. A repeat is not new.
 
     Of a deal's edits before its earliest arrival only the last one matters, so however long its
     history is, little of it is shuffled.
     """
     since = arrived.groupBy("deal_id").agg(F.min("changed_at").alias("since"))
-    history = attach(stored, since, ["deal_id"], "inner").withColumn("is_new", F.lit(False))
+    history = stored.lookup(materialize(since)).withColumn("is_new", F.lit(False))
     slot = F.when(F.col("changed_at") < F.col("since"), None).otherwise(F.col("update_id"))
     return (
         union_all([history, arrived])

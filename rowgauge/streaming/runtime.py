@@ -1,22 +1,18 @@
-"""What the streaming jobs share: exactly-once publishing, keyed tables and removal of redeliveries."""
+"""What the streaming jobs share: exactly-once publishing and removal of redeliveries."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowgauge.scale.joins import attach, shuffle_partitions
-from rowgauge.scale.ordering import first_per_group
+from rowgauge.scale.joins import shuffle_partitions
 from rowgauge.session import lent_settings
 from rowgauge.sources.output import Commit, OutputFolder
 
-# A table that batches add to is rewritten as one piece when it has grown to this many.
-MAX_PIECES = 32
-
 _STARTING = threading.Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +47,7 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        if output.tag() == tag:
+        if tag in map(output.tag, output.tables()):
             # The job stopped after publishing. Spark still has to rebuild its own state from the batch.
             batch.write.format("noop").mode("append").save()
             return
@@ -69,45 +65,3 @@ def once_per_id(stream: DataFrame, id_field: str) -> DataFrame:
     """
     lane = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(stream.sparkSession)))
     return stream.withColumn("_lane", lane).dropDuplicates([id_field, "_lane"]).drop("_lane").dropDuplicates([id_field])
-
-
-def append_compactly(output: OutputFolder, commit: Commit, table: str, rows: DataFrame) -> None:
-    """Add rows to a table that every batch reads, without letting its pieces pile up."""
-    if output.has(table) and len(output.paths(table)) >= MAX_PIECES:
-        commit.replace(table, output.read(table).unionByName(rows))
-    else:
-        commit.append(table, rows)
-
-
-class KeyedTable:
-    """A published table with one current row per key, to which a batch adds only the rows it changes."""
-
-    def __init__(self, output: OutputFolder, name: str, key: Sequence[str]) -> None:
-        self._output = output
-        self._name = name
-        self._key = list(key)
-
-    def exists(self) -> bool:
-        """Whether a batch has been published yet."""
-        return self._output.has(self._name)
-
-    def upsert(self, commit: Commit, rows: DataFrame) -> None:
-        """Make ``rows`` the current ones for their keys."""
-        pieces = len(self._output.paths(self._name)) if self.exists() else 0
-        rows = rows.withColumn("_piece", F.lit(pieces))
-        if pieces < MAX_PIECES:
-            commit.append(self._name, rows)
-        else:
-            merged = self._current(self._output.read(self._name).unionByName(rows))
-            commit.replace(self._name, merged.withColumn("_piece", F.lit(0)))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._output.read(self._name))
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys in a materialized table."""
-        return self._current(attach(self._output.read(self._name), keys.select(self._key), self._key, "left_semi"))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self._key, [F.desc("_piece")], 1, "_age").drop("_age", "_piece")

@@ -12,12 +12,13 @@ from rowgauge.operators.duplicates import with_key
 from rowgauge.presets.deals import DEAL_SCHEMA
 from rowgauge.rules import RuleSet
 from rowgauge.scale.background import Background
-from rowgauge.scale.joins import attach, union_all
+from rowgauge.scale.joins import union_all
 from rowgauge.scale.ordering import first_per_group
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.exports import Exports
+from rowgauge.sources.keyed_tables import KeyedLog
 from rowgauge.sources.output import Commit, OutputFolder
-from rowgauge.streaming.runtime import append_compactly, publish_batches
+from rowgauge.streaming.runtime import publish_batches
 
 HISTORY, TALLIES, SIGHTINGS, QUARANTINE = "scorecard_history", "running_tallies", "key_sightings", "quarantine"
 
@@ -30,15 +31,16 @@ def start_running_scorecard(
     Files must arrive whole and by rising ``file_id``. Old files are not read again: the job keeps the
     running tallies and the files in which each duplicate key came for the first and second time.
     """
+    seen = KeyedLog(output, SIGHTINGS, rules.duplicate_key.names)
 
     def write(batch: DataFrame, commit: Commit) -> None:
         exports = Exports(batch, schema)
         commit.append(QUARANTINE, exports.rejected())
         records = materialize(exports.loaded().select("file_id", *rules.judged_fields))
         with Background(output.spark) as background:
-            sightings = background.submit(lambda: materialize(_new_sightings(records, rules, output)))
+            sightings = background.submit(lambda: materialize(_new_sightings(records, rules, seen)))
             tallies = materialize(profiling.row_tallies(records, rules, ["file_id"]))
-        append_compactly(output, commit, SIGHTINGS, sightings.result())
+        seen.add(commit, sightings.result())
         steps = _steps(tallies, sightings.result())
         first, last = tallies.agg(F.min("file_id"), F.max("file_id")).first()
         if first is not None and output.has(TALLIES):
@@ -56,15 +58,15 @@ def scorecard_history(output: OutputFolder) -> DataFrame:
     return output.read(HISTORY)
 
 
-def _new_sightings(records: DataFrame, rules: RuleSet, output: OutputFolder) -> DataFrame:
+def _new_sightings(records: DataFrame, rules: RuleSet, seen: KeyedLog) -> DataFrame:
     """The key and file of each record that is the first or second ``sighting`` of its key ever."""
     key = rules.duplicate_key.names
     arrived = with_key(records, rules).select(*key, "file_id")
     sightings = first_per_group(arrived, key, ["file_id"], 2, "sighting")
-    if not output.has(SIGHTINGS):
+    if not seen.exists():
         return sightings
     sightings = materialize(sightings)
-    known = attach(output.read(SIGHTINGS), sightings.where(F.col("sighting") == 1).select(key), key, "left_semi")
+    known = seen.lookup(sightings.where(F.col("sighting") == 1).select(key))
     both = union_all([known, sightings.select(*key, "file_id", F.lit(True).alias("is_new"))])
     return first_per_group(both, key, ["file_id"], 2, "sighting").where("is_new").drop("is_new")
 

@@ -14,11 +14,12 @@ from rowgauge.plans import audit
 from rowgauge.plans.appending import GrowingTable
 from rowgauge.plans.change_feed import MergedTable
 from rowgauge.plans.corrections import run_corrections
-from rowgauge.presets.deals import DEAL_SCHEMA
+from rowgauge.presets.deals import DEAL_SCHEMA, deal_rules
+from rowgauge.rules import TableLookup
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.output import OutputFolder
 from tests.comparing import assert_same_rows
-from tests.rows import HEADER, NEW_YEAR, deals, export, record, table, update, values_of
+from tests.rows import HEADER, NEW_YEAR, deal, deals, export, record, table, update, values_of
 from tests.stopping import stopping_at_commit
 
 
@@ -93,6 +94,19 @@ def test_the_command_line_keeps_tables_current(spark, tmp_path):
         assert values_of(OutputFolder(spark, folder).read("current"), "company_name") == companies
 
 
+@pytest.mark.parametrize("command", ["append", "merge"])
+def test_a_snapshot_feeds_the_next_audit(spark, output, tmp_path, command):
+    stored, arrivals = str(tmp_path / "stored"), {"append": tmp_path / "export.csv", "merge": tmp_path / "feed"}
+    table(spark, "crm_deals", [deal(7)]).write.parquet(stored)
+    arrivals["append"].write_text("\n".join([HEADER, record(company_name="B"), record(company_name="C")]))
+    feed = [update(7, 0, deal_id="D-2", company_name="B"), update(9, 0, deal_id="D-3", company_name="C")]
+    table(spark, "deal_updates", feed).write.parquet(str(arrivals["merge"]))
+    main([command, stored, str(arrivals[command]), output.root, "--snapshot"])
+    for job, result in [("profile", "scored_raw"), ("remediate", "cleaned")]:
+        main([job, *output.paths("current"), output.root])
+        assert values_of(output.read(result), "row_id", "company_name") == [(7, "Acme"), (8, "B"), (9, "C")]
+
+
 def test_ingestion_accounts_for_every_line_and_a_rerun_doubles_nothing(spark, output):
     # The last three records are damaged on purpose.
     exports = _exports(spark, export(1, HEADER, record(), record() + ",", "short", record(notes='"open')))
@@ -120,7 +134,24 @@ def test_a_stopped_audit_resumes_without_redoing_finished_stages(spark, rules, o
     assert audit.run_full_audit(nothing_loads, rules, resumed).collect() == []
 
 
-def test_appending_inserts_each_unseen_deal_once_across_stops_and_replays(spark, rules, output):
+def test_editing_an_alias_redoes_the_audit(spark, output, tmp_path):
+    exports, aliases = tmp_path / "deals.csv", tmp_path / "aliases.csv"
+    exports.write_text("\n".join([HEADER, record(industry="medical")]))
+    for spelling, industry in [("hc", "Medical"), ("medical", "Healthcare")]:
+        aliases.write_text(f"field_name,dirty,clean\nindustry,{spelling},Healthcare\n")
+        main(["audit", str(exports), output.root, "--value-aliases", str(aliases)])
+        assert values_of(output.read("cleaned"), "industry") == [industry]
+
+
+def test_the_digest_of_rules_follows_their_content(spark):
+    day = NEW_YEAR.date()
+    assert deal_rules(day).digest() == deal_rules(day).digest() != deal_rules(day + timedelta(days=1)).digest()
+    entries = [table(spark, "f string, k string, v string", [("f", "a", "A"), ("f", "b", value)]) for value in "BBC"]
+    first, same, other = (TableLookup(rows, max_inline=1).digest() for rows in entries)
+    assert first == same != other
+
+
+def test_appending_inserts_each_unseen_deal_once_across_stops_and_replays(spark, rules, output, as_if_large):
     vague, anonymous = {"company_name": "Vague", "date_sourced": "TBD"}, {"company_name": None, "date_sourced": " "}
     stored = deals(spark, {}, vague, anonymous)
     exports = _exports(
@@ -183,6 +214,13 @@ def test_a_merge_gives_the_same_table_in_any_order_and_after_compaction(spark, o
     assert values_of(merged.quarantined(), "update_id") == [3]
 
 
+def test_the_published_quarantine_holds_each_update_once_when_a_day_grows(spark, output):
+    merged, stray = _merged_table(spark, output), update(1, 0, deal_id=" ")
+    for feed in ([stray, stray], [stray, stray, update(2, 0.5, deal_id=None)]):
+        merged.apply(table(spark, "deal_updates", feed))
+    assert values_of(spark.read.parquet(*output.paths("quarantine")), "update_id") == [1, 2]
+
+
 def test_corrections_leave_a_trail_and_can_be_applied_twice(spark, output):
     later = NEW_YEAR + timedelta(days=1)
     fixes = table(

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,22 +12,17 @@ from rowgauge.operators import audit_trail, cleaning, column_profiles, duplicate
 from rowgauge.plans.sql_checks import DealChecks
 from rowgauge.presets.deals import DEAL_FIELDS
 from rowgauge.queries.data import read_deals, read_exports
-
-
-def _plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+from tests.plans import plan_of
 
 
 def _operators(df: DataFrame) -> Counter:
-    found = Counter(re.findall(r"^\(\d+\) (\w+)", _plan(df), re.MULTILINE))
+    found = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE))
     assert not [name for name in found if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", name)]
     return found
 
 
 def _shuffled_columns(df: DataFrame) -> list[int]:
-    return [int(count) for count in re.findall(r"\) Exchange\nInput \[(\d+)\]", _plan(df))]
+    return [int(count) for count in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(df))]
 
 
 @pytest.fixture(scope="module")
@@ -58,14 +51,14 @@ def test_any_number_of_row_rules_take_one_scan(stored, rules):
 
 def test_uniqueness_reads_and_shuffles_only_the_key(stored, rules):
     summary = profiling.uniqueness(stored, rules)
-    assert "ReadSchema: struct<company_name:string,date_sourced:string>" in _plan(summary)
+    assert "ReadSchema: struct<company_name:string,date_sourced:string>" in plan_of(summary)
     assert _shuffled_columns(summary)[0] == 3
 
 
 def test_cleaning_shuffles_once_and_thins_each_key_before(stored, rules):
     cleaned = cleaning.remediate(stored, rules)
     assert _operators(cleaned)["Exchange"] == 1
-    assert re.search(r"row_number\(\), 1, Partial.*\) Exchange", _plan(cleaned), re.DOTALL)
+    assert re.search(r"row_number\(\), 1, Partial.*\) Exchange", plan_of(cleaned), re.DOTALL)
 
 
 def test_scores_after_cleaning_shuffle_only_key_position_and_score(stored, rules):
@@ -74,17 +67,17 @@ def test_scores_after_cleaning_shuffle_only_key_position_and_score(stored, rules
 
 def test_amount_filters_reach_the_scan(stored, rules):
     checks = DealChecks(stored, rules)
-    assert re.search(r"PushedFilters: .*LessThan\(revenue_usd,1000000.0\)", _plan(checks.revenue_out_of_range()))
-    assert re.search(r"PushedFilters: .*LessThan\(ebitda_usd,0.0\)", _plan(checks.negative_ebitda()))
+    assert re.search(r"PushedFilters: .*LessThan\(revenue_usd,1000000.0\)", plan_of(checks.revenue_out_of_range()))
+    assert re.search(r"PushedFilters: .*LessThan\(ebitda_usd,0.0\)", plan_of(checks.negative_ebitda()))
 
 
 def test_exports_are_split_once_and_not_shuffled(spark, data_root):
     loaded = read_exports(spark, str(data_root / "sf0.001")).loaded()
     assert _operators(loaded)["Exchange"] == 0
-    assert _plan(loaded).count("regexp_extract_all") == 1
+    assert plan_of(loaded).count("regexp_extract_all") == 1
 
 
 def test_marking_duplicates_uses_no_window_and_salts_its_join_when_large(stored, rules, as_if_large):
     flagged = duplicates.flag_duplicates(stored, rules)
     assert "Window" not in _operators(flagged)
-    assert re.search(r"Left keys .*_salt", _plan(flagged))
+    assert re.search(r"Left keys .*_salt", plan_of(flagged))

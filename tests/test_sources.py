@@ -19,7 +19,8 @@ from rowgauge.sources.csv_files import MalformedCsvError, load_csv, read_csv, wr
 from rowgauge.sources.export_files import land_export_files
 from rowgauge.sources.inputs import open_export_lines, open_input
 from rowgauge.sources.json_files import read_report, write_json
-from rowgauge.sources.output import CSV, OutputFolder
+from rowgauge.sources.output import CSV, JSON, PARQUET, OutputFolder
+from rowgauge.sources.storage import Folder
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.rows import deals, table, values_of
@@ -52,6 +53,16 @@ def test_csv_has_a_header_iso_dates_doubled_quotes_and_empty_nulls(spark, tmp_pa
     assert _text_of(tmp_path / "rows") == 'name,day,amount\n" say ""hi"", ",2024-03-05,\n'
 
 
+def test_amounts_are_written_plainly_and_exactly(spark, tmp_path):
+    draw = random.Random(9)
+    written = ["45123000.0", "-10000000.5", "1200000000000000000000.0", "123456789.10000001", "0.25"]
+    amounts = [*map(float, written), *(draw.uniform(-1, 1) * 10.0 ** draw.randrange(30) for _ in range(2_000))]
+    rows = table(spark, "amount double", [(amount,) for amount in amounts]).coalesce(1)
+    write_csv(rows, str(tmp_path / "rows"))
+    assert _text_of(tmp_path / "rows").split()[1:6] == written
+    assert values_of(read_csv(spark, str(tmp_path / "rows"), rows.schema), "amount") == sorted(amounts)
+
+
 def test_loading_infers_types_from_all_values(spark, tmp_path):
     lines = ["name,count,gappy,mixed,none,code", "  padded ,1,N/A,1,,007", '"a\nb",-2,3,TBD,null,008']
     content = "\r\n".join([*lines, ' N/A ,3,4,2,"",009', ""])
@@ -185,6 +196,27 @@ def test_a_table_is_its_last_replacement_and_later_additions(spark, output):
     assert values_of(spark.read.parquet(*reopened.superseded()), "n") == [1]
 
 
+def test_opening_a_folder_reads_only_its_latest_commit(spark, output, monkeypatch):
+    output.publish("numbers", spark.range(2))
+    read, names = Folder.read, []
+    monkeypatch.setattr(Folder, "read", lambda folder, name: names.append(name) or read(folder, name))
+    for number in range(1, 20):
+        with output.commit():
+            pass
+        names.clear()
+        assert OutputFolder(spark, output.root).tables() == ["numbers"]
+        assert names == [f"{number:010d}.json"]
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, CSV, JSON])
+def test_a_catalog_name_always_shows_the_latest_run(spark, tmp_path, file_format):
+    schema, name = "id long, note string, amount double, day date", f"latest_{file_format}"
+    for number in (1, 2):
+        rows = [(number, ' a "b",\nc\\', 45_123_000.5, date(2024, 3, 5)), (9, None, None, None)]
+        OutputFolder(spark, str(tmp_path / "it's out"), "default").publish(name, table(spark, schema, rows), file_format)
+        assert sorted(spark.newSession().table(name).collect()) == rows
+
+
 def test_a_failed_write_publishes_none_of_its_commit(spark, output):
     with output.commit() as commit:
         commit.replace("good", spark.range(1))

@@ -86,7 +86,7 @@ def test_a_late_edit_corrects_its_own_day(rules, output):
     assert days == [(date(2026, 1, 1), 2, 1, 92.5), (date(2026, 2, 10), 1, 0, 100.0)]
 
 
-def test_owners_lose_deals_that_are_handed_over_or_deleted(rules, output):
+def test_owners_lose_deals_that_are_handed_over_or_deleted(rules, output, as_if_large):
     job = Job(monitors.start_owner_quality, "deal_updates", rules, output)
     job.deliver(update(1, 1, deal_id="A", deal_owner="X", **POOR), update(2, 1, deal_id="B", deal_owner="X"))
     assert monitors.owner_quality(output).collect() == [("X", 2, 1, 85.0)]
@@ -97,7 +97,7 @@ def test_owners_lose_deals_that_are_handed_over_or_deleted(rules, output):
     assert monitors.owner_quality(output).collect() == [("Y", 1, 0, 85.0)]
 
 
-def test_a_late_edit_raises_one_alert_and_withdraws_another(rules, output):
+def test_a_late_edit_raises_one_alert_and_withdraws_another(rules, output, as_if_large):
     job = Job(monitors.start_score_drops, "deal_updates", rules, output)
     job.deliver(update(1, 1), update(2, 3, **FLAWED))
     assert monitors.score_drops(output).collect() == [(2, "D-1", 1, 100.0, 85.0)]
@@ -109,7 +109,7 @@ def test_a_late_edit_raises_one_alert_and_withdraws_another(rules, output):
     assert values_of(monitors.score_drops(output), "update_id", "previous_update_id") == [(3, 1), (4, 2)]
 
 
-def test_the_scorecard_history_counts_duplicates_across_files_and_keeps_its_past(rules, output):
+def test_the_scorecard_history_counts_duplicates_across_files_and_keeps_its_past(rules, output, as_if_large):
     job = Job(scorecard.start_running_scorecard, "export_lines", rules, output)
     job.deliver(*export(1, HEADER, "short"))
     with stopping_at_commit(1, published=True):
@@ -123,19 +123,6 @@ def test_the_scorecard_history_counts_duplicates_across_files_and_keeps_its_past
         job.deliver(*export(4, HEADER, record()))
 
 
-def test_tables_keep_their_rows_when_their_pieces_are_merged(spark, output, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_PIECES", 2)
-    keyed = runtime.KeyedTable(output, "latest", ["key"])
-    for value, keys in enumerate([[1, 2, None], [2, 3], [3, None], [3]]):
-        rows = table(spark, "key int, value int", [(key, value) for key in keys])
-        with output.commit() as commit:
-            keyed.upsert(commit, rows)
-            runtime.append_compactly(output, commit, "all", rows)
-    assert values_of(keyed.read(), "key", "value") == [(None, 2), (1, 0), (2, 1), (3, 3)]
-    assert values_of(output.read("all"), "value") == [0, 0, 0, 1, 1, 2, 2, 3]
-    assert len(output.paths("latest")) == len(output.paths("all")) == 2
-
-
 @pytest.mark.parametrize(("rows", "files", "batches"), [(90, 1, 3), (90, 6, 3), (0, 1, 1)])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, output, tmp_path, rows, files, batches):
     spark.range(0, rows, numPartitions=files).write.parquet(str(tmp_path / "stored"))
