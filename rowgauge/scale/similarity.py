@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import as_rows, column, evaluated_once
@@ -27,11 +27,10 @@ from rowgauge.scale.scratch import materialize, spill
 # Splitting a block pays from about this many members per row that the split makes of each.
 BLOCK_SIZE = 1_000
 
-# Texts that share a whole phrase stay together through many splits while each split copies them.
-# Up to this many of them are cheaper to compare by bitmap than to tell apart.
-_STUBBORN_SIZE = 1_000_000
+# Rare trigrams are few, so their blocks grow with the table. Splitting them early keeps the work per text level.
+TRIGRAM_BLOCK_SIZE = 24
 
-_CENSUS_SHARE = 1 / 16
+_COUNTED_PER_BLOCK = 64
 _RARITY_BUCKETS = 2**14
 _TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _ROUNDING_SLACK = 1e-9
@@ -78,13 +77,14 @@ def edit_distance_pairs(
     ).where(F.col("distance") > 0)
 
 
-def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = TRIGRAM_BLOCK_SIZE) -> DataFrame:
     """Rows (``a``, ``b``, ``similarity``), ``a < b``, for the distinct values of a one-column table
     whose trigram sets have a Jaccard similarity of at least ``threshold``.
 
     With trigrams in order of rarity, similar texts share one among their first few (Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). A crowded block is split
-    by the next shared trigram.
+    by the next shared trigram. Trigrams that most of its members have are passed over, so each split
+    at least halves the block, also if its texts share a whole phrase.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
@@ -92,12 +92,12 @@ def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = BLOCK_SI
     sets = materialize(_rarest_first(items.where(F.length("text") >= 3)))
 
     def split(members: DataFrame) -> DataFrame:
-        return _split_by_next_token(members.join(sets.select("id", "tokens"), "id"))
+        return _split_by_next_token(_without_majority_tokens(members))
 
     members = _split_by_next_token(_by_size_class(sets, threshold))
     small, large = F.col("indexed.size"), F.col("probe.size")
     most_differing = (small + large) * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
-    meetings = _meetings(members, split, block_size, _STUBBORN_SIZE).where(
+    meetings = _meetings(members, split, block_size).where(
         ((small < large) | ((small == large) & (F.col("indexed.id") < F.col("probe.id"))))
         & (_differing_bits(_TRIGRAM_WORDS) <= most_differing)
     )
@@ -110,41 +110,39 @@ def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = BLOCK_SI
     )
 
 
-def _meetings(
-    members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int, stubborn_size: int = 0
-) -> DataFrame:
+def _meetings(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
     """Join indexed members to the probes of their block, after splitting the crowded blocks."""
-    members, settled = members.withColumn("last_crowd", F.lit(None).cast("double")), []
+    settled = []
     while True:
-        crowded = materialize(_crowded_blocks(members, block_size, stubborn_size))
-        if crowded.isEmpty():
+        crowded = materialize(_crowded_blocks(members, block_size))
+        splits = crowded.agg(F.bool_or("splits")).first()[0]
+        if splits is None:
             settled.append(members)
             break
-        marked = attach(members, crowded, ["block"])
+        marked = attach(members, crowded, ["block"], row_count="crowd")
         settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size))
-        if crowded.where("splits").isEmpty():
+        if not splits:
             break
-        members = split(spill(marked.where("splits").withColumn("last_crowd", F.col("crowd")).drop("crowd", "splits")))
+        members = split(spill(marked.where("splits").drop("crowd", "splits")))
     indexed, probes = (union_all(settled).where(F.col("probe") == role).drop("probe") for role in (False, True))
     # Spark's size estimate ignores how far the rows were multiplied, so rule out a broadcast.
     return indexed.alias("indexed").hint("merge").join(probes.alias("probe"), "block")
 
 
-def _crowded_blocks(members: DataFrame, block_size: int, stubborn_size: int) -> DataFrame:
+def _crowded_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Each crowded ``block`` with the estimated size of its ``crowd``, and whether it ``splits``.
 
     ``fan_out`` is the number of rows that a split would make of a member. It is 0 in a block that
-    cannot be split, because next to nothing is left in which its members could differ. A block of up
-    to ``stubborn_size`` members is also left as it is if the last split failed to halve it.
+    cannot be split, because next to nothing is left in which its members could differ.
     """
-    crowd, fan_out = F.count("*") / _CENSUS_SHARE, F.avg("fan_out")
-    is_stubborn = F.coalesce(crowd * 2 > F.max("last_crowd"), F.lit(False)) & (crowd <= stubborn_size)
+    share = min(_COUNTED_PER_BLOCK / block_size, 1)
+    crowd, fan_out = F.count("*") / share, F.avg("fan_out")
     return (
-        _census(members)
+        _census(members, share)
         .groupBy("block")
         .agg(
             F.when(crowd > F.greatest(fan_out, F.lit(1)) * block_size, crowd).alias("crowd"),
-            ((fan_out > 0) & ~is_stubborn).alias("splits"),
+            (fan_out > 0).alias("splits"),
         )
         .where(F.isnotnull("crowd"))
     )
@@ -165,9 +163,9 @@ def _fetch(meetings: DataFrame, items: DataFrame) -> DataFrame:
     return candidates.join(items.toDF("id_x", "x"), "id_x").join(items.toDF("id_y", "y"), "id_y")
 
 
-def _census(rows: DataFrame) -> DataFrame:
+def _census(rows: DataFrame, share: float = 1 / 16) -> DataFrame:
     """A sample from which frequencies are estimated. They steer the work and cannot change the result."""
-    return rows.where(uniform_draw("id", seed=0) < _CENSUS_SHARE)
+    return rows.where(uniform_draw("id", seed=0) < share)
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -247,7 +245,7 @@ def _rarest_first(items: DataFrame) -> DataFrame:
 def _by_size_class(sets: DataFrame, threshold: float) -> DataFrame:
     """Index each set under its own size class, and let it probe the classes of its smaller matches.
 
-    ``reach`` is the last place among its tokens where the next shared one can lie.
+    ``slack`` is the number of its tokens that a match may lack.
     """
     size, probe = F.col("size"), F.col("probe")
     least_share = F.when(probe, threshold).otherwise(2 * threshold / (1 + threshold))
@@ -256,7 +254,7 @@ def _by_size_class(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         sets.withColumn("probe", F.explode(F.lit([False, True])))
         .withColumn("block", F.explode(classes))
-        .withColumns({"place": F.lit(0), "reach": size - least_overlap + 1})
+        .withColumn("slack", size - least_overlap)
     )
 
 
@@ -266,16 +264,27 @@ def _size_class(size: Column) -> Column:
 
 def _split_by_next_token(members: DataFrame) -> DataFrame:
     """Add each possible next shared token to the block. The place after the last means "no more"."""
-    place, reach, size = F.col("place"), F.col("reach"), F.col("size")
-    next_reach = F.least(reach, size) + 1
+    skipped, slack, left = F.col("skipped"), F.col("slack"), F.size("tokens")
     return (
-        members.withColumn("place", F.explode(F.sequence(place + 1, reach)))
+        members.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.least(slack, left))))
         .withColumns(
             {
-                "block": F.xxhash64("block", F.try_element_at("tokens", place)),
-                "reach": next_reach,
-                "fan_out": next_reach - place,
+                "block": F.xxhash64("block", F.get("tokens", skipped)),
+                "tokens": F.slice("tokens", skipped + 2, left),
+                "slack": slack - skipped,
+                "fan_out": F.when(skipped < left, slack - skipped + 1).otherwise(0),
             }
         )
-        .drop("tokens")
+        .drop("skipped")
     )
+
+
+def _without_majority_tokens(members: DataFrame) -> DataFrame:
+    """The members without the tokens that over half of their block has. All of a block lose the same ones."""
+    # Each member also counts once under the null token, which gives its block's size.
+    tokens = members.select("block", F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token"))
+    counts = tokens.groupBy("block", "token").count().withColumn("all", F.max("count").over(Window.partitionBy("block")))
+    majority = counts.where(F.col("count") * 2 > F.col("all")).dropna()
+    common = materialize(majority.groupBy("block", "all").agg(F.collect_list("token").alias("common")))
+    marked = attach(members, common, ["block"], row_count="all")
+    return marked.withColumn("tokens", F.coalesce(F.array_except("tokens", "common"), "tokens")).drop("all", "common")

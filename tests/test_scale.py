@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowgauge.scale import ordering
+from rowgauge.operators.matching import similar_names
+from rowgauge.queries.data import read_deals
+from rowgauge.scale import ordering, similarity
 from rowgauge.scale.background import Background
 from rowgauge.scale.components import connected_components
 from rowgauge.scale.joins import attach, fits_broadcast
@@ -166,6 +168,25 @@ def test_trigram_join_finds_every_pair_also_when_blocks_are_split(spark, thresho
     assert_same_rows(trigram_pairs(names, threshold, block_size).collect(), expected)
 
 
+def test_trigram_join_is_exact_on_names_that_share_a_long_phrase(spark):
+    draw = random.Random(5)
+    stems = {"".join(draw.choices("abcdefgh", k=draw.randrange(3, 12))) for _ in range(500)}
+    texts = sorted(f"{stem} worldwide holdings, inc." for stem in stems)
+    expected = [
+        (a, b, share) for a, b in combinations(texts, 2) if (share := brute_force.trigram_similarity(a, b)) >= 0.75
+    ]
+    assert_same_rows(trigram_pairs(table(spark, "name string", [(text,) for text in texts]), 0.75).collect(), expected)
+
+
+def test_ten_times_the_names_make_under_twenty_times_the_comparisons(spark, data_root, monkeypatch):
+    meetings, made = similarity._meetings, []
+    monkeypatch.setattr(similarity, "_meetings", lambda *arguments: made.append(meetings(*arguments)) or made[-1])
+    for scale in ("sf0.01", "sf0.1"):
+        similar_names(read_deals(spark, str(data_root / scale)), "company_name")
+    few, many = (compared.count() for compared in made)
+    assert many < 20 * few
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in spill(spark.range(3)).inputFiles())
 
