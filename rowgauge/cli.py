@@ -16,7 +16,7 @@ from rowgauge.plans import audit
 from rowgauge.plans.appending import GrowingTable
 from rowgauge.plans.change_feed import MergedTable
 from rowgauge.plans.corrections import run_corrections
-from rowgauge.plans.sql_checks import publish_checks
+from rowgauge.plans.sql_checks import IDS_PER_PAGE, publish_checks
 from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS
 from rowgauge.queries.catalog import named_queries
 from rowgauge.rules import RuleSet
@@ -56,7 +56,7 @@ _ARGUMENTS = {
     "--batches": {"type": int, "default": 1, "help": "the number of batches to publish the backlog in"},
     "--snapshot": {"action": "store_true", "help": "also publish the whole result as the plain table 'current'"},
     "--compact": {"action": "store_true", "help": "afterwards rewrite the table without its outdated rows"},
-    "--page-size": {"type": int, "help": "spread the ids of a duplicate group over rows of this many"},
+    "--page-size": {"type": int, "default": IDS_PER_PAGE, "help": "the ids per row in the paged view of duplicates"},
     "--sql": {"help": "a query on the published views, such as 'SELECT * FROM check_3a_future_dates'"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--database": {"help": "an existing catalog database in which to keep a view of each published table"},
@@ -139,7 +139,7 @@ def _checks(run: Run) -> DataFrame:
     """Run the twelve SQL checks."""
     run.input.createOrReplaceTempView("checked_deals")
     sizes = publish_checks(run.spark, "checked_deals", run.rules, run.options.page_size)
-    return run.spark.sql(run.options.sql) if run.options.sql else sizes
+    return run.spark.sql(run.options.sql) if run.options.sql else sizes.orderBy("check_id")
 
 
 def _ingest(run: Run) -> DataFrame:

@@ -55,16 +55,20 @@ def invalid_examples(counts: DataFrame, rules: RuleSet, count: int = 5) -> DataF
 
 
 def nonstandard_values(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
-    """Every non-null value that is not allowed exactly as stored, ranked by frequency in its field."""
+    """The :func:`nonstandard_counts`, ranked by frequency in their field."""
+    return with_descending_rank(nonstandard_counts(df, rules, names), ["field"], "record_count")
+
+
+def nonstandard_counts(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
+    """Every non-null value that is not allowed exactly as stored, with its ``field`` and ``record_count``."""
     fields = Fields(df)
     df, allowed = rules.allowed.contains(df, {name: fields.text(name) for name in names})
-    counts = (
+    return (
         df.select(as_cells({name: F.when(~allowed[name], fields.text(name)) for name in names}))
         .where(F.isnotnull("value"))
         .groupBy("field", "value")
         .agg(F.count("*").alias("record_count"))
     )
-    return with_descending_rank(counts, ["field"], "record_count")
 
 
 def suggest_aliases(df: DataFrame, rules: RuleSet, max_distance: int = 2) -> DataFrame:

@@ -139,41 +139,51 @@ def id_collisions(df: DataFrame, rules: RuleSet, id_field: str) -> DataFrame:
     )
 
 
-def list_groups(df: DataFrame, by: Sequence[str], id_field: str) -> DataFrame:
-    """Each group of two or more rows with its ``occurrence_count`` and sorted, comma-joined ``ids``.
+def repeated_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group of two or more rows with its ``occurrence_count``, computed now."""
+    return materialize(df.groupBy(*by).agg(F.count("*").alias("occurrence_count")).where(F.col("occurrence_count") > 1))
+
+
+def group_members(df: DataFrame, repeated: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows in :func:`repeated_groups`, each with its group's ``occurrence_count``."""
+    # The partition number tells identical rows apart, so that those can be spread too.
+    rows = df.withColumn("_partition", F.spark_partition_id())
+    return attach(rows, repeated, by, "inner", row_count="occurrence_count")
+
+
+def list_groups(members: DataFrame, by: Sequence[str], id_field: str) -> DataFrame:
+    """Each group of :func:`group_members` with its ``occurrence_count`` and sorted, comma-joined ``ids``.
 
     The ids are sorted and joined in evenly sized slices, which leaves a group's own task only to
     string the pieces together. The finished list is still one cell, and Spark caps a cell at 2 GB.
     Where a group may come near that, use :func:`list_groups_in_pages`.
     """
     pieces = (
-        in_slices(df.select(*by, id_field), by, [id_field])
+        in_slices(members.select(*by, id_field), by, [id_field])
         .groupBy(*by, SLICE)
         .agg(F.count("*").alias("records"), _joined_ids(id_field).alias("ids"))
     )
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "ids")))["ids"]
-    return (
-        pieces.groupBy(*by)
-        .agg(
-            F.sum("records").alias("occurrence_count"),
-            F.when(F.count("ids") > 0, F.array_join(in_order, ",")).alias("ids"),
-        )
-        .where(F.col("occurrence_count") > 1)
+    return pieces.groupBy(*by).agg(
+        F.sum("records").alias("occurrence_count"),
+        F.when(F.count("ids") > 0, F.array_join(in_order, ",")).alias("ids"),
     )
 
 
-def list_groups_in_pages(df: DataFrame, by: Sequence[str], id_field: str, page_size: int) -> DataFrame:
-    """Like :func:`list_groups`, with one row per ``page_no`` of ``page_size`` rows; null ids come first."""
-    # The partition number tells identical rows apart, so that the join can spread those too.
-    rows = df.select(*by, id_field, F.spark_partition_id().alias("_partition"))
-    repeated = materialize(rows.groupBy(*by).count().where(F.col("count") > 1))
-    members = materialize(attach(rows, repeated, by, "left_semi", row_count="count"))
-    page = F.floor(F.col("total_before") / page_size) + 1
-    return (
-        with_running_total(members, by, [id_field], F.lit(1))
-        .groupBy(*by, F.col("group_total").alias("occurrence_count"), page.alias("page_no"))
-        .agg(_joined_ids(id_field).alias("ids"))
-    )
+def list_groups_in_pages(
+    members: DataFrame, by: Sequence[str], id_field: str, page_size: int, *, in_order: bool = True
+) -> DataFrame:
+    """Like :func:`list_groups`, with one row per ``page_no`` of ``page_size`` rows; null ids come first.
+
+    Unless they are wanted ``in_order``, the rows are dealt to pages of about that size by their hash. That needs
+    no sorting across tasks, and nothing is computed until the result is read.
+    """
+    if in_order:
+        members = with_running_total(materialize(members), by, [id_field], F.lit(1))
+        page = F.floor(F.col("total_before") / page_size)
+    else:
+        page = F.pmod(F.xxhash64(*members.columns), F.ceil(F.col("occurrence_count") / page_size))
+    return members.groupBy(*by, "occurrence_count", (page + 1).alias("page_no")).agg(_joined_ids(id_field).alias("ids"))
 
 
 def _with_groups(df: DataFrame, rules: RuleSet, how: str) -> DataFrame:

@@ -33,9 +33,14 @@ def negative_margin_rows(df: DataFrame, value: str, base: str, show: Sequence[st
 
 
 def malformed_email_rows(df: DataFrame, name: str, show: Sequence[str]) -> DataFrame:
-    """The rows whose non-empty address lacks even text around an at sign and a later dot."""
+    """The rows whose address :func:`is_malformed_email`."""
     address = Fields(df)[name]
-    return df.where((address != "") & ~address.rlike(_ROUGH_EMAIL)).select(*show, address)
+    return df.where(is_malformed_email(address)).select(*show, address)
+
+
+def is_malformed_email(address: Column) -> Column:
+    """True for a non-empty address that lacks even text around an at sign and a later dot."""
+    return (address != "") & ~address.rlike(_ROUGH_EMAIL)
 
 
 def missing_values(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -102,6 +102,14 @@ def row_tallies(
     return df.groupBy(*by).agg(as_rows(labelled, "dimension", "item", "failed", "counted"))
 
 
+def zero_tallies(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """What :func:`row_tallies` gives for no rows of this table. Adding it keeps every rule in a sum of tallies."""
+    fields, zero = Fields(df), F.lit(0).cast("long")
+    items = [item for item, names in rule_columns(rules).items() if item[0] != UNIQUENESS and fields.has_all(names)]
+    labels = as_rows((map(F.lit, item) for item in items), "dimension", "item")
+    return df.sparkSession.range(0, 1, numPartitions=1).select(labels, zero.alias("failed"), zero.alias("counted"))
+
+
 def key_tallies(df: DataFrame, rules: RuleSet, by: Sequence[str] = (), *, across_groups: bool = False) -> DataFrame:
     """The uniqueness tally of each group. Only keys and their counts are shuffled."""
     keyed, key, copies = with_key(df, rules), rules.duplicate_key.names, F.col("_copies")

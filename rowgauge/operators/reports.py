@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from rowgauge.operators import categories, profiling
 from rowgauge.operators.audit_trail import STANDARDIZE_STEP
 from rowgauge.operators.duplicates import duplicate_examples, repeated_keys
 from rowgauge.operators.profiling import ACCURACY, COMPLETENESS, CONSISTENCY, SCORES, UNIQUENESS
+from rowgauge.operators.scoring import SCORE, score_records
 from rowgauge.rules import RuleSet
 from rowgauge.scale.background import Background
 from rowgauge.scale.joins import union_all
@@ -32,25 +34,25 @@ def profile_report(df: DataFrame, rules: RuleSet, profiled_at: datetime | None =
     """The whole profile as one nested row of :data:`~rowgauge.sources.json_files.REPORT_SCHEMA`.
 
     The table is scanned three times, side by side and each time for a few columns only: for the
-    row rules, for the spellings of the categories and for the duplicate keys.
+    row rules, for the spellings of the categories and for the duplicate keys. A table without
+    a position gives its examples in the order in which Spark reads it.
     """
-    per_rule = _findings_per_rule(df, rules)
-    examples = F.coalesce("examples", F.array())
-    valid, invalid, rate = profiling.figures(CONSISTENCY)
-    consistency = [valid, invalid, "unique_values", "expected_unique", rate, examples.alias("invalid_examples")]
-    uniqueness = F.struct(*profiling.figures(UNIQUENESS), examples.alias("duplicate_companies"))
-    return per_rule.agg(
-        F.struct(
-            profiling.total_records(),
-            F.lit(len(rules.content_columns(df.columns))).alias("total_columns"),
-            F.lit(profiled_at or datetime.now().astimezone()).alias("profiled_at"),
-        ).alias("summary"),
-        F.struct(*profiling.scores(rules)).alias("scorecard"),
-        _section(COMPLETENESS, rules.scored_fields, profiling.figures(COMPLETENESS)),
-        _section(CONSISTENCY, rules.category_fields, consistency),
-        _section(ACCURACY, tuple(rules.checks), profiling.figures(ACCURACY)),
-        F.max(F.when(F.col("dimension") == UNIQUENESS, uniqueness)).alias(UNIQUENESS),
-    )
+    with Background(df.sparkSession) as background:
+        tallies = background.submit(lambda: materialize(profiling.row_tallies(df, rules)))
+        return _report(df, rules, tallies.result, profiled_at)
+
+
+def profile_with_score_counts(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
+    """The :func:`profile_report`, and from the same three scans the number of ``records`` per score.
+
+    The row rules are tallied per score, of which there are at most 1,001, and then added up.
+    """
+    with Background(df.sparkSession) as background:
+        scored = score_records(df, rules)
+        by_score = background.submit(lambda: materialize(profiling.row_tallies(scored, rules, [SCORE])))
+        report = _report(df, rules, lambda: union_all([by_score.result(), profiling.zero_tallies(df, rules)]), None)
+    sizes = by_score.result().where(F.col("dimension") == profiling.SIZE)
+    return report, sizes.select(SCORE, F.col("counted").alias("records"))
 
 
 def report_scorecard(report: DataFrame) -> DataFrame:
@@ -131,21 +133,40 @@ def remediation_impact(before: DataFrame, after: DataFrame, log: DataFrame) -> D
     )
 
 
-def _findings_per_rule(df: DataFrame, rules: RuleSet) -> DataFrame:
+def _report(df: DataFrame, rules: RuleSet, tallies: Callable[[], DataFrame], profiled_at: datetime | None) -> DataFrame:
+    per_rule = _findings_per_rule(df, rules, tallies)
+    examples = F.coalesce("examples", F.array())
+    valid, invalid, rate = profiling.figures(CONSISTENCY)
+    consistency = [valid, invalid, "unique_values", "expected_unique", rate, examples.alias("invalid_examples")]
+    uniqueness = F.struct(*profiling.figures(UNIQUENESS), examples.alias("duplicate_companies"))
+    return per_rule.agg(
+        F.struct(
+            profiling.total_records(),
+            F.lit(len(rules.content_columns(df.columns))).alias("total_columns"),
+            F.lit(profiled_at or datetime.now().astimezone()).alias("profiled_at"),
+        ).alias("summary"),
+        F.struct(*profiling.scores(rules)).alias("scorecard"),
+        _section(COMPLETENESS, rules.scored_fields, profiling.figures(COMPLETENESS)),
+        _section(CONSISTENCY, rules.category_fields, consistency),
+        _section(ACCURACY, tuple(rules.checks), profiling.figures(ACCURACY)),
+        F.max(F.when(F.col("dimension") == UNIQUENESS, uniqueness)).alias(UNIQUENESS),
+    )
+
+
+def _findings_per_rule(df: DataFrame, rules: RuleSet, wait_for_tallies: Callable[[], DataFrame]) -> DataFrame:
     """One row per rule: its tally and, where they apply, its counts of spellings and its ``examples``."""
-    fields = Fields(df)
-    fields.require(rules.position)
-    has_key = fields.has_all(rules.duplicate_key.fields)
+    df = df.withColumns({name: F.monotonically_increasing_id() for name in rules.position if name not in df.columns})
+    has_key = Fields(df).has_all(rules.duplicate_key.fields)
     with Background(df.sparkSession) as background:
         spellings = background.submit(_spelling_findings, df, rules)
         repeated = background.submit(materialize, repeated_keys(df, rules)) if has_key else None
-        tallies = materialize(profiling.row_tallies(df, rules))
+        tallies = wait_for_tallies()
     findings = [tallies, spellings.result()]
     if repeated is not None:
         findings.append(_duplicate_findings(repeated.result(), tallies, rules))
     # Each figure comes from one of the findings and is null in the others.
-    figures = ("failed", "counted", "unique_values", "expected_unique", "examples")
-    return union_all(findings).groupBy("dimension", "item").agg(*(F.max(name).alias(name) for name in figures))
+    sums = (F.sum(name).alias(name) for name in ("failed", "counted", "unique_values", "expected_unique"))
+    return union_all(findings).groupBy("dimension", "item").agg(*sums, F.max("examples").alias("examples"))
 
 
 def _spelling_findings(df: DataFrame, rules: RuleSet) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgauge.functions.fields import Fields
+from rowgauge.functions.fields import Fields, as_rows
 from rowgauge.operators import listings
-from rowgauge.operators.categories import nonstandard_values
-from rowgauge.operators.duplicates import list_groups, list_groups_in_pages
-from rowgauge.presets.deals import DATE_FIELDS
+from rowgauge.operators.categories import nonstandard_counts, nonstandard_values
+from rowgauge.operators.duplicates import group_members, list_groups, list_groups_in_pages, repeated_groups
+from rowgauge.presets.deals import DATE_FIELDS, EBITDA_NOT_NEGATIVE
 from rowgauge.rules import RuleSet
 from rowgauge.scale.joins import union_all
 
 KEY_FIELDS = ("deal_id", "company_name", "industry", "focus_area", "revenue_usd", "ebitda_usd", "contact_email")
-CHECKED_CATEGORIES = ("industry", "deal_stage", "deal_type", "source")
+CHECKED_CATEGORIES = {"industry": "2a", "deal_stage": "2b", "deal_type": "2c", "source": "2d"}
+IDS_PER_PAGE = 500
 
 _GROUP = ("normalized_company", "date_sourced")
+_FUTURE, _REVERSED, _OUT_OF_RANGE = "no_future_dates", "date_sequence_sourced_reviewed", "revenue_range"
 
 
 class DealChecks:
@@ -33,19 +37,19 @@ class DealChecks:
 
     def nonstandard_values(self, *fields: str) -> DataFrame:
         """Every value of the category fields that is not exactly a standard one, with its frequency."""
-        return nonstandard_values(self._deals, self._rules, fields or CHECKED_CATEGORIES)
+        return nonstandard_values(self._deals, self._rules, fields or tuple(CHECKED_CATEGORIES))
 
     def future_dates(self) -> DataFrame:
         """The deals with a date after the audit date."""
-        return self._failing("no_future_dates", *DATE_FIELDS)
+        return self._failing(_FUTURE, *DATE_FIELDS)
 
     def reversed_dates(self) -> DataFrame:
         """The deals that were reviewed before they were sourced."""
-        return self._failing("date_sequence_sourced_reviewed", "date_sourced", "date_reviewed")
+        return self._failing(_REVERSED, "date_sourced", "date_reviewed")
 
     def revenue_out_of_range(self) -> DataFrame:
         """The deals whose revenue lies outside the expected range."""
-        return self._failing("revenue_range", "revenue_usd", "ebitda_usd")
+        return self._failing(_OUT_OF_RANGE, "revenue_usd", "ebitda_usd")
 
     def negative_ebitda(self) -> DataFrame:
         """The deals with negative EBITDA, and their margin."""
@@ -56,28 +60,25 @@ class DealChecks:
         """The deals whose email lacks even the rough shape of an address."""
         return listings.malformed_email_rows(self._deals, "contact_email", self._identity)
 
-    def duplicate_groups(self, page_size: int | None = None) -> DataFrame:
-        """Each group of deals with the same company and sourcing date, with all its deal ids.
+    def duplicate_groups(self) -> DataFrame:
+        """Each group of deals with the same company and sourcing date, with all its deal ids."""
+        return list_groups(self._duplicates, _GROUP, "deal_id").withColumnRenamed("ids", "deal_ids")
 
-        With ``page_size``, a group takes one row per that many ids, so it may be of any size.
-        """
-        keyed = self._deals.select(*listings.plain_key(self._deals, self._rules), "deal_id").toDF(*_GROUP, "deal_id")
-        if page_size is None:
-            groups = list_groups(keyed, _GROUP, "deal_id")
-        else:
-            groups = list_groups_in_pages(keyed, _GROUP, "deal_id", page_size)
-        return groups.withColumnRenamed("ids", "deal_ids")
+    def duplicate_group_pages(self, page_size: int = IDS_PER_PAGE, *, in_order: bool = True) -> DataFrame:
+        """The same groups with one row per page of ids, so that they may be of any size."""
+        pages = list_groups_in_pages(self._duplicates, _GROUP, "deal_id", page_size, in_order=in_order)
+        return pages.withColumnRenamed("ids", "deal_ids")
 
     def summary(self) -> DataFrame:
         """One row on critical completeness, industry consistency and uniqueness."""
         required = [name for name in self._rules.critical_fields if name != "deal_id"]
         return listings.summary(self._deals, self._rules, required, "industry")
 
-    def suite(self, page_size: int | None = None) -> dict[tuple[str, str], DataFrame]:
+    def suite(self) -> dict[tuple[str, str], DataFrame]:
         """All twelve results, by check id and topic."""
         spellings = {
-            (f"2{letter}", f"nonstandard_{field}"): self.nonstandard_values(field).orderBy("rank_no", "value")
-            for letter, field in zip("abcd", CHECKED_CATEGORIES, strict=True)
+            (check_id, f"nonstandard_{field}"): self.nonstandard_values(field).orderBy("rank_no", "value")
+            for field, check_id in CHECKED_CATEGORIES.items()
         }
         return {
             ("1a", "missing_values"): self.missing_values(),
@@ -87,23 +88,59 @@ class DealChecks:
             ("3c", "revenue_out_of_range"): self.revenue_out_of_range(),
             ("3d", "negative_ebitda"): self.negative_ebitda(),
             ("3e", "malformed_emails"): self.malformed_emails(),
-            ("4a", "duplicate_groups"): self.duplicate_groups(page_size).orderBy(F.desc("occurrence_count")),
+            ("4a", "duplicate_groups"): self.duplicate_groups().orderBy(F.desc("occurrence_count")),
             ("5", "summary"): self.summary(),
         }
 
+    def result_sizes(self) -> DataFrame:
+        """Each ``check_id`` with its number of ``result_rows``, from three scans: for rows, spellings and keys."""
+        fields, checks = Fields(self._deals), self._rules.checks
+        counts = {
+            "1a": F.lit(len(KEY_FIELDS)),
+            **dict.fromkeys(CHECKED_CATEGORIES.values(), F.lit(0)),
+            "3a": F.count_if(checks[_FUTURE].fails(fields)),
+            "3b": F.count_if(checks[_REVERSED].fails(fields)),
+            "3c": F.count_if(checks[_OUT_OF_RANGE].fails(fields)),
+            "3d": F.count_if(EBITDA_NOT_NEGATIVE.fails(fields)),
+            "3e": F.count_if(listings.is_malformed_email(fields["contact_email"])),
+            "5": F.lit(1),
+        }
+        listed = as_rows(((F.lit(name), count.cast("long")) for name, count in counts.items()), "check_id", "rows")
+        spellings = nonstandard_counts(self._deals, self._rules, tuple(CHECKED_CATEGORIES)).groupBy("field").count()
+        parts = [
+            self._deals.select(listed),
+            spellings.replace(CHECKED_CATEGORIES).toDF("check_id", "rows"),
+            self._repeated.agg(F.lit("4a").alias("check_id"), F.count("*").alias("rows")),
+        ]
+        return union_all(parts).groupBy("check_id").agg(F.sum("rows").alias("result_rows"))
+
+    @cached_property
+    def _keyed(self) -> DataFrame:
+        key = (part.alias(name) for part, name in zip(listings.plain_key(self._deals, self._rules), _GROUP, strict=True))
+        return self._deals.select(*key, *Fields(self._deals).present(self._rules.position), "deal_id")
+
+    @cached_property
+    def _repeated(self) -> DataFrame:
+        return repeated_groups(self._keyed, _GROUP)
+
+    @cached_property
+    def _duplicates(self) -> DataFrame:
+        return group_members(self._keyed, self._repeated, _GROUP)
+
     def _failing(self, check: str, *show: str) -> DataFrame:
         return listings.failing_rows(self._deals, self._rules.checks[check], [*self._identity, *show])
 
 
-def publish_checks(spark: SparkSession, table: str, rules: RuleSet, page_size: int | None = None) -> DataFrame:
+def publish_checks(spark: SparkSession, table: str, rules: RuleSet, page_size: int = IDS_PER_PAGE) -> DataFrame:
     """Make each check on a catalog table a session view, such as ``check_3a_future_dates``.
 
+    Beside check 4a, ``check_4a_duplicate_group_pages`` lists the same ids in rows of about ``page_size``.
     Returns each ``check_id`` with its ``view_name`` and number of ``result_rows``.
     """
-    sizes = []
-    for (check_id, topic), result in DealChecks(spark.table(table), rules).suite(page_size).items():
-        view = f"check_{check_id}_{topic}"
-        result.createOrReplaceTempView(view)
-        labels = F.lit(check_id).alias("check_id"), F.lit(view).alias("view_name")
-        sizes.append(spark.table(view).agg(*labels, F.count("*").alias("result_rows")))
-    return union_all(sizes)
+    checks, views = DealChecks(spark.table(table), rules), {}
+    for (check_id, topic), result in checks.suite().items():
+        views[check_id] = f"check_{check_id}_{topic}"
+        result.createOrReplaceTempView(views[check_id])
+    checks.duplicate_group_pages(page_size, in_order=False).createOrReplaceTempView("check_4a_duplicate_group_pages")
+    sizes = checks.result_sizes().select("check_id", F.col("check_id").alias("view_name"), "result_rows")
+    return sizes.replace(views, subset=["view_name"])

@@ -11,8 +11,6 @@ from rowgauge.presets.deals import STORED_DEAL_SCHEMA
 from rowgauge.queries.data import ALLOWED, read_deals, read_rules, table_path
 from rowgauge.sources.storage import Folder
 
-IDS_PER_PAGE = 500
-
 
 def run_sql_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the deals as a catalog table, publish the twelve checks on it as views, and count their rows.
@@ -70,7 +68,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_group_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same groups with their ids spread over numbered pages, for groups that outgrow one row."""
-    return _checks(spark, data_dir).duplicate_groups(IDS_PER_PAGE)
+    return _checks(spark, data_dir).duplicate_group_pages()
 
 
 def summary_check(spark: SparkSession, data_dir: str) -> DataFrame:

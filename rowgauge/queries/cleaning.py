@@ -115,7 +115,8 @@ def remediate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = keep_first_counted(cleaning.clean_rows(events, rules), rules).drop(*rules.duplicate_key.names)
     with fresh_output(spark, "events").commit() as commit:
         cleaned = commit.replace("cleaned", survivors).result()
-        log = audit_trail.finish_log(audit_trail.input_log(events, rules), cleaned, rules)
+        survivors = cleaned.agg(*audit_trail.survivor_counts(rules))
+        log = audit_trail.finish_log(audit_trail.input_log(events, rules), survivors, rules)
         commit.replace("audit_log", log, JSON)
     day = F.col("ts").cast("date").alias("event_day")
     return cleaned.select("event_id", day, "user_id", "event_type", "value", "props", "copies_dropped", *rules.flags)

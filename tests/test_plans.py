@@ -71,6 +71,15 @@ def test_amount_filters_reach_the_scan(stored, rules):
     assert re.search(r"PushedFilters: .*LessThan\(ebitda_usd,0.0\)", plan_of(checks.negative_ebitda()))
 
 
+def test_the_twelve_counts_take_two_scans_beside_that_for_the_repeated_keys(stored, rules):
+    assert plan_of(DealChecks(stored, rules).result_sizes()).count(") Scan parquet") == 2
+
+
+def test_only_members_of_duplicate_groups_are_sorted(stored, rules):
+    plan = plan_of(DealChecks(stored, rules).duplicate_groups())
+    assert plan.index(") BroadcastHashJoin") < plan.index("rangepartitioning")
+
+
 def test_exports_are_split_once_and_not_shuffled(spark, data_root):
     loaded = read_exports(spark, str(data_root / "sf0.001")).loaded()
     assert _operators(loaded)["Exchange"] == 0
