@@ -37,18 +37,22 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``postings`` of ``size`` vectors, the ``graph`` of centroids, and each list's number of ``pages``."""
+    """The stored ``postings``, the ``graph`` of centroids, and each list's number of ``pages``."""
 
     postings: DataFrame
     graph: CentroidGraph
     pages: np.ndarray
-    size: int
 
     @property
     def width(self) -> int:
         """The length of the indexed vectors."""
         return self.graph.centroids.shape[1]
 
+    @property
+    def vectors(self) -> DataFrame:
+        """Each indexed row once."""
+        return self.postings.where(F.col("replica") == 0).select("vec_id", "embedding")
+
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """The ``k`` nearest vectors found for each query, other than its own id; all, if there are fewer.
 
@@ -56,10 +60,10 @@ class VectorIndex:
         vectors in double precision. Ties go to the smaller id. No queries, or an empty index, give no rows.
 
         A list is visited if its centroid is within ``ratio`` times the nearest one's distance. By default the
-        ratio comes from :meth:`calibrate`.
+        ratio comes from :meth:`calibrate` on the indexed vectors themselves.
         """
         queries = _usable(queries).where(F.size("embedding") == self.width)
-        ratio = self.calibrate(queries, k) if ratio is None else ratio
+        ratio = self.calibrate(self.vectors, k) if ratio is None else ratio
         graph, pages, width = self.graph, self.pages, self.width
         first_page = pages.cumsum() - pages
 
@@ -111,7 +115,7 @@ class VectorIndex:
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _best_of_task((hits for batch in batches for hits in _nearest(asking, _vectors(batch, width), k)), k)
 
-        return asking, _ranked(self.postings.where(F.col("replica") == 0).mapInArrow(scan, _HITS), k)
+        return asking, _ranked(self.vectors.mapInArrow(scan, _HITS), k)
 
 
 def build_index(
@@ -144,7 +148,7 @@ def build_index(
     posted, own = np.zeros((2, len(centroids)), np.int64)
     for number, *counts in postings.groupBy("list_no").agg(F.count("*"), F.count_if(F.col("replica") == 0)).collect():
         posted[number], own[number] = counts
-    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // page_size), size)
+    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // page_size))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
