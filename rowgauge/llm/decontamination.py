@@ -29,7 +29,7 @@ from rowgauge.scale.scratch import spill
 
 _WORD = re.compile(r"\w+")
 _SMALLEST_WINDOW = 8
-_AGREEING_HASHES = 2
+_AGREEING_HASHES = 6
 _TEXT_AT_ONCE = 2**19
 _FILTER_MASK = 2**22 - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -57,9 +57,16 @@ class Containment:
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
 
     def hashes_needed(self, item_size: int, window: int) -> int:
-        """So many hash functions that, but for ``miss_rate``, at least two agree on a contained item."""
+        """So many hash functions that, but for ``miss_rate``, six agree on a contained item.
+
+        One common phrase rarely makes that many agree, however many items have it.
+        """
         agrees = self.threshold * item_size / (item_size + window)
-        return next(n for n in count(2) if (1 - agrees) ** (n - 1) * (1 - agrees + n * agrees) <= self.miss_rate)
+
+        def chance_of_too_few(n: int) -> float:
+            return sum(math.comb(n, k) * agrees**k * (1 - agrees) ** (n - k) for k in range(_AGREEING_HASHES))
+
+        return next(n for n in count(_AGREEING_HASHES) if chance_of_too_few(n) <= self.miss_rate)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -118,12 +125,13 @@ class _Partition:
         self._present[signatures & _FILTER_MASK] = True
 
     def candidates(self, signatures: np.ndarray, text_of_window: np.ndarray) -> np.ndarray:
-        """Rows of a text and an item for which enough minima of the text's windows equal the item's."""
+        """Rows of a text and an item on which enough hash functions agree, in any of the text's windows."""
         votes = []
         for minima, items, values in zip(self._minima, self._items, signatures):
             windows = self._present.take(values & _FILTER_MASK).nonzero()[0]
-            first, end = (minima.searchsorted(values[windows], side) for side in ("left", "right"))
-            votes.append(text_of_window[windows].repeat(end - first) << 32 | items[ranges(first, end - first)])
+            texts, found = np.divmod(np.unique(text_of_window[windows] << 32 | values[windows]), 2**32)
+            first, end = (minima.searchsorted(found.astype(np.uint32), side) for side in ("left", "right"))
+            votes.append(texts.repeat(end - first) << 32 | items[ranges(first, end - first)])
         pairs, counts = np.unique(np.concatenate(votes), return_counts=True)
         return np.column_stack(np.divmod(pairs[counts >= _AGREEING_HASHES], 2**32))
 

@@ -43,6 +43,13 @@ def test_items_of_every_size_are_found_down_to_the_threshold(spark, block_bytes)
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_a_phrase_that_all_items_share_hides_none_and_flags_nothing(spark):
+    phrase = "which of the following is"
+    items = [(n, f"{phrase} {prose(n, 30)}") for n in range(3000)]
+    docs = documents(spark, [(1, f"{phrase} " * 20_000), (2, f"{prose(-1)} {items[7][1]}")])
+    assert find_contamination(docs, benchmark(spark, items[2:])).collect() == [(2, 7, 1.0)]
+
+
 def test_each_row_is_judged_on_its_own_text(spark, as_if_large):
     leak, clean = prose(1, 30), prose(2)
     docs = with_clashing_columns(documents(spark, [(1, leak), (1, leak), (1, clean), (None, leak), (None, None)]))
