@@ -29,6 +29,9 @@ _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that social security numbers are issued from.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(_MONTHS, start=1)}
+_DATE_PART = re.compile(r"[0-9]+|[A-Za-z]+")
 
 _RESULT = "struct<text: string, found: array<struct<kind: string, start: int, end: int>>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -40,7 +43,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are those of :data:`FORMATS`. Look-alikes that fail their validation, such as 31 February or a
     card with a wrong check digit, stay. Lengths, separators and case never change, so the spans (in code points,
     end excluded) hold for both texts. A value stays linked across its spellings: with or without spaces, in
-    any case, and for dates in any of the layouts.
+    any case, and for dates wherever the new day fits both layouts. Letters outside Latin-1 are not replaced.
 
     A null text stays null and has no finds. Rows are handled one by one, so ids, repeats and the other columns
     pass through, except that ``pii`` replaces a column of that name. No rows give no rows.
@@ -139,15 +142,35 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Year-month-day, month/day/year or day.month.year, from 1900 to 2099."""
-    separator = next(sign for sign in "-/." if sign in value)
-    fields = {"-": ("year", "month", "day"), "/": ("month", "day", "year"), ".": ("day", "month", "year")}[separator]
+    """Another day from 1900 to 2099. If that does not fit the layout, as the 12th does not fit "5 May", the next."""
+    fields, parts = _date_fields(value), _DATE_PART.findall(value)
+    numbers = (int(part) if part.isdigit() else _MONTH_NUMBERS[part[:3]] for part in parts)
     try:
-        day = date(**dict(zip(fields, map(int, value.split(separator)))))
-        other = date.fromordinal(*cipher.symbols([day.toordinal()], [_DAYS], "date"))
+        place = _DAYS.index(date(**dict(zip(fields, numbers))).toordinal())
     except ValueError:
         return None
-    return separator.join(f"{getattr(other, field):02}" for field in fields)
+    while True:
+        place = cipher.number(place, len(_DAYS), "date")
+        day = date.fromordinal(_DAYS[place])
+        fresh = [_written_like(part, getattr(day, field)) for part, field in zip(parts, fields)]
+        written = _DATE_PART.sub("{}", value).format(*fresh)
+        if list(map(len, fresh)) == list(map(len, parts)) and _date_fields(written) == fields:
+            return written
+
+
+def _date_fields(value: str) -> tuple[str, str, str]:
+    """The order of a date's parts. With slashes the month comes first if it can."""
+    first = _DATE_PART.match(value)[0]
+    if first.isdigit() and len(first) == 4:
+        return "year", "month", "day"
+    month_first = first.isalpha() or ("/" in value and int(first) <= 12)
+    return ("month", "day", "year") if month_first else ("day", "month", "year")
+
+
+def _written_like(part: str, number: int) -> str:
+    if part.isdigit():
+        return str(number).zfill(len(part))
+    return _MONTHS[number - 1][: 3 if len(part) == 3 else None]
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
@@ -173,7 +196,9 @@ def _secret(value: str, cipher: Feistel) -> str:
 
 
 _SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])|AKIA|gh[pousr]_)"""
-_ALONE = r"(?<![^\W_])(?<![0-9]\.)(?:{})(?![^\W_]|\.[0-9])"
+_ALONE = r"(?<![^\W_])(?<![0-9]\.)(?:{})(?:(?![^\W_]|\.[0-9])|(?=T[0-9][0-9]:))"
+_MONTH = f"(?:{'|'.join([*_MONTHS, *_MONTH_NUMBERS])})"
+_DATE_LAYOUTS = ("{y}-{n}-{n}", "{y}/{n}/{n}", "{n}/{n}/{y}", r"{n}\.{n}\.{y}", "{n} {month} {y}", "{month} {n}, {y}")
 
 # Each kind of personal data: the pattern of its look-alikes, and the function that validates and permutes one.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
@@ -183,11 +208,11 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "card": (_ALONE.format(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"), _card),
     "ip": (_ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
     "ssn": (_ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
-    "date": (_ALONE.format(r"[0-9]{4}(?:-[0-9]{2}){2}|(?:(?:[0-9]{2}/){2}|(?:[0-9]{2}\.){2})[0-9]{4}"), _date),
+    "date": (_ALONE.format("|".join(_DATE_LAYOUTS).format(y="[0-9]{4}", n="[0-9]{1,2}", month=_MONTH)), _date),
     "phone": (
         _ALONE.format(
             r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-            r"|\+[0-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}"
+            r"|\+[0-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}(?![-/][0-9])"
         ),
         _phone,
     ),
