@@ -37,12 +37,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     - the lines that it shares, by longest common subsequence, with the page at the nearest other path of its
       host. Paragraphs stay if they are marked up as the article's, or stand among the page's own. If the nearest
       page is a copy of the article, the neighbour on the other side takes its place;
-    - the lines that tags or class names give away as surroundings. This catches what differs on every page,
-      such as adverts and reader comments, and is all that a page without a partner has.
+    - the lines that the markup gives away as surroundings: by tag or class name, as bare links, or by lying
+      outside an article element that has most of the text. This catches what differs on every page, such as
+      adverts and reader comments, and is all that a page without a partner has.
 
-    Null or empty markup gives the empty text. A page with a null or hostless URL has no partner. Pages at the
-    same path, repeated rows included, are never each other's partner. Ids are only passed on, other columns
-    are ignored, and no rows give no rows.
+    Null or empty markup gives the empty text and is no page's partner. A page with a null or hostless URL has
+    none. Pages at the same path, repeated rows included, are never each other's partner. Ids are only passed
+    on, other columns are ignored, and no rows give no rows.
     """
     host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
     place = F.lower(host).alias("host"), F.rtrim(path, F.lit("/")).alias("path")
@@ -55,16 +56,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) -> list[str]:
     """The lines of a page that stay, given the :func:`outline` of each of its partners, nearest first."""
     possible = {number: line for number, line in enumerate(lines) if line.cue is not Cue.SURROUNDINGS}
-    size = sum(len(line.text) for line in possible.values())
-    kept = list(possible.values())
+    kept = alone = _without_template(possible, set())
     for partner in partners:
         left = _without_template(possible, set(shared_positions(outline(lines), partner)))
-        if sum(len(line.text) for line in left) >= _LEAST_OWN_SHARE * size:
+        if _size(left) >= _LEAST_OWN_SHARE * _size(alone):
             kept = left
             break
         # Little is left of a copy, but also of a short article in a large template.
         kept = left or kept
-    return [line.text for line in kept]
+    marked = [line for line in kept if line.cue in (Cue.IN_ARTICLE, Cue.ARTICLE_PROSE)]
+    is_marked_up = any(line.cue is Cue.ARTICLE_PROSE for line in marked) and 2 * _size(marked) > _size(kept)
+    return [line.text for line in (marked if is_marked_up else kept)]
 
 
 def outline(lines: Sequence[Line]) -> list[int]:
@@ -76,7 +78,7 @@ def _partners(placed: DataFrame) -> DataFrame:
     """Per host and path: its number of ``pages``, and as ``partners`` the outlines at the paths before and after."""
     outlined = placed.where(F.col("host") != "").withColumn("outline", F.arrow_udf(_outlines, "array<int>")("html"))
     paths = outlined.groupBy(*_PLACE).agg(F.max("outline").alias("outline"), F.count("*").alias("pages"))
-    pairs = with_previous(paths, ["host"], ["path"]).where(F.isnotnull("previous"))
+    pairs = with_previous(paths.where(F.size("outline") > 0), ["host"], ["path"]).where(F.isnotnull("previous"))
     both_ways = [("path", "pages", "previous.outline"), ("previous.path", "previous.pages", "outline")]
     nearness = _nearness(F.col("path"), F.col("previous.path")).alias("nearness")
     sides = pairs.select("host", nearness, as_rows((map(F.col, way) for way in both_ways), "path", "pages", "outline"))
@@ -92,7 +94,7 @@ def _nearness(path: Column, other: Column) -> Column:
 def _without_template(lines: dict[int, Line], shared: set[int]) -> list[Line]:
     own: dict[int, list[int]] = {}
     for number, line in lines.items():
-        if number not in shared:
+        if number not in shared and line.cue is not Cue.LINKS:
             own.setdefault(line.box, []).append(number)
     return [
         line
@@ -101,6 +103,10 @@ def _without_template(lines: dict[int, Line], shared: set[int]) -> list[Line]:
     ]
 
 
+def _size(lines: Sequence[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array((outline(visible_lines(page.as_py())) for page in pages), pa.list_(pa.int32()))
 

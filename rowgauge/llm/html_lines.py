@@ -31,6 +31,8 @@ _SURROUNDING_NAME = re.compile(
     r"|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
     r"|related|repl(?:y|ies)|share|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])"
 )
+# Classes such as "has-sidebar" describe an element without naming it.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S+")
 _ARTICLE_NAME = re.compile(r"(?<![\w-])(?:article|entry|post|story)(?:[-_]?(?:body|content|text))?(?![\w-])")
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -42,6 +44,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LETTER = re.compile(r"\w")
 
 
 class Cue(Enum):
@@ -49,6 +52,8 @@ class Cue(Enum):
 
     NONE = auto()
     SURROUNDINGS = auto()
+    LINKS = auto()
+    IN_ARTICLE = auto()
     ARTICLE_PROSE = auto()
 
 
@@ -68,6 +73,8 @@ class _Element(NamedTuple):
     tagged_aside: bool = False
     in_article: bool = False
     prose: bool = False
+    linked: bool = False
+    title: bool = False
 
 
 def visible_lines(markup: str) -> list[Line]:
@@ -76,13 +83,22 @@ def visible_lines(markup: str) -> list[Line]:
     for parts in _blocks(markup):
         own = [(text, element) for text, element in parts if not (element.named_aside or element.tagged_aside)]
         if text := _cleaned(own):
-            element = own[-1][1]
-            lines.append(Line(text, Cue.ARTICLE_PROSE if element.in_article and element.prose else Cue.NONE, element.box))
+            lines.append(Line(text, _cue(own), own[-1][1].box))
         elif text := _cleaned(parts):
             lines.append(Line(text, Cue.SURROUNDINGS, parts[-1][1].box))
     return lines
 
 
+def _cue(parts: list[tuple[str, _Element]]) -> Cue:
+    element = parts[-1][1]
+    if element.in_article and element.prose:
+        return Cue.ARTICLE_PROSE
+    unlinked = [text for text, element in parts if not element.linked]
+    if len(unlinked) < len(parts) and not _LETTER.search(html.unescape("".join(unlinked))):
+        return Cue.LINKS
+    return Cue.IN_ARTICLE if element.in_article or element.title else Cue.NONE
+
+
 def _cleaned(parts: list[tuple[str, _Element]]) -> str:
     return " ".join("".join([html.unescape(text) for text, _ in parts]).split())
 
@@ -115,18 +131,25 @@ def _blocks(markup: str) -> Iterator[list[tuple[str, _Element]]]:
 
 
 def _opened(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
-    given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    names = " ".join([given[name] for name in ("class", "id", "role", "itemprop") if name in given])
-    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    named = tag == "form" or (tag not in ("html", "body", "main") and bool(_SURROUNDING_NAME.search(names)))
-    article = tag in ("article", "main") or given.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
+    hidden, named_aside, named_article = _read_attributes(attributes.lower()) if attributes else (False, False, False)
+    article = named_article or tag in ("article", "main")
     return _Element(
-        tag,
-        position if tag in _BOXES else parent.box,
-        parent.unread or hidden or tag in _UNREAD,
-        # Wrappers of whole pages are often forms or have names such as "with-sidebar". The main element overrules that.
-        named or (parent.named_aside and tag != "main"),
-        parent.tagged_aside or (tag in _SURROUNDINGS and not (tag == "header" and parent.in_article)),
-        parent.in_article or article,
-        tag in _PROSE or article or (parent.prose and tag not in _BOXES),
+        tag=tag,
+        box=position if tag in _BOXES else parent.box,
+        unread=parent.unread or hidden or tag in _UNREAD,
+        # Some sites wrap the whole page in a form. The main element overrules whatever lies around it.
+        named_aside=(parent.named_aside or named_aside or tag == "form") and tag not in ("html", "body", "main"),
+        tagged_aside=parent.tagged_aside or (tag in _SURROUNDINGS and not (tag == "header" and parent.in_article)),
+        in_article=parent.in_article or article,
+        prose=tag in _PROSE or article or (parent.prose and tag not in _BOXES),
+        linked=tag == "a" or (parent.linked and tag not in _BLOCKS),
+        title=parent.title or tag == "h1",
     )
+
+
+def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether attributes hide their element, name it as surroundings, and name it as the article."""
+    given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    names = _DESCRIPTION.sub("", " ".join([given[name] for name in ("class", "id", "role", "itemprop") if name in given]))
+    return hidden, bool(_SURROUNDING_NAME.search(names)), given.get("role") == "main" or bool(_ARTICLE_NAME.search(names))

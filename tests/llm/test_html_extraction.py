@@ -52,7 +52,10 @@ def test_alignment_finds_a_longest_common_subsequence(own, other):
         ("<header>h</header><nav><li>n</nav><p>text</i></p><aside>a</aside><footer>f", ["text"]),
         ('<p>text<span class="top-ad">buy</span> on</p><div id=comments><article><p>me</article></div>', ["text on"]),
         ('<form><label>Mail<input><button>Go</button></form><p hidden>no<p class="read">yes', ["yes"]),
-        ('<div class="with-sidebar"><main><header><h1>Title</h1></header><p>text</main></div>', ["Title", "text"]),
+        ('<form id="page"><main><header><h1>Title</h1></header><p>text</main></form>', ["Title", "text"]),
+        ('<div class="has-ads"><div><a>Up</a> | <a>Next</a></div><p>a<p><a>source</a><p>b', ["a", "source", "b"]),
+        ("<h1>Title</h1><div>Offer</div><article><p>The whole story</article><p>Me too", ["Title", "The whole story"]),
+        ("<div>The story, in a plain box</div><article><p>Teaser</article>", ["The story, in a plain box", "Teaser"]),
         ("<ul><li class=ad>buy<li>one<li>two</ul><svg><text>no</text></svg><script>open", ["one", "two"]),
     ],
 )
@@ -92,6 +95,7 @@ def test_copies_lone_pages_and_odd_rows(spark):
         (6, None, one, whole),
         (7, "http://b.example/1", None, ""),
         (8, "http://b.example/2", "", ""),
+        (9, "http://a.example/about-us", None, ""),
     ]
     assert extracted(spark, [case[:3] for case in cases]) == in_order((case[0], case[3]) for case in cases)
     assert extracted(spark, []) == []
