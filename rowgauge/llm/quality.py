@@ -7,70 +7,65 @@ this unbiased risk, and keeps that difference from going negative, which only ov
 
 from __future__ import annotations
 
+import json
 import math
-import string
-from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from rowgauge.llm.batches import as_matrix
 from rowgauge.llm.documents import text_bytes
 from rowgauge.llm.sampling import bounded_sample
+from rowgauge.llm.text_features import FEATURES, PROFILE, WORD_BUCKETS, Features, Profile, profile_of, typical_style
 
 ACCEPT_AT = 0.5
 
-# The kinds of ASCII characters whose shares describe a text. All other bytes are letters of some script.
-_CHARACTER_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    ".",
-    ",;:",
-    "!?",
-    "'\"()-",
-    "#$%&*+=@^~",
-    "/<>[\\]_`{|}",
-    "\n",
-    " \t",
-)
-_KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], float)
-_FEATURES = 1 + len(_CHARACTER_KINDS) + 5
-_SHORT_WORD = 3
-
-# Below about this many words chance, more than style, decides a text's statistics.
-_TELLING_WORDS = 50
-_LEAST_SPREAD = 0.01
-_KNOTS = np.array([3.0, 6.0, 12.0])
-
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 0.1
+_BATCH, _STEPS, _STEP_SIZE, _MOMENTUM = 512, 500, 1.0, 0.9
+# Among thousands of words some stand out by chance, so it takes more evidence to give one a weight.
+_WORD_DECAY, _STYLE_DECAY = 0.5, 0.05
 _SCORE_BINS = 1000
 
+Scorer = Callable[[Sequence[Profile]], np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model on how far each statistic of a text lies from where the trusted texts have it."""
+    """A linear model on a text's words, and on how far its style lies from the typical ``centre``."""
 
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
     prior: float
 
-    def score(self) -> Column:
-        """The probability that ``text`` is good, from the whole text and nothing else. Null and blank get 0."""
+    @classmethod
+    def from_json(cls, text: str) -> QualityModel:
+        """The model that :meth:`to_json` described."""
+        parts = json.loads(text)
+        return cls(prior=parts.pop("prior"), **{name: np.array(values) for name, values in parts.items()})
 
-        def scores(texts: pa.Array) -> pa.Array:
-            statistics = _statistics(texts)
-            margin = _deviations(statistics, self.centre, self.spread) @ self.weights
-            return pa.array(_sigmoid(margin) * (statistics[:, 0] > 0))
+    def to_json(self) -> str:
+        """The whole model as text, to score later crawls alike."""
+        return json.dumps(vars(self), default=np.ndarray.tolist)
+
+    def score(self) -> Column:
+        """From 0 to 1, how likely ``text`` is to be good, from the whole text and nothing else. Blank gets 0."""
+        return _score_column(self.scores_of)
 
-        return F.arrow_udf(scores, "double")(text_bytes())
+    def scores_of(self, profiles: Sequence[Profile]) -> np.ndarray:
+        """The scores of texts that are profiled already."""
+        margins = Features(profiles, self.centre, self.spread).times(self.weights)
+        return _sigmoid(margins) * [profile.words > 0 for profile in profiles]
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """All rows with ``score`` and ``predicted`` (1 from 0.5 up), in place of input columns of those names."""
+        """All rows with ``score`` and ``predicted`` (1 from 0.5 up), in place of input columns of those names.
+
+        A null text is blank. Each row is scored on its own, and no rows give no rows.
+        """
         return docs.withColumn("score", self.score()).withColumn("predicted", (F.col("score") >= ACCEPT_AT).cast("int"))
 
     def accepted(self, docs: DataFrame) -> DataFrame:
@@ -79,46 +74,49 @@ class QualityModel:
 
 
 def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, *, prior: float | None = None, sample_size: int = 20_000
+    trusted: DataFrame, unlabelled: DataFrame, *, prior: float | None = None, sample_size: int = 10_000
 ) -> QualityModel:
     """Learn from the ``text`` of good documents and of the corpus at large; other columns are ignored.
 
     The weights are fitted on at most ``sample_size`` distinct texts of each table, the same ones on every run.
     Unless it is given, the ``prior`` share of good text is estimated from all distinct unlabelled texts.
 
-    Null and blank texts teach nothing, and copies count once. If either table has no text there is nothing to
-    tell apart, and the model accepts every text that has words.
+    Null and blank texts teach nothing, and copies count once. With under two texts in either table there is
+    nothing to tell apart, and the model accepts every text that has words.
     """
-    good, mixed = _sampled_statistics(trusted, sample_size), _sampled_statistics(unlabelled, sample_size)
-    if not len(good) or not len(mixed):
-        ones = np.ones(_FEATURES - 1)
-        return QualityModel(ones, ones, np.zeros(1 + 2 * len(_KNOTS) * len(ones)), 1.0)
-    low, centre, high = np.quantile(good[:, 1:], [0.16, 0.5, 0.84], axis=0)
-    spread = np.maximum((high - low) / 2, _LEAST_SPREAD)
-    good, mixed = _deviations(good, centre, spread), _deviations(mixed, centre, spread)
+    good, mixed = _sampled_profiles(trusted, sample_size), _sampled_profiles(unlabelled, sample_size)
+    if min(len(good), len(mixed)) < 2:
+        return QualityModel(*typical_style([profile_of(b"")]), np.zeros(FEATURES), 1.0)
     if prior is None:
-        # Any prior gives a model that ranks texts, and the estimate needs no more than that.
-        ranking = QualityModel(centre, spread, minimise_risk(good, mixed, 0.5), 0.5)
-        prior = best_bin_prior(_binned(_sigmoid(good @ ranking.weights)), _binned_corpus(unlabelled, ranking))
-    return QualityModel(centre, spread, minimise_risk(good, mixed, prior), prior)
+        ranking = _cross_fitted_ranking(good, mixed)
+        prior = best_bin_prior(_binned(ranking(good)), _binned_corpus(unlabelled, _score_column(ranking)))
+    return minimise_risk(good, mixed, prior)
 
 
-def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """The weights with the least non-negative risk under the logistic loss, by projected Adam steps.
+def minimise_risk(good: Sequence[Profile], mixed: Sequence[Profile], prior: float) -> QualityModel:
+    """The model with the least non-negative risk under the sigmoid loss, by minibatch descent with momentum.
 
-    Column 0 is the intercept. No other weight may be positive: being unlike the trusted texts never helps.
+    The loss is flat far from the boundary, so a lopsided prior would at once call everything good and stay there.
+    The prior therefore moves from one half to its value during the first half of the steps.
     """
-    weights, momentum, scale = np.zeros((3, good.shape[1]))
-    for step in range(1, _STEPS + 1):
-        on_good, on_mixed = good @ weights, mixed @ weights
-        risk_of_bad = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-        gradient = _WEIGHT_DECAY / len(good) * weights - prior * _sigmoid(-on_good) @ good / len(good)
-        if risk_of_bad > 0:
-            gradient += _sigmoid(on_mixed) @ mixed / len(mixed) - prior * _sigmoid(on_good) @ good / len(good)
-        momentum, scale = 0.5 * momentum + 0.5 * gradient, 0.99 * scale + 0.01 * gradient**2
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
-        weights[1:] = np.minimum(weights[1:], 0)
-    return weights
+    centre, spread = typical_style(good, mixed)
+
+    def batches(profiles: Sequence[Profile]) -> Iterator[Features]:
+        count = math.ceil(len(profiles) / _BATCH)
+        return cycle(Features(profiles[start::count], centre, spread) for start in range(count))
+
+    weights, velocity = np.zeros((2, FEATURES))
+    decay = np.where(np.arange(FEATURES) < WORD_BUCKETS, _WORD_DECAY, _STYLE_DECAY) / len(good)
+    for progress, trusted, unlabelled in zip(np.arange(_STEPS) / _STEPS, batches(good), batches(mixed)):
+        share = np.interp(progress, [0.1, 0.5], [0.5, prior])
+        on_trusted, on_unlabelled = _sigmoid(trusted.times(weights)), _sigmoid(unlabelled.times(weights))
+        rise_of_trusted = share * trusted.mean(on_trusted * (1 - on_trusted))
+        gradient = decay * weights - rise_of_trusted
+        if on_unlabelled.mean() > share * on_trusted.mean():
+            gradient += unlabelled.mean(on_unlabelled * (1 - on_unlabelled)) - rise_of_trusted
+        velocity = _MOMENTUM * velocity - gradient
+        weights += _STEP_SIZE * (1 - progress) * velocity
+    return QualityModel(centre, spread, weights, prior)
 
 
 def best_bin_prior(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -133,54 +131,50 @@ def best_bin_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return min(float(mixed_above[best] / good_above[best]), 1.0)
 
 
-def _has_words() -> Column:
-    return F.col("text").rlike(r"\S")
+def _cross_fitted_ranking(good: Sequence[Profile], mixed: Sequence[Profile]) -> Scorer:
+    """Scores from two models, each of which judges the half of all texts that it has not seen.
+
+    Any prior gives a model that ranks texts, and estimating the true prior needs no more than that.
+    """
+
+    def half_of(profile: Profile) -> int:
+        return profile.buckets.sum() % 2
+
+    def without(half: int, sample: Sequence[Profile]) -> Sequence[Profile]:
+        return [profile for profile in sample if half_of(profile) != half] or sample
+
+    judges = [minimise_risk(without(half, good), without(half, mixed), 0.5) for half in (0, 1)]
+    return lambda profiles: np.choose(list(map(half_of, profiles)), [judge.scores_of(profiles) for judge in judges])
+
+
+def _score_column(scorer: Scorer) -> Column:
+    def scores(texts: pa.Array) -> pa.Array:
+        profiles = (profile_of(text.as_py()) for text in texts)
+        return pa.array(np.concatenate([scorer(some) for some in batched(profiles, _BATCH)]))
 
+    return F.arrow_udf(scores, "double")(text_bytes())
 
-def _sampled_statistics(docs: DataFrame, size: int) -> np.ndarray:
-    statistics = F.arrow_udf(lambda texts: pa.array(_statistics(texts).tolist()), "array<double>")(text_bytes())
-    rows = as_matrix(bounded_sample(docs, statistics, F.xxhash64("text"), size, docs.count()), _FEATURES)
-    return rows[rows[:, 0] > 0]
+
+def _sampled_profiles(docs: DataFrame, size: int) -> list[Profile]:
+    def profiles(texts: pa.Array) -> pa.Array:
+        return pa.array((profile_of(text.as_py()) for text in texts), PROFILE)
+
+    profiled = F.arrow_udf(profiles, from_arrow_type(PROFILE))(text_bytes())
+    rows = bounded_sample(docs, profiled, F.xxhash64("text"), size, docs.count())
+    fetched = (Profile(row[0].as_py(), *(np.asarray(row[name].values) for name in Profile._fields[1:])) for row in rows)
+    return [profile for profile in fetched if profile.words]
 
 
 def _binned(scores: np.ndarray) -> np.ndarray:
     return np.bincount((scores * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)
 
 
-def _binned_corpus(docs: DataFrame, model: QualityModel) -> np.ndarray:
-    scored = docs.where(_has_words()).select(F.xxhash64("text"), F.floor(model.score() * _SCORE_BINS).alias("bin"))
+def _binned_corpus(docs: DataFrame, score: Column) -> np.ndarray:
+    written = docs.where(F.col("text").rlike(r"\S"))
+    scored = written.select(F.xxhash64("text"), F.floor(score * _SCORE_BINS).alias("bin"))
     bins, counts = zip(*scored.distinct().groupBy("bin").count().collect())
     return np.bincount(bins, counts, minlength=_SCORE_BINS + 1)
 
 
-def _statistics(texts: pa.Array) -> np.ndarray:
-    """Per text: its number of words, then measures of characters, word length and repetition that ignore length."""
-    rows = np.zeros((len(texts), _FEATURES))
-    for row, value in zip(rows, texts):
-        text = value.as_py()
-        written = text.lower().split()
-        if words := len(written):
-            counts = Counter(written)
-            uses, lengths = np.fromiter(counts.values(), np.int64), np.fromiter(map(len, counts), np.int64)
-            row[:] = (
-                words,
-                *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE / len(text),
-                math.log(uses @ lengths / words),
-                uses @ (lengths <= _SHORT_WORD) / words,
-                sum(map(len, map(set, batched(written, _TELLING_WORDS)))) / words,
-                (uses.max() - 1) / words,
-                math.sqrt(uses @ (uses - 1)) / words,
-            )
-    return rows
-
-
-def _deviations(statistics: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """An intercept, and ramps from 0 to 1 that a statistic climbs as it leaves the centre in either direction."""
-    chance = np.sqrt(1 + _TELLING_WORDS / np.maximum(statistics[:, :1], 1))
-    distance = (statistics[:, 1:] - centre) / (spread * chance)
-    ramps = [np.clip(side * distance / knot - 1, 0, 1) for side in (-1, 1) for knot in _KNOTS]
-    return np.hstack([np.ones((len(statistics), 1)), *ramps])
-
-
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -6,7 +6,6 @@ import math
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def bounded_sample(df: DataFrame, value: Column, draw: Column, size: int, rows: int) -> pa.ChunkedArray:

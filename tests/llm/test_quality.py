@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowgauge.llm.quality import fit_quality_model
+from rowgauge.llm.quality import QualityModel, fit_quality_model
 from rowgauge.llm.queries import is_held_out, quality_model, quality_scores
 from rowgauge.queries.data import read_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -36,6 +36,11 @@ def test_unseen_texts_are_told_apart_without_any_bad_example(spark, model):
     assert sorted(row.doc_id for row in model.accepted(docs).collect()) == list(range(5000, 5200, 2))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model):
+    docs = documents(spark, [(1, junk(1)), (2, prose(2))])
+    assert QualityModel.from_json(model.to_json()).classify(docs).collect() == model.classify(docs).collect()
+
+
 def test_whole_texts_are_judged_and_empty_ones_get_zero(spark, model):
     texts = [None, "", " \n", prose(1, 60_000), prose(1, 3000) + junk(3, 57_000), prose(2, 15)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]).coalesce(1))
