@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgauge.llm.batches import as_matrix, ranges, rank_in_run, residents_and_visitors
@@ -26,6 +26,8 @@ from rowgauge.llm.sampling import bounded_sample
 from rowgauge.scale.ordering import first_per_group
 from rowgauge.scale.scratch import spill
 
+PAGE_SIZE = 512
+
 _SAMPLED_PER_LIST = 32
 _DISTANCES_AT_ONCE = 2**16
 _HITS_AT_ONCE = 2**20
@@ -53,6 +55,12 @@ class VectorIndex:
         """Each indexed row once."""
         return self.postings.where(F.col("replica") == 0).select("vec_id", "embedding")
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, from which :func:`load_index` reads it."""
+        centroids = pa.table({"list_no": np.arange(len(self.pages)), "centroid": self.graph.centroids.tolist()})
+        self.postings.write.parquet(f"{path}/postings")
+        self.postings.sparkSession.createDataFrame(centroids).write.parquet(f"{path}/centroids")
+
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """The ``k`` nearest vectors found for each query, other than its own id; all, if there are fewer.
 
@@ -124,7 +132,7 @@ def build_index(
     list_size: int = 128,
     replicas: int = 4,
     boundary_ratio: float = 1.1,
-    page_size: int = 512,
+    page_size: int = PAGE_SIZE,
     sample_size: int = 200_000,
 ) -> VectorIndex:
     """Index every usable vector.
@@ -145,6 +153,16 @@ def build_index(
 
     assign = F.arrow_udf(lambda batch: _lists_of(batch, centroids, replicas, boundary_ratio), "array<long>")
     postings = spill(usable.select("*", F.posexplode(assign("embedding")).alias("replica", "list_no")))
+    return _assembled(postings, centroids, page_size)
+
+
+def load_index(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> VectorIndex:
+    """The index that :meth:`VectorIndex.save` wrote."""
+    centroids = spark.read.parquet(f"{path}/centroids").toArrow().sort_by("list_no")["centroid"]
+    return _assembled(spark.read.parquet(f"{path}/postings"), np.array(centroids.to_pylist()), page_size)
+
+
+def _assembled(postings: DataFrame, centroids: np.ndarray, page_size: int) -> VectorIndex:
     posted, own = np.zeros((2, len(centroids)), np.int64)
     for number, *counts in postings.groupBy("list_no").agg(F.count("*"), F.count_if(F.col("replica") == 0)).collect():
         posted[number], own[number] = counts

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowgauge.llm.centroids import CentroidGraph, balanced_centroids, closest_centroids
-from rowgauge.llm.neighbours import build_index
+from rowgauge.llm.neighbours import build_index, load_index
 from rowgauge.llm.queries import nearest_neighbours
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -55,6 +55,14 @@ def test_a_crowd_of_equal_vectors_is_paged_and_ties_go_to_smaller_ids(spark, as_
     assert index.recall(found, queries) == pytest.approx(recall)
 
 
+def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
+    table = frame(spark, SCHEMA, list(enumerate(clustered(600).tolist())))
+    index = build_index(table, list_size=40)
+    index.save(str(tmp_path / "index"))
+    loaded = load_index(spark, str(tmp_path / "index"))
+    assert sorted(loaded.search(table, ratio=1.1).collect()) == sorted(index.search(table, ratio=1.1).collect())
+
+
 def test_lists_are_balanced_and_the_graph_selects_few_of_them():
     vectors = clustered(20_000)
     centroids = balanced_centroids(vectors[:10_000], 300)
