@@ -86,7 +86,8 @@ def format_conversations(
         return formatted
     rest = attach(turns, long, ["conv_id"], "left_semi", row_count="count")
     ranked = with_running_total(rest, ["conv_id"], order, F.lit(1))
-    return formatted.union(rendered(ranked.withColumn("part", F.floor(F.col("total_before") / part_turns)), whole=False))
+    parted = ranked.withColumn("part", F.floor(F.col("total_before") / part_turns))
+    return formatted.union(rendered(parted, whole=False))
 
 
 def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collection[str] = ("assistant",)) -> dict:

@@ -117,4 +117,5 @@ def _compressed(pages: pa.Array) -> pa.Array:
 
 def _main_texts(pages: pa.Array, partners: pa.Array) -> pa.Array:
     read = (visible_lines(zlib.decompress(page.as_py()).decode()) for page in pages)
-    return pa.array(("\n".join(main_lines(lines, near.as_py() or [])) for lines, near in zip(read, partners)), pa.string())
+    kept = (main_lines(lines, near.as_py() or []) for lines, near in zip(read, partners))
+    return pa.array(map("\n".join, kept), pa.string())

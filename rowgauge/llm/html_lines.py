@@ -151,5 +151,6 @@ def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
     """Whether attributes hide their element, name it as surroundings, and name it as the article."""
     given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    names = _DESCRIPTION.sub("", " ".join([given[name] for name in ("class", "id", "role", "itemprop") if name in given]))
-    return hidden, bool(_SURROUNDING_NAME.search(names)), given.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
+    names = _DESCRIPTION.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    article = given.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
+    return hidden, bool(_SURROUNDING_NAME.search(names)), article

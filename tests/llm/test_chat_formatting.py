@@ -14,7 +14,8 @@ from tests.llm.corpora import frame, in_order, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
-AWKWARD = st.lists(st.sampled_from([*"01&#;<[\n😀 ", "</s>", "[INST]", "[/ROLE]", "&#60;", "/s>", "INST]"])).map("".join)
+FRAGMENTS = [*"01&#;<[\n😀 ", "</s>", "[INST]", "[/ROLE]", "&#60;", "/s>", "INST]"]
+AWKWARD = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def digest(text):
@@ -23,7 +24,8 @@ def digest(text):
 
 def expected_digests(conv_id, turns):
     learned = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), digest(learned)
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), digest(said), len(learned), digest(learned)
 
 
 def texts_at_spans(result):

@@ -41,7 +41,8 @@ def test_coarse_sketches_still_give_the_exact_set(spark):
     spreads = [*range(390, 411), 20, 2000]
     rows = [(site, "\n".join(f"on {n}" for n in spreads if site < n), str(site)) for site in range(2000)]
     found = boilerplate_lines(documents(spark, rows).repartition(5), min_sites=400, precision=7).collect()
-    assert sorted((row.occurrences, row.exact) for row in found) == [*((n, True) for n in range(400, 411)), (2000, False)]
+    assert {row.occurrences: row.exact for row in found} == dict.fromkeys(range(400, 411), True) | {2000: False}
+    assert len(found) == 12
     assert all(row.sites == row.occurrences for row in found if row.exact)
 
 

@@ -24,7 +24,8 @@ def data_dir(spark, tmp_path_factory):
     texts |= {COPY: prose(1).replace(" ", "  ", 1), LEAK: f"{prose(LEAK)} {TEST_ITEM}", EMPTY: "", NULL: None}
     texts |= {LONG: prose(LONG, 30_000)}
     rows = [(doc_id, text, f"site{doc_id % 6}") for doc_id, text in texts.items()]
-    docs = documents(spark, [*rows, rows[2], (None, prose(400), None)]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, [*rows, rows[2], (None, prose(400), None)])
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     labels = [(n, 1) for n in CLEAN[::2]] + [(None, 1), (3, None), (JUNK[0], 0)]
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     frame(spark, "doc_id long, quality int", labels).write.parquet(str(folder / "labels.parquet"))
