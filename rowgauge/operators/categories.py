@@ -54,9 +54,10 @@ def invalid_examples(counts: DataFrame, rules: RuleSet, count: int = 5) -> DataF
     return firsts.select("field", "rank_no", "value", "first_position")
 
 
-def nonstandard_values(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
-    """The :func:`nonstandard_counts`, ranked by frequency in their field."""
-    return with_descending_rank(nonstandard_counts(df, rules, names), ["field"], "record_count")
+def nonstandard_values(df: DataFrame, rules: RuleSet, names: Sequence[str], *, lazily: bool = False) -> DataFrame:
+    """The :func:`nonstandard_counts`, ranked by frequency in their field. ``lazily`` suits a view."""
+    counts = nonstandard_counts(df, rules, names)
+    return with_descending_rank(counts if lazily else materialize(counts), ["field"], "record_count", lazily=lazily)
 
 
 def nonstandard_counts(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:

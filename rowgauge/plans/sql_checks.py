@@ -35,9 +35,9 @@ class DealChecks:
         """How many rows lack each of seven key fields."""
         return listings.missing_values(self._deals, KEY_FIELDS)
 
-    def nonstandard_values(self, *fields: str) -> DataFrame:
+    def nonstandard_values(self) -> DataFrame:
         """Every value of the category fields that is not exactly a standard one, with its frequency."""
-        return nonstandard_values(self._deals, self._rules, fields or tuple(CHECKED_CATEGORIES))
+        return nonstandard_values(self._deals, self._rules, tuple(CHECKED_CATEGORIES))
 
     def future_dates(self) -> DataFrame:
         """The deals with a date after the audit date."""
@@ -77,7 +77,7 @@ class DealChecks:
     def suite(self) -> dict[tuple[str, str], DataFrame]:
         """All twelve results, by check id and topic."""
         spellings = {
-            (check_id, f"nonstandard_{field}"): self.nonstandard_values(field).orderBy("rank_no", "value")
+            (check_id, f"nonstandard_{field}"): self._spellings(field)
             for field, check_id in CHECKED_CATEGORIES.items()
         }
         return {
@@ -116,7 +116,8 @@ class DealChecks:
 
     @cached_property
     def _keyed(self) -> DataFrame:
-        key = (part.alias(name) for part, name in zip(listings.plain_key(self._deals, self._rules), _GROUP, strict=True))
+        parts = listings.plain_key(self._deals, self._rules)
+        key = (part.alias(name) for part, name in zip(parts, _GROUP, strict=True))
         return self._deals.select(*key, *Fields(self._deals).present(self._rules.position), "deal_id")
 
     @cached_property
@@ -127,6 +128,9 @@ class DealChecks:
     def _duplicates(self) -> DataFrame:
         return group_members(self._keyed, self._repeated, _GROUP)
 
+    def _spellings(self, field: str) -> DataFrame:
+        return nonstandard_values(self._deals, self._rules, [field], lazily=True).orderBy("rank_no", "value")
+
     def _failing(self, check: str, *show: str) -> DataFrame:
         return listings.failing_rows(self._deals, self._rules.checks[check], [*self._identity, *show])
 

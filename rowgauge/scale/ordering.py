@@ -44,17 +44,24 @@ def numbered(few_rows: DataFrame, order: Sequence[str], rank: str = "rank_no") -
     return places.select("col.row.*", (F.col("pos") + 1).alias(rank))
 
 
-def with_descending_rank(df: DataFrame, by: Sequence[str], value: str, rank: str = "rank_no") -> DataFrame:
+def with_descending_rank(
+    df: DataFrame, by: Sequence[str], value: str, rank: str = "rank_no", *, lazily: bool = False
+) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater ``value``.
 
     Only the distinct values are put in order, so this suits values with few of them, such as
-    rounded scores or frequencies (n rows have fewer than sqrt(2n) distinct frequencies).
+    rounded scores or frequencies (n rows have fewer than sqrt(2n) distinct frequencies). ``df`` is read
+    twice, so materialize it. ``lazily``, nothing is computed now and adaptive execution has to split
+    the most common values.
     """
     level = F.struct(*by, value)
     greater = Window.partitionBy(*by).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     place = (F.zeroifnull(F.sum("count").over(greater)) + 1).cast("int")
-    ranks = df.groupBy(*by, value).count().select(level.alias("_level"), place.alias(rank))
-    return df.withColumn("_level", level).join(ranks, "_level", "left").drop("_level")
+    ranks = df.groupBy(*by, value).count().select(level.alias("_level"), place.alias(rank), "count")
+    rows, ranks = df.withColumn("_level", level), ranks.withColumnRenamed("count", "_rows")
+    if lazily:
+        return rows.join(ranks, "_level", "left").drop("_level", "_rows")
+    return attach(rows, materialize(ranks), ["_level"], row_count="_rows").drop("_level", "_rows")
 
 
 def in_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

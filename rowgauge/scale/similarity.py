@@ -283,7 +283,8 @@ def _without_majority_tokens(members: DataFrame) -> DataFrame:
     """The members without the tokens that over half of their block has. All of a block lose the same ones."""
     # Each member also counts once under the null token, which gives its block's size.
     tokens = members.select("block", F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token"))
-    counts = tokens.groupBy("block", "token").count().withColumn("all", F.max("count").over(Window.partitionBy("block")))
+    size = F.max("count").over(Window.partitionBy("block"))
+    counts = tokens.groupBy("block", "token").count().withColumn("all", size)
     majority = counts.where(F.col("count") * 2 > F.col("all")).dropna()
     common = materialize(majority.groupBy("block", "all").agg(F.collect_list("token").alias("common")))
     marked = attach(members, common, ["block"], row_count="all")

@@ -55,10 +55,10 @@ class KeyedLog:
 
     def _sides(self, piece: Piece, wanted: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
         """One piece and the ``count`` wanted keys, ready to be joined."""
-        stored, buckets = self._output.read(self._name, [piece]), piece.layout.get("buckets")
-        if not buckets:
+        stored, buckets = self._output.read(self._name, [piece]), piece.layout.get("buckets", 0)
+        if "hot_keys" in piece.layout:
             return stored, F.broadcast(wanted.where(F.col("_wanted_hash").isin(piece.layout["hot_keys"])))
-        if count > buckets * ROWS_PER_BUCKET:
+        if count >= buckets * ROWS_PER_BUCKET:
             # The batch would swamp so few buckets. Shuffling this piece costs less than the batch itself does.
             return stored, wanted
         (path,) = self._output.paths(self._name, [piece])
@@ -71,9 +71,14 @@ class KeyedLog:
 class KeyedTable(KeyedLog):
     """A :class:`KeyedLog` in which a key's latest row replaces its earlier ones. A batch has one row per key."""
 
+    def __init__(self, output: OutputFolder, name: str, key: Sequence[str], *, bucketed: bool = True) -> None:
+        """A table that is only ever read whole need not be ``bucketed``."""
+        super().__init__(output, name, key)
+        self._store = _store if bucketed else None
+
     def add(self, commit: Commit, rows: DataFrame) -> None:
         marked = rows.withColumns({_HASH: self._hash(), _VERSION: F.lit(self._output.commits())})
-        commit.append(self._name, marked, _store, self._latest)
+        commit.append(self._name, marked, self._store, self._latest)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         return self._latest(super().lookup(wanted)).drop(_VERSION)

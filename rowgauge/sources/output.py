@@ -139,7 +139,8 @@ class OutputFolder:
                 ahead *= 2
             if ahead > 1:
                 unknown = range(self._count + ahead // 2, self._count + ahead - 1)
-                self._count = unknown.start + bisect_left(unknown, True, key=lambda n: not self._markers.has(_marker(n)))
+                present = bisect_left(unknown, True, key=lambda number: not self._markers.has(_marker(number)))
+                self._count = unknown.start + present
                 self._tables = self._committed(self._count - 1)
             return self._tables
 

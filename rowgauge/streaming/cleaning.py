@@ -50,4 +50,4 @@ def _edits_path(output: OutputFolder) -> str:
 
 
 def _survivors(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "survivors", ["_key"])
+    return KeyedTable(output, "survivors", ["_key"], bucketed=False)

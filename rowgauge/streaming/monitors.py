@@ -126,7 +126,7 @@ def score_drops(output: OutputFolder) -> DataFrame:
 
 
 def _alerts(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "alerts", ["update_id"])
+    return KeyedTable(output, "alerts", ["update_id"], bucketed=False)
 
 
 def _among_stored_edits(arrived: DataFrame, stored: KeyedLog) -> DataFrame:

@@ -213,7 +213,8 @@ def test_a_catalog_name_always_shows_the_latest_run(spark, tmp_path, file_format
     schema, name = "id long, note string, amount double, day date", f"latest_{file_format}"
     for number in (1, 2):
         rows = [(number, ' a "b",\nc\\', 45_123_000.5, date(2024, 3, 5)), (9, None, None, None)]
-        OutputFolder(spark, str(tmp_path / "it's out"), "default").publish(name, table(spark, schema, rows), file_format)
+        output = OutputFolder(spark, str(tmp_path / "it's out"), "default")
+        output.publish(name, table(spark, schema, rows), file_format)
         assert sorted(spark.newSession().table(name).collect()) == rows
 
 

@@ -115,7 +115,8 @@ def test_the_counts_of_the_sql_checks_are_those_of_their_views(spark, run):
 
 
 def test_the_history_lists_each_step_of_a_cell(run):
-    rows = run("cell_change_history", {"industry": " hc", "city": "", "stage_date": "TBD"}, {"state": " ", "stage_date": "?"})
+    first, copy = {"industry": " hc", "city": "", "stage_date": "TBD"}, {"state": " ", "stage_date": "?"}
+    rows = run("cell_change_history", first, copy)
     expected = [
         (1, "whitespace_trim", "industry", " hc", "hc", True),
         (1, "standardization", "industry", "hc", "Healthcare", True),
@@ -126,7 +127,7 @@ def test_the_history_lists_each_step_of_a_cell(run):
 
 
 def test_the_review_queue_has_a_row_per_issue_of_a_surviving_deal(run):
-    faults = {"date_sourced": "2027-01-01", "contact_email": "x", "source": "web", "deal_owner": " ", "ebitda_usd": -1.0}
+    faults = {"date_sourced": "2027-1-1", "contact_email": "x", "source": "web", "deal_owner": " ", "ebitda_usd": -1.0}
     rows = run("manual_review_queue", faults, faults, {}, {"company_name": "Small", "revenue_usd": 5.0})
     expected = [
         (1, "FUTURE_DATE", "date_sourced"),
@@ -141,7 +142,7 @@ def test_the_review_queue_has_a_row_per_issue_of_a_surviving_deal(run):
 
 
 def test_alias_usage_counts_matches_changes_and_their_owners(run):
-    rows = run("alias_usage", {}, {"industry": "HEALTHCARE"}, {"industry": " HC"}, {"industry": "hc", "deal_owner": "B"})
+    rows = run("alias_usage", {}, *each("industry", "HEALTHCARE", " HC"), {"industry": "hc", "deal_owner": "B"})
     assert [row[1:2] + row[3:] for row in sorted(rows)] == [
         ("hc", 2, 2, 2, True),
         ("healthcare", 2, 1, 1, True),
@@ -184,7 +185,8 @@ def test_a_file_is_resent_if_it_has_the_lines_of_an_earlier_one(run):
 
 
 def test_ids_are_repeated_or_reissued(run):
-    rows = run("deal_id_collisions", *each("deal_id", "A", " A", "a", " ", None, "B"), {"deal_id": "B", "company_name": "X"})
+    other_deal = {"deal_id": "B", "company_name": "X"}
+    rows = run("deal_id_collisions", *each("deal_id", "A", " A", "a", " ", None, "B"), other_deal)
     assert_same_rows(rows, [("A", 2, 1, "REPEATED", 1, 2), ("B", 2, 2, "REISSUED", 6, 7)])
 
 
@@ -233,8 +235,8 @@ def test_a_focus_area_mismatches_only_a_known_other_industry(run):
 
 
 def test_stage_totals_before_and_after_cleaning(run):
-    others = {"company_name": "B", "deal_stage": "offer ", "deal_size_usd": 5.0}, {"deal_stage": None, "deal_size_usd": nan}
-    rows = run("stage_totals_before_after", {}, {}, *others)
+    misspelt = {"company_name": "B", "deal_stage": "offer ", "deal_size_usd": 5.0}
+    rows = run("stage_totals_before_after", {}, {}, misspelt, {"deal_stage": None, "deal_size_usd": nan})
     assert_same_rows(rows, [("Offer", 2, 2, 40_000_000.0, 20_000_005.0), ("(other)", 2, 0, 5.0, 0.0)])
 
 
@@ -251,7 +253,8 @@ def test_pass_rates_show_what_cleaning_changed(run):
 def test_the_worth_of_a_manual_fix(run):
     rows = run("review_fix_impact", {"industry": "?"}, review_fixes=[(1, 1, "industry", "Education", NEW_YEAR)])
     unchanged = [(metric, 100.0, 100.0, 0.0, True) for metric in ("Completeness", "Accuracy", "Uniqueness")]
-    assert_same_rows(rows, [("Composite", 94.0, 100.0, 6.0, True), ("Consistency", 80.0, 100.0, 20.0, True), *unchanged])
+    raised = [("Composite", 94.0, 100.0, 6.0, True), ("Consistency", 80.0, 100.0, 20.0, True)]
+    assert_same_rows(rows, raised + unchanged)
 
 
 def test_verdicts_conflict_in_either_order_of_a_pair(run):
