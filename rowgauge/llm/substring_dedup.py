@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from rowgauge.llm.batches import flat_bytes, run_starts, slices_by_size
 from rowgauge.llm.documents import KEY, LAST_ID, keyed, text_bytes
 from rowgauge.llm.induced_sorting import permuted_lcp, suffix_array
-from rowgauge.scale.joins import attach
+from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.scratch import spill
 
-_LONGEST_ANCHOR = 32
+_ANCHOR_BYTES = 32
 _LONGEST_PIECE = 1024
 _TALLY_BYTES = 2**24
 _HASHED_AT_ONCE = 2**16
@@ -44,7 +44,7 @@ def remove_repeated_substrings(
     (maximal byte spans, end excluded) and ``kept``. That is binary, because a span may end inside a character.
 
     ``shard_bytes`` is the text per suffix array, which needs about 60 times as much memory. An anchor with more
-    than ``crowd`` pieces is spread over all shards window by window. Neither changes the result.
+    than ``crowd`` pieces is spread over many shards. Neither changes the result.
 
     A null text is empty. A null id comes last, and different texts under one id are ordered by their hash.
     Repeated rows are one document and get the same result. Other columns are ignored; no rows give no rows.
@@ -53,7 +53,7 @@ def remove_repeated_substrings(
         raise ValueError("min_length must be at least 1")
     texts = keyed(docs, text_bytes().alias("bytes"))
     suspects = _pieces_with_repeated_anchors(texts, min_length, crowd)
-    shards = _routed(_with_bytes(suspects, texts, min_length), min_length).repartition("route")
+    shards = _routed(_with_bytes(suspects, texts, min_length), min_length, crowd).repartition("route")
     firsts = shards.sortWithinPartitions("route").mapInArrow(partial(_first_windows, min_length, shard_bytes), _RUN)
 
     runs = suspects.select(*firsts.columns, F.lit(False).alias("first")).union(firsts.select("*", F.lit(True)))
@@ -90,18 +90,30 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     return places.select(*KEY, "start", "anchor", "crowded", cut.alias("bytes"))
 
 
-def _routed(pieces: DataFrame, length: int) -> DataFrame:
-    """Pieces with a ``route`` that equal windows share, and that a bounded number of pieces take."""
+def _routed(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Pieces with a ``route`` that equal windows share, and that at most ``crowd`` pieces take.
 
-    def earliest(copies: DataFrame) -> DataFrame:
-        return copies.groupBy("bytes").agg(F.min(F.struct(*KEY, "start")).alias("place")).select("place.*", "bytes")
+    The pieces of a crowded anchor are cut again by anchors nearly as long as a window, which tells apart the
+    contexts of a common line. What is crowded even then is routed window by window.
+    """
+    place = [*KEY, "start"]
+
+    def earliest(copies: DataFrame, route: Column) -> DataFrame:
+        firsts = copies.groupBy("bytes", route.alias("route")).agg(F.min(F.struct(*place)).alias("place"))
+        return firsts.select("place.*", "bytes", "route")
+
+    whole = pieces.where(~F.col("crowded")).select(*place, "bytes", F.col("anchor").alias("route"))
+    common = earliest(pieces.where("crowded"), F.col("anchor"))
+    finer = earliest(common.mapInArrow(partial(_cut_finer, length), whole.schema), F.col("route"))
+    crowds = finer.groupBy("route").count().where(F.col("count") > crowd).select(F.col("route").alias("taken"))
+    # A null-safe key gives the join shuffles of its own, which adaptive execution can split on skew.
+    in_crowd = F.equal_null("route", "taken")
 
     offsets = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("offset")
     window = F.col("bytes").substr(F.col("offset") + 1, F.lit(length))
-    windows = earliest(pieces.where("crowded")).select("*", offsets)
-    singles = earliest(windows.select(*KEY, (F.col("start") + F.col("offset")).alias("start"), window.alias("bytes")))
-    whole = pieces.where(~F.col("crowded")).select(*singles.columns, F.col("anchor").alias("route"))
-    return whole.union(singles.select("*", F.xxhash64("bytes")))
+    windows = finer.join(crowds, in_crowd, "left_semi").select("*", offsets)
+    singles = windows.withColumns({"start": F.col("start") + F.col("offset"), "bytes": window})
+    return union_all([whole, finer.join(crowds, in_crowd, "left_anti"), earliest(singles, F.xxhash64("bytes"))])
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -115,33 +127,41 @@ def _cut(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in slices_by_size(batches, "bytes", _TALLY_BYTES):
         batch = batch.take(np.union1d(*(run_starts(batch[name].to_numpy()) for name in KEY)))
         data, ends = flat_bytes(batch["bytes"])
-        is_window, borders = _window_starts(ends, length), np.union1d(ends, ends - length + 1)
-        blocks = [
-            _pieces(data[at : at + _HASHED_AT_ONCE + length - 1], borders, length, at)
-            for at in range(0, len(data) - length + 1, _HASHED_AT_ONCE)
-        ]
-        if blocks:
-            pieces = np.hstack(blocks)
-            starts, windows, anchors, occurrences = pieces.compress(is_window[pieces[0]], axis=1)
-            _, carriers, anchor_no = np.unique(anchors, return_index=True, return_inverse=True)
-            tally = np.zeros(len(starts), np.int32)
-            tally[carriers] = np.bincount(anchor_no, occurrences)
-            yield pa.record_batch(_located(batch, ends, starts, windows) | {"anchor": anchors, "tally": tally})
-
-
-def _pieces(data: np.ndarray, borders: np.ndarray, length: int, offset: int) -> np.ndarray:
-    """Start, number of windows and anchor of each piece, and 2 if the anchor recurs within the piece, else 1.
-
-    ``data`` begins at ``offset``, and no piece reaches across one of the ``borders``.
-    """
+        starts, windows, anchors, occurrences = _pieces(data, ends, length, min(_ANCHOR_BYTES, (length + 1) // 2))
+        _, carriers, anchor_no = np.unique(anchors, return_index=True, return_inverse=True)
+        tally = np.zeros(len(starts), np.int32)
+        tally[carriers] = np.bincount(anchor_no, occurrences)
+        yield pa.record_batch(_located(batch, ends, starts, windows) | {"anchor": anchors, "tally": tally})
+
+
+def _cut_finer(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, ends = flat_bytes(batch["bytes"])
+        starts, windows, anchors, _ = _pieces(data, ends, length, length - length // 10)
+        places = _located(batch, ends, starts, windows, batch["start"].to_numpy())
+        cut = [data[start:end].tobytes() for start, end in zip(starts, starts + places.pop("windows") + length - 1)]
+        yield pa.record_batch(places | {"bytes": cut, "route": anchors})
+
+
+def _pieces(data: np.ndarray, ends: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
+    """Start, number of windows and anchor of each piece, and 2 if the anchor recurs within the piece, else 1."""
+    borders = np.union1d(ends, ends - length + 1)
+    blocks = (
+        _pieces_of_block(data[at : at + _HASHED_AT_ONCE + length - 1], at, borders, length, anchor_bytes)
+        for at in range(0, len(data) - length + 1, _HASHED_AT_ONCE)
+    )
+    pieces = np.hstack([np.zeros((4, 0), np.int64), *blocks])
+    return pieces.compress(_window_starts(ends, length)[pieces[0]], axis=1)
+
+
+def _pieces_of_block(data: np.ndarray, offset: int, borders: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
     hashes, width = data + _MIXER, 1
-    while 2 * width <= min(_LONGEST_ANCHOR, length // 2):
-        mixed = hashes[:-width] * _MIXER
-        hashes, width = ((mixed >> np.uint64(29)) ^ mixed) + hashes[width:], 2 * width
+    while step := min(width, anchor_bytes - width):
+        mixed = hashes[:-step] * _MIXER
+        hashes, width = ((mixed >> np.uint64(29)) ^ mixed) + hashes[step:], width + step
     hashes *= _MIXER
     anchors = hashes
-    while width < length:
-        step = min(len(hashes) - len(anchors) + 1, length - width)
+    while step := min(width - anchor_bytes + 1, length - width):
         anchors, width = np.minimum(anchors[:-step], anchors[step:]), width + step
 
     begins = np.append(True, anchors[1:] != anchors[:-1])
