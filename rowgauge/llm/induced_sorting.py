@@ -1,5 +1,5 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009) and their permuted common prefixes
-(Kärkkäinen, Manzini and Puglisi, 2009), for one shard of a few megabytes.
+(Kärkkäinen, Manzini and Puglisi, 2009), for one shard of a megabyte or so.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ import numpy as np
 from rowgauge.llm.batches import run_starts
 
 _PENDING = -1
+_LEAST_BUCKET = 8
 _SHORTEST_LOOK, _LONGEST_LOOK = 2**10, 2**16
 
 
@@ -41,7 +42,7 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int32)
     smaller = _classify(text)
     leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    seeds = leftmost.nonzero()[0]
+    seeds = leftmost.nonzero()[0].astype(np.int32)
     order = _induce(text, smaller, seeds[text[seeds].argsort(kind="stable")])
     ranked = (leftmost.cumsum(dtype=np.int32) - 1).take(order.compress(leftmost.take(order)))
     names = _name_substrings(text, seeds, ranked)
@@ -92,8 +93,16 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 def _sweep(slots: np.ndarray, preceding: np.ndarray, heads: np.ndarray) -> None:
     """Scan the slots once, and append each suffix's predecessor to the bucket ``preceding`` names (0: none).
 
-    All slots up to the first pending one are final, so they are handled together.
+    All slots up to the first pending one are final, so they are handled together. That does not pay deep in the
+    recursion, where buckets are small and pending slots never far.
     """
+    if len(slots) < _LEAST_BUCKET * len(heads):
+        slots, preceding, heads = map(memoryview, (slots, preceding, heads))
+        for suffix in slots:
+            if bucket := preceding[suffix]:
+                slots[free := heads[bucket]] = suffix - 1
+                heads[bucket] = free + 1
+        return
     done, look = 0, _SHORTEST_LOOK
     while done < len(slots):
         block = slots[done : done + look]

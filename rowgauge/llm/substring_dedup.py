@@ -35,7 +35,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_length: int = 100, *, shard_bytes: int = 2**22, crowd: int = 2048
+    docs: DataFrame, min_length: int = 100, *, shard_bytes: int = 2**20, crowd: int = 2048
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts earlier in the corpus.
 
@@ -54,7 +54,8 @@ def remove_repeated_substrings(
     texts = keyed(docs, text_bytes().alias("bytes"))
     suspects = _pieces_with_repeated_anchors(texts, min_length, crowd)
     shards = _routed(_with_bytes(suspects, texts, min_length), min_length, crowd).repartition("route")
-    firsts = shards.sortWithinPartitions("route").mapInArrow(partial(_first_windows, min_length, shard_bytes), _RUN)
+    ordered = shards.sortWithinPartitions("route", *KEY, "start")
+    firsts = ordered.mapInArrow(partial(_first_windows, min_length, shard_bytes), _RUN)
 
     runs = suspects.select(*firsts.columns, F.lit(False).alias("first")).union(firsts.select("*", F.lit(True)))
     listed = runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "first")).alias("runs"))
@@ -178,11 +179,9 @@ def _first_windows(length: int, shard_bytes: int, batches: Iterable[pa.RecordBat
     """The runs of windows that occur nowhere earlier, from one suffix array per shard."""
     for shard in _shards(batches, shard_bytes):
         shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-        # A later copy of a whole piece can hold no first window, so it need not be sorted as well.
-        shard = shard.take(np.sort(np.unique(shard["bytes"].dictionary_encode().indices, return_index=True)[1]))
         data, ends = flat_bytes(shard["bytes"])
         order = suffix_array(data)
-        window_no = (permuted_lcp(data, order) < length).take(order).cumsum()
+        window_no = (permuted_lcp(data, order) < length).take(order).cumsum(dtype=np.int32)
         whole = _window_starts(ends, length).take(order)
         firsts = np.sort(np.minimum.reduceat(order[whole], run_starts(window_no[whole])))
         # A run ends at a gap, and at the end of its piece.
@@ -192,9 +191,11 @@ def _first_windows(length: int, shard_bytes: int, batches: Iterable[pa.RecordBat
 
 
 def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Pieces sorted by route, regrouped into about ``size`` bytes without parting a route."""
+    """Pieces sorted by route and place, regrouped into about ``size`` bytes without parting a route."""
     held, held_bytes = [], 0
-    for batch in slices_by_size(batches, "bytes", max(size // 8, 1)):
+    for batch in slices_by_size(batches, "bytes", max(size // 2, 1)):
+        # A later copy of a whole piece can hold no first window, so it need not be sorted as well.
+        batch = batch.take(np.unique(batch["bytes"].dictionary_encode().indices, return_index=True)[1])
         routes = batch["route"].to_numpy()
         if held_bytes >= size and (cut := routes.searchsorted(held[-1]["route"][-1].as_py(), "right")) < len(batch):
             yield pa.concat_batches([*held, batch[:cut]])
