@@ -23,6 +23,7 @@ from rowgauge.llm.documents import KEY, LAST_ID, keyed, text_bytes
 from rowgauge.llm.induced_sorting import permuted_lcp, suffix_array
 from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.scratch import spill
+from rowgauge.session import lent_settings
 
 _ANCHOR_BYTES = 32
 _LONGEST_PIECE = 1024
@@ -52,15 +53,17 @@ def remove_repeated_substrings(
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     texts = keyed(docs, text_bytes().alias("bytes"))
+    if texts.groupBy("key_id").count().where(F.col("count") > 1).isEmpty():
+        # The ids alone tell the texts apart. Unlike a hash, a second copy of the id compresses to nothing.
+        texts = texts.withColumn("key_text", F.col("key_id"))
     suspects = _pieces_with_repeated_anchors(texts, min_length, crowd)
     shards = _routed(_with_bytes(suspects, texts, min_length), min_length, crowd).repartition("route")
     ordered = shards.sortWithinPartitions("route", *KEY, "start")
-    firsts = ordered.mapInArrow(partial(_first_windows, min_length, shard_bytes), _RUN)
+    runs = ordered.mapInArrow(partial(_first_windows, min_length, shard_bytes), _RUN)
 
-    runs = suspects.select(*firsts.columns, F.lit(False).alias("first")).union(firsts.select("*", F.lit(True)))
-    listed = runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "first")).alias("runs"))
-    covered = F.arrow_udf(lambda lists: _covered_spans(lists, min_length), _SPANS)
-    spans = listed.select(*KEY, covered("runs").alias("spans"))
+    firsts = runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
+    covered = F.arrow_udf(lambda pieces, spared: _covered_spans(pieces, spared, min_length), _SPANS)
+    spans = suspects.join(firsts, KEY, "left").select(*KEY, covered("pieces", "firsts").alias("spans"))
     removed = F.coalesce("spans", F.array().cast(_SPANS))
     return texts.join(spans, KEY, "left").select(
         F.nullif("key_id", F.lit(LAST_ID)).alias("doc_id"),
@@ -71,23 +74,25 @@ def remove_repeated_substrings(
 
 
 def _pieces_with_repeated_anchors(texts: DataFrame, length: int, crowd: int) -> DataFrame:
-    """The places of the pieces that may repeat, and whether their anchor is ``crowded``. No text is shuffled."""
+    """Per document, the places of the ``pieces`` that may repeat, and which are crowded. No text is shuffled."""
     # Sorted rows fall into the same slices when a task is retried.
     pieces = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_cut, length), f"{_RUN}, anchor long, tally int")
     # One piece per slice carries its anchor's tally. The others are known to repeat and may go to any task.
     known = F.col("tally") == 0
     meeting = Window.partitionBy("anchor", F.when(known, F.hash(*KEY, "start")))
     counted = pieces.withColumn("pieces", F.sum("tally").over(meeting))
-    suspects = spill(counted.where(known | (F.col("pieces") > 1)).drop("tally"))
+    # Spark would otherwise keep this large shuffle on the executors' disks beside those that follow.
+    with lent_settings(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        suspects = spill(counted.where(known | (F.col("pieces") > 1)).drop("tally"))
     crowds = spill(suspects.where(F.col("pieces") > crowd).select("anchor", "pieces").distinct())
     marked = attach(suspects.drop("pieces"), crowds, ["anchor"], row_count="pieces")
-    return marked.withColumn("crowded", F.isnotnull("pieces"))
+    piece = F.struct("start", "windows", "anchor", F.isnotnull("pieces").alias("crowded"))
+    return marked.groupBy(*KEY).agg(F.collect_set(piece).alias("pieces"))
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    wanted = pieces.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("wanted"))
+def _with_bytes(suspects: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     cut = F.col("bytes").substr(F.col("start") + 1, F.col("windows") + (length - 1))
-    places = texts.join(wanted, KEY).select(*KEY, "bytes", F.inline("wanted"))
+    places = texts.join(suspects, KEY).select(*KEY, "bytes", F.inline("pieces"))
     return places.select(*KEY, "start", "anchor", "crowded", cut.alias("bytes"))
 
 
@@ -223,18 +228,21 @@ def _located(
     return keys | {"start": start.astype(np.int32), "windows": windows.astype(np.int32)}
 
 
-def _covered_spans(lists: pa.ListArray, length: int) -> pa.ListArray:
-    """Per document, the maximal spans covered by windows that lie in a suspect run but in no ``first`` run."""
-    runs = lists.flatten()
-    # The high half of a position is its document, so one sweep serves them all.
-    starts = (pc.list_parent_indices(lists).to_numpy() << 32) + runs.field("start").to_numpy()
-    weights = np.where(np.asarray(runs.field("first")), -(2**32), 1)
-    edges, edge_no = np.unique(np.append(starts, starts + runs.field("windows").to_numpy()), return_inverse=True)
+def _covered_spans(pieces: pa.ListArray, firsts: pa.ListArray, length: int) -> pa.ListArray:
+    """Per document, the maximal spans covered by windows that lie in its ``pieces`` but not in its ``firsts``."""
+    edges, weights = [], []
+    for lists, weight in ((pieces, 1), (firsts, -(2**32))):
+        runs = lists.flatten()
+        # The high half of a position is its document, so one sweep serves them all.
+        starts = (pc.list_parent_indices(lists).to_numpy() << 32) + runs.field("start").to_numpy()
+        edges += starts, starts + runs.field("windows").to_numpy()
+        weights.append(np.repeat([weight, -weight], len(starts)))
+    edges, edge_no = np.unique(np.concatenate(edges), return_inverse=True)
     change = np.zeros(len(edges), np.int64)
-    np.add.at(change, edge_no, np.append(weights, -weights))
+    np.add.at(change, edge_no, np.concatenate(weights))
     repeated = (change.cumsum() > 0).nonzero()[0]
     starts, ends = edges[repeated], edges[repeated + 1] + (length - 1)
     opens = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-    return pa.ListArray.from_arrays((starts >> 32).searchsorted(np.arange(len(lists) + 1)), spans)
+    return pa.ListArray.from_arrays((starts >> 32).searchsorted(np.arange(len(pieces) + 1)), spans)
