@@ -26,10 +26,11 @@ from rowgauge.llm.sampling import bounded_sample
 from rowgauge.scale.ordering import first_per_group
 from rowgauge.scale.scratch import spill
 
-PAGE_SIZE = 512
+PAGE_SIZE = 2**14
 
 _SAMPLED_PER_LIST = 32
-_DISTANCES_AT_ONCE = 2**16
+_DISTANCES_AT_ONCE = 2**21
+_MEASURED_AT_ONCE = 2**13
 _HITS_AT_ONCE = 2**20
 _HITS = "query_id long, vec_id long, score double"
 
@@ -139,7 +140,8 @@ def build_index(
 
     There is a centroid per ``list_size`` vectors. They are fitted on 32 vectors each and ``sample_size`` in
     all; beyond that the lists grow. A vector is posted to up to ``replicas`` lists whose centroids are within
-    ``boundary_ratio`` times the distance of its nearest. A task holds one page of about ``page_size`` at a time.
+    ``boundary_ratio`` times the distance of its nearest. A task holds one page at a time: about twice the mean
+    list, and no more than about ``page_size`` vectors.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("width")).count()
@@ -166,7 +168,8 @@ def _assembled(postings: DataFrame, centroids: np.ndarray, page_size: int) -> Ve
     posted, own = np.zeros((2, len(centroids)), np.int64)
     for number, *counts in postings.groupBy("list_no").agg(F.count("*"), F.count_if(F.col("replica") == 0)).collect():
         posted[number], own[number] = counts
-    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // page_size))
+    per_page = min(2 * int(posted.mean()) + 1, page_size)
+    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // per_page))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -188,16 +191,18 @@ def _vectors(rows: pa.RecordBatch, width: int) -> Vectors:
 def _nearest(queries: Vectors, candidates: Vectors, k: int) -> Iterator[Hits]:
     """The exact ``k`` nearest candidates of each query. A matrix product only draws up the shortlist."""
     ids, vectors = candidates
+    # The query's own row and repeats of an id take up places without counting.
+    last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
     step = max(_DISTANCES_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries[0]), step):
         query_ids, block = (part[start : start + step] for part in queries)
         squares = squared_distances(block, vectors)
         rounding = 1e-9 * squares.max(axis=1, keepdims=True)
-        # The query's own row and repeats of an id take up places without counting.
-        last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
         close = squares <= np.partition(squares, last, axis=1)[:, last, None] + rounding
-        row, column = (close & (query_ids[:, None] != ids)).nonzero()
-        yield query_ids[row], ids[column], np.sqrt(((block[row] - vectors[column]) ** 2).sum(axis=1))
+        shortlist = np.argwhere(close & (query_ids[:, None] != ids))
+        for at in range(0, len(shortlist), _MEASURED_AT_ONCE):
+            row, column = shortlist[at : at + _MEASURED_AT_ONCE].T
+            yield query_ids[row], ids[column], np.sqrt(((block[row] - vectors[column]) ** 2).sum(axis=1))
 
 
 def _best_of_task(hits: Iterable[Hits], k: int) -> Iterator[pa.RecordBatch]:
