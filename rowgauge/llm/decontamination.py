@@ -31,7 +31,6 @@ _WORD = re.compile(r"\w+")
 _SMALLEST_WINDOW = 8
 _AGREEING_HASHES = 6
 _TEXT_AT_ONCE = 2**19
-_FILTER_MASK = 2**22 - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES = "key_id long, key_text long, doc_id long, item_id long, containment double"
 
@@ -50,7 +49,7 @@ class Containment:
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-6
-    block_bytes: int = 2**25
+    block_bytes: int = 2**24
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -120,15 +119,18 @@ class _Partition:
     def __init__(self, items: np.ndarray, signatures: np.ndarray) -> None:
         order = signatures.argsort(axis=1)
         self.functions = len(signatures)
-        self._minima, self._items = np.take_along_axis(signatures, order, axis=1), items[order]
-        self._present = np.zeros(_FILTER_MASK + 1, bool)
-        self._present[signatures & _FILTER_MASK] = True
+        self._minima, self._items = np.take_along_axis(signatures, order, axis=1), items.astype(np.int32)[order]
+        # A sparse bitmap of all minima spares nearly every window the search.
+        self._mask = 2 ** min(signatures.size.bit_length() + 7, 24) - 1
+        self._present = np.zeros(self._mask + 1, np.uint8)
+        np.bitwise_or.at(self._present, signatures >> 3 & self._mask, 1 << (signatures & 7).astype(np.uint8))
 
     def candidates(self, signatures: np.ndarray, text_of_window: np.ndarray) -> np.ndarray:
         """Rows of a text and an item on which enough hash functions agree, in any of the text's windows."""
         votes = []
         for minima, items, values in zip(self._minima, self._items, signatures):
-            windows = self._present.take(values & _FILTER_MASK).nonzero()[0]
+            marks = self._present.take(values >> 3 & self._mask) >> (values.astype(np.uint8) & 7) & 1
+            windows = marks.view(bool).nonzero()[0]
             texts, found = np.divmod(np.unique(text_of_window[windows] << 32 | values[windows]), 2**32)
             first, end = (minima.searchsorted(found.astype(np.uint32), side) for side in ("left", "right"))
             votes.append(texts.repeat(end - first) << 32 | items[ranges(first, end - first)])
