@@ -97,7 +97,7 @@ class VectorIndex:
         ordered = met.sortWithinPartitions("page", "visiting")
         return _ranked(ordered.mapInArrow(lambda batches: _best_of_task(search_pages(batches), k), _HITS), k)
 
-    def calibrate(self, queries: DataFrame, k: int = 10, recall: float = 0.98, sample_size: int = 200) -> float:
+    def calibrate(self, queries: DataFrame, k: int = 10, recall: float = 0.99, sample_size: int = 200) -> float:
         """The least ratio at which ``sample_size`` of the queries reach ``recall`` against brute force."""
         (ids, vectors), truth = self._exact_sample(queries, k, sample_size)
         posted = self.postings.join(F.broadcast(truth), "vec_id")
