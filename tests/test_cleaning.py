@@ -153,7 +153,7 @@ def test_a_dominant_key_is_listed_whole_without_broadcasts(spark, rules, as_if_l
     assert flags == [(row_id, 1 if row_id <= 900 else row_id, 1 < row_id <= 900) for row_id in range(1, 1_001)]
     checks = DealChecks(rows, rules)
     assert checks.duplicate_groups().collect() == [("acme", "2024-03-01", 900, ",".join(sorted(ids)))]
-    pages = values_of(checks.duplicate_groups(page_size=400), "page_no", "deal_ids")
+    pages = values_of(checks.duplicate_group_pages(page_size=400), "page_no", "deal_ids")
     assert pages == [(page + 1, ",".join(sorted(ids)[page * 400 :][:400])) for page in range(3)]
 
 
