@@ -31,6 +31,7 @@ PARQUET, CSV, JSON = "parquet", "csv", "json"
 
 # This many pieces of similar size are merged into one, so a row is rewritten once per eightfold growth of its table.
 MERGED_TOGETHER = 8
+_MERGED_FILE_BYTES = 2**26
 
 _WRITERS = {PARQUET: lambda df, path: df.write.parquet(path), CSV: write_csv, JSON: write_json}
 
@@ -182,7 +183,9 @@ class Commit:
         If earlier pieces of similar size have piled up, they are merged alongside, through ``condense``.
         """
         if piled := _piled_up(self._output.pieces(table) if self._output.has(table) else []):
-            self._start(table, condense(self._output.read(table, piled)), PARQUET, store, instead_of=piled)
+            files = sum(piece.size for piece in piled) // _MERGED_FILE_BYTES + 1
+            merged = condense(self._output.read(table, piled)).coalesce(files)
+            self._start(table, merged, PARQUET, store, instead_of=piled)
         return self._start(table, df, PARQUET, store, instead_of=[])
 
     def _start(
