@@ -33,7 +33,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The first document to have such a line keeps it, so that an article copied to many sites is not lost
     altogether. A document goes only if this stage took all its words.
     """
-    cleaned = remove_boilerplate_lines(packed(docs, "doc_id", "source", "text"), min_sites=5, keep_first=True)
+    rows = packed(docs, "doc_id", "source", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = remove_boilerplate_lines(rows, min_sites=5, keep_first=True)
     text, untouched = F.col("text"), F.col("n_removed") == 0
     length = F.when(untouched, F.col("row.n_chars")).otherwise(F.length(text))
     sized = {"n_chars": length} if "n_chars" in docs.columns else {}
