@@ -89,7 +89,8 @@ def fit_quality_model(
         return QualityModel(*typical_style([profile_of(b"")]), np.zeros(FEATURES), 1.0)
     if prior is None:
         ranking = _cross_fitted_ranking(good, mixed)
-        prior = best_bin_prior(_binned(ranking(good)), _binned_corpus(unlabelled, _score_column(ranking)))
+        trusted_bins = sum(_binned(ranking(some)) for some in batched(good, _BATCH))
+        prior = best_bin_prior(trusted_bins, _binned_corpus(unlabelled, _score_column(ranking)))
     return minimise_risk(good, mixed, prior)
 
 

@@ -101,14 +101,15 @@ class Features:
         ramps = [np.clip(side * distance / knot - 1, 0, 1) for side in (-1, 1) for knot in _KNOTS]
         dense = np.column_stack([np.ones(len(words)), *ramps])
         rows, columns = dense.nonzero()
-        self._rows = np.append(np.arange(len(words)).repeat([len(each) for each in buckets]), rows)
-        self._columns = np.concatenate([*buckets, WORD_BUCKETS + columns])
+        word_rows = np.arange(len(words)).repeat([len(each) for each in buckets])
+        self._rows = np.append(word_rows, rows).astype(np.min_scalar_type(len(words)))
+        self._columns = np.concatenate([*buckets, WORD_BUCKETS + columns], dtype=np.int16)
         self._values = np.concatenate([*amounts, dense[rows, columns]], dtype=np.float32)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector of weights."""
-        return np.bincount(self._rows, self._values * weights[self._columns])
+        return np.bincount(self._rows, self._values * weights.take(self._columns))
 
     def mean(self, factors: np.ndarray) -> np.ndarray:
         """The mean of the rows, each multiplied by its factor."""
-        return np.bincount(self._columns, self._values * factors[self._rows], FEATURES) / len(factors)
+        return np.bincount(self._columns, self._values * factors.take(self._rows), FEATURES) / len(factors)
