@@ -26,13 +26,17 @@ def is_whole_number(text: Column) -> Column:
 
 
 def plain_notation(number: Column) -> Column:
-    """A double as text that reads back exactly, without an exponent from 0.001 up to 1e25."""
+    """A double as text that reads back exactly, without an exponent from 0.0001 up to 1e25."""
     size, text = F.abs(number), number.cast("string")
-    expanded = F.regexp_replace(text.cast("decimal(38, 12)").cast("string"), r"(?<=[0-9])0+\z", "")
+
+    def expanded(decimals: int) -> Column:
+        return F.regexp_replace(text.cast(f"decimal(38, {decimals})").cast("string"), r"(?<=[0-9])0+\z", "")
+
     return (
-        F.when((size < 1e7) | (size > 1e25), text)
-        .when((size < 1e15) & (number == F.rint(number)), F.concat(number.cast("long").cast("string"), F.lit(".0")))
-        .otherwise(expanded)
+        F.when((size >= 1e-4) & (size < 1e-3), expanded(22))
+        .when((size < 1e7) | (size > 1e25), text)
+        .when((size < 1e16) & (number == F.rint(number)), F.concat(number.cast("long").cast("string"), F.lit(".0")))
+        .otherwise(expanded(12))
     )
 
 
