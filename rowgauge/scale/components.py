@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import as_rows
+from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize, spill
 
 # A checkpoint inherits its plan's size estimate, which every join multiplies until planning itself
 # is slow. A written table resets the estimate.
-_STEPS_PER_SPILL = 4
+_STEPS_PER_SPILL = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,35 +20,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is one of the component's nodes. Nodes linked only to themselves are left out.
     Each step merges every node into the neighbour with the lowest hash, so the graph shrinks by a
     constant factor and a chain of n nodes takes about log n steps. Neighbours are only ever
-    aggregated, never listed, and the joins are plain ones that adaptive execution splits on skew.
+    aggregated, never listed, and the links of a hub are spread over tasks in every join.
     """
     links = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     labels = links.toDF("node", "component").limit(0)
     merges: list[DataFrame] = []
     while not links.isEmpty():
         merges.append(materialize(_merge_into_neighbours(links, seed=len(merges))))
-        cut = materialize if len(merges) % _STEPS_PER_SPILL else spill
-        links = cut(_contract(links, merges[-1]))
+        links = _stored(_contract(links, merges[-1]), len(merges))
     for undone, merge in enumerate(reversed(merges), start=1):
-        joined = merge.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = joined.select("node", F.coalesce("component", "into").alias("component"))
-        if undone % _STEPS_PER_SPILL == 0:
-            labels = spill(labels)
-    return labels
+        labels = _stored(_relabelled(merge, labels), undone) if undone > 1 else merge.select("node", "into")
+    return labels.toDF("node", "component")
+
+
+def _stored(df: DataFrame, step: int) -> DataFrame:
+    return materialize(df) if step % _STEPS_PER_SPILL else spill(df)
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     a, b, salt = F.col("a"), F.col("b"), F.lit(seed)
     lower = F.when(F.xxhash64(salt, a) <= F.xxhash64(salt, b), a).otherwise(b)
     ends = links.select(as_rows([(a, lower), (b, lower)], "node", "into"))
-    return ends.groupBy("node").agg(F.min_by("into", F.xxhash64(salt, "into")).alias("into"))
+    lowest = F.min_by("into", F.xxhash64(salt, "into"))
+    return ends.groupBy("node").agg(lowest.alias("into"), F.count("*").alias("degree"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = attach(links, merge.toDF(end, f"into_{end}", "degree"), [end], "inner", row_count="degree")
+        links = links.drop("degree")
     return (
-        links.join(merge.toDF("a", "into_a"), "a")
-        .join(merge.toDF("b", "into_b"), "b")
-        .where(F.col("into_a") != F.col("into_b"))
+        links.where(F.col("into_a") != F.col("into_b"))
         .select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b"))
         .distinct()
     )
+
+
+def _relabelled(merge: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes of one step, each with the label that later steps gave the node it was merged into."""
+    joined = attach(merge, labels.toDF("into", "component"), ["into"])
+    return joined.select("node", F.coalesce("component", "into").alias("component"))
