@@ -7,6 +7,7 @@ without any table of values and without a shuffle. Whoever has the key can resto
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -19,15 +20,41 @@ from pyspark.sql import functions as F
 from rowgauge.llm.documents import packed, unpacked
 from rowgauge.llm.feistel import Feistel
 
-_ALPHABETS = {
-    symbol: alphabet
-    for alphabet in (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
-    for symbol in alphabet
-}
+# A symbol is replaced within its kind: digits, plain, western and eastern Latin, Greek and Cyrillic letters.
+_SYMBOL_KINDS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïñòóôõöøùúûüý",
+    "āăąćčďđēėęěğģīįķĺļľłńņňőœŕřśşšţťūůűųźżžșț",
+    "άέήίαβγδεζηθικλμνξοπρστυφχψωόύώ",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюяёђєіїјљњћўџґ",
+)
+_ALPHABETS = {symbol: alphabet for alphabet in _SYMBOL_KINDS for symbol in alphabet}
 _HEX_ALPHABETS = _ALPHABETS | {symbol: part for part in ("abcdef", string.ascii_lowercase[6:]) for symbol in part}
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that social security numbers are issued from.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+# The countries whose IBANs have each length, after ISO 13616. It tells an IBAN from a word or number behind it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(_MONTHS, start=1)}
@@ -43,7 +70,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are those of :data:`FORMATS`. Look-alikes that fail their validation, such as 31 February or a
     card with a wrong check digit, stay. Lengths, separators and case never change, so the spans (in code points,
     end excluded) hold for both texts. A value stays linked across its spellings: with or without spaces, in
-    any case, and for dates wherever the new day fits both layouts. Letters outside Latin-1 are not replaced.
+    any case, and for dates wherever the new day fits both layouts. Only digits and the common Latin, Greek and
+    Cyrillic letters are replaced.
 
     A null text stays null and has no finds. Rows are handled one by one, so ids, repeats and the other columns
     pass through, except that ``pii`` replaces a column of that name. No rows give no rows.
@@ -105,11 +133,11 @@ def _luhn_remainder(digits: str) -> int:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """Keeps the first digit, which names the network, and renews the check digit."""
+    """Keeps the first two digits, which name the network, and renews the check digit."""
     digits = _symbols(value)
     if _luhn_remainder(digits):
         return None
-    body = digits[0] + _permuted(digits[1:-1], cipher, f"card {digits[0]}")
+    body = digits[:2] + _permuted(digits[2:-1], cipher, f"card {digits[:2]}")
     return _refilled(value, f"{body}{-_luhn_remainder(body + '0') % 10}")
 
 
@@ -141,6 +169,15 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, choices, "ip")))
 
 
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """Zeros that are left out stay out, so a shortened address is not linked to its full spelling."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return _refilled(value, _permuted(_symbols(value), cipher, "ipv6", _HEX_ALPHABETS))
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     """Another day from 1900 to 2099. If that does not fit the layout, as the 12th does not fit "5 May", the next."""
     fields, parts = _date_fields(value), _DATE_PART.findall(value)
@@ -198,15 +235,31 @@ def _secret(value: str, cipher: Feistel) -> str:
 _SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])|AKIA|gh[pousr]_)"""
 _ALONE = r"(?<![^\W_])(?<![0-9]\.)(?:{})(?:(?![^\W_]|\.[0-9])|(?=T[0-9][0-9]:))"
 _MONTH = f"(?:{'|'.join([*_MONTHS, *_MONTH_NUMBERS])})"
-_DATE_LAYOUTS = ("{y}-{n}-{n}", "{y}/{n}/{n}", "{n}/{n}/{y}", r"{n}\.{n}\.{y}", "{n} {month} {y}", "{month} {n}, {y}")
+_DATE_LAYOUTS = (
+    *("{y}-{n}-{n}", "{y}/{n}/{n}", "{n}/{n}/{y}", "{n}-{n}-{y}", r"{n}\.{n}\.{y}"),
+    *("{n} {month} {y}", "{n}-{month}-{y}", "{month} {n},? {y}"),
+)
+_IBAN_LAYOUTS = (
+    *(rf"(?:{'|'.join(codes.split())})(?:[ \xa0]?[A-Z0-9]){{{size - 2}}}" for size, codes in _IBAN_COUNTRIES.items()),
+    r"[A-Z0-9]{15,34}",
+    r"[A-Z0-9]{4}(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?",
+)
+_CARD_LAYOUTS = (
+    r"[0-9]{13,19}",
+    # No network's numbers start below 2200, so of five groups such a first one is a year or the like.
+    r"(?!(?:[01][0-9]|2[01])[0-9]{2}(?:[ \xa0-][0-9]{4}){4}(?![0-9]))[0-9]{4}(?:[ \xa0-][0-9]{4}){3}",
+    r"[0-9]{4}[ \xa0-][0-9]{6}[ \xa0-][0-9]{4,5}",
+)
+_IPV6 = "H{4}(?:(?::H{1,4}){7}|(?::H{1,4}){1,5}:(?::H{1,4}){1,5})".replace("H", "[0-9A-Fa-f]")
 
 # Each kind of personal data: the pattern of its look-alikes, and the function that validates and permutes one.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w.%+-]{1,128}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "secret": (rf"(?<![^\W_]){_SECRET_LABEL}[A-Za-z0-9_+/-]{{8,512}}", _secret),
-    "iban": (_ALONE.format(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)"), _iban),
-    "card": (_ALONE.format(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"), _card),
+    "iban": ("(?=[A-Z]{2}[0-9]{2})" + _ALONE.format("|".join(_IBAN_LAYOUTS)), _iban),
+    "card": (_ALONE.format("|".join(_CARD_LAYOUTS)), _card),
     "ip": (_ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
+    "ipv6": (_ALONE.format(_IPV6), _ipv6_address),
     "ssn": (_ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
     "date": (_ALONE.format("|".join(_DATE_LAYOUTS).format(y="[0-9]{4}", n="[0-9]{1,2}", month=_MONTH)), _date),
     "phone": (
