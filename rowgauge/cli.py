@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowgauge.functions.fields import MissingColumnsError
 from rowgauge.plans import audit
+from rowgauge.plans.aliases import run_alias_adoption
 from rowgauge.plans.appending import GrowingTable
 from rowgauge.plans.change_feed import MergedTable
 from rowgauge.plans.corrections import run_corrections
+from rowgauge.plans.loading import run_csv_load
 from rowgauge.plans.sql_checks import IDS_PER_PAGE, publish_checks
 from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS
 from rowgauge.queries.catalog import named_queries
@@ -23,7 +25,7 @@ from rowgauge.rules import RuleSet
 from rowgauge.session import get_session
 from rowgauge.sources.csv_files import MalformedCsvError
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.inputs import open_export_lines, open_input
+from rowgauge.sources.inputs import open_exports, open_input
 from rowgauge.sources.output import OutputFolder
 from rowgauge.streaming import cleaning, monitors, scorecard
 
@@ -40,6 +42,7 @@ _STREAMS = {
 _ARGUMENTS = {
     "input": {"help": "a catalog table, or a Parquet or headed CSV file or folder"},
     "exports": {"help": "a folder of CSV files, or a table of their records: file_id, line_no, record_text"},
+    "files": {"help": "a headed CSV file, or a folder of them"},
     "updates": {"help": "a table of change-feed rows"},
     "fixes": {"help": "a table of corrections: fix_id, row_id, field_name, new_value, fixed_at"},
     "output": {"help": "the folder in which results are published"},
@@ -59,7 +62,7 @@ _ARGUMENTS = {
     "--page-size": {"type": int, "default": IDS_PER_PAGE, "help": "the ids per row in the paged view of duplicates"},
     "--sql": {"help": "a query on the published views, such as 'SELECT * FROM check_3a_future_dates'"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
-    "--database": {"help": "an existing catalog database in which to keep a view of each published table"},
+    "--database": {"help": "a catalog database in which to keep a view of each published table"},
     "--rows": {"type": int, "default": 20, "help": "the number of result rows to print"},
 }
 _RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases")
@@ -98,7 +101,7 @@ class Run:
     @cached_property
     def exports(self) -> Exports:
         """The exports of deals."""
-        return Exports(open_export_lines(self.spark, self.options.exports), DEAL_SCHEMA)
+        return open_exports(self.spark, self.options.exports, DEAL_SCHEMA)
 
     @cached_property
     def output(self) -> OutputFolder:
@@ -135,6 +138,28 @@ def _compare(run: Run) -> DataFrame:
     return audit.run_comparison(run.output)
 
 
+def _publish(run: Run) -> DataFrame:
+    """Profile a table, clean it and profile it again, and publish all results together."""
+    return audit.run_table_audit(run.input, run.rules, run.output)
+
+
+def _refresh(run: Run) -> DataFrame:
+    """Apply a change feed to the deal table, and audit the current deals."""
+    feed = run.table(run.options.updates, "deal_updates")
+    return audit.run_current_audit(run.input, feed, "deal_id", run.rules, run.output, run.options.batches)
+
+
+def _adopt_aliases(run: Run) -> DataFrame:
+    """Adopt the suggested aliases, and bring the cleaned table and its report up to date."""
+    run_alias_adoption(run.input, run.rules, run.output)
+    return run.output.read("alias_impact")
+
+
+def _load(run: Run) -> DataFrame:
+    """Load CSV files into a numbered table, noting each record's file and lines."""
+    return run_csv_load(run.options.files, DEAL_SCHEMA, run.output).groupBy("status").count()
+
+
 def _checks(run: Run) -> DataFrame:
     """Run the twelve SQL checks."""
     run.input.createOrReplaceTempView("checked_deals")
@@ -207,6 +232,10 @@ _COMMANDS: dict[str, tuple[Callable[[Run], DataFrame | None], Sequence[str]]] =
     "profile": (_profile, ["input", "output", *_RULE_OPTIONS]),
     "remediate": (_remediate, ["input", "output", "--reprofile", *_RULE_OPTIONS]),
     "compare": (_compare, ["output"]),
+    "publish": (_publish, ["input", "output", *_RULE_OPTIONS]),
+    "refresh": (_refresh, ["input", "updates", "output", "--batches", *_RULE_OPTIONS]),
+    "adopt-aliases": (_adopt_aliases, ["input", "output", *_RULE_OPTIONS]),
+    "load": (_load, ["files", "output"]),
     "checks": (_checks, ["input", "--sql", "--page-size", *_RULE_OPTIONS]),
     "ingest": (_ingest, ["exports", "output"]),
     "audit": (_audit, ["exports", "output", *_RULE_OPTIONS]),

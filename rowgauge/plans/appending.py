@@ -43,9 +43,9 @@ class GrowingTable:
 
     def insert(self, exports: Exports, batches: int = 1) -> None:
         """Clean the files that are not done yet, by rising ``file_id``, and add the rows with a new key."""
-        pending = exports.headers.select("file_id")
+        pending = exports.files
         if self._output.has(DONE_FILES):
-            pending = pending.join(self._output.read(DONE_FILES), "file_id", "left_anti")
+            pending = pending.join(self._output.read(DONE_FILES), pending.columns, "left_anti")
         rules = replace(self._rules, position=POSITION)
         arrivals = clean_rows(exports.loaded(), rules)
         for first, last in batch_ranges(pending, "file_id", batches):

@@ -89,21 +89,7 @@ MANUAL_REVIEW_QUEUE = f"WITH cleaned AS {sql.CLEANED_DEALS} " + sql.stacked(
     for issue, name, fault in _ISSUES
 )
 
-SUGGEST_CATEGORY_ALIASES = f"""
-    WITH tidied AS {sql.tidied("crm_deals")}, unresolved AS (
-        SELECT field, {sql.key_of("typed.value")} AS spelling, count(*) AS records
-        FROM {sql.cells("crm_deals", sql.CATEGORIES)} AS typed
-        JOIN {sql.cells("tidied", sql.CATEGORIES)} AS standard USING (row_id, field)
-        ANTI JOIN allowed_values ON field_name = field AND allowed_value = standard.value
-        WHERE standard.value IS NOT NULL GROUP BY ALL
-    ), known (field, form, meaning) AS (
-        SELECT field_name, lower(allowed_value), allowed_value FROM allowed_values
-        UNION ALL SELECT field_name, dirty, clean FROM value_aliases
-    ), compared AS (
-        SELECT *, {sql.edit_distance("spelling", "form")} AS distance FROM unresolved LEFT JOIN known USING (field))
-    SELECT field, spelling, records, distance,
-        CASE WHEN distance <= 2 AND distance < length(spelling) / 2 THEN meaning END AS suggestion
-    FROM compared QUALIFY row_number() OVER (PARTITION BY field, spelling ORDER BY distance, meaning) = 1"""
+SUGGEST_CATEGORY_ALIASES = sql.ALIAS_SUGGESTIONS
 
 _OTHER_DATE_FORMS = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{8}|[0-9]{4}-[0-9-]+[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?"
 

@@ -47,6 +47,6 @@ def read_rules(spark: SparkSession, data_dir: str, *lookups: str) -> RuleSet:
     return deal_rules(AUDIT_DATE, **{name: read_table(spark, data_dir, name) for name in lookups})
 
 
-def fresh_output(spark: SparkSession, purpose: str) -> OutputFolder:
+def fresh_output(spark: SparkSession, purpose: str, database: str | None = None) -> OutputFolder:
     """A new output folder on the cluster's shared storage."""
-    return OutputFolder(spark, scratch_folder(spark, purpose))
+    return OutputFolder(spark, scratch_folder(spark, purpose), database)

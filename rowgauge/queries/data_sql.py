@@ -285,3 +285,19 @@ def _loaded_field(name: str) -> str:
 LOADED_EXPORTS = f"""(
     SELECT file_id, line_no, header, {listed(f"{_loaded_field(name)} AS {name}" for name in FIELDS)}
     FROM {EXPORT_RECORDS} WHERE NOT is_header AND len(cells) = len(header))"""
+
+ALIAS_SUGGESTIONS = f"""
+    WITH tidied AS {tidied("crm_deals")}, unresolved AS (
+        SELECT field, {key_of("typed.value")} AS spelling, count(*) AS records
+        FROM {cells("crm_deals", CATEGORIES)} AS typed
+        JOIN {cells("tidied", CATEGORIES)} AS standard USING (row_id, field)
+        ANTI JOIN allowed_values ON field_name = field AND allowed_value = standard.value
+        WHERE standard.value IS NOT NULL GROUP BY ALL
+    ), known (field, form, meaning) AS (
+        SELECT field_name, lower(allowed_value), allowed_value FROM allowed_values
+        UNION ALL SELECT field_name, dirty, clean FROM value_aliases
+    ), compared AS (
+        SELECT *, {edit_distance("spelling", "form")} AS distance FROM unresolved LEFT JOIN known USING (field))
+    SELECT field, spelling, records, distance,
+        CASE WHEN distance <= 2 AND distance < length(spelling) / 2 THEN meaning END AS suggestion
+    FROM compared QUALIFY row_number() OVER (PARTITION BY field, spelling ORDER BY distance, meaning) = 1"""

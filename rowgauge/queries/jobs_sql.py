@@ -54,3 +54,25 @@ APPLY_REVIEW_FIXES = f"""
     SELECT row_id, {sql.listed(f"{_fixed(name)} AS {name}" for name in sql.FIELDS)},
         coalesce(len(names), 0)::INT AS cells_fixed
     FROM {sql.DEALS} LEFT JOIN per_row USING (row_id)"""
+
+AUDIT_CURRENT_DEALS = f"""
+    WITH merged AS ({MERGE_DEAL_UPDATES})
+    SELECT * FROM (
+        SELECT 'current' AS phase, * FROM ({sql.scorecard("merged")})
+        UNION ALL
+        SELECT 'cleaned', * FROM ({sql.scorecard(sql.dates_as_text(sql.cleaned("merged", "origin, origin_id")))}))
+    WHERE total_records > 0"""
+
+_CELLS = sql.listed(f"nullif({name}::VARCHAR, '') AS {name}" for name in [*sql.FIELDS, "date_flag", "financial_flag"])
+
+PUBLISH_AUDIT_RESULTS = f"""
+    WITH corrected AS ({APPLY_REVIEW_FIXES}) SELECT row_id, {_CELLS} FROM {sql.cleaned("corrected")}"""
+
+ADOPT_ALIASES_AND_REAUDIT = f"""
+    WITH saved AS {sql.CLEANED_DEALS}, typed AS (
+        SELECT row_id, field, {sql.key_of("value")} AS spelling FROM {sql.cells("crm_deals", sql.CATEGORIES)})
+    SELECT row_id, field, spelling, value AS old_value, suggestion AS new_value
+    FROM typed
+    JOIN {sql.cells("saved", sql.CATEGORIES)} USING (row_id, field)
+    JOIN ({sql.ALIAS_SUGGESTIONS}) USING (field, spelling)
+    WHERE value <> suggestion"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +14,35 @@ from rowgauge.sources.csv_files import DIALECT
 from rowgauge.sources.storage import Folder
 
 
-def point_view(spark: SparkSession, view: str, file_format: str, schema: StructType, paths: Sequence[str]) -> None:
-    """Create or repoint a lasting view of Parquet, CSV or JSON folders. A table of that name is an error."""
+def ensure_database(spark: SparkSession, name: str, path: str) -> None:
+    """Create a catalog database with its home at ``path``, unless there is one of that name."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(Folder(spark, path).location())}")
 
-    def rows_in(path: str) -> str:
-        files = quoted(Folder(spark, path).location())
-        if file_format == "json":
-            return f"SELECT inline(array(from_json(value, {_text(schema.toDDL())}))) FROM text.{files}"
-        if file_format == "csv":
-            typed = (f"try_cast({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
-            options = (f"{_text(name)} = {_text(value)}" for name, value in (DIALECT | {"multiLine": True}).items())
-            return f"SELECT {', '.join(typed)} FROM csv.{files} WITH ({', '.join(options)})"
-        return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files}"
 
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(map(rows_in, paths))}")
+def point_views(
+    spark: SparkSession, database: str, name: str, file_format: str, schema: StructType, paths: Sequence[str]
+) -> None:
+    """Create or repoint a lasting view of Parquet, CSV or JSON folders. A table of that name is an error.
+
+    CSV folders get a second view, ``<name>_text``, which shows the cells as they are written.
+    """
+
+    def point(view: str, columns: Iterable[str], source: str, options: str = "") -> None:
+        folders = (quoted(Folder(spark, path).location()) for path in paths)
+        selected = ", ".join(columns)
+        rows = " UNION ALL ".join(f"SELECT {selected} FROM {source}.{folder} {options}" for folder in folders)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(view)} AS {rows}")
+
+    if file_format == "json":
+        point(name, [f"inline(array(from_json(value, {_text(schema.toDDL())})))"], "text")
+    elif file_format == "csv":
+        typed = (f"try_cast({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+        dialect = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in (DIALECT | {"multiLine": True}).items())
+        point(name, typed, "csv", f"WITH ({dialect})")
+        point(f"{name}_text", map(quoted, schema.names), "csv", f"WITH ({dialect})")
+    else:
+        point(name, map(quoted, schema.names), "parquet")
 
 
 def write_bucketed(df: DataFrame, path: str, by: str, buckets: int) -> None:

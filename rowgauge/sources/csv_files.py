@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,24 +63,30 @@ def load_csv(
     missing: tuple[str, ...] = MISSING_TOKENS,
     quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Load files of any size that share one header, whatever its columns, for repeated use.
+    """Load headed files of any size, whatever their columns, for repeated use.
 
-    A column named in ``types`` gets that type. Any other becomes bigint, double or string, going by
-    all its values. Unless the files have a column ``position``, one is added that numbers the records
-    from 1 by file name and place in the file. Empty lines are skipped.
+    Cells go to columns by exact header name, and a column that a file lacks is null there. A column named in
+    ``types`` gets that type. Any other becomes bigint, double or string, going by all its values. Unless the files
+    have a column ``position``, one is added that numbers the records from 1 by file name and place in the file.
 
-    Records with broken quoting or the wrong number of cells go to ``quarantine``, as a table of their
-    ``file``, ``line_no``, ``reason`` and text. Without one they raise :class:`MalformedCsvError`.
+    Records with broken quoting or the wrong number of cells go to ``quarantine``, as a table of their ``file``,
+    ``line_no``, ``reason`` and text; an empty line is a record of one cell. Without a quarantine, empty lines are
+    skipped and the other such records raise :class:`MalformedCsvError`.
     """
+    types = StructType.fromDDL(types) if isinstance(types, str) else types
+    declared = {field.name: field.dataType for field in types or []}
     files, records = read_records(spark, path, _with_ids_by_name)
-    records = records.where(F.col("record_text") != "")
-    headers = headers_of(records)
-    names, body = _column_names(headers, path), below_headers(records, headers)
+    records = records if quarantine else records.where(F.col("record_text") != "")
+    names, layouts = _shared_columns(headers_of(records), declared)
+    if not names:
+        raise MalformedCsvError(f"{path} has no readable header")
+    body = below_headers(records, layouts)
     added = {position: F.col("record_no")} if position and position not in names else {}
     judged = with_cells(_with_record_numbers(body) if added else body)
 
     sound = F.isnull("reason")
-    contents = (F.when(sound, unquote(F.get("cells", place))).alias(f"cell_{place}") for place in range(len(names)))
+    written = (F.get("cells", F.get("places", place)) for place in range(len(names)))
+    contents = (F.when(sound, unquote(cell)).alias(f"cell_{place}") for place, cell in enumerate(written))
     report = judged.withColumn("record_text", F.when(~sound, F.col("record_text")))
     parsed = spill(report.select(*POSITION, *REJECTION, *added.values(), *contents))
     (quarantine or _refuse)(parsed.where(~sound).join(files, "file_id").select("file", "line_no", *REJECTION))
@@ -90,8 +96,6 @@ def load_csv(
         rows, from_paths = attach(rows, files, ["file_id"]), ["partition.*"]
     given = {name: F.col(f"cell_{place}") for place, name in enumerate(names)}
     cells = rows.select(*(value.alias(name) for name, value in (added | given).items()), *from_paths)
-    types = StructType.fromDDL(types) if isinstance(types, str) else types
-    declared = {field.name: field.dataType for field in types or []}
     chosen = _infer_types(cells, [name for name in names if name not in declared], missing) | declared
     return cells.withColumns({name: _typed(name, chosen[name], missing) for name in names})
 
@@ -121,15 +125,29 @@ def _with_ids_by_name(files: DataFrame) -> DataFrame:
     return ranked.select(*files.columns, F.col("total_before").alias("file_id"))
 
 
-def _column_names(headers: DataFrame, path: str) -> list[str]:
-    """The names in the one header of all files. An empty or repeated name gets its place from 0 appended."""
-    distinct = [row.names for row in headers.select("names").distinct().take(2)]
-    if len(distinct) > 1:
-        raise MalformedCsvError(f"in {path}, one header does not conform to another: {distinct[0]} and {distinct[1]}")
-    if not any(distinct):
-        raise MalformedCsvError(f"{path} has no readable header")
-    uses = Counter(map(str.lower, distinct[0]))
-    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{n}" for n, name in enumerate(distinct[0])]
+def _shared_columns(headers: DataFrame, declared: Container[str]) -> tuple[list[str], DataFrame]:
+    """The columns of all headers in order of appearance, and the headers with the ``places`` of those in each.
+
+    A name gets its place from 0 appended if it is empty, repeats one in its header, or is undeclared and differs
+    from another only in case.
+    """
+
+    def identity(name: Column, place: Column) -> Column:
+        earlier = F.filter(F.slice("names", 1, place), lambda other: other == name)
+        return F.struct(name.alias("name"), F.size(earlier).alias("repeat"))
+
+    headers = headers.withColumn("columns", F.transform("names", identity))
+    cells = headers.select("file_id", F.posexplode("columns"))
+    firsts = cells.groupBy("col").agg(F.min(F.struct("file_id", "pos")).alias("first"))
+    columns = [found for _, found in sorted(firsts.select("first", "col").collect())]
+    uses = Counter(name.lower() for name, repeat in columns if not repeat)
+    names = [
+        name if name and not repeat and (name in declared or uses[name.lower()] == 1) else f"{name or '_c'}{place}"
+        for place, (name, repeat) in enumerate(columns)
+    ]
+    wanted = (F.struct(F.lit(name).alias("name"), F.lit(repeat).alias("repeat")) for name, repeat in columns)
+    places = F.array(*(F.array_position("columns", found).cast("int") - 1 for found in wanted))
+    return names, headers.withColumn("places", places).drop("columns")
 
 
 def _with_record_numbers(records: DataFrame) -> DataFrame:

@@ -1,29 +1,40 @@
-"""Landing a folder of CSV files as one row per record, the form that :class:`Exports` reads."""
+"""Landing a CSV file or a folder of them as :class:`Exports`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rowgauge.scale.joins import attach
 from rowgauge.sources.csv_records import read_records
+from rowgauge.sources.exports import Exports
+from rowgauge.sources.storage import Folder
 
 
-def land_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows (``file_id``, ``line_no``, ``record_text``) for all records of the files, headers included.
+def land_export_files(spark: SparkSession, path: str, schema: StructType) -> Exports:
+    """All records of the files. A file's name is its path below ``path``, and puts it in order.
 
-    A file's id comes from its name, so it is the same in every run. The digits of "deals-2026-04-09.csv" give
-    20260409. A name without a number gets a negative id from its hash, and so comes before all numbered files.
+    The digits of "deals-2026-04-09.csv" give the id 20260409. A name without a number of its own gets a negative
+    id from its hash, and so comes before all numbered files. Spark hides names that start with "_" or ".".
     """
-    _, records = read_records(spark, path, _with_ids_from_names)
-    return records
+    depth = Folder(spark, path).depth()
+    files, records = read_records(spark, path, lambda files: _with_ids(_with_names(files, depth)))
+    return Exports(records, schema, files.select("file_id", "file_name"))
 
 
-def _with_ids_from_names(files: DataFrame) -> DataFrame:
-    name = F.url_decode(F.substring_index("file", "/", -1))
-    number = F.regexp_replace(name, r"\.csv.*|[^0-9]", "").try_cast("long")
-    files = files.withColumn("file_id", F.coalesce(number, -1 - F.shiftrightunsigned(F.xxhash64(name), 11)))
+def _with_names(files: DataFrame, depth: int) -> DataFrame:
+    below = F.regexp_replace("file", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/", "")
+    # In a path, unlike in a web form, a plus sign stands for itself.
+    return files.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
+
+
+def _with_ids(files: DataFrame) -> DataFrame:
+    files = files.withColumn("number", F.regexp_replace("file_name", r".*/|\.csv.*|[^0-9]", "").try_cast("long"))
+    hashed = -1 - F.shiftrightunsigned(F.xxhash64("file_name"), 11)
+    counted = attach(files, files.groupBy("number").count(), ["number"])
+    files = counted.withColumn("file_id", F.coalesce(F.when(F.col("count") == 1, F.col("number")), hashed))
     ids = files.groupBy("file_id").agg(F.count("*").alias("files"), F.min("file").alias("example"))
-    clash = ids.where(F.col("files") > 1).first()
-    if clash:
-        raise ValueError(f"the name of {clash.example} needs a number that no other export's name has")
+    if clash := ids.where(F.col("files") > 1).first():
+        raise ValueError(f"the name of {clash.example} has the same hash as that of another export; rename it")
     return files

@@ -18,35 +18,43 @@ from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_files import cell_counts, type_name
 from rowgauge.sources.csv_records import POSITION, REJECTION, below_headers, headers_of, with_cells
 
+_SPAN = (*POSITION, "last_line")
+
 
 class Exports:
     """The files in rows (``file_id``, ``line_no``, ``record_text``), read against a declared schema.
 
     A file's lowest ``line_no`` is its header. Every other record is judged on its own and where it
-    lies, so a file of any size is parsed by many tasks.
+    lies, so a file of any size is parsed by many tasks. ``names`` gives each ``file_id`` its ``file_name``.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType) -> None:
+    def __init__(self, lines: DataFrame, schema: StructType, names: DataFrame | None = None) -> None:
         self.lines = lines
         self.schema = schema
+        self._names = names
+
+    @property
+    def files(self) -> DataFrame:
+        """Each ``file_id`` with its ``file_name``, which is empty if it is not known."""
+        return self.headers.select("file_id", F.lit("").alias("file_name")) if self._names is None else self._names
 
     @cached_property
     def headers(self) -> DataFrame:
         """Per ``file_id``, the ``header_line`` and its column ``names``; none if its quoting is broken."""
         return headers_of(self.lines)
 
-    def loaded(self) -> DataFrame:
-        """The well-formed records as typed rows, after their ``file_id`` and ``line_no``.
+    def loaded(self, *, last_line: bool = False) -> DataFrame:
+        """The well-formed records as typed rows, after their ``file_id``, ``line_no`` and perhaps ``last_line``.
 
         Cells go to fields by exact header name. Absent fields, missing-value tokens and cells that
         do not fit their type are null.
         """
         typed = (_typed(F.get("values", place), field) for place, field in enumerate(self.schema))
-        return self._outcomes.where(F.isnull("reason")).select(*POSITION, *typed)
+        return self._outcomes.where(F.isnull("reason")).select(*(_SPAN if last_line else POSITION), *typed)
 
-    def rejected(self) -> DataFrame:
+    def rejected(self, *, last_line: bool = False) -> DataFrame:
         """The records that cannot be loaded, with the reason and the unchanged text."""
-        return self._outcomes.where(F.isnotnull("reason")).select(*POSITION, *REJECTION)
+        return self._outcomes.where(F.isnotnull("reason")).select(*(_SPAN if last_line else POSITION), *REJECTION)
 
     @contextmanager
     def parsed_once(self) -> Iterator[None]:
@@ -120,8 +128,10 @@ class Exports:
         contents = F.transform(F.transform("places", lambda place: F.get("cells", place)), unquote)
         values = F.transform(contents, lambda content: F.when(~is_missing_token(content), content))
         sound = F.isnull("reason")
-        slim = self._records.withColumn("record_text", F.when(~sound, F.col("record_text")))
-        return slim.select(*POSITION, *REJECTION, F.when(sound, values).alias("values"))
+        text = F.col("record_text")
+        last_line = F.col("line_no") + F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        slim = self._records.withColumns({"last_line": last_line, "record_text": F.when(~sound, text)})
+        return slim.select(*_SPAN, *REJECTION, F.when(sound, values).alias("values"))
 
 
 def has_columns(names: Column, wanted: Column) -> Column:

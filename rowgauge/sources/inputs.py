@@ -15,6 +15,7 @@ from rowgauge.scale.ordering import with_block_starts
 from rowgauge.scale.scratch import spill
 from rowgauge.sources.csv_files import load_csv
 from rowgauge.sources.export_files import land_export_files
+from rowgauge.sources.exports import Exports
 from rowgauge.sources.storage import Folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parquet)")
@@ -39,10 +40,10 @@ def open_input(
     return stored if position is None or position in stored.columns else _in_stored_order(stored, position)
 
 
-def open_export_lines(spark: SparkSession, source: str) -> DataFrame:
+def open_exports(spark: SparkSession, source: str, schema: StructType) -> Exports:
     """Open landed export records in a catalog table or Parquet, or else land a folder of CSV files."""
     stored = _open_stored(spark, source)
-    return land_export_files(spark, source) if stored is None else stored
+    return land_export_files(spark, source, schema) if stored is None else Exports(stored, schema)
 
 
 def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowgauge.scale.background import Background
-from rowgauge.sources.catalog import point_view
+from rowgauge.sources.catalog import ensure_database, point_views
 from rowgauge.sources.csv_files import read_csv, write_csv
 from rowgauge.sources.json_files import write_json
 from rowgauge.sources.storage import Folder
@@ -62,6 +62,7 @@ class OutputFolder:
     """The tables that jobs have published under one root. One process at a time may write there.
 
     With ``database``, each table also has a view of its name there, which every commit points at the current rows.
+    The database is created if need be, and lasts as long as the session's catalog does.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
@@ -72,6 +73,7 @@ class OutputFolder:
         self._count, self._tables = 0, {}
         self._lock = threading.RLock()
         if database:
+            ensure_database(spark, database, f"{self.root}/_catalog")
             self._point_views(self.tables())
 
     @contextmanager
@@ -155,7 +157,7 @@ class OutputFolder:
         for name in names:
             table = self._current()[name]
             schema = StructType.fromJson(table.schema)
-            point_view(self.spark, f"{self._database}.`{name}`", table.file_format, schema, self.paths(name))
+            point_views(self.spark, self._database, name, table.file_format, schema, self.paths(name))
 
 
 class Commit:
@@ -199,8 +201,9 @@ class Commit:
             return [Piece(at.removeprefix(folder), Folder(spark, at).size(), layout) for at, layout in layouts.items()]
 
         described = Table(self._tag, file_format, df.schema.jsonValue())
-        self.writes.append(Write(self._output, table, described, instead_of, self._background.submit(write)))
-        return self.writes[-1]
+        started = Write(self._output, table, described, instead_of, self._background.submit(write))
+        self.writes.append(started)
+        return started
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,10 @@ class Folder:
         """The absolute path, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
     def names(self) -> Iterator[str]:
         """The names in the folder, without hidden ones; none if it does not exist."""
         if self._files.exists(self._path):

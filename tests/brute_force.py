@@ -34,8 +34,11 @@ def csv_records(lines: list[str]) -> list[tuple[int, str]]:
     """Each record with its first line number. A line stands alone unless it begins a sound longer record."""
     records, start = [], 0
     while start < len(lines):
-        sound = (end for end in range(start + 1, len(lines) + 1) if csv_cells("\n".join(lines[start:end])))
-        end = next(sound, start + 1)
+        line, end = lines[start], start + 1
+        # While only a closing quote is wanting, the next line is read as the inside of a quoted cell.
+        while end < len(lines) and not csv_cells(line) and csv_cells(f'{line}"'):
+            line, end = f'"{lines[end]}', end + 1
+        end = end if csv_cells(line) else start + 1
         records.append((start + 1, "\n".join(lines[start:end])))
         start = end
     return records

@@ -15,9 +15,9 @@ from hypothesis import strategies as st
 
 from rowgauge.functions.csv_cells import MISSING_TOKENS
 from rowgauge.operators.reports import profile_report
+from rowgauge.presets.deals import DEAL_SCHEMA
 from rowgauge.sources.csv_files import MalformedCsvError, load_csv, read_csv, write_csv
-from rowgauge.sources.export_files import land_export_files
-from rowgauge.sources.inputs import open_export_lines, open_input
+from rowgauge.sources.inputs import open_exports, open_input
 from rowgauge.sources.json_files import read_report, write_json
 from rowgauge.sources.output import CSV, JSON, PARQUET, OutputFolder
 from rowgauge.sources.storage import Folder
@@ -30,6 +30,10 @@ def _text_of(folder: str | Path) -> str:
     return "".join(path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("part-*")))
 
 
+def _landed(spark, folder):
+    return open_exports(spark, str(folder), DEAL_SCHEMA).lines
+
+
 @given(st.lists(st.text('a ,"\\\n\r\t#\x00é👍\ufeff', max_size=5), min_size=300, max_size=300))
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, texts):
     texts = [*texts, "x" * 100_000, '""', " N/A", *MISSING_TOKENS, None]
@@ -63,6 +67,16 @@ def test_amounts_are_written_plainly_and_exactly(spark, tmp_path):
     assert values_of(read_csv(spark, str(tmp_path / "rows"), rows.schema), "amount") == sorted(amounts)
 
 
+def test_an_amount_is_written_with_the_fewest_digits(spark, tmp_path):
+    draw = random.Random(3)
+    amounts = [0.0, 0.0001, -0.00025, 0.001, 1e16 - 2, *(2.0**power for power in range(-13, 54))]
+    amounts += [float(f"{draw.uniform(1, 9):.{draw.randrange(17)}f}e{draw.randrange(-4, 16)}") for _ in range(20_000)]
+    write_csv(table(spark, "amount double", [(amount,) for amount in amounts]).coalesce(1), str(tmp_path / "rows"))
+    written = _text_of(tmp_path / "rows").split()[1:]
+    assert [(float(text), len(text)) for text in written] == [(amount, len(repr(amount))) for amount in amounts]
+    assert written[:4] == ["0.0", "0.0001", "-0.00025", "0.001"] and "E" not in "".join(written)
+
+
 def test_loading_infers_types_from_all_values(spark, tmp_path):
     lines = ["name,count,gappy,mixed,none,code", "  padded ,1,N/A,1,,007", '"a\nb",-2,3,TBD,null,008']
     content = "\r\n".join([*lines, ' N/A ,3,4,2,"",009', ""])
@@ -86,11 +100,15 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, configur
     assert sorted(loaded.collect()) == [(number, number) for number in range(1, 3_501)]
 
 
-def test_files_with_different_headers_are_an_error(spark, tmp_path):
+def test_files_with_different_headers_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n1,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        load_csv(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text("y,x,X,y,\n1,2,3,4,5\n")
+    loaded = load_csv(spark, str(tmp_path), "x int")
+    assert loaded.columns == ["row_id", "x", "y", "X2", "y3", "_c4"]
+    assert sorted(loaded.collect()) == [(1, 1, 2, None, None, None), (2, 2, 1, 3, 4, 5)]
+    (tmp_path / "c.csv").write_text('"x\n1\n')
+    with pytest.raises(MalformedCsvError, match="no readable header"):
+        load_csv(spark, str(tmp_path / "c.csv"))
 
 
 def test_landing_joins_the_lines_of_a_record_across_splits(spark, configure, as_if_large, tmp_path):
@@ -102,17 +120,16 @@ def test_landing_joins_the_lines_of_a_record_across_splits(spark, configure, as_
         starts = accumulate((record.count("\n") + 1 for record in records), initial=1)
         expected += [(file_id, start, record) for start, record in zip(starts, records)]
     configure("spark.sql.files.maxPartitionBytes", "1500")
-    assert_same_rows(land_export_files(spark, str(tmp_path)).collect(), expected)
+    assert_same_rows(_landed(spark, tmp_path).collect(), expected)
 
 
 def test_landing_keeps_the_neighbours_of_an_unclosed_quote(spark, tmp_path):
     lines = ["x,y", '1,"cut', "2,b", '3,"c"', '4,"cut', "5,e"]
     (tmp_path / "2026-04-09.csv").write_text("\n".join(lines))
-    landed = open_export_lines(spark, str(tmp_path))
+    landed = _landed(spark, tmp_path)
     assert sorted(landed.collect()) == [(20260409, *line) for line in enumerate(lines, 1)]
     (tmp_path / "copy of 2026-04-09.csv").write_text("x,y")
-    with pytest.raises(ValueError, match="needs a number"):
-        open_export_lines(spark, str(tmp_path))
+    assert values_of(_landed(spark, tmp_path).groupBy("file_id").count(), "count") == [1, 6]
 
 
 def test_landing_reads_any_mix_of_sound_and_broken_quotes_as_a_sequential_reader_does(spark, configure, tmp_path):
@@ -120,7 +137,7 @@ def test_landing_reads_any_mix_of_sound_and_broken_quotes_as_a_sequential_reader
     lines = ["".join(draw.choices('",a', k=draw.randrange(6))) for _ in range(1_500)]
     (tmp_path / "1.csv").write_text("".join(f"{line}\n" for line in lines))
     configure("spark.sql.files.maxPartitionBytes", "300")
-    landed = land_export_files(spark, str(tmp_path)).drop("file_id")
+    landed = _landed(spark, tmp_path).drop("file_id")
     assert sorted(landed.collect()) == brute_force.csv_records(lines)
 
 
@@ -132,8 +149,8 @@ def test_a_long_note_after_a_cut_record_loads_whole_from_many_tasks(spark, confi
     spark.sparkContext.setJobGroup("long note", "")
     loaded = load_csv(spark, str(tmp_path / "in.csv"), quarantine=rejected.append)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert sorted(loaded.collect()) == [(2, "D-2", note), (4, "D-4", "last")]
-    reasons = [(2, "BAD_QUOTING", 'D-1,"cut'), (20_004, "TOO_MANY_CELLS", "D-3,a,b")]
+    assert sorted(loaded.collect()) == [(2, "D-2", note), (5, "D-4", "last")]
+    reasons = [(2, "BAD_QUOTING", 'D-1,"cut'), (20_003, "TOO_FEW_CELLS", ""), (20_004, "TOO_MANY_CELLS", "D-3,a,b")]
     assert values_of(*rejected, "line_no", "reason", "record_text") == reasons
     (reading,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup("long note"))).stageIds
     assert tracker.getStageInfo(reading).numTasks > 10
@@ -149,9 +166,9 @@ def test_malformed_records_are_an_error_unless_they_have_somewhere_to_go(spark,
 
 def test_an_export_without_a_number_keeps_its_id_and_comes_first(spark, tmp_path):
     (tmp_path / "all_deals_raw.csv").write_text("x")
-    (alone,) = values_of(land_export_files(spark, str(tmp_path)), "file_id")
+    (alone,) = values_of(_landed(spark, tmp_path), "file_id")
     (tmp_path / "0.csv").write_text("x")
-    assert values_of(land_export_files(spark, str(tmp_path)), "file_id") == [alone, 0]
+    assert values_of(_landed(spark, tmp_path), "file_id") == [alone, 0]
 
 
 def test_inputs_without_a_position_are_numbered_in_stored_order(spark, tmp_path):
