@@ -13,6 +13,9 @@ from rowgauge.scale.scratch import materialize, spill
 # is slow. A written table resets the estimate.
 _STEPS_PER_SPILL = 3
 
+# The graph shrinks with every step, and the number of tasks with it.
+_LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (``node``, ``component``) for the nodes of ``links``, a table of two node columns.
@@ -24,12 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     labels = links.toDF("node", "component").limit(0)
-    merges: list[DataFrame] = []
-    while not links.isEmpty():
-        merges.append(materialize(_merge_into_neighbours(links, seed=len(merges))))
-        links = _stored(_contract(links, merges[-1]), len(merges))
-    for undone, merge in enumerate(reversed(merges), start=1):
-        labels = _stored(_relabelled(merge, labels), undone) if undone > 1 else merge.select("node", "into")
+    steps: list[tuple[DataFrame, int]] = []
+    while count := links.count():
+        tasks = count // _LINKS_PER_TASK + 1
+        merge = materialize(_merge_into_neighbours(links, seed=len(steps)).coalesce(tasks))
+        steps.append((merge, tasks))
+        links = _stored(_contract(links, merge).coalesce(tasks), len(steps))
+    for undone, (merge, tasks) in enumerate(reversed(steps)):
+        labels = _stored(_relabelled(merge, labels).coalesce(tasks), undone) if undone else merge.select("node", "into")
     return labels.toDF("node", "component")
 
 

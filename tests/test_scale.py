@@ -200,3 +200,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_background_failure_surfaces_at_the_end_of_the_block(spark):
     with pytest.raises(ZeroDivisionError), Background(spark) as background:
         background.submit(divmod, 1, 0)
+
+
+def test_a_hub_keeps_all_its_links_when_nothing_is_broadcast(spark, as_if_large):
+    links = [(0, leaf) for leaf in range(1, 600)] + [(1_000, 1_001)]
+    found = connected_components(table(spark, "a long, b long", links))
+    assert sorted(row["count"] for row in found.groupBy("component").count().collect()) == [2, 600]
