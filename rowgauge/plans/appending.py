@@ -45,7 +45,9 @@ class GrowingTable:
         """Clean the files that are not done yet, by rising ``file_id``, and add the rows with a new key."""
         pending = exports.files
         if self._output.has(DONE_FILES):
-            pending = pending.join(self._output.read(DONE_FILES), pending.columns, "left_anti")
+            # A file that was listed without its name is read once more, which inserts nothing twice.
+            done = pending.limit(0).unionByName(self._output.read(DONE_FILES), allowMissingColumns=True)
+            pending = pending.join(done, pending.columns, "left_anti")
         rules = replace(self._rules, position=POSITION)
         arrivals = clean_rows(exports.loaded(), rules)
         for first, last in batch_ranges(pending, "file_id", batches):
