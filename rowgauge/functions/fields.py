@@ -50,6 +50,12 @@ def content_digest(df: DataFrame) -> str:
     return f"{rows}:{total}"
 
 
+def rows_digest(*values: Column | str) -> Column:
+    """The aggregate that gives 32 hex digits for a group's rows, whatever their order. The rows must be distinct."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *values)) for seed in range(2))
+    return F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+
+
 class Fields:
     """The columns of one DataFrame, read according to their types."""
 

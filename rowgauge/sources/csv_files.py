@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Container, Sequence
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from rowgauge.functions.dates import parse_date
 from rowgauge.functions.fields import Fields, column
 from rowgauge.functions.numbers import is_whole_number, parse_number, plain_notation
 from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import with_block_starts, with_running_total
-from rowgauge.scale.scratch import spill
-from rowgauge.sources.csv_records import POSITION, REJECTION, below_headers, headers_of, read_records, with_cells
+from rowgauge.scale.ordering import with_block_starts
+from rowgauge.scale.scratch import materialize, spill
+from rowgauge.sources.csv_records import POSITION, REJECTION, as_records, below_headers, headers_of, with_cells
+from rowgauge.sources.storage import literal
+from rowgauge.sources.text_files import TextFiles
 
 DIALECT = {
     "header": True,
@@ -29,6 +33,10 @@ DIALECT = {
 
 _LINES_NUMBERED_TOGETHER = 20_000
 
+# A folder that names a column's value, as partitioned writes make them, and their word for null.
+_VALUE_FOLDER = re.compile(r"(?<![^/])([^/=]+)=([^/]*)/")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MalformedCsvError(ValueError):
     """CSV files cannot be loaded as one table without losing something."""
@@ -51,7 +59,8 @@ def read_csv(
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(as_text)
-    return reader.csv(path).select([_typed(field.name, field.dataType, missing) for field in schema])
+    rows = reader.csv([literal(each) for each in ([path] if isinstance(path, str) else path)])
+    return rows.select([_typed(field.name, field.dataType, missing) for field in schema])
 
 
 def load_csv(
@@ -63,11 +72,12 @@ def load_csv(
     missing: tuple[str, ...] = MISSING_TOKENS,
     quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Load headed files of any size, whatever their columns, for repeated use.
+    """Load a headed file, or all files below a folder, whatever their names, sizes and columns, for repeated use.
 
     Cells go to columns by exact header name, and a column that a file lacks is null there. A column named in
     ``types`` gets that type. Any other becomes bigint, double or string, going by all its values. Unless the files
     have a column ``position``, one is added that numbers the records from 1 by file name and place in the file.
+    A subfolder such as ``office=east`` adds its column to the records below it.
 
     Records with broken quoting or the wrong number of cells go to ``quarantine``, as a table of their ``file``,
     ``line_no``, ``reason`` and text; an empty line is a record of one cell. Without a quarantine, empty lines are
@@ -75,7 +85,8 @@ def load_csv(
     """
     types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
-    files, records = read_records(spark, path, _with_ids_by_name)
+    source = TextFiles(spark, path)
+    records = as_records(source.lines)
     records = records if quarantine else records.where(F.col("record_text") != "")
     names, layouts = _shared_columns(headers_of(records), declared)
     if not names:
@@ -89,15 +100,13 @@ def load_csv(
     contents = (F.when(sound, unquote(cell)).alias(f"cell_{place}") for place, cell in enumerate(written))
     report = judged.withColumn("record_text", F.when(~sound, F.col("record_text")))
     parsed = spill(report.select(*POSITION, *REJECTION, *added.values(), *contents))
-    (quarantine or _refuse)(parsed.where(~sound).join(files, "file_id").select("file", "line_no", *REJECTION))
+    (quarantine or _refuse)(parsed.where(~sound).join(source.files, "file_id").select("file", "line_no", *REJECTION))
 
-    rows, from_paths = parsed.where(sound), []
-    if "partition" in files.columns:
-        rows, from_paths = attach(rows, files, ["file_id"]), ["partition.*"]
-    given = {name: F.col(f"cell_{place}") for place, name in enumerate(names)}
-    cells = rows.select(*(value.alias(name) for name, value in (added | given).items()), *from_paths)
-    chosen = _infer_types(cells, [name for name in names if name not in declared], missing) | declared
-    return cells.withColumns({name: _typed(name, chosen[name], missing) for name in names})
+    rows, from_paths = _with_folder_values(parsed.where(sound), source, [*added, *names])
+    given = {name: F.col(f"cell_{place}") for place, name in enumerate(names)} | from_paths
+    cells = rows.select(*(value.alias(name) for name, value in (added | given).items()))
+    chosen = _infer_types(cells, [name for name in given if name not in declared], missing) | declared
+    return cells.withColumns({name: _typed(name, chosen[name], missing) for name in given})
 
 
 def type_name(cells: Column, missing: Column, numbers: Column, whole_numbers: Column) -> Column:
@@ -120,9 +129,18 @@ def cell_counts(content: Column, missing: tuple[str, ...] = MISSING_TOKENS) -> d
     }
 
 
-def _with_ids_by_name(files: DataFrame) -> DataFrame:
-    ranked = with_running_total(files, [], ["file"], F.lit(1))
-    return ranked.select(*files.columns, F.col("total_before").alias("file_id"))
+def _with_folder_values(rows: DataFrame, source: TextFiles, taken: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The columns that the files' folders name, unless their names are taken, with the frame to read them on."""
+
+    def named_in(path: str) -> dict[str, str | None]:
+        pairs = (map(parse.unquote, pair) for pair in _VALUE_FOLDER.findall(path))
+        return {name: None if value == _NULL_FOLDER else value for name, value in pairs if name not in taken}
+
+    values = [(file_id, named) for path, file_id in source.ids.items() if (named := named_in(path))]
+    if not values:
+        return rows, {}
+    folders = materialize(rows.sparkSession.createDataFrame(values, "file_id long, named map<string, string>"))
+    return attach(rows, folders, ["file_id"]), {name: F.col("named")[name] for _, named in values for name in named}
 
 
 def _shared_columns(headers: DataFrame, declared: Container[str]) -> tuple[list[str], DataFrame]:

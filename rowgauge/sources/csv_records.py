@@ -7,13 +7,11 @@ to one record are joined afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgauge.functions.csv_cells import ends_inside_quotes, has_broken_quoting, is_whole_record, split_cells, unquote
-from rowgauge.functions.fields import column, evaluated_once
+from rowgauge.functions.fields import evaluated_once
 from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import Aggregate, with_running_total
 from rowgauge.scale.scratch import materialize, spill
@@ -22,30 +20,14 @@ POSITION = ("file_id", "line_no")
 REJECTION = ("reason", "cells_expected", "cells_found", "record_text")
 
 
-def read_records(
-    spark: SparkSession, path: str, identify: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The files under a path, and their records as rows (``file_id``, ``line_no``, ``record_text``).
+def as_records(lines: DataFrame) -> DataFrame:
+    """The lines of :class:`~rowgauge.sources.text_files.TextFiles` as rows (``file_id``, ``line_no``, ``record_text``).
 
-    ``identify`` adds the ``file_id`` to rows of a ``file`` and the ``partition`` values in its path, if any.
     ``line_no`` is the line on which a record starts. Quoting alone decides where it ends, however far that is.
     If a quote is never closed properly, only the line that opened it is lost to that record, and the following
     lines are read afresh.
     """
-    scan, split = spark.read.text(path, lineSep="\n"), ["file", "offset"]
-    partition = {"partition": F.struct(*map(column, scan.columns[1:]))} if scan.columns[1:] else {}
-    origin = {"file": F.col("_metadata.file_path"), "offset": F.col("_metadata.file_block_start"), **partition}
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = spill(scan.select("value", serial, *(value.alias(name) for name, value in origin.items())))
-
-    # Within a split the lines are consecutive, so only the splits' sizes have to be put in order.
-    splits = materialize(rows.groupBy(*origin).agg(F.count("*").alias("lines"), F.max("serial").alias("last")))
-    files = materialize(identify(splits.select("file", *partition).distinct()))
-    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("offset")) - F.col("last")
-    shifts = materialize(splits.join(files, "file").select(*split, "file_id", "lines", shift.alias("shift")))
-    placed = attach(rows, shifts, split, "inner", row_count="lines")
-    lines = placed.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "offset", "value")
-    return files, _joined(lines).select(*POSITION, _without_return(F.col("value")).alias("record_text"))
+    return _joined(lines).select(*POSITION, _without_return(F.col("value")).alias("record_text"))
 
 
 def headers_of(records: DataFrame) -> DataFrame:

@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowgauge.scale.joins import attach
-from rowgauge.sources.csv_records import read_records
+from rowgauge.sources.csv_records import as_records
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.storage import Folder
+from rowgauge.sources.text_files import TextFiles
+
+_NOT_THE_NUMBER = re.compile(r".*/|\.csv.*|[^0-9]", re.DOTALL)
 
 
-def land_export_files(spark: SparkSession, path: str, schema: StructType) -> Exports:
-    """All records of the files. A file's name is its path below ``path``, and puts it in order.
+class ExportFiles(Exports):
+    """All records of a file, or of the files below a folder. A file's name is its path there, and puts it in order.
 
-    The digits of "deals-2026-04-09.csv" give the id 20260409. A name without a number of its own gets a negative
-    id from its hash, and so comes before all numbered files. Spark hides names that start with "_" or ".".
+    The digits of "deals-2026-04-09.csv" give the id 20260409. Names without a number of their own get negative
+    ids in their alphabetical order, and so come before all numbered files.
     """
-    depth = Folder(spark, path).depth()
-    files, records = read_records(spark, path, lambda files: _with_ids(_with_names(files, depth)))
-    return Exports(records, schema, files.select("file_id", "file_name"))
-
-
-def _with_names(files: DataFrame, depth: int) -> DataFrame:
-    below = F.regexp_replace("file", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/", "")
-    # In a path, unlike in a web form, a plus sign stands for itself.
-    return files.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
-
-
-def _with_ids(files: DataFrame) -> DataFrame:
-    files = files.withColumn("number", F.regexp_replace("file_name", r".*/|\.csv.*|[^0-9]", "").try_cast("long"))
-    hashed = -1 - F.shiftrightunsigned(F.xxhash64("file_name"), 11)
-    counted = attach(files, files.groupBy("number").count(), ["number"])
-    files = counted.withColumn("file_id", F.coalesce(F.when(F.col("count") == 1, F.col("number")), hashed))
-    ids = files.groupBy("file_id").agg(F.count("*").alias("files"), F.min("file").alias("example"))
-    if clash := ids.where(F.col("files") > 1).first():
-        raise ValueError(f"the name of {clash.example} has the same hash as that of another export; rename it")
-    return files
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._source = TextFiles(spark, path, _ids_from_digits)
+        super().__init__(as_records(self._source.lines), schema)
+
+    @property
+    def files(self) -> DataFrame:
+        return self._source.files.select("file_id", "file_name")
+
+    def with_digests(self) -> DataFrame:
+        return self._source.with_digests().select("file_id", "file_name", "digest")
+
+
+def _ids_from_digits(names: Sequence[str]) -> list[int]:
+    numbers = [int(_NOT_THE_NUMBER.sub("", name) or -1) for name in names]
+    usable = {number for number, uses in Counter(numbers).items() if uses == 1 and 0 <= number < 2**63}
+    spare = count(len(usable) - len(names))
+    return [number if number in usable else next(spare) for number in numbers]

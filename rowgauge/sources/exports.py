@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rowgauge.functions.csv_cells import is_missing_token, unquote
+from rowgauge.functions.fields import rows_digest
 from rowgauge.functions.numbers import parse_number
 from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
@@ -25,24 +26,34 @@ class Exports:
     """The files in rows (``file_id``, ``line_no``, ``record_text``), read against a declared schema.
 
     A file's lowest ``line_no`` is its header. Every other record is judged on its own and where it
-    lies, so a file of any size is parsed by many tasks. ``names`` gives each ``file_id`` its ``file_name``.
+    lies, so a file of any size is parsed by many tasks.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType, names: DataFrame | None = None) -> None:
+    def __init__(self, lines: DataFrame, schema: StructType) -> None:
         self.lines = lines
         self.schema = schema
-        self._names = names
 
     @property
     def files(self) -> DataFrame:
-        """Each ``file_id`` with its ``file_name``, which is empty if it is not known."""
-        return self.headers.select("file_id", F.lit("").alias("file_name")) if self._names is None else self._names
+        """Each ``file_id`` with its ``file_name``. Landed records know no name, so the id stands in for it."""
+        return self.headers.select("file_id", _id_as_name())
+
+    def with_digests(self) -> DataFrame:
+        """:attr:`files` with a ``digest`` of each one's content."""
+        digest = rows_digest("line_no", "record_text").alias("digest")
+        return self.lines.groupBy("file_id").agg(_id_as_name(), digest)
 
     @cached_property
     def headers(self) -> DataFrame:
         """Per ``file_id``, the ``header_line`` and its column ``names``; none if its quoting is broken."""
         return headers_of(self.lines)
 
+    def only(self, files: DataFrame) -> Exports:
+        """The exports whose ``file_id`` is in ``files``. The records of the others are not parsed."""
+        part = Exports(self.lines, self.schema)
+        part.headers = materialize(self.headers.join(files, "file_id", "left_semi"))
+        return part
+
     def loaded(self, *, last_line: bool = False) -> DataFrame:
         """The well-formed records as typed rows, after their ``file_id``, ``line_no`` and perhaps ``last_line``.
 
@@ -139,6 +150,10 @@ def has_columns(names: Column, wanted: Column) -> Column:
     return F.size(F.array_except(wanted, names)) == 0
 
 
+def _id_as_name() -> Column:
+    return F.col("file_id").cast("string").alias("file_name")
+
+
 def _typed(text: Column, field: StructField) -> Column:
     value = parse_number(text) if isinstance(field.dataType, DoubleType) else text.try_cast(field.dataType)
     return value.alias(field.name)

@@ -14,9 +14,9 @@ from rowgauge.functions.fields import column
 from rowgauge.scale.ordering import with_block_starts
 from rowgauge.scale.scratch import spill
 from rowgauge.sources.csv_files import load_csv
-from rowgauge.sources.export_files import land_export_files
+from rowgauge.sources.export_files import ExportFiles
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.storage import Folder
+from rowgauge.sources.storage import Folder, literal
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parquet)")
 
@@ -43,13 +43,15 @@ def open_input(
 def open_exports(spark: SparkSession, source: str, schema: StructType) -> Exports:
     """Open landed export records in a catalog table or Parquet, or else land a folder of CSV files."""
     stored = _open_stored(spark, source)
-    return land_export_files(spark, source, schema) if stored is None else Exports(stored, schema)
+    return ExportFiles(spark, source, schema) if stored is None else Exports(stored, schema)
 
 
 def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:
     if _TABLE_NAME.fullmatch(source) and spark.catalog.tableExists(source):
         return spark.table(source)
-    return spark.read.parquet(source) if _first_file(spark, source).endswith(".parquet") else None
+    if not Folder(spark, source).exists():
+        raise FileNotFoundError(f"{source} is neither a catalog table nor a file or folder")
+    return spark.read.parquet(literal(source)) if _first_file(spark, source).endswith(".parquet") else None
 
 
 def _in_stored_order(df: DataFrame, position: str) -> DataFrame:
@@ -64,8 +66,6 @@ def _in_stored_order(df: DataFrame, position: str) -> DataFrame:
 
 
 def _first_file(spark: SparkSession, path: str) -> str:
-    name = next(Folder(spark, path).names(), None)
-    if name is None:
-        raise FileNotFoundError(f"{path} is neither a catalog table nor a path with data")
+    name = next(Folder(spark, path).names(), path)
     is_partition = "=" in name and not path.endswith(name)
     return _first_file(spark, f"{path}/{name}") if is_partition else name

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowgauge.sources.storage import literal
+
 REPORT_SCHEMA = """
     summary struct<total_records: bigint, total_columns: int, profiled_at: timestamp>,
     scorecard struct<
@@ -28,9 +30,9 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A saved profile report as one nested row. The file may be indented."""
-    return spark.read.schema(REPORT_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
+    return spark.read.schema(REPORT_SCHEMA).options(multiLine=True, mode="FAILFAST").json(literal(path))
 
 
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     """A saved audit log, one row per step."""
-    return spark.read.schema(AUDIT_LOG_SCHEMA).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(AUDIT_LOG_SCHEMA).option("mode", "FAILFAST").json(literal(path))

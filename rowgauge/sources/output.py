@@ -25,7 +25,7 @@ from rowgauge.scale.background import Background
 from rowgauge.sources.catalog import ensure_database, point_views
 from rowgauge.sources.csv_files import read_csv, write_csv
 from rowgauge.sources.json_files import write_json
-from rowgauge.sources.storage import Folder
+from rowgauge.sources.storage import Folder, literal
 
 PARQUET, CSV, JSON = "parquet", "csv", "json"
 
@@ -242,4 +242,4 @@ def _read(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     schema = StructType.fromJson(table.schema)
     if table.file_format == CSV:
         return read_csv(spark, paths, schema, missing=("",))
-    return spark.read.schema(schema).format(table.file_format).load(paths)
+    return spark.read.schema(schema).format(table.file_format).load([literal(path) for path in paths])

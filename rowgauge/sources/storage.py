@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file as it was listed: its path below the folder, its URI, its bytes and when it changed, in milliseconds."""
+
+    name: str
+    uri: str
+    size: int
+    modified: int
+
+
+def literal(path: str) -> str:
+    """The pattern that matches this path alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on shared storage, and the small text files in it."""
 
@@ -20,13 +37,30 @@ class Folder:
         """The absolute path, with the file system's scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._files.makeQualified(self._path).depth()
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether the path, which must exist, is a folder."""
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def walk(self) -> Iterator[StoredFile]:
+        """The file at the path or all files below it, hidden and empty ones included."""
+        folders = [("", self._path)]
+        while folders:
+            above, folder = folders.pop()
+            for status in self._files.listStatus(folder):
+                uri = status.getPath().toUri().toString()
+                name = above + unquote(uri.rstrip("/").rpartition("/")[2])
+                if status.isDirectory():
+                    folders.append((f"{name}/", status.getPath()))
+                else:
+                    yield StoredFile(name, uri, status.getLen(), status.getModificationTime())
 
     def names(self) -> Iterator[str]:
         """The names in the folder, without hidden ones; none if it does not exist."""
-        if self._files.exists(self._path):
+        if self.exists():
             names = (status.getPath().getName() for status in self._files.listStatus(self._path))
             yield from (name for name in names if not name.startswith(("_", ".")))
 

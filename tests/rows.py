@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,19 @@ def record(**changes: str) -> str:
     return ",".join(str(cell) for cell in {**PERFECT_DEAL, **changes}.values())
 
 
+def csv_of(*changes: dict) -> str:
+    """A headed CSV file with one :func:`record` per set of changes."""
+    return "".join(f"{line}\n" for line in [HEADER, *(record(**change) for change in changes)])
+
+
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files by their paths below a folder, and return that folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def export(file_id: int, *lines: str, first_line: int = 1) -> list[dict]:
     """The rows of one export file."""
     numbered = enumerate(lines, first_line)
