@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowgauge.functions.fields import Fields
 from rowgauge.operators.cleaning import clean_rows, remediate
 from rowgauge.operators.duplicates import keep_first
 from rowgauge.plans.batches import batch_ranges
@@ -20,6 +21,9 @@ from rowgauge.sources.output import Commit, OutputFolder
 
 ROWS, KEYS, DONE_FILES = "rows", "keys", "done_files"
 
+# Where an inserted row came from. A name, and with it a file id, may come again in a later batch.
+ORIGIN = ("batch_no", *POSITION)
+
 
 class GrowingTable:
     """The cleaned rows in ``output``, together with the list of export files that they cover.
@@ -39,31 +43,37 @@ class GrowingTable:
         if not self._output.has(ROWS):
             cleaned = remediate(df, self._rules, keep_key=True)
             with self._output.commit() as commit:
-                self._add(commit, cleaned.withColumns(dict.fromkeys(POSITION, F.lit(None).cast("long"))))
+                self._add(commit, cleaned.withColumns(dict.fromkeys(ORIGIN, F.lit(None).cast("long"))))
 
     def insert(self, exports: Exports, batches: int = 1) -> None:
-        """Clean the files that are not done yet, by rising ``file_id``, and add the rows with a new key."""
-        pending = exports.files
+        """Clean the files that are not done yet, by rising ``file_id``, and add the rows with a new key.
+
+        A file is done if one of the same name and content was inserted before. So a new export under an old name
+        is read, and so is a file that has grown.
+        """
+        pending = exports.with_digests()
         if self._output.has(DONE_FILES):
-            # A file that was listed without its name is read once more, which inserts nothing twice.
+            # A file that was listed without its name or digest is read once more, which inserts nothing twice.
             done = pending.limit(0).unionByName(self._output.read(DONE_FILES), allowMissingColumns=True)
-            pending = pending.join(done, pending.columns, "left_anti")
-        rules = replace(self._rules, position=POSITION)
-        arrivals = clean_rows(exports.loaded(), rules)
+            pending = pending.join(done, ["file_name", "digest"], "left_anti").select(pending.columns)
+        pending, rules = materialize(pending), replace(self._rules, position=POSITION)
         for first, last in batch_ranges(pending, "file_id", batches):
-            in_batch = F.col("file_id").between(first, last)
+            in_batch, batch_no = F.col("file_id").between(first, last), F.lit(self._output.commits()).cast("long")
+            files = pending.where(in_batch)
+            arrivals = clean_rows(exports.only(files).loaded().where(in_batch), rules).withColumn("batch_no", batch_no)
             with self._output.commit() as commit:
-                commit.append(DONE_FILES, pending.where(in_batch))
-                self._add(commit, self._unseen(keep_first(arrivals.where(in_batch), rules, keep_key=True)))
+                commit.append(DONE_FILES, files.withColumn("batch_no", batch_no))
+                self._add(commit, self._unseen(keep_first(arrivals, rules, keep_key=True)))
 
     def read(self) -> DataFrame:
-        """All rows. ``file_id`` and ``line_no`` are null in those that the table started with."""
+        """All rows with their :data:`ORIGIN`, which is null in those that the table started with."""
         return self._output.read(ROWS).drop(*self._key)
 
     def snapshot(self) -> DataFrame:
         """:meth:`read` as the input of an audit: the inserted rows follow the others in position, as they arrived."""
         (position,) = self._rules.position
-        return continue_numbering(self.read(), position, POSITION)
+        rows = self.read()
+        return continue_numbering(rows, position, Fields(rows).present(ORIGIN))
 
     def _add(self, commit: Commit, rows: DataFrame) -> None:
         self._known.add(commit, commit.append(ROWS, rows).result().select(*self._key))
