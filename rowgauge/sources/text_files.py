@@ -7,6 +7,7 @@ those that Spark would hide are opened under another name, and what the scan rea
 
 from __future__ import annotations
 
+import codecs
 import logging
 import re
 import uuid
@@ -157,7 +158,7 @@ def _with_plain_path(splits: DataFrame) -> DataFrame:
 
 def _require_complete(read: DataFrame) -> None:
     """Raise unless each listed file was scanned with its listed size and time. Only an empty one has no lines."""
-    may_be_empty = (F.col("size") == 0) | F.col("file_name").rlike(_COMPRESSED.pattern)
+    may_be_empty = F.col("size").isin(0, len(codecs.BOM_UTF8)) | F.col("file_name").rlike(_COMPRESSED.pattern)
     as_listed = F.coalesce(F.col("state") == F.struct("size", "modified"), may_be_empty)
     if first := read.where(~as_listed).agg(F.min("file")).first()[0]:
         raise IncompleteReadError(f"{first} was not read as it was listed; is it still being written?")
