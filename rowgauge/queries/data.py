@@ -10,6 +10,7 @@ from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS, deal_rules
 from rowgauge.rules import RuleSet
 from rowgauge.scale.scratch import scratch_folder
 from rowgauge.sources.exports import Exports
+from rowgauge.sources.fixed_paths import FixedOutput
 from rowgauge.sources.output import OutputFolder
 
 # The day that stands in for today, so that a query gives the same result whenever it runs.
@@ -47,6 +48,16 @@ def read_rules(spark: SparkSession, data_dir: str, *lookups: str) -> RuleSet:
     return deal_rules(AUDIT_DATE, **{name: read_table(spark, data_dir, name) for name in lookups})
 
 
-def fresh_output(spark: SparkSession, purpose: str, database: str | None = None) -> OutputFolder:
+def fresh_output(spark: SparkSession, purpose: str) -> OutputFolder:
     """A new output folder on the cluster's shared storage."""
-    return OutputFolder(spark, scratch_folder(spark, purpose), database)
+    return OutputFolder(spark, scratch_folder(spark, purpose))
+
+
+def fresh_fixed_output(spark: SparkSession, purpose: str) -> FixedOutput:
+    """A :func:`fresh_output` that keeps its results at fixed paths."""
+    return FixedOutput(spark, scratch_folder(spark, purpose))
+
+
+def read_as_outsider(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a published CSV table, as a reader finds them who knows nothing but its path."""
+    return spark.read.csv(path, header=True, multiLine=True, escape='"')

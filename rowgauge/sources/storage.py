@@ -30,6 +30,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -64,6 +65,22 @@ class Folder:
             names = (status.getPath().getName() for status in self._files.listStatus(self._path))
             yield from (name for name in names if not name.startswith(("_", ".")))
 
+    def starting_with(self, prefix: str) -> list[str]:
+        """The names in the folder that begin so, hidden or not; none if it does not exist."""
+        if not self.exists():
+            return []
+        found = self._files.listStatus(self._path, self._matching(f"{literal(prefix)}*"))
+        return [status.getPath().getName() for status in found]
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path on the same file system. Raises if that is taken."""
+        target = self._path_of(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target):
+            raise FileExistsError(f"{path} is in the way of {self.location()}")
+        if not self._files.rename(self._path, target):
+            raise OSError(f"{self.location()} could not be moved to {path}")
+
     def file_count(self) -> int:
         """The number of files at or anywhere under the path."""
         return self._files.getContentSummary(self._path).getFileCount()
