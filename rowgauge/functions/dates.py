@@ -2,15 +2,57 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+from rowgauge.functions.text import strip
 
+# The parts of a layout's name, in ISO order, and the digits that each stands for.
+_PARTS = {"YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{1,2}", "DD": "[0-9]{1,2}"}
+_LAYOUT_NAME = re.compile(r"([A-Z]+)([-/. ])([A-Z]+)\2([A-Z]+)")
 
-def parse_date(text: Column) -> Column:
-    """The day that "2024-03-05" or "2024-3-5" names; null for any other text.
 
-    A bare cast would also accept padding, a lone year and a trailing time.
-    """
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+@dataclass(frozen=True)
+class DateLayout:
+    """A way to write days, named like "MM/DD/YYYY" or "DD.MM.YYYY". Month and day may have one digit or two."""
+
+    name: str
+
+    def __post_init__(self) -> None:
+        named = _LAYOUT_NAME.fullmatch(self.name)
+        if not named or set(named.group(1, 3, 4)) != _PARTS.keys():
+            raise ValueError(f"{self.name!r} is no date layout: join YYYY, MM and DD by '-', '/', '.' or a space")
+
+    def read(self, text: Column) -> Column:
+        """The real day that the whole text names in this layout; null for any other text."""
+        first, separator, *others = _LAYOUT_NAME.fullmatch(self.name).groups()
+        order = [first, *others]
+        shape = r"\A" + f"[{separator}]".join(f"({_PARTS[part]})" for part in order) + r"\z"
+        reordered = F.regexp_replace(text, shape, "-".join(f"${order.index(part) + 1}" for part in _PARTS))
+        # A bare cast would also accept padding, a lone year and a trailing time.
+        return F.when(text.rlike(shape), (text if self == ISO else reordered).try_cast("date"))
+
+    def read_or_iso(self, text: Column) -> Column:
+        """The day that the stripped text names in this layout, or else the one that it names as it stands in ISO."""
+        return ISO.read(text) if self == ISO else F.coalesce(self.read(strip(text)), ISO.read(text))
+
+    def to_iso(self, text: Column) -> Column:
+        """The text as YYYY-MM-DD if this layout reads it once stripped; else, and under ISO itself, unchanged."""
+        return text if self == ISO else F.coalesce(self.read(strip(text)).cast("string"), text)
+
+
+ISO, MONTH_FIRST, DAY_FIRST = USUAL_LAYOUTS = tuple(map(DateLayout, ["YYYY-MM-DD", "MM/DD/YYYY", "DD/MM/YYYY"]))
+
+
+def date_layout(name: str) -> DateLayout:
+    """The layout that a person names, in any case: as "DD.MM.YYYY", as "day.month.year" or as "ISO"."""
+    spelled = name.upper().replace("YEAR", "YYYY").replace("MONTH", "MM").replace("DAY", "DD")
+    return ISO if spelled == "ISO" else DateLayout(spelled)
+
+
+def parse_date(text: Column) -> Column:
+    """The day that "2024-03-05" or "2024-3-5" names; null for any other text."""
+    return ISO.read(text)

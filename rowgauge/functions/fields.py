@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from rowgauge.functions.dates import parse_date
+from rowgauge.functions.dates import ISO, DateLayout
 from rowgauge.functions.text import is_blank
 
 
@@ -57,9 +57,10 @@ def rows_digest(*values: Column | str) -> Column:
 
 
 class Fields:
-    """The columns of one DataFrame, read according to their types."""
+    """The columns of one DataFrame, read according to their types. Dates may be in ISO form or in ``date_layout``."""
 
-    def __init__(self, df: DataFrame) -> None:
+    def __init__(self, df: DataFrame, date_layout: DateLayout | None = None) -> None:
+        self._date_layout = date_layout or ISO
         self._types = {field.name: field.dataType for field in df.schema}
         self._columns: dict[str, Column] = {}
 
@@ -107,7 +108,11 @@ class Fields:
 
     def day(self, name: str) -> Column:
         """The column as a date; null where text is unreadable."""
-        return parse_date(self[name]) if self.is_text(name) else self[name].cast("date")
+        return self._date_layout.read_or_iso(self[name]) if self.is_text(name) else self[name].cast("date")
+
+    def iso_value(self, name: str) -> Column:
+        """A date column's :meth:`value`, with text in the date layout rewritten as YYYY-MM-DD."""
+        return self._date_layout.to_iso(self[name]) if self.is_text(name) else self.value(name)
 
     def is_null(self, name: str) -> Column:
         """True for null and NaN."""

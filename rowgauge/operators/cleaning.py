@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgauge.functions.dates import DateLayout
 from rowgauge.functions.fields import Fields
 from rowgauge.functions.text import EMAIL_PATTERN, matches_whole, or_empty, strip, strip_to_null, title_case
 from rowgauge.operators.duplicates import keep_first, with_key
@@ -51,9 +52,9 @@ def flag_emails(df: DataFrame, name: str) -> DataFrame:
     return judged.withColumn("needs_review", ~F.col("email_valid") & (address != ""))
 
 
-def parse_dates(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the named columns into dates; unreadable text becomes null."""
-    fields = Fields(df)
+def parse_dates(df: DataFrame, names: Sequence[str], layout: DateLayout | None = None) -> DataFrame:
+    """Turn the named columns into dates. Text that is a day neither in ISO form nor in ``layout`` becomes null."""
+    fields = Fields(df, layout)
     return df.withColumns({name: fields.day(name) for name in names})
 
 
@@ -64,8 +65,11 @@ def add_flags(df: DataFrame, flags: Mapping[str, Flag]) -> DataFrame:
 
 
 def tidy(df: DataFrame, rules: RuleSet, names: Sequence[str] | None = None) -> DataFrame:
-    """The steps that rewrite text, on all columns or the named ones: trim, and standardize categories."""
-    names = df.columns if names is None else names
+    """The steps that rewrite text, on all columns or the named ones: trim, and standardize categories.
+
+    A column that only gives the position, such as a file name, stays as it is.
+    """
+    names = rules.content_columns(df.columns if names is None else names)
     categories = [name for name in rules.category_fields if name in names]
     others = trimmed_values(Fields(df), [name for name in names if name not in categories])
     return standardize(df, rules.aliases, categories).withColumns(others)
@@ -77,7 +81,7 @@ def clean_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
     The key is taken while dates are still text, so two unreadable dates stay different.
     """
     Fields(df).require(rules.cleaning_fields)
-    return add_flags(parse_dates(with_key(tidy(df, rules), rules), rules.date_fields), rules.flags)
+    return add_flags(parse_dates(with_key(tidy(df, rules), rules), rules.date_fields, rules.date_layout), rules.flags)
 
 
 def remediate(df: DataFrame, rules: RuleSet, *, keep_key: bool = False) -> DataFrame:
@@ -89,7 +93,7 @@ def remediate(df: DataFrame, rules: RuleSet, *, keep_key: bool = False) -> DataF
     deciding = rules.duplicate_key.fields + rules.position
     survivors = keep_first(with_key(tidy(df, rules, deciding), rules), rules, keep_key=keep_key)
     tidied = tidy(survivors, rules, [name for name in df.columns if name not in deciding])
-    return add_flags(parse_dates(tidied, rules.date_fields), rules.flags)
+    return add_flags(parse_dates(tidied, rules.date_fields, rules.date_layout), rules.flags)
 
 
 def remediate_and_score(df: DataFrame, rules: RuleSet) -> DataFrame:

@@ -22,7 +22,7 @@ from rowgauge.scale.scratch import materialize
 
 def with_key(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Add the parts of the duplicate key, under ``rules.duplicate_key.names``."""
-    return df.withColumns(rules.duplicate_key.parts(Fields(df)))
+    return df.withColumns(rules.duplicate_key.parts(rules.fields_of(df), rules.date_fields))
 
 
 def keep_first(keyed: DataFrame, rules: RuleSet, *, keep_key: bool = False) -> DataFrame:

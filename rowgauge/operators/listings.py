@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgauge.functions.dates import DateLayout
 from rowgauge.functions.fields import Fields, as_rows
 from rowgauge.functions.numbers import count_true, percent, percent_half_up
 from rowgauge.rules import Check, InRange, RuleSet
@@ -20,9 +21,9 @@ from rowgauge.scale.joins import union_all
 _ROUGH_EMAIL = r"(?s)\A.[^@]*+@.[^.]*+\..."
 
 
-def failing_rows(df: DataFrame, check: Check, show: Sequence[str]) -> DataFrame:
-    """The ``show`` columns of the rows that fail the check."""
-    fields = Fields(df)
+def failing_rows(df: DataFrame, check: Check, show: Sequence[str], layout: DateLayout | None = None) -> DataFrame:
+    """The ``show`` columns of the rows that fail the check, which reads dates in ISO form or in ``layout``."""
+    fields = Fields(df, layout)
     return df.where(check.fails(fields)).select(fields.values(show))
 
 

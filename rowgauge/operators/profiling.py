@@ -85,7 +85,7 @@ def row_tallies(
     dimensions: Sequence[str] = (COMPLETENESS, CONSISTENCY, ACCURACY),
 ) -> DataFrame:
     """The :data:`SIZE` tally and those of the rules that judge one row at a time, from one scan."""
-    fields, rows = Fields(df), F.count("*")
+    fields, rows = rules.fields_of(df), F.count("*")
     measures = [(SIZE, "", F.lit(0).cast("long"), rows)]
     if COMPLETENESS in dimensions:
         for name in fields.present(rules.scored_fields):

@@ -9,7 +9,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgauge.functions.fields import Fields
 from rowgauge.functions.numbers import count_true, in_tenths, round_tenths
 from rowgauge.operators.profiling import ACCURACY, COMPLETENESS, CONSISTENCY, is_standard
 from rowgauge.rules import RuleSet
@@ -35,7 +34,7 @@ def score_records(df: DataFrame, rules: RuleSet) -> DataFrame:
     Each row is scored on its own, so this also works on a stream. Unlike in a table's profile, blank
     text counts as filled and a null category fails. A part without rules scores 100.
     """
-    fields = Fields(df)
+    fields = rules.fields_of(df)
     kept = fields.values(name for name in df.columns if name not in SCORE_COLUMNS)
     df, standard = is_standard(df, rules, rules.record_categories)
     faults = {

@@ -94,7 +94,7 @@ class DealChecks:
 
     def result_sizes(self) -> DataFrame:
         """Each ``check_id`` with its number of ``result_rows``, from three scans: for rows, spellings and keys."""
-        fields, checks = Fields(self._deals), self._rules.checks
+        fields, checks = self._rules.fields_of(self._deals), self._rules.checks
         counts = {
             "1a": F.lit(len(KEY_FIELDS)),
             **dict.fromkeys(CHECKED_CATEGORIES.values(), F.lit(0)),
@@ -132,7 +132,8 @@ class DealChecks:
         return nonstandard_values(self._deals, self._rules, [field], lazily=True).orderBy("rank_no", "value")
 
     def _failing(self, check: str, *show: str) -> DataFrame:
-        return listings.failing_rows(self._deals, self._rules.checks[check], [*self._identity, *show])
+        shown = [*self._identity, *show]
+        return listings.failing_rows(self._deals, self._rules.checks[check], shown, self._rules.date_layout)
 
 
 def publish_checks(spark: SparkSession, table: str, rules: RuleSet, page_size: int = IDS_PER_PAGE) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgauge.functions.dates import DateLayout
 from rowgauge.functions.fields import Fields, column
 from rowgauge.functions.text import EMAIL_PATTERN, normalize_key
 from rowgauge.rules.checks import Check, Flag, Matches
@@ -44,10 +45,11 @@ class DuplicateKey:
         """The names under which the key's parts travel with a row."""
         return [f"_key_{number}" for number in range(len(self.fields))]
 
-    def parts(self, fields: Fields) -> dict[str, Column]:
-        """The key's parts by their :attr:`names`."""
+    def parts(self, fields: Fields, dates: Container[str] = ()) -> dict[str, Column]:
+        """The key's parts by their :attr:`names`. Those that are ``dates`` are taken out of their layout first."""
         normalized = [normalize_key(fields.text(name)) for name in self.normalized]
-        return dict(zip(self.names, normalized + [fields.value(name) for name in self.exact], strict=True))
+        exact = [fields.iso_value(name) if name in dates else fields.value(name) for name in self.exact]
+        return dict(zip(self.names, normalized + exact, strict=True))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -68,6 +70,8 @@ class RuleSet:
         record_checks: The checks that enter a single record's score.
         spelling_count_fields: The category fields whose number of spellings the report shows.
         date_fields: Text columns that cleaning turns into dates.
+        date_layout: How the table writes its dates, if not as YYYY-MM-DD. Every rule then treats such a
+            date like its ISO form, which stays readable too.
         email_fields: Columns whose malformed addresses cleaning counts but keeps.
         flags: The columns that cleaning adds to mark suspect values.
         table_weights: The weights of the composite score, added in this order.
@@ -86,6 +90,7 @@ class RuleSet:
     record_checks: tuple[Check, ...] = ()
     spelling_count_fields: tuple[str, ...] = ()
     date_fields: tuple[str, ...] = ()
+    date_layout: DateLayout | None = None
     email_fields: tuple[str, ...] = ()
     flags: Mapping[str, Flag] = field(default_factory=dict)
     table_weights: Mapping[str, float] = field(default_factory=TABLE_WEIGHTS.copy)
@@ -114,6 +119,10 @@ class RuleSet:
         checked = [name for check in [*self.checks.values(), *self.record_checks, *flagged] for name in check.columns]
         return tuple(dict.fromkeys([*self.scored_fields, *self.cleaning_fields, *checked]))
 
+    def fields_of(self, df: DataFrame) -> Fields:
+        """The columns of a table as these rules read them."""
+        return Fields(df, self.date_layout)
+
     def digest(self) -> str:
         """A short text that changes with any rule or lookup entry. Checks are told apart by their ``repr``."""
         stated = [value.digest() if isinstance(value, Lookup) else value for value in vars(self).values()]
