@@ -6,18 +6,22 @@ import argparse
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowgauge.functions.dates import date_layout
 from rowgauge.functions.fields import MissingColumnsError
 from rowgauge.plans import audit
 from rowgauge.plans.aliases import run_alias_adoption
 from rowgauge.plans.appending import GrowingTable
 from rowgauge.plans.change_feed import MergedTable
 from rowgauge.plans.corrections import run_corrections
+from rowgauge.plans.drop_folder import FILE, DeliveryConflictError, run_drop_folder_audit
 from rowgauge.plans.loading import run_csv_load
+from rowgauge.plans.regional import run_regional_remediation
 from rowgauge.plans.sql_checks import IDS_PER_PAGE, publish_checks
 from rowgauge.presets.deals import DEAL_SCHEMA, TABLE_SCHEMAS
 from rowgauge.queries.catalog import named_queries
@@ -25,8 +29,10 @@ from rowgauge.rules import RuleSet
 from rowgauge.session import get_session
 from rowgauge.sources.csv_files import MalformedCsvError
 from rowgauge.sources.exports import Exports
+from rowgauge.sources.fixed_paths import FixedOutput, open_output
 from rowgauge.sources.inputs import open_exports, open_input
 from rowgauge.sources.output import OutputFolder
+from rowgauge.sources.text_files import IncompleteReadError
 from rowgauge.streaming import cleaning, monitors, scorecard
 
 # Each streaming job: the kind of table that arrives, how it starts, and how its result is read.
@@ -43,6 +49,7 @@ _ARGUMENTS = {
     "input": {"help": "a catalog table, or a Parquet or headed CSV file or folder"},
     "exports": {"help": "a folder of CSV files, or a table of their records: file_id, line_no, record_text"},
     "files": {"help": "a headed CSV file, or a folder of them"},
+    "delivery": {"type": int, "help": "the number of this delivery; later ones have higher numbers"},
     "updates": {"help": "a table of change-feed rows"},
     "fixes": {"help": "a table of corrections: fix_id, row_id, field_name, new_value, fixed_at"},
     "output": {"help": "the folder in which results are published"},
@@ -55,6 +62,7 @@ _ARGUMENTS = {
     "--rules": {"default": "rowgauge.presets:deal_rules", "help": "module:function that takes the audit date"},
     "--allowed-values": {"help": "a table of standard values: field_name, allowed_value, parent_industry"},
     "--value-aliases": {"help": "a table of aliases: field_name, dirty, clean"},
+    "--date-layout": {"type": date_layout, "help": "how the input writes dates, such as MM/DD/YYYY or DD.MM.YYYY"},
     "--reprofile": {"action": "store_true", "help": "also profile the cleaned rows"},
     "--batches": {"type": int, "default": 1, "help": "the number of batches to publish the backlog in"},
     "--snapshot": {"action": "store_true", "help": "also publish the whole result as the plain table 'current'"},
@@ -63,10 +71,13 @@ _ARGUMENTS = {
     "--sql": {"help": "a query on the published views, such as 'SELECT * FROM check_3a_future_dates'"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--database": {"help": "a catalog database in which to keep a view of each published table"},
+    "--fixed-paths": {"action": "store_true", "help": "keep each CSV and JSON result at OUTPUT/latest/NAME"},
     "--rows": {"type": int, "default": 20, "help": "the number of result rows to print"},
 }
-_RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases")
+_RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases", "--date-layout")
+_OUTPUT_OPTIONS = ("--database", "--fixed-paths")
 _REJECTED = "rejected_input"
+_INPUT_ERRORS = (MissingColumnsError, MalformedCsvError, FileNotFoundError, IncompleteReadError, DeliveryConflictError)
 
 
 class Run:
@@ -106,14 +117,16 @@ class Run:
     @cached_property
     def output(self) -> OutputFolder:
         """The output folder."""
-        return OutputFolder(self.spark, self.options.output, self.options.database)
+        manner = {"fixed_paths": self.options.fixed_paths, "read_only": self.options.action is _show}
+        return open_output(self.spark, self.options.output, self.options.database, **manner)
 
     @cached_property
     def rules(self) -> RuleSet:
-        """The rule set, with any lookup tables that were named."""
+        """The rule set, with any lookup tables and date layout that were named."""
         sources = {kind: getattr(self.options, kind) for kind in ("allowed_values", "value_aliases")}
         lookups = {kind: self.table(source, kind) for kind, source in sources.items() if source}
-        return pkgutil.resolve_name(self.options.rules)(self.options.audit_date, **lookups)
+        rules = pkgutil.resolve_name(self.options.rules)(self.options.audit_date, **lookups)
+        return replace(rules, date_layout=self.options.date_layout or rules.date_layout)
 
     def current(self, read: Callable[[], DataFrame], snapshot: Callable[[], DataFrame] | None = None) -> DataFrame:
         """An incrementally kept table, published in one piece for other tools if that was asked for."""
@@ -178,6 +191,19 @@ def _audit(run: Run) -> DataFrame:
     return audit.run_full_audit(run.exports, run.rules, run.output)
 
 
+def _receive(run: Run) -> DataFrame:
+    """Take in a delivery to a drop folder, and audit all deliveries so far at fixed paths."""
+    output = FixedOutput(run.spark, run.options.output, run.options.database)
+    account = run_drop_folder_audit(run.options.files, run.options.delivery, DEAL_SCHEMA, run.rules, output)
+    return account.orderBy(*FILE, ascending=[False, True])
+
+
+def _regional(run: Run) -> DataFrame:
+    """Clean CSV exports that write dates in different layouts, finding each layout from the values."""
+    run_regional_remediation(run.exports, run.rules, run.output)
+    return run.output.read("date_layouts").orderBy("ambiguous", "unreadable", ascending=False)
+
+
 def _append(run: Run) -> DataFrame:
     """Add the unseen records of new exports to the cleaned table."""
     table = GrowingTable(run.output, run.rules)
@@ -239,6 +265,8 @@ _COMMANDS: dict[str, tuple[Callable[[Run], DataFrame | None], Sequence[str]]] =
     "checks": (_checks, ["input", "--sql", "--page-size", *_RULE_OPTIONS]),
     "ingest": (_ingest, ["exports", "output"]),
     "audit": (_audit, ["exports", "output", *_RULE_OPTIONS]),
+    "receive": (_receive, ["files", "delivery", "output", *_RULE_OPTIONS]),
+    "regional": (_regional, ["exports", "output", *_RULE_OPTIONS]),
     "append": (_append, ["input", "exports", "output", "--batches", "--snapshot", *_RULE_OPTIONS]),
     "merge": (_merge, ["input", "updates", "output", "--batches", "--compact", "--snapshot"]),
     "fix": (_fix, ["input", "fixes", "output"]),
@@ -255,12 +283,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (action, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in [*names, "--database", "--rows"] if "output" in names else [*names, "--rows"]:
+        for argument in [*names, *_OUTPUT_OPTIONS, "--rows"] if "output" in names else [*names, "--rows"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
     try:
         result = options.action(Run(options))
-    except (MissingColumnsError, MalformedCsvError, FileNotFoundError) as error:
+    except _INPUT_ERRORS as error:
         parser.exit(1, f"rowgauge: {error}\n")
     if result is not None:
         result.show(options.rows, truncate=False)
