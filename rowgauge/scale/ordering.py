@@ -32,6 +32,20 @@ def first_per_group(
     return df.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def one_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[Column | str], keys: DataFrame | None = None
+) -> DataFrame:
+    """The first row of each key, for wide rows whose key seldom repeats. Only the rows of repeated keys are shuffled.
+
+    Those keys are found by a scan of ``df``, or in ``keys`` if a stored table already has the key of every row.
+    """
+    repeated = materialize((df if keys is None else keys).groupBy(*key).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return df
+    single, several = (attach(df, repeated, key, how, row_count="count") for how in ("left_anti", "left_semi"))
+    return single.unionByName(first_per_group(several, key, order, 1, "_copy").drop("_copy"))
+
+
 def first_overall(df: DataFrame, order: Sequence[str], count: int, rank: str = "rank_no") -> DataFrame:
     """The first ``count`` rows by rising ``order``, numbered from 1 in the column ``rank``."""
     return numbered(df.orderBy(*order).limit(count), order, rank)
