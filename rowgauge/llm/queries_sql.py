@@ -18,3 +18,28 @@ SELECT doc_id,
        CASE WHEN text <> '' THEN len(parts) - coalesce(n_kept, 0) ELSE 0 END AS n_removed
 FROM numbered LEFT JOIN kept USING (row_no)
 """
+
+
+def hard_negatives_of(table: str) -> str:
+    """The hard negatives of every hundredth vector of a table, by scoring each against all rows."""
+    return f"""
+    WITH vectors AS (
+        SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM {table}
+        WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    ), scored AS (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+            list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+        FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id
+    ), positives AS (
+        SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE same_label
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+    )
+    SELECT anchor_id, positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+        vec_id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scored USING (anchor_id)
+    WHERE NOT same_label AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+    QUALIFY rank <= 10"""
+
+
+HARD_NEGATIVES = hard_negatives_of("embeddings")

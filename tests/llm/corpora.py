@@ -16,8 +16,9 @@ _SMALL_WORDS = "the of and a to in is it".split()
 # Names that the operators use for their own columns and results.
 CLASHING_NAMES = (
     "row key_id key_text key_rest size target taken weight epoch score predicted line parts cuts site n_removed "
-    "fingerprint first bytes start result pii contaminated part count page host path rank_no _salt _slice".split()
-)
+    "fingerprint first bytes start result pii contaminated part count page host path rank_no _salt _slice "
+    "word run n length block vector width cell rank anchor_id content offset"
+).split()
 
 
 def prose(seed: int, words: int = 120) -> str:
