@@ -49,6 +49,18 @@ def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
             yield batch[start:end]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
+    """Rows that lie together by ``group``, in batches that never end within one. Groups must be of bounded size."""
+    waiting = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*waiting, batch])
+        last = run_starts(batch[group].to_numpy())[-1]
+        waiting = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from waiting
+
+
 def residents_and_visitors(
     batches: Iterable[pa.RecordBatch], group: str, visiting: str
 ) -> Iterator[tuple[pa.RecordBatch | None, pa.RecordBatch | None]]:
