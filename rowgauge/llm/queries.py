@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgauge.llm.decontamination import mark_contaminated
+from rowgauge.llm.hard_negatives import mine_hard_negatives
 from rowgauge.llm.html_extraction import extract_main_text
 from rowgauge.llm.line_dedup import remove_boilerplate_lines
 from rowgauge.llm.mixing import Mix, mix_sources, repeating_weights
@@ -13,8 +17,11 @@ from rowgauge.llm.neighbours import build_index
 from rowgauge.llm.pseudonyms import pseudonymize
 from rowgauge.llm.quality import QualityModel, fit_quality_model
 from rowgauge.llm.simhash import near_duplicate_groups
+from rowgauge.llm.spelling_variants import group_spelling_variants, words_of
 from rowgauge.llm.substring_dedup import remove_repeated_substrings
+from rowgauge.llm.token_files import write_token_files
 from rowgauge.queries.data import read_table
+from rowgauge.scale.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -97,3 +104,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and each of its five best matches, ten rows of other labels that score a bit less."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the far more common word, if any, of which it is likely a misspelling."""
+    return group_spelling_variants(words_of(read_table(spark, data_dir, "documents"), min_length=6))
+
+
+def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all texts as token ids, and read each document's place, length and checksum back from the files.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, or in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents")
+    return write_token_files(docs, scratch_folder(spark, "token-ids"), tokenizer, end_id=0).checksums()
