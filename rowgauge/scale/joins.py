@@ -15,6 +15,7 @@ from rowgauge.scale.scratch import materialize
 
 _WORD_BYTES = 8
 _SHARES_PER_PARTITION = 4
+_KEYS_PER_BITMAP_WORD = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +62,23 @@ def attach(
     return _join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The wide ``rows`` whose key is not in ``unwanted``, a stored table of nothing but key columns.
+
+    Keys that are too many to broadcast may still fit the threshold as a bitmap of their hashes. Then only the rows
+    that hit the bitmap are shuffled and joined, and the others stay where they are.
+    """
+    keys, words = unwanted.columns, _broadcast_limit(rows.sparkSession) // (3 * _WORD_BYTES)
+    if fits_broadcast(unwanted) or unwanted.count() >= words * _KEYS_PER_BITMAP_WORD:
+        return attach(rows, unwanted, keys, "left_anti")
+    place = F.pmod(F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(words * 64))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = materialize(unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    hits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    clear, suspect = (rows.join(F.broadcast(bitmap), hits, how) for how in ("left_anti", "left_semi"))
+    return clear.unionByName(attach(suspect, unwanted, keys, "left_anti"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of ``df`` is within the session's broadcast threshold."""
     limit = _broadcast_limit(df.sparkSession)

@@ -31,6 +31,7 @@ BLOCK_SIZE = 1_000
 TRIGRAM_BLOCK_SIZE = 24
 
 _COUNTED_PER_BLOCK = 64
+_MAJORITY_SHARE = 1 / 4
 _RARITY_BUCKETS = 2**14
 _TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _ROUNDING_SLACK = 1e-9
@@ -111,18 +112,24 @@ def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = TRIGRAM_
 
 
 def _meetings(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
-    """Join indexed members to the probes of their block, after splitting the crowded blocks."""
-    settled = []
+    """Join indexed members to the probes of their block, after splitting the crowded blocks.
+
+    Splitting ends once the crowds that are left cost no more to compare than the rows last split would have in
+    blocks of ``block_size``. The work then stays in proportion to the rows, without further passes over them.
+    """
+    settled, affordable = [], 0
     while True:
-        crowded = materialize(_crowded_blocks(members, block_size))
-        splits = crowded.agg(F.bool_or("splits")).first()[0]
-        if splits is None:
+        crowded, crowd = materialize(_crowded_blocks(members, block_size)), F.when(F.col("splits"), F.col("crowd"))
+        blocks, rows, pairs = crowded.agg(F.count("*"), F.sum(crowd), F.zeroifnull(F.sum(crowd * crowd))).first()
+        if not blocks:
             settled.append(members)
             break
         marked = attach(members, crowded, ["block"], row_count="crowd")
-        settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size))
-        if not splits:
+        if pairs <= affordable:
+            settled.append(_shared_out(marked, block_size))
             break
+        settled.append(_shared_out(marked.where(~F.col("splits").eqNullSafe(True)), block_size))
+        affordable = rows * block_size
         members = split(spill(marked.where("splits").drop("crowd", "splits")))
     indexed, probes = (union_all(settled).where(F.col("probe") == role).drop("probe") for role in (False, True))
     # Spark's size estimate ignores how far the rows were multiplied, so rule out a broadcast.
@@ -280,9 +287,10 @@ def _split_by_next_token(members: DataFrame) -> DataFrame:
 
 
 def _without_majority_tokens(members: DataFrame) -> DataFrame:
-    """The members without the tokens that over half of their block has. All of a block lose the same ones."""
+    """The members without the tokens that most of a sample of their block has. All of it lose the same ones."""
     # Each member also counts once under the null token, which gives its block's size.
-    tokens = members.select("block", F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token"))
+    token = F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token")
+    tokens = _census(members, _MAJORITY_SHARE).select("block", token)
     size = F.max("count").over(Window.partitionBy("block"))
     counts = tokens.groupBy("block", "token").count().withColumn("all", size)
     majority = counts.where(F.col("count") * 2 > F.col("all")).dropna()

@@ -16,7 +16,7 @@ from rowgauge.queries.data import read_deals
 from rowgauge.scale import ordering, similarity
 from rowgauge.scale.background import Background
 from rowgauge.scale.components import connected_components
-from rowgauge.scale.joins import attach, fits_broadcast
+from rowgauge.scale.joins import attach, fits_broadcast, without_keys
 from rowgauge.scale.quantiles import exact_quantiles, summarize_counts
 from rowgauge.scale.scratch import shared_folder, spill
 from rowgauge.scale.similarity import edit_distance_pairs, trigram_pairs
@@ -105,6 +105,20 @@ def test_a_hot_group_is_cut_into_several_slices(skewed, as_if_large):
     assert len({number for group, number in slices if group == "hot"}) >= 4
 
 
+@pytest.mark.parametrize(("threshold", "uses_bitmap"), [("10m", False), ("2k", True), ("-1", False)])
+def test_unwanted_keys_go_however_they_reach_the_rows(spark, configure, threshold, uses_bitmap):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = [None, *range(3_000), *[7] * 1_000]
+    left = without_keys(table(spark, "k long", zip(keys)), table(spark, "k int", zip([None, *range(0, 3_000, 7)])))
+    assert sorted(row.k for row in left.collect()) == [key for key in range(3_000) if key % 7]
+    assert ("_bits" in left._jdf.queryExecution().toString()) == uses_bitmap
+
+
+def test_one_row_of_each_key_stays(spark):
+    rows = table(spark, "k int, v int", [(1, 5), (2, 9), (2, 3), (2, 3), (None, 2), (None, 1)])
+    assert_same_rows(ordering.one_per_key(rows, ["k"], ["v"]).collect(), [(1, 5), (2, 3), (None, 1)])
+
+
 def test_ties_share_a_rank(skewed):
     groups = _by_group(_skewed_rows())
     expected = [(*row, 1 + sum(other > row[2] for _, other in groups[row[0]])) for row in _skewed_rows()]
