@@ -3,6 +3,9 @@
 The template is a black box: a function from turns to text. It is called on ever longer prefixes of the
 conversation, and what a turn adds to the previous output is that turn's span. If an output does not begin with
 the previous one, the template rewrites history, for instance by dropping the reasoning of earlier replies.
+
+The work grows with the square of a conversation's length, but each comparison stands alone. So the comparisons of a
+long conversation are dealt out to many tasks in stints, while its text is always that of all its turns.
 """
 
 from __future__ import annotations
@@ -10,154 +13,189 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import batched, groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowgauge.llm import chat_template
 from rowgauge.llm.chat_template import Turn
 from rowgauge.llm.documents import text_or_empty
-from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import with_running_total
+from rowgauge.scale.joins import attach, shuffle_partitions
 from rowgauge.scale.scratch import spill
 
 Template = Callable[[Sequence[Turn]], str]
 
 # Two texts that differ at both ends and that no template has reason to alter.
 _PROBES = ("0", "1")
+# A private-use character. Where it comes through a template as it is, one probe is enough.
+_TRACER = "\ue000"
+# Rendering a turn costs about as much as so many characters more.
+_TURN_CHARS = 500
 
 _OFFSETS = [(name, pa.int32()) for name in ("start", "text_start", "text_end", "end")]
 _SPAN = pa.struct([("role", pa.string()), *_OFFSETS, ("loss", pa.bool_())])
 _FORMATTED = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN)), ("first_rewrite", pa.int32())])
-_DIGESTS = pa.schema(
+_DIGESTS = pa.struct(
     [
-        ("conv_id", pa.int64()),
         ("n_turns", pa.int64()),
         ("turns_sha256", pa.string()),
         ("loss_chars", pa.int64()),
         ("loss_sha256", pa.string()),
         ("formatted_chars", pa.int64()),
-        ("rewrites_history", pa.bool_()),
     ]
 )
 
 
+class _Finding(NamedTuple):
+    """What comparing one prefix with the one before it shows, as places in the final text.
+
+    ``end`` is None if that text no longer begins with this prefix, and so is the text's span if the turn is gone.
+    """
+
+    place: int
+    text_start: int | None
+    text_end: int | None
+    end: int | None
+    rewrites: int
+
+
 def format_conversations(
     rows: DataFrame,
     template: Template = chat_template.render,
     *,
     loss_roles: Collection[str] = ("assistant",),
-    part_turns: int = 256,
+    stint_chars: int = 2**27,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``; a row per conversation.
 
-    Returns ``conv_id``, ``part``, ``whole``, the rendered ``text``, its ``spans`` and ``first_rewrite``. A span has
-    a turn's role, its start and end with and without the template's marks (code points, end excluded), and
-    whether its text is under the ``loss`` mask. ``first_rewrite`` is the place from 0 of the first turn that made
-    the template change earlier output, or null; the spans hold for the final text either way.
+    Returns ``conv_id``, the rendered ``text``, its ``spans`` and ``first_rewrite``. A span has a turn's role, its
+    start and end with and without the template's marks (code points, end excluded), and whether its text is under
+    the ``loss`` mask. ``first_rewrite`` is the place from 0 of the first turn that made the template change earlier
+    output, or null; the spans hold for the final text either way.
 
-    A conversation of over ``part_turns`` turns is not ``whole``: it comes in parts from 0, each rendered as a
-    conversation of its own, so that none has to fit one task. No turn is left out.
+    A conversation whose prefixes add up to over ``stint_chars`` characters is compared in several tasks, with the
+    same result. Very long conversations and texts are rendered whole, so like any value they must stay under 2 GB.
 
     Null roles and texts are empty. A null ``turn`` comes last and ties go by role and text; a repeated row is a
     turn said twice. Null ids form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    order = ["unnumbered", "turn", "role", "text"]
     said = (text_or_empty(name).alias(name) for name in ("role", "text"))
     turns = rows.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said)
-    long = spill(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    count, chars = F.count("*"), F.sum(F.octet_length("text") + _TURN_CHARS)
+    tasks = shuffle_partitions(rows.sparkSession)
+    stints = F.least(F.ceil(chars / 2 * count / stint_chars), count, F.lit(tasks)).alias("stints")
+    long = spill(turns.groupBy("conv_id").agg(count.alias("count"), stints).where(F.col("stints") > 1))
+    listed = F.sort_array(F.collect_list(F.struct(*turns.columns[1:]))).alias("turns")
 
-    def render_all(conversations: pa.Array) -> pa.Array:
-        listed = ([Turn(turn["role"], turn["text"]) for turn in each.as_py()] for each in conversations)
-        return pa.array((locate_turns(each, template, loss_roles) for each in listed), _FORMATTED)
+    def located(conversations: pa.Array) -> pa.Array:
+        return pa.array((locate_turns(each, template, loss_roles) for each in _as_turns(conversations)), _FORMATTED)
 
-    def rendered(parted: DataFrame, whole: bool) -> DataFrame:
-        listed = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-        result = F.arrow_udf(render_all, from_arrow_type(_FORMATTED))("turns").alias("result")
-        return listed.select("*", result).select("conv_id", "part", F.lit(whole).alias("whole"), "result.*")
+    def compared(conversations: pa.Array, numbers: pa.Array, counts: pa.Array) -> pa.Array:
+        shares = zip(_as_turns(conversations), numbers.to_pylist(), counts.to_pylist())
+        found = (_compare(each, _stint(len(each), *share), template, template(each)) for each, *share in shares)
+        return pa.array((list(map(list, findings)) for findings in found), pa.list_(pa.list_(pa.int32())))
 
-    short = attach(turns, long, ["conv_id"], "left_anti", row_count="count")
-    formatted = rendered(short.withColumn("part", F.lit(0).cast("long")), whole=True)
+    def assembled(conversations: pa.Array, findings: pa.Array) -> pa.Array:
+        pairs = zip(_as_turns(conversations), (map(_Finding._make, each.as_py()) for each in findings))
+        return pa.array((_assemble(each, template(each), found, loss_roles) for each, found in pairs), _FORMATTED)
+
+    def formatted(conversations: DataFrame, by: Callable[..., pa.Array], *inputs: str) -> DataFrame:
+        result = F.arrow_udf(by, from_arrow_type(_FORMATTED))(*inputs).alias("result")
+        return conversations.select("conv_id", result).select("conv_id", "result.*")
+
+    short = attach(turns, long, ["conv_id"], "left_anti", row_count="count").groupBy("conv_id").agg(listed)
     if long.isEmpty():
-        return formatted
-    rest = attach(turns, long, ["conv_id"], "left_semi", row_count="count")
-    ranked = with_running_total(rest, ["conv_id"], order, F.lit(1))
-    parted = ranked.withColumn("part", F.floor(F.col("total_before") / part_turns))
-    return formatted.union(rendered(parted, whole=False))
+        return formatted(short, located, "turns")
+    whole = spill(attach(turns, long, ["conv_id"], "inner", row_count="count").groupBy("conv_id", "stints").agg(listed))
+    dealt = whole.withColumn("stint", F.explode(F.sequence(F.lit(0), F.col("stints").cast("int") - 1)))
+    finding = F.explode(F.arrow_udf(compared, "array<array<int>>")("turns", "stint", "stints")).alias("finding")
+    findings = dealt.repartition(tasks, "conv_id", "stint").select("conv_id", finding)
+    gathered = spill(findings.groupBy("conv_id").agg(F.sort_array(F.collect_list("finding")).alias("findings")))
+    finished = attach(whole, gathered, ["conv_id"], "inner", skewed=False)
+    return formatted(short, located, "turns").union(formatted(finished, assembled, "turns", "findings"))
 
 
 def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collection[str] = ("assistant",)) -> dict:
     """One conversation's ``text``, ``spans`` and ``first_rewrite``, as :func:`format_conversations` gives them."""
-    text, bounds, first_rewrite = "", [], None
-    for place in range(len(turns)):
-        previous, text = text, template(turns[: place + 1])
-        if not text.startswith(previous):
-            text, first_rewrite = template(turns), place
-            bounds = _bounds_after_rewrites(turns, template, text)
-            break
-        bounds.append((len(previous), *_text_span(turns[: place + 1], place, template, text), len(text)))
-    spans = [(turn.role, *offsets, turn.role in loss_roles) for turn, offsets in zip(turns, bounds)]
-    return {"text": text, "spans": spans, "first_rewrite": first_rewrite}
+    text = template(turns)
+    return _assemble(turns, text, _compare(turns, range(len(turns)), template, text), loss_roles)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests by which to check conversations in the built-in template against their source, one row each.
 
     ``turns_sha256`` covers the role and text of each turn parsed from the output, each followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be split, so
-    the parts of a long conversation stream through one task in order; whole ones stay where they are.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
     """
-    rows = formatted.withColumn("conv_id", F.col("conv_id").cast("long"))
-    in_parts = rows.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = from_arrow_schema(_DIGESTS)
-    return rows.where("whole").mapInArrow(_digests, schema).union(in_parts.mapInArrow(_digests, schema))
 
+    def digests(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((_digest(text.as_py(), each.as_py()) for text, each in zip(texts, spans)), _DIGESTS)
+
+    read = formatted.withColumn("read", F.arrow_udf(digests, from_arrow_type(_DIGESTS))("text", "spans"))
+    return read.select(F.col("conv_id").cast("long"), "read.*", F.isnotnull("first_rewrite").alias("rewrites_history"))
+
+
+def _as_turns(conversations: pa.Array) -> Iterator[list[Turn]]:
+    for each in conversations:
+        yield list(map(Turn, *(each.values.field(name).to_pylist() for name in Turn._fields)))
 
-def _text_span(turns: Sequence[Turn], place: int, template: Template, output: str) -> tuple[int, int]:
+
+def _stint(turns: int, number: int, stints: int) -> range:
+    """The turns of one stint. Later prefixes are longer, so later stints have fewer of them."""
+    return range(*(round(turns * (bound / stints) ** 0.5) for bound in (number, number + 1)))
+
+
+def _compare(turns: Sequence[Turn], places: range, template: Template, final: str) -> Iterator[_Finding]:
+    output = template(turns[: places.start]) if places.start else ""
+    for place in places:
+        previous, output = output, template(turns[: place + 1]) if place + 1 < len(turns) else final
+        # A prefix that later turns rewrite says nothing about the final text, so the turn is probed there instead.
+        lasts = final.startswith(output)
+        start, end = _text_span(*((turns[: place + 1], output) if lasts else (turns, final)), place, template)
+        yield _Finding(place, start, end, len(output) if lasts else None, int(not output.startswith(previous)))
+
+
+def _assemble(turns: Sequence[Turn], text: str, findings: Iterable[_Finding], loss_roles: Collection[str]) -> dict:
+    """Each span begins where the last one ended. After a rewrite, closing marks therefore count to the next turn."""
+    spans, done, first_rewrite = [], 0, None
+    for (role, _), found in zip(turns, findings, strict=True):
+        text_start, text_end = (done, done) if found.text_start is None else (found.text_start, found.text_end)
+        end = text_end if found.end is None else found.end
+        spans.append((role, min(done, text_start), text_start, text_end, end, role in loss_roles))
+        done = end
+        if found.rewrites and first_rewrite is None:
+            first_rewrite = found.place
+    return {"text": text, "spans": spans, "first_rewrite": first_rewrite}
+
+
+def _text_span(turns: Sequence[Turn], output: str, place: int, template: Template) -> tuple[int | None, int | None]:
     """Where one turn's text lies in the ``output`` for ``turns``: between what stays put when that text changes."""
-    one, two = (template([*turns[:place], Turn(turns[place].role, probe), *turns[place + 1 :]]) for probe in _PROBES)
+
+    def probed(text: str) -> str:
+        return template([*turns[:place], Turn(turns[place].role, text), *turns[place + 1 :]])
+
+    before, tracer, after = probed(_TRACER).partition(_TRACER)
+    if tracer and _TRACER not in after and output.startswith(before) and output.endswith(after, len(before)):
+        return len(before), len(output) - len(after)
+    one, two = map(probed, _PROBES)
+    if one == two:
+        return None, None
     start = min(_common_start(one, two), _common_start(one, output))
-    after = min(_common_start(one[::-1], two[::-1]), _common_start(one[::-1], output[::-1]))
-    return start, max(len(output) - after, start)
-
-
-def _bounds_after_rewrites(turns: Sequence[Turn], template: Template, output: str) -> list[tuple[int, ...]]:
-    """Prefixes say nothing about the final text, so each turn is probed there. Marks count to the next turn."""
-    bounds, done = [], 0
-    for place in range(len(turns)):
-        start, end = _text_span(turns, place, template, output)
-        if start == len(output):
-            start = end = done
-        bounds.append((min(done, start), start, end, end if place + 1 < len(turns) else len(output)))
-        done = end
-    return bounds
+    rest = min(_common_start(one[::-1], two[::-1]), _common_start(one[::-1], output[::-1]))
+    return start, max(len(output) - rest, start)
 
 
 def _common_start(left: str, right: str) -> int:
     return bisect_left(range(1, len(left) + 1), True, key=lambda length: not right.startswith(left[:length]))
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
-    digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
-    for some in batched(digests, 10_000):
-        yield pa.record_batch(list(zip(*some)), schema=_DIGESTS)
-
-
-def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
-    said, learned = hashlib.sha256(), hashlib.sha256()
-    turns, loss_chars, chars, rewritten = 0, 0, 0, False
-    for part in parts:
-        for role, text in chat_template.parse(part["text"]):
-            said.update(f"{role}\n{text}\n".encode())
-            turns += 1
-        for span in filter(itemgetter("loss"), part["spans"]):
-            text = chat_template.unescape(part["text"][span["text_start"] : span["text_end"]])
-            learned.update(text.encode())
-            loss_chars += len(text)
-        chars, rewritten = chars + len(part["text"]), rewritten or part["first_rewrite"] is not None
-    return conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, rewritten
+def _digest(text: str, spans: list[dict]) -> tuple:
+    turns = chat_template.parse(text)
+    said = "".join(f"{role}\n{content}\n" for role, content in turns)
+    masked = (text[span["text_start"] : span["text_end"]] for span in spans if span["loss"])
+    learned = "".join(map(chat_template.unescape, masked))
+    said_digest, learned_digest = (hashlib.sha256(each.encode()).hexdigest() for each in (said, learned))
+    return len(turns), said_digest, len(learned), learned_digest, len(text)

@@ -27,6 +27,8 @@ class Turn(NamedTuple):
 
 def escape(text: str) -> str:
     """The text with the first character of each control string, and of each ``&#``, as ``&#<code>;``."""
+    if "<" not in text and "[" not in text and "&" not in text:
+        return text
     return _TO_ESCAPE.sub(lambda match: f"&#{ord(match[0][0])};{match[0][1:]}", text)
 
 

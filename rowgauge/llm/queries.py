@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgauge.llm.chat_formatting import format_conversations, read_back
 from rowgauge.llm.decontamination import mark_contaminated
 from rowgauge.llm.hard_negatives import mine_hard_negatives
 from rowgauge.llm.html_extraction import extract_main_text
@@ -103,7 +104,12 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the built-in template, read back as digests of its turns and of its loss mask."""
+    return read_back(format_conversations(read_table(spark, data_dir, "conversations")))
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from collections import defaultdict
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowgauge.llm.chat_formatting import format_conversations, locate_turns, read_back
 from rowgauge.llm.chat_template import Turn, parse, render, unescape
+from rowgauge.llm.queries import chat_digests
+from rowgauge.scale.scratch import spill
 from tests.llm.corpora import frame, in_order, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
-FRAGMENTS = [*"01&#;<[\n😀 ", "</s>", "[INST]", "[/ROLE]", "&#60;", "/s>", "INST]"]
+FRAGMENTS = [*"01&#;<[\n😀 \ue000", "</s>", "[INST]", "[/ROLE]", "&#60;", "/s>", "INST]"]
 AWKWARD = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -73,10 +78,10 @@ def test_odd_rows_and_long_conversations_read_back_whole(spark, as_if_large):
     rows += [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "assistant", "z")]
     rows += [(2, 0, "assistant", essay)] * 2
     table = with_clashing_columns(frame(spark, SCHEMA, rows[::-1]))
-    formatted = format_conversations(table, part_turns=64)
-    parts = [(row.conv_id, row.part, row.whole, len(row.spans)) for row in formatted.collect()]
-    full_parts = [(None, part, False, 64) for part in range(15)]
-    assert in_order(parts) == in_order([(1, 0, True, 4), (2, 0, True, 2), *full_parts, (None, 15, False, 40)])
+    formatted = spill(format_conversations(table, stint_chars=2**24))
+    whole = formatted.where("conv_id IS NULL").first()
+    assert whole.text == render(long)
+    assert list(map(tuple, whole.spans)) == locate_turns([Turn(*turn) for turn in long], render)["spans"]
     conversations = {
         1: [("", ""), ("assistant", "z"), ("user", "b"), ("user", "last")],
         2: [("assistant", essay)] * 2,
@@ -85,3 +90,31 @@ def test_odd_rows_and_long_conversations_read_back_whole(spark, as_if_large):
     expected = [expected_digests(*conversation) for conversation in conversations.items()]
     assert in_order(row[:5] for row in read_back(formatted).collect()) == expected
     assert read_back(format_conversations(table.limit(0))).collect() == []
+
+
+def test_a_late_rewrite_is_found_whichever_task_compares_it(spark):
+    def windowed(turns):
+        return "".join(f"<{role}>{text}</>" for role, text in turns[-280:])
+
+    turns = [Turn(["user", "assistant"][number % 2], f"t{number}") for number in range(300)]
+    rows = frame(spark, SCHEMA, [(1, number, *turn) for number, turn in enumerate(turns)])
+    result = format_conversations(rows, windowed, stint_chars=100_000).first()
+    assert (result.text, result.first_rewrite) == (windowed(turns), 280)
+    assert texts_at_spans(result) == [""] * 20 + [turn.text for turn in turns[20:]]
+    assert list(map(tuple, result.spans)) == locate_turns(turns, windowed)["spans"]
+
+
+def test_a_turn_costs_two_renders_unless_the_template_escapes_the_tracer():
+    turns, calls = [Turn("user", "a"), Turn("assistant", "é")] * 5, []
+    locate_turns(turns, lambda some: calls.append(some) or render(some))
+    assert len(calls) == 2 * len(turns)
+    as_json = locate_turns(turns[:2], lambda some: "".join(json.dumps(turn) for turn in some))
+    assert texts_at_spans(as_json) == ["a", "\\u00e9"]
+
+
+def test_the_query_reads_every_conversation_back_unchanged(spark, data_root):
+    folder, conversations = data_root / "sf0.01", defaultdict(list)
+    for row in pq.read_table(folder / "conversations.parquet").sort_by("turn").to_pylist():
+        conversations[row["conv_id"]].append((row["role"], row["text"]))
+    expected = [expected_digests(*conversation) for conversation in conversations.items()]
+    assert sorted(row[:5] for row in chat_digests(spark, str(folder)).collect()) == sorted(expected)
