@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, islice
@@ -27,7 +28,9 @@ from rowgauge.scale.joins import union_all
 from rowgauge.scale.ordering import with_running_total
 from rowgauge.scale.scratch import spill
 
-_WORD = re.compile(r"\w+")
+# The scripts that put no spaces between words: Thai and Lao, Tibetan and Myanmar, Khmer, kana, and the Han blocks.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
 _SMALLEST_WINDOW = 8
 _AGREEING_HASHES = 6
 _TEXT_AT_ONCE = 2**19
@@ -39,8 +42,9 @@ _MATCHES = "key_id long, key_text long, doc_id long, item_id long, containment d
 class Containment:
     """When a document holds an item: it has ``threshold`` of the item's distinct shingles of ``shingle_words``.
 
-    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. A text of fewer
-    words than a shingle is one shingle, so such an item matches only a document that equals it.
+    Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. In scripts without
+    spaces each character is a word. An item of fewer words than a shingle is one shingle of its own length, so a
+    document holds it if it has those words in a row. Texts are read whole, however long.
 
     A pair right at the threshold is missed with a probability of at most ``miss_rate``; no false pair is reported.
     The benchmark is indexed ``block_bytes`` of text at a time, with one pass over the documents per block.
@@ -58,8 +62,11 @@ class Containment:
     def hashes_needed(self, item_size: int, window: int) -> int:
         """So many hash functions that, but for ``miss_rate``, six agree on a contained item.
 
-        One common phrase rarely makes that many agree, however many items have it.
+        One common phrase rarely makes that many agree, however many items have it. With windows of one
+        shingle, nothing can take its place as the minimum.
         """
+        if window == 1:
+            return _AGREEING_HASHES
         agrees = self.threshold * item_size / (item_size + window)
 
         def chance_of_too_few(n: int) -> float:
@@ -72,7 +79,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     """The distinct pairs of ``doc_id`` and ``item_id`` that meet the rule, with their exact ``containment``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Texts that are null or have no words match nothing.
-    Null ids are reported as null, other columns are ignored, and an empty table on either side gives no pairs.
+    Null ids are reported as null. Of rows that repeat an id the highest containment counts. Very long texts are
+    searched whole, other columns are ignored, and an empty table on either side gives no pairs.
     """
     return _matches(docs, benchmark, rule).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
@@ -139,19 +147,22 @@ class _Partition:
 
 
 class _ItemIndex:
-    """One block of benchmark items, in partitions by the power of two at or above their number of shingles."""
+    """One block of benchmark items, in partitions by their shingles' length and number, the latter in powers of two."""
 
     def __init__(self, items: pa.Table, rule: Containment) -> None:
         self._rule, self._ids, self._texts = rule, items["item_id"].to_pylist(), items["text"].to_pylist()
-        sizes = np.array([len(self._shingles(text)) for text in self._texts], np.int64)
-        windows = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_WINDOW))).astype(np.int64)
-        self._partitions: dict[int, _Partition] = {}
-        for window in np.unique(windows[sizes > 0]).tolist():
-            members = ((windows == window) & (sizes > 0)).nonzero()[0]
-            hashes, counts = self._hashed([self._texts[member] for member in members])
+        self._lengths = [min(len(_words(text)), rule.shingle_words) for text in self._texts]
+        sizes = np.array([len(_shingles(*item)) for item in zip(self._texts, self._lengths)], np.int64)
+        kinds = defaultdict(list)
+        for item in sizes.nonzero()[0]:
+            window = 1 if sizes[item] == 1 else max(2 ** math.ceil(math.log2(sizes[item])), _SMALLEST_WINDOW)
+            kinds[self._lengths[item], window].append(item)
+        self._partitions: dict[tuple[int, int], _Partition] = {}
+        for (length, window), members in kinds.items():
+            hashes, counts = _HashedTexts([self._texts[member] for member in members]).shingles(length)
             permuted = _permutations(hashes, rule.hashes_needed(sizes[members].min(), window))
             signatures = np.array([np.minimum.reduceat(values, counts.cumsum() - counts) for values in permuted])
-            self._partitions[window] = _Partition(members, signatures)
+            self._partitions[length, window] = _Partition(np.array(members), signatures)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified matches of keyed texts."""
@@ -163,10 +174,12 @@ class _ItemIndex:
                 yield pa.record_batch(keys | {"item_id": pa.array(item_ids, pa.int64()), "containment": shares})
 
     def _candidates(self, texts: list[str]) -> dict[int, list[int]]:
-        hashes, counts = self._hashed(texts)
-        starts, ends = counts.cumsum() - counts, counts.cumsum()
+        hashed = _HashedTexts(texts)
+        shingles = {length: hashed.shingles(length) for length in {length for length, _ in self._partitions}}
         found: dict[int, list[int]] = {}
-        for window, partition in self._partitions.items():
+        for (length, window), partition in self._partitions.items():
+            hashes, counts = shingles[length]
+            starts, ends = counts.cumsum() - counts, counts.cumsum()
             windows = -(-counts // window)
             text_of_window = np.arange(len(texts)).repeat(windows)
             first = starts[text_of_window] + window * ranges(np.zeros_like(windows), windows)
@@ -179,31 +192,35 @@ class _ItemIndex:
 
     def _verified(self, texts: list[str], candidates: dict[int, list[int]]) -> Iterator[tuple[int, int, float]]:
         for row, items in candidates.items():
-            held = self._shingles(texts[row])
+            held = {length: _shingles(texts[row], length) for length in {self._lengths[item] for item in items}}
             for item in items:
-                sought = self._shingles(self._texts[item])
-                if (share := len(sought & held) / len(sought)) >= self._rule.threshold:
+                sought = _shingles(self._texts[item], self._lengths[item])
+                if (share := len(sought & held[self._lengths[item]]) / len(sought)) >= self._rule.threshold:
                     yield row, self._ids[item], share
 
-    def _words(self, text: str) -> list[str]:
-        """The words of a text, filled up with empty ones if they are too few for a shingle."""
-        words = _WORD.findall(text.lower())
-        words.extend([""] * (self._rule.shingle_words - len(words)) if words else ())
-        return words
 
-    def _shingles(self, text: str) -> set[tuple[str, ...]]:
-        words = self._words(text)
-        return set(zip(*(islice(words, start, None) for start in range(self._rule.shingle_words))))
+class _HashedTexts:
+    """The hashes of the words of several texts in a row, from which shingles of any length are made."""
 
-    def _hashed(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, texts: list[str]) -> None:
+        words = [np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64) for text in texts]
+        self._sizes, self._hashes = np.array([len(each) for each in words]), np.concatenate(words)
+
+    def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """32-bit hashes of the shingles of all texts in a row, and how many each text has."""
-        words = [np.fromiter(map(xxhash.xxh3_64_intdigest, self._words(text)), np.uint64) for text in texts]
-        lengths, hashes = np.array([len(each) for each in words]), np.concatenate(words)
-        counts = np.maximum(lengths - self._rule.shingle_words + 1, 0)
-        combined = hashes
-        for offset in range(1, self._rule.shingle_words):
-            combined = combined[:-1] * _MIXER + hashes[offset:]
-        return (combined[ranges(lengths.cumsum() - lengths, counts)] >> np.uint64(32)).astype(np.uint32), counts
+        counts, combined = np.maximum(self._sizes - length + 1, 0), self._hashes
+        for offset in range(1, length):
+            combined = combined[:-1] * _MIXER + self._hashes[offset:]
+        return (combined[ranges(self._sizes.cumsum() - self._sizes, counts)] >> np.uint64(32)).astype(np.uint32), counts
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def _shingles(text: str, length: int) -> set[tuple[str, ...]]:
+    words = _words(text)
+    return set(zip(*(islice(words, start, None) for start in range(length))))
 
 
 def _permutations(hashes: np.ndarray, functions: int) -> Iterator[np.ndarray]:

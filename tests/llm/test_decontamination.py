@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,17 +17,36 @@ def benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows)
 
 
-def shingles(text):
-    words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+def words(text):
+    return re.findall(r"\w+", (text or "").lower())
+
+
+@cache
+def shingles(text, length):
+    found = words(text)
+    return {tuple(found[start : start + length]) for start in range(len(found) - length + 1)}
 
 
 def brute_force(docs, items):
-    held, sought = ([(key, shingles(text)) for key, text in rows] for rows in (docs, items))
-    shares = [(doc, item, len(ours & theirs) / len(theirs)) for doc, ours in held for item, theirs in sought if theirs]
+    lengths = [(item, text, min(len(words(text)), 5)) for item, text in items if words(text)]
+    shares = [
+        (doc, item, len(shingles(ours, n) & shingles(theirs, n)) / len(shingles(theirs, n)))
+        for doc, ours in docs
+        for item, theirs, n in lengths
+    ]
     return [row for row in shares if row[2] >= 0.8]
 
 
+def test_items_of_a_few_words_or_without_spaces_are_found_as_a_substring_search_finds_them(spark):
+    # Made-up questions and answers.
+    items = ["Zyxwv", "Moby Dick", "wrote Moby Dick", "Who wrote Moby Dick", "谁写了白鲸记？请简要回答。", "白鲸", "だれが書いた"]
+    quotes = [*items, "Who wrote Moby", "Dick Moby", "据说谁写了白鲸记？请简要回答。这是问题", "黑鲸和白鸟"]
+    docs = [(n, f"{prose(n, 3000)} {quote} {prose(-n, 50)}") for n, quote in enumerate(quotes)] + [(-1, "Zyxwv")]
+    expected = [(doc, item, 1.0) for doc, text in docs for item, sought in enumerate(items) if sought in text]
+    found = find_contamination(documents(spark, docs), benchmark(spark, list(enumerate(items))))
+    assert sorted(found.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("block_bytes", [2**25, 2000])
 def test_items_of_every_size_are_found_down_to_the_threshold(spark, block_bytes):
     items = [(size, prose(size, size)) for size in (2, 5, 6, 14, 24, 54, 104, 504)] + [(0, None), (1, "?!")]
