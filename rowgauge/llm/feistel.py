@@ -5,9 +5,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
+
+import numpy as np
 
 _ROUNDS = 12
+# Turning symbols into one number takes quadratic time, so more than this many are permuted as they are.
+_SYMBOLS_PER_NUMBER = 512
 
 
 class Feistel:
@@ -16,18 +21,27 @@ class Feistel:
     def __init__(self, key: bytes, inverse: bool = False) -> None:
         if not key:
             raise ValueError("the key must not be empty")
-        self._key, self._inverse = hashlib.sha3_256(key).digest(), inverse
+        self._key, self.inverse = hashlib.sha3_256(key).digest(), inverse
 
     def number(self, value: int, size: int, tweak: str) -> int:
         """Another number from 0 to ``size - 1``, unless there is only one.
 
         The key arranges all the numbers in a ring, and each becomes the next, so none becomes itself.
         """
+        return next(self.ring(value, size, tweak))
+
+    def ring(self, value: int, size: int, tweak: str) -> Iterator[int]:
+        """The numbers that follow ``value`` in that ring. Taking the first of a kind permutes that kind."""
         place = self._walk(value, size, tweak, backwards=False)
-        return self._walk((place + (-1 if self._inverse else 1)) % size, size, tweak, backwards=True)
+        for steps in count(1):
+            yield self._walk((place + (-steps if self.inverse else steps)) % size, size, tweak, backwards=True)
 
     def symbols(self, values: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
         """Another choice of one symbol from each alphabet; all of them depend on all of ``values``."""
+        if len(values) > _SYMBOLS_PER_NUMBER:
+            places = np.array([alphabet.index(value) for value, alphabet in zip(values, alphabets, strict=True)])
+            self._mix(places, np.array([len(alphabet) for alphabet in alphabets]), tweak)
+            return [alphabet[place] for place, alphabet in zip(places.tolist(), alphabets)]
         number, size = 0, 1
         for value, alphabet in zip(values, alphabets, strict=True):
             number, size = number + size * alphabet.index(value), size * len(alphabet)
@@ -37,6 +51,15 @@ class Feistel:
             chosen.append(alphabet[place])
         return chosen
 
+    def _mix(self, places: np.ndarray, sizes: np.ndarray, tweak: str) -> None:
+        """The same network on two halves of many symbols: each round adds noise from one half to the other."""
+        secret = self._key + f"{tweak}\0{len(places)} symbols\0".encode()
+        for number in reversed(range(_ROUNDS)) if self.inverse else range(_ROUNDS):
+            changing, other = slice(number % 2, None, 2), slice(1 - number % 2, None, 2)
+            stream = hashlib.shake_256(secret + bytes([number]) + places[other].astype("<u4").tobytes())
+            noise = np.frombuffer(stream.digest(4 * len(sizes[changing])), "<u4").astype(np.int64)
+            places[changing] = (places[changing] + (-noise if self.inverse else noise)) % sizes[changing]
+
     def _walk(self, value: int, size: int, tweak: str, backwards: bool) -> int:
         """Apply the network for the next even power of two until the value falls within the range again."""
         half_bits = (size.bit_length() + 1) // 2

@@ -12,6 +12,8 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,26 +57,37 @@ _IBAN_COUNTRIES = {
     32: "LC",
     33: "RU",
 }
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(_MONTHS, start=1)}
+_MONTH_NUMBERS = {name[:3].lower(): number for number, name in enumerate(_MONTHS, start=1)}
 _DATE_PART = re.compile(r"[0-9]+|[A-Za-z]+")
 
 _RESULT = "struct<text: string, found: array<struct<kind: string, start: int, end: int>>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
+Permutation = Callable[[str, Feistel], str | None]
+
+
+class _LookAlike(NamedTuple):
+    """A stretch of text in one of the formats, and the function that validates and permutes it."""
+
+    kind: str
+    permute: Permutation
+    start: int
+    end: int
+
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """All rows with the personal data in ``text`` replaced, and ``pii``: each find's ``kind``, ``start`` and ``end``.
 
     The kinds are those of :data:`FORMATS`. Look-alikes that fail their validation, such as 31 February or a
-    card with a wrong check digit, stay. Lengths, separators and case never change, so the spans (in code points,
-    end excluded) hold for both texts. A value stays linked across its spellings: with or without spaces, in
-    any case, and for dates wherever the new day fits both layouts. Only digits and the common Latin, Greek and
-    Cyrillic letters are replaced.
-
-    A null text stays null and has no finds. Rows are handled one by one, so ids, repeats and the other columns
-    pass through, except that ``pii`` replaces a column of that name. No rows give no rows.
+    card with a wrong check digit, stay, and hide no valid value that overlaps them. Separators and case never
+    change, and a length only with the name of a month. The spans are those in the new text, in code points, end
+    excluded. A value stays linked across its spellings: with or without spaces, in any case, and a day in every
+    layout. Only digits and the common Latin, Greek and Cyrillic letters are replaced.
+
+    Texts and values of any length are handled whole. A null text stays null and, like an empty one, has no finds.
+    Rows are handled one by one, so ids, repeats and the other columns pass through, except that ``pii`` replaces a
+    column of that name. No rows give no rows.
     """
     return _rewritten(docs, Feistel(key))
 
@@ -86,12 +99,11 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 
 def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its personal data permuted, and where that data lies."""
-    pieces, found, done = [], [], 0
-    for match in _look_alikes(text):
-        if (pseudonym := FORMATS[match.lastgroup][1](match[0], cipher)) is not None:
-            pieces += text[done : match.start()], pseudonym
-            found.append((match.lastgroup, *match.span()))
-            done = match.end()
+    pieces, found, done, growth = [], [], 0, 0
+    for value, pseudonym in sorted(_pseudonyms(text, cipher), key=lambda pair: pair[0].start):
+        pieces += text[done : value.start], pseudonym
+        found.append((value.kind, value.start + growth, value.start + growth + len(pseudonym)))
+        done, growth = value.end, growth + len(pseudonym) - (value.end - value.start)
     return "".join([*pieces, text[done:]]), found
 
 
@@ -104,12 +116,45 @@ def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
     return unpacked(rows, text=F.col("result.text"), pii=F.col("result.found"))
 
 
-def _look_alikes(text: str) -> Iterator[re.Match]:
-    """Matches of any format. Most lines have no digit or sign that could be part of one, and are not searched."""
+def _pseudonyms(text: str, cipher: Feistel) -> Iterator[tuple[_LookAlike, str]]:
+    """Each valid value with its pseudonym.
+
+    A pseudonym could by chance validate a look-alike that overlaps it, and restoring would then take that one. Such
+    a pseudonym is permuted again. Restoring retraces these steps, from the last value to the first.
+    """
+    finds, written = list(_valid_values(text, cipher)), {}
+
+    def passes_now(rival: _LookAlike) -> bool:
+        current = "".join(written.get(place, text[place]) for place in range(rival.start, rival.end))
+        return rival.permute(current, cipher) is not None
+
+    for value, pseudonym, rivals in reversed(finds) if cipher.inverse else finds:
+        while rivals:
+            written.update(zip(range(value.start, value.end), pseudonym))
+            if not any(map(passes_now, rivals)):
+                break
+            pseudonym = value.permute(pseudonym, cipher)
+        yield value, pseudonym
+
+
+def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[_LookAlike, str, list[_LookAlike]]]:
+    """From left to right: each valid value, its permutation, and the failed look-alikes that reach into it.
+
+    Most lines have no digit or sign that could be part of a value, and are not searched.
+    """
     end = 0
     while clue := _CLUE.search(text, end):
-        start, end = text.rfind("\n", end, clue.start()) + 1, clue.end()
-        yield from _ANY_FORMAT.finditer(text, start, end)
+        start, end, failed = text.rfind("\n", end, clue.start()) + 1, clue.end(), []
+        while first := _ANY_FORMAT.search(text, start, end):
+            failed, start = [rival for rival in failed if rival.end > first.start()], first.start() + 1
+            for kind, layout, permute in _LAYOUTS[int(first.lastgroup[1:]) :]:
+                if match := layout.match(text, first.start(), end):
+                    look_alike = _LookAlike(kind, permute, *match.span())
+                    if (pseudonym := permute(match[0], cipher)) is not None:
+                        yield look_alike, pseudonym, failed
+                        start = match.end()
+                        break
+                    failed.append(look_alike)
 
 
 def _refilled(value: str, symbols: str) -> str:
@@ -133,12 +178,20 @@ def _luhn_remainder(digits: str) -> int:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """Keeps the first two digits, which name the network, and renews the check digit."""
+    """Keeps the first two digits, which name the network, and renews the check digit.
+
+    Of 16 digits, each group of four also keeps its share of the checksum. So where such groups stand in a longer row,
+    the same ones make a card before and after.
+    """
     digits = _symbols(value)
     if _luhn_remainder(digits):
         return None
-    body = digits[:2] + _permuted(digits[2:-1], cipher, f"card {digits[:2]}")
-    return _refilled(value, f"{body}{-_luhn_remainder(body + '0') % 10}")
+    size = 4 if len(digits) == 16 else len(digits)
+    groups = [digits[start : start + size] for start in range(0, len(digits), size)]
+    free = "".join(group[:-1] for group in groups)
+    bodies = map("".join, batched(free[:2] + _permuted(free[2:], cipher, f"card {free[:2]}"), size - 1))
+    checks = ((body, _luhn_remainder(group) - _luhn_remainder(f"{body}0")) for body, group in zip(bodies, groups))
+    return _refilled(value, "".join(f"{body}{check % 10}" for body, check in checks))
 
 
 def _iban(value: str, cipher: Feistel) -> str | None:
@@ -179,20 +232,29 @@ def _ipv6_address(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Another day from 1900 to 2099. If that does not fit the layout, as the 12th does not fit "5 May", the next."""
+    """Another day from 1900 to 2099, or else of the same century, that is alike in its :func:`_traits`."""
     fields, parts = _date_fields(value), _DATE_PART.findall(value)
-    numbers = (int(part) if part.isdigit() else _MONTH_NUMBERS[part[:3]] for part in parts)
+    numbers = (int(part) if part.isdigit() else _MONTH_NUMBERS[part[:3].lower()] for part in parts)
     try:
-        place = _DAYS.index(date(**dict(zip(fields, numbers))).toordinal())
+        given = date(**dict(zip(fields, numbers)))
     except ValueError:
         return None
-    while True:
-        place = cipher.number(place, len(_DAYS), "date")
-        day = date.fromordinal(_DAYS[place])
-        fresh = [_written_like(part, getattr(day, field)) for part, field in zip(parts, fields)]
-        written = _DATE_PART.sub("{}", value).format(*fresh)
-        if list(map(len, fresh)) == list(map(len, parts)) and _date_fields(written) == fields:
-            return written
+    century = given.year // 100 * 100
+    first, last = (1900, 2099) if century in (1900, 2000) else (max(century, 1), century + 99)
+    days = range(date(first, 1, 1).toordinal(), date(last, 12, 31).toordinal() + 1)
+    others = (date.fromordinal(days[place]) for place in cipher.ring(days.index(given.toordinal()), len(days), "date"))
+    day = next(other for other in others if _traits(other) == _traits(given))
+    fresh = (_written_like(part, getattr(day, field)) for part, field in zip(parts, fields))
+    return _DATE_PART.sub("{}", value).format(*fresh)
+
+
+def _traits(day: date) -> tuple[bool, ...]:
+    """What a pseudonym shares with its day, because a layout shows only in these.
+
+    They are whether month and day can be padded, whether the day could be a month, and whether the month's name can be
+    shortened. So one pseudonym serves every layout and can still be restored to the letter.
+    """
+    return day.month < 10, day.day < 10, day.day <= 12, day.month == 5
 
 
 def _date_fields(value: str) -> tuple[str, str, str]:
@@ -207,7 +269,8 @@ def _date_fields(value: str) -> tuple[str, str, str]:
 def _written_like(part: str, number: int) -> str:
     if part.isdigit():
         return str(number).zfill(len(part))
-    return _MONTHS[number - 1][: 3 if len(part) == 3 else None]
+    name = _MONTHS[number - 1][: 3 if len(part) == 3 else None]
+    return name.upper() if part.isupper() else name.lower() if part.islower() else name
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
@@ -225,51 +288,71 @@ def _email(value: str, cipher: Feistel) -> str:
     return _refilled(address, _permuted(_symbols(address), cipher, f"email {ending.lower()}")) + dot + ending
 
 
-def _secret(value: str, cipher: Feistel) -> str:
+def _secret(value: str, cipher: Feistel) -> str | None:
     """Keeps the name or prefix that gives the secret away. Hexadecimal stays hexadecimal."""
-    label = re.match(_SECRET_LABEL, value)[0]
+    label = re.match(f"{_ANY_SECRET}{_ASSIGNED}|{_KEY_PREFIX}", value)[0]
     secret = value[len(label) :]
-    return label + _refilled(secret, _permuted(_symbols(secret), cipher, "secret", _HEX_ALPHABETS))
-
-
-_SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])|AKIA|gh[pousr]_)"""
+    if not (symbols := _symbols(secret)):
+        return None
+    return label + _refilled(secret, _permuted(symbols, cipher, "secret", _HEX_ALPHABETS))
+
+
+# Names of secrets, those of them that are no ordinary words, and the prefixes of well-known access keys.
+_SURE_SECRET = r"(?ai:password|passwd|api[_-]?key)"
+_ANY_SECRET = rf"(?:{_SURE_SECRET}|(?ai:secret|token))"
+_KEY_PREFIX = r"(?:AKIA|gh[pousr]_)"
+_ASSIGNED = r"""["']? *+[:=] *+"""
+_SECRET_LAYOUTS = (
+    rf"""{_ANY_SECRET}{_ASSIGNED}(?:"(?:[^"\\]|\\.)++"|'(?:[^'\\]|\\.)++')(?![^\W_])""",
+    rf"""(?:{_SURE_SECRET}{_ASSIGNED}|{_ANY_SECRET}["']? *+= *+)\S*[^\W_]""",
+    # After "secret:" prose may go on, so the value must be no plain word.
+    rf"{_ANY_SECRET}{_ASSIGNED}(?![^\W\d_]{{1,15}}+[^\w\s]?(?!\S))\S*[^\W_]",
+    rf"{_KEY_PREFIX}[A-Za-z0-9_+/-]{{8,}}",
+)
 _ALONE = r"(?<![^\W_])(?<![0-9]\.)(?:{})(?:(?![^\W_]|\.[0-9])|(?=T[0-9][0-9]:))"
-_MONTH = f"(?:{'|'.join([*_MONTHS, *_MONTH_NUMBERS])})"
+_MONTH_NAMES = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+_MONTH = f"(?:{_MONTH_NAMES}|{_MONTH_NAMES.upper()}|{_MONTH_NAMES.lower()})"
 _DATE_LAYOUTS = (
     *("{y}-{n}-{n}", "{y}/{n}/{n}", "{n}/{n}/{y}", "{n}-{n}-{y}", r"{n}\.{n}\.{y}"),
     *("{n} {month} {y}", "{n}-{month}-{y}", "{month} {n},? {y}"),
 )
 _IBAN_LAYOUTS = (
-    *(rf"(?:{'|'.join(codes.split())})(?:[ \xa0]?[A-Z0-9]){{{size - 2}}}" for size, codes in _IBAN_COUNTRIES.items()),
-    r"[A-Z0-9]{15,34}",
-    r"[A-Z0-9]{4}(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?",
+    "|".join(
+        rf"(?:{'|'.join(codes.split())})(?:[ \xa0-]?[A-Z0-9]){{{size - 2}}}" for size, codes in _IBAN_COUNTRIES.items()
+    ),
+    r"(?-i:[A-Z0-9]{15,34})",
+    r"(?-i:[A-Z0-9]{4}(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)",
 )
+# G stands for a group of four digits, and S for what separates groups.
 _CARD_LAYOUTS = (
     r"[0-9]{13,19}",
-    # No network's numbers start below 2200, so of five groups such a first one is a year or the like.
-    r"(?!(?:[01][0-9]|2[01])[0-9]{2}(?:[ \xa0-][0-9]{4}){4}(?![0-9]))[0-9]{4}(?:[ \xa0-][0-9]{4}){3}",
-    r"[0-9]{4}[ \xa0-][0-9]{6}[ \xa0-][0-9]{4,5}",
+    # Of five groups the first is something else if it is set apart, or below 2200, where no network's numbers start.
+    r"(?!(?:(?:[01][0-9]|2[01])[0-9]{2}S|G[ \xa0](?=G-G-G-G))G(?:SG){3}(?![0-9]))G(?:SG){3}",
+    r"G(?:SG){3}S[0-9]{1,3}",
+    r"G(?:SG){2}S[0-9]{1,3}",
+    r"GS[0-9]{6}S[0-9]{4,5}",
+)
+_PHONE_LAYOUTS = (
+    r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"\+[0-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}(?![-/][0-9])",
 )
 _IPV6 = "H{4}(?:(?::H{1,4}){7}|(?::H{1,4}){1,5}:(?::H{1,4}){1,5})".replace("H", "[0-9A-Fa-f]")
 
-# Each kind of personal data: the pattern of its look-alikes, and the function that validates and permutes one.
-FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,128}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "secret": (rf"(?<![^\W_]){_SECRET_LABEL}[A-Za-z0-9_+/-]{{8,512}}", _secret),
-    "iban": ("(?=[A-Z]{2}[0-9]{2})" + _ALONE.format("|".join(_IBAN_LAYOUTS)), _iban),
-    "card": (_ALONE.format("|".join(_CARD_LAYOUTS)), _card),
-    "ip": (_ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
-    "ipv6": (_ALONE.format(_IPV6), _ipv6_address),
-    "ssn": (_ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
-    "date": (_ALONE.format("|".join(_DATE_LAYOUTS).format(y="[0-9]{4}", n="[0-9]{1,2}", month=_MONTH)), _date),
-    "phone": (
-        _ALONE.format(
-            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-            r"|\+[0-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}(?![-/][0-9])"
-        ),
-        _phone,
-    ),
+# Each kind of personal data: the patterns of its look-alikes, and the function that validates and permutes one.
+FORMATS: dict[str, tuple[list[str], Permutation]] = {
+    "email": ([r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[A-Za-z]{2,}"], _email),
+    "secret": ([rf"(?<![^\W_])(?:{'|'.join(_SECRET_LAYOUTS)})"], _secret),
+    "iban": ([_ALONE.format(f"(?ai:(?=[A-Z]{{2}}[0-9]{{2}})(?:{each}))") for each in _IBAN_LAYOUTS], _iban),
+    "card": ([_ALONE.format(each.replace("G", "[0-9]{4}").replace("S", r"[ \xa0-]")) for each in _CARD_LAYOUTS], _card),
+    "ip": ([_ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")], _ip_address),
+    "ipv6": ([_ALONE.format(_IPV6)], _ipv6_address),
+    "ssn": ([_ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")], _ssn),
+    "date": ([_ALONE.format("|".join(_DATE_LAYOUTS).format(y="[0-9]{4}", n="[0-9]{1,2}", month=_MONTH))], _date),
+    "phone": ([_ALONE.format("|".join(_PHONE_LAYOUTS))], _phone),
 }
 
-_ANY_FORMAT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items()))
+_LAYOUTS = [(kind, re.compile(each), permute) for kind, (patterns, permute) in FORMATS.items() for each in patterns]
+_ANY_FORMAT = re.compile(
+    r"(?<![^\W_])(?:" + "|".join(f"(?P<_{n}>{layout.pattern})" for n, (_, layout, _) in enumerate(_LAYOUTS)) + ")"
+)
 _CLUE = re.compile(r"(?:[0-9@=:_]|AKIA).*")
