@@ -3,15 +3,18 @@
 Unlabelled web text is a share ``prior`` of good text plus a rest of bad text. The loss on bad text is
 therefore the loss on the unlabelled text less ``prior`` times that on the trusted text. Training minimises
 this unbiased risk, and keeps that difference from going negative, which only overfitting could cause.
+
+Every distinct unlabelled text enters that risk. A pilot fit gives a starting point; then each shard of the corpus
+descends from there in a task of its own, and the shards' weights are averaged (Zinkevich et al., 2010).
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched, cycle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, cycle, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ _BATCH, _STEPS, _STEP_SIZE, _MOMENTUM = 512, 500, 1.0, 0.9
 # Among thousands of words some stand out by chance, so it takes more evidence to give one a weight.
 _WORD_DECAY, _STYLE_DECAY = 0.5, 0.05
 _SCORE_BINS = 1000
+_SHARD_PASSES = 8
+# Shards report their weights in these whole units, which add up alike in any order.
+_WEIGHT_UNIT = 2.0**-20
 
 Scorer = Callable[[Sequence[Profile]], np.ndarray]
 
@@ -74,50 +80,49 @@ class QualityModel:
 
 
 def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, *, prior: float | None = None, sample_size: int = 10_000
+    trusted: DataFrame,
+    unlabelled: DataFrame,
+    *,
+    prior: float | None = None,
+    sample_size: int = 10_000,
+    shard_texts: int = 4096,
 ) -> QualityModel:
     """Learn from the ``text`` of good documents and of the corpus at large; other columns are ignored.
 
-    The weights are fitted on at most ``sample_size`` distinct texts of each table, the same ones on every run.
-    Unless it is given, the ``prior`` share of good text is estimated from all distinct unlabelled texts.
+    At most ``sample_size`` distinct trusted texts are used, the same ones on every run. The unlabelled texts are not
+    bounded: as many serve the pilot fit, and then all of them are learned from, in shards of about ``shard_texts``.
+    Unless it is given, the ``prior`` share of good text is estimated from all of them too. The model does not
+    depend on how the tables are partitioned.
 
-    Null and blank texts teach nothing, and copies count once. With under two texts in either table there is
-    nothing to tell apart, and the model accepts every text that has words.
+    Very long texts are read whole, null and blank ones teach nothing, and copies count once. With under two texts in
+    either table there is nothing to tell apart, and the model accepts every text that has words.
     """
-    good, mixed = _sampled_profiles(trusted, sample_size), _sampled_profiles(unlabelled, sample_size)
-    if min(len(good), len(mixed)) < 2:
+    good = _sampled_profiles(trusted, sample_size)
+    if not (pilot := _pilot_model(good, unlabelled, prior, sample_size)):
         return QualityModel(*typical_style([profile_of(b"")]), np.zeros(FEATURES), 1.0)
-    if prior is None:
-        ranking = _cross_fitted_ranking(good, mixed)
-        trusted_bins = sum(_binned(ranking(some)) for some in batched(good, _BATCH))
-        prior = best_bin_prior(trusted_bins, _binned_corpus(unlabelled, _score_column(ranking)))
-    return minimise_risk(good, mixed, prior)
+    return replace(pilot, weights=_mean_of_shards(pilot, _minibatches(good, pilot), unlabelled, shard_texts))
 
 
 def minimise_risk(good: Sequence[Profile], mixed: Sequence[Profile], prior: float) -> QualityModel:
-    """The model with the least non-negative risk under the sigmoid loss, by minibatch descent with momentum.
+    """The model with the least non-negative risk on texts that are in memory.
 
     The loss is flat far from the boundary, so a lopsided prior would at once call everything good and stay there.
     The prior therefore moves from one half to its value during the first half of the steps.
     """
-    centre, spread = typical_style(good, mixed)
-
-    def batches(profiles: Sequence[Profile]) -> Iterator[Features]:
-        count = math.ceil(len(profiles) / _BATCH)
-        return cycle(Features(profiles[start::count], centre, spread) for start in range(count))
-
-    weights, velocity = np.zeros((2, FEATURES))
-    decay = np.where(np.arange(FEATURES) < WORD_BUCKETS, _WORD_DECAY, _STYLE_DECAY) / len(good)
-    for progress, trusted, unlabelled in zip(np.arange(_STEPS) / _STEPS, batches(good), batches(mixed)):
-        share = np.interp(progress, [0.1, 0.5], [0.5, prior])
-        on_trusted, on_unlabelled = _sigmoid(trusted.times(weights)), _sigmoid(unlabelled.times(weights))
-        rise_of_trusted = share * trusted.mean(on_trusted * (1 - on_trusted))
-        gradient = decay * weights - rise_of_trusted
-        if on_unlabelled.mean() > share * on_trusted.mean():
-            gradient += unlabelled.mean(on_unlabelled * (1 - on_unlabelled)) - rise_of_trusted
-        velocity = _MOMENTUM * velocity - gradient
-        weights += _STEP_SIZE * (1 - progress) * velocity
-    return QualityModel(centre, spread, weights, prior)
+    blank = QualityModel(*typical_style(good, mixed), np.zeros(FEATURES), prior)
+    priors = np.interp(np.arange(_STEPS) / _STEPS, [0.1, 0.5], [0.5, prior])
+    weights = _descend(blank.weights, _minibatches(good, blank), _minibatches(mixed, blank), priors)
+    return replace(blank, weights=weights)
+
+
+def risk(weights: np.ndarray, trusted: Features, unlabelled: Features, prior: float) -> tuple[float, np.ndarray]:
+    """The non-negative risk under the sigmoid loss, and its gradient."""
+    on_trusted, on_unlabelled = _sigmoid(trusted.times(weights)), _sigmoid(unlabelled.times(weights))
+    rise_of_trusted = prior * trusted.mean(on_trusted * (1 - on_trusted))
+    on_good, on_bad = prior * (1 - on_trusted.mean()), on_unlabelled.mean() - prior * on_trusted.mean()
+    if on_bad <= 0:
+        return on_good, -rise_of_trusted
+    return on_good + on_bad, unlabelled.mean(on_unlabelled * (1 - on_unlabelled)) - 2 * rise_of_trusted
 
 
 def best_bin_prior(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -132,6 +137,72 @@ def best_bin_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return min(float(mixed_above[best] / good_above[best]), 1.0)
 
 
+def _pilot_model(good: Sequence[Profile], docs: DataFrame, prior: float | None, size: int) -> QualityModel | None:
+    mixed = _sampled_profiles(docs, size)
+    if min(len(good), len(mixed)) < 2:
+        return None
+    if prior is None:
+        ranking = _cross_fitted_ranking(good, mixed)
+        trusted_bins = sum(_binned(ranking(some)) for some in batched(good, _BATCH))
+        prior = best_bin_prior(trusted_bins, _binned_corpus(docs, _score_column(ranking)))
+    return minimise_risk(good, mixed, prior)
+
+
+def _mean_of_shards(start: QualityModel, trusted: list[Features], docs: DataFrame, shard_texts: int) -> np.ndarray:
+    """The mean, by their numbers of texts, of the weights to which the shards of all distinct texts descend."""
+
+    def descents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["shard"], batch["hash"], batch["profile"]))
+        texts, total = 0, np.zeros(FEATURES, np.int64)
+        for _, shard in groupby(rows, lambda row: row[0]):
+            mixed = [_as_profile(next(copies)[2]) for _, copies in groupby(shard, lambda row: row[1])]
+            unlabelled = _minibatches(mixed, start)
+            priors = np.full(max(_SHARD_PASSES * len(unlabelled), len(trusted)), start.prior)
+            weights = _descend(start.weights, trusted, unlabelled, priors)
+            texts, total = texts + len(mixed), total + np.rint(weights * len(mixed) / _WEIGHT_UNIT).astype(np.int64)
+        if texts:
+            yield pa.record_batch({"feature": np.arange(FEATURES), "total": total, "texts": np.full(FEATURES, texts)})
+
+    hashed = docs.select(F.xxhash64("text").alias("hash"), text_bytes().alias("text"))
+    profiled = hashed.mapInArrow(_distinct_profiles, f"hash long, profile {from_arrow_type(PROFILE).simpleString()}")
+    shards = profiled.withColumn("shard", F.pmod("hash", F.lit(math.ceil(docs.count() / shard_texts))))
+    in_order = shards.repartition("shard").sortWithinPartitions("shard", "hash")
+    sums = in_order.mapInArrow(descents, "feature long, total long, texts long").groupBy("feature")
+    means = sums.agg((F.sum("total") * _WEIGHT_UNIT / F.sum("texts")).alias("weight"))
+    return means.toArrow().sort_by("feature")["weight"].to_numpy()
+
+
+def _descend(weights: np.ndarray, trusted: list[Features], mixed: list[Features], priors: np.ndarray) -> np.ndarray:
+    """Minibatch descent with momentum and a falling step size: one step per entry of ``priors``."""
+    decay = np.where(np.arange(FEATURES) < WORD_BUCKETS, _WORD_DECAY, _STYLE_DECAY) / sum(map(len, trusted))
+    velocity = np.zeros(FEATURES)
+    for step, (good, unlabelled, prior) in enumerate(zip(cycle(trusted), cycle(mixed), priors)):
+        velocity = _MOMENTUM * velocity - decay * weights - risk(weights, good, unlabelled, prior)[1]
+        weights = weights + _STEP_SIZE * (1 - step / len(priors)) * velocity
+    return weights
+
+
+def _minibatches(profiles: Sequence[Profile], model: QualityModel) -> list[Features]:
+    count = math.ceil(len(profiles) / _BATCH)
+    return [Features(profiles[start::count], model.centre, model.spread) for start in range(count)]
+
+
+def _distinct_profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The profiles of the texts with words. A task sends a text once, however many copies it has."""
+    seen = set()
+    for batch in batches:
+        fresh = {key: text for key, text in zip(batch["hash"].to_pylist(), batch["text"]) if key not in seen}
+        seen.update(fresh)
+        for keys in batched(fresh, _BATCH):
+            written = {key: profile for key in keys if (profile := profile_of(fresh[key].as_py())).words}
+            hashes, profiles = pa.array(list(written), pa.int64()), pa.array(list(written.values()), PROFILE)
+            yield pa.record_batch({"hash": hashes, "profile": profiles})
+
+
+def _as_profile(row: pa.StructScalar) -> Profile:
+    return Profile(row[0].as_py(), *(np.asarray(row[name].values) for name in Profile._fields[1:]))
+
+
 def _cross_fitted_ranking(good: Sequence[Profile], mixed: Sequence[Profile]) -> Scorer:
     """Scores from two models, each of which judges the half of all texts that it has not seen.
 
@@ -162,8 +233,7 @@ def _sampled_profiles(docs: DataFrame, size: int) -> list[Profile]:
 
     profiled = F.arrow_udf(profiles, from_arrow_type(PROFILE))(text_bytes())
     rows = bounded_sample(docs, profiled, F.xxhash64("text"), size, docs.count())
-    fetched = (Profile(row[0].as_py(), *(np.asarray(row[name].values) for name in Profile._fields[1:])) for row in rows)
-    return [profile for profile in fetched if profile.words]
+    return [profile for profile in map(_as_profile, rows) if profile.words]
 
 
 def _binned(scores: np.ndarray) -> np.ndarray:

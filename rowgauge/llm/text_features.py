@@ -102,10 +102,14 @@ class Features:
         dense = np.column_stack([np.ones(len(words)), *ramps])
         rows, columns = dense.nonzero()
         word_rows = np.arange(len(words)).repeat([len(each) for each in buckets])
+        self._count = len(words)
         self._rows = np.append(word_rows, rows).astype(np.min_scalar_type(len(words)))
         self._columns = np.concatenate([*buckets, WORD_BUCKETS + columns], dtype=np.int16)
         self._values = np.concatenate([*amounts, dense[rows, columns]], dtype=np.float32)
 
+    def __len__(self) -> int:
+        return self._count
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector of weights."""
         return np.bincount(self._rows, self._values * weights.take(self._columns))

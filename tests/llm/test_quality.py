@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from statistics import mean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowgauge.llm.quality import QualityModel, fit_quality_model
+from rowgauge.llm.quality import QualityModel, fit_quality_model, risk
 from rowgauge.llm.queries import is_held_out, quality_model, quality_scores
+from rowgauge.llm.text_features import FEATURES, Features, profile_of, typical_style
 from rowgauge.queries.data import read_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -36,6 +39,38 @@ def test_unseen_texts_are_told_apart_without_any_bad_example(spark, model):
     assert sorted(row.doc_id for row in model.accepted(docs).collect()) == list(range(5000, 5200, 2))
 
 
+@pytest.mark.parametrize("overfitted", [False, True])
+def test_the_risk_and_its_gradient_match_the_formula(overfitted):
+    samples = [[profile_of(make(seed).encode()) for seed in range(20)] for make in (prose, junk)]
+    trusted, unlabelled = (Features(sample, *typical_style(*samples)) for sample in samples)
+
+    def plain_parts(weights):
+        def loss(texts, label):
+            return mean(1 / (1 + math.exp(label * margin)) for margin in texts.times(weights))
+
+        return 0.7 * loss(trusted, 1), loss(unlabelled, -1) - 0.7 * loss(trusted, -1)
+
+    def plain_risk(weights):
+        on_good, on_bad = plain_parts(weights)
+        return on_good + max(on_bad, 0)
+
+    weights, *directions = np.random.default_rng(0).normal(scale=0.02, size=(4, FEATURES))
+    weights -= overfitted * (unlabelled.mean(np.ones(20)) - trusted.mean(np.ones(20)))
+    value, gradient = risk(weights, trusted, unlabelled, 0.7)
+    assert (plain_parts(weights)[1] < 0) == overfitted and value == pytest.approx(plain_risk(weights))
+    for direction in directions:
+        slope = (plain_risk(weights + 1e-4 * direction) - plain_risk(weights - 1e-4 * direction)) / 2e-4
+        assert gradient @ direction == pytest.approx(slope, rel=1e-4)
+
+
+def test_every_unlabelled_text_is_learned_from_however_small_the_sample(spark):
+    texts = [f"{prose(seed) if seed % 2 else junk(seed)} mark{seed}" for seed in range(400)]
+    trusted = documents(spark, [(seed, prose(-seed)) for seed in range(1, 100)])
+    web = documents(spark, list(enumerate(texts)))
+    model = fit_quality_model(trusted, web, prior=0.2, sample_size=30, shard_texts=50)
+    assert all(model.weights[profile_of(f"mark{seed}".encode()).buckets] != 0 for seed in range(400))
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model):
     docs = documents(spark, [(1, junk(1)), (2, prose(2))])
     assert QualityModel.from_json(model.to_json()).classify(docs).collect() == model.classify(docs).collect()
