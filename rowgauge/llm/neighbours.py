@@ -1,7 +1,7 @@
 """Approximate nearest neighbours with balanced posting lists (SPANN; Chen et al., 2021).
 
-Every vector is posted to the list of its nearest centroid, and a vector near a boundary to the neighbouring
-lists too. A query finds its centroids in a small in-memory graph and visits only the lists whose centroid is
+Every vector is posted to the list of its nearest centroid, and a vector near a boundary also to the lists
+on its other sides. A query finds its centroids in a small in-memory graph and visits only the lists whose centroid is
 nearly as close as the closest. Long lists are cut into pages, and a query visits every page of its lists.
 
 Tables of vectors have the columns ``vec_id`` and ``embedding``; other columns are ignored. A row takes no
@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgauge.llm.batches import as_matrix, ranges, rank_in_run, residents_and_visitors
+from rowgauge.llm.batches import as_matrix, rank_in_run, residents_and_visitors
 from rowgauge.llm.centroids import CentroidGraph, balanced_centroids, closest_centroids, squared_distances
 from rowgauge.llm.sampling import bounded_sample
 from rowgauge.scale.ordering import first_per_group
@@ -40,11 +41,12 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``postings``, the ``graph`` of centroids, and each list's number of ``pages``."""
+    """The stored ``postings``, the ``graph`` of centroids, each list's number of ``pages``, and a search ``ratio``."""
 
     postings: DataFrame
     graph: CentroidGraph
     pages: np.ndarray
+    ratio: float
 
     @property
     def width(self) -> int:
@@ -59,8 +61,10 @@ class VectorIndex:
     def save(self, path: str) -> None:
         """Write the index to a new folder, from which :func:`load_index` reads it."""
         centroids = pa.table({"list_no": np.arange(len(self.pages)), "centroid": self.graph.centroids.tolist()})
-        self.postings.write.parquet(f"{path}/postings")
-        self.postings.sparkSession.createDataFrame(centroids).write.parquet(f"{path}/centroids")
+        # In this order, a search skips the row groups of the lists that it does not visit.
+        self.postings.orderBy("list_no", "vec_id").write.parquet(f"{path}/postings")
+        described = self.postings.sparkSession.createDataFrame(centroids).withColumn("ratio", F.lit(self.ratio))
+        described.write.parquet(f"{path}/centroids")
 
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """The ``k`` nearest vectors found for each query, other than its own id; all, if there are fewer.
@@ -68,17 +72,15 @@ class VectorIndex:
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance of the original
         vectors in double precision. Ties go to the smaller id. No queries, or an empty index, give no rows.
 
-        A list is visited if its centroid is within ``ratio`` times the nearest one's distance. By default the
-        ratio comes from :meth:`calibrate` on the indexed vectors themselves.
+        A list is visited if its centroid is within ``ratio`` times the nearest one's distance. The index's own ratio
+        suits ten neighbours of vectors like its own; otherwise see :meth:`calibrate`. Only visited lists are shuffled.
         """
-        queries = _usable(queries).where(F.size("embedding") == self.width)
-        ratio = self.calibrate(self.vectors, k) if ratio is None else ratio
-        graph, pages, width = self.graph, self.pages, self.width
-        first_page = pages.cumsum() - pages
-
-        def pages_to_visit(vectors: pa.Array) -> pa.Array:
-            chosen = (graph.select(query, ratio, k + 1) for query in as_matrix(vectors, width))
-            return pa.array([ranges(first_page[lists], pages[lists]) for lists in chosen], pa.list_(pa.int64()))
+        routes, width = spill(self._routes(queries, k, ratio)), self.width
+        # The sample size bounds the number of lists.
+        visited = routes.select(F.explode("lists")).distinct().toArrow()[0].to_numpy()
+        firsts = self.pages.cumsum() - self.pages
+        lists = pa.table({"list_no": visited, "first_page": firsts[visited], "pages": self.pages[visited]})
+        layout, first_page = F.broadcast(queries.sparkSession.createDataFrame(lists)), F.col("first_page")
 
         def search_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[Hits]:
             for residents, visitors in residents_and_visitors(batches, "page", "visiting"):
@@ -87,16 +89,22 @@ class VectorIndex:
                 else:
                     yield from _nearest(_vectors(visitors, width), page, k)
 
-        # One row per list, and the sample size bounds the number of lists.
-        lists = pa.table({"list_no": np.arange(len(pages)), "first_page": first_page, "pages": pages})
-        listed = self.postings.join(F.broadcast(queries.sparkSession.createDataFrame(lists)), "list_no")
-        page = F.col("first_page") + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("pages"))
-        residents = listed.select("vec_id", "embedding", F.lit(False).alias("visiting"), page.alias("page"))
-        visits = F.explode(F.arrow_udf(pages_to_visit, "array<long>")("embedding"))
-        met = residents.union(queries.select("*", F.lit(True), visits)).repartition("page")
-        ordered = met.sortWithinPartitions("page", "visiting")
+        def placed(rows: DataFrame, visiting: bool, page: Column) -> DataFrame:
+            marks = F.lit(visiting).alias("visiting"), page.alias("page")
+            return rows.join(layout, "list_no").select("vec_id", "embedding", *marks)
+
+        own_page = first_page + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("pages"))
+        all_pages = F.explode(F.sequence(first_page, first_page + F.col("pages") - 1))
+        residents = placed(self.postings.where(F.col("list_no").isin(visited.tolist())), False, own_page)
+        visitors = placed(routes.withColumn("list_no", F.explode("lists")), True, all_pages)
+        ordered = residents.union(visitors).repartition("page").sortWithinPartitions("page", "visiting")
         return _ranked(ordered.mapInArrow(lambda batches: _best_of_task(search_pages(batches), k), _HITS), k)
 
+    def distances(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> int:
+        """The cost of a search: how many postings its queries meet in all."""
+        visits = self._routes(queries, k, ratio).select(F.explode("lists").alias("list_no")).groupBy("list_no").count()
+        return self.postings.join(F.broadcast(visits), "list_no").agg(F.zeroifnull(F.sum("count"))).first()[0]
+
     def calibrate(self, queries: DataFrame, k: int = 10, recall: float = 0.99, sample_size: int = 200) -> float:
         """The least ratio at which ``sample_size`` of the queries reach ``recall`` against brute force."""
         (ids, vectors), truth = self._exact_sample(queries, k, sample_size)
@@ -114,6 +122,17 @@ class VectorIndex:
         wanted = truth.count()
         return found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
 
+    def _routes(self, queries: DataFrame, k: int, ratio: float | None) -> DataFrame:
+        """The usable queries, each with the non-empty ``lists`` to visit."""
+        graph, pages, width, ratio = self.graph, self.pages, self.width, ratio or self.ratio
+
+        def lists_to_visit(vectors: pa.Array) -> pa.Array:
+            chosen = (graph.select(query, ratio, k + 1) for query in as_matrix(vectors, width))
+            return pa.array([lists[pages[lists] > 0] for lists in chosen], pa.list_(pa.int64()))
+
+        queries = _usable(queries).where(F.size("embedding") == width)
+        return queries.withColumn("lists", F.arrow_udf(lists_to_visit, "array<long>")("embedding"))
+
     def _exact_sample(self, queries: DataFrame, k: int, size: int, seed: int = 0) -> tuple[Vectors, DataFrame]:
         """At most ``size`` queries, and their ``k`` true neighbours each, from one pass over all vectors."""
         width = self.width
@@ -140,8 +159,11 @@ def build_index(
 
     There is a centroid per ``list_size`` vectors. They are fitted on 32 vectors each and ``sample_size`` in
     all; beyond that the lists grow. A vector is posted to up to ``replicas`` lists whose centroids are within
-    ``boundary_ratio`` times the distance of its nearest. A task holds one page at a time: about twice the mean
-    list, and no more than about ``page_size`` vectors.
+    ``boundary_ratio`` times the distance of its nearest. By the relative-neighbourhood rule, a list is left out if
+    a chosen centroid is nearer to its centroid than the vector is, as queries tend to visit those two together.
+
+    A task holds one page at a time: about twice the mean list, and no more than about ``page_size`` vectors. The
+    search ratio is calibrated once, here, on indexed vectors.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("width")).count()
@@ -155,21 +177,23 @@ def build_index(
 
     assign = F.arrow_udf(lambda batch: _lists_of(batch, centroids, replicas, boundary_ratio), "array<long>")
     postings = spill(usable.select("*", F.posexplode(assign("embedding")).alias("replica", "list_no")))
-    return _assembled(postings, centroids, page_size)
+    index = _assembled(postings, centroids, page_size, 1.0)
+    return replace(index, ratio=index.calibrate(index.vectors))
 
 
 def load_index(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> VectorIndex:
     """The index that :meth:`VectorIndex.save` wrote."""
-    centroids = spark.read.parquet(f"{path}/centroids").toArrow().sort_by("list_no")["centroid"]
-    return _assembled(spark.read.parquet(f"{path}/postings"), np.array(centroids.to_pylist()), page_size)
+    lists = spark.read.parquet(f"{path}/centroids").toArrow().sort_by("list_no")
+    centroids, ratio = np.array(lists["centroid"].to_pylist()), lists["ratio"][0].as_py()
+    return _assembled(spark.read.parquet(f"{path}/postings"), centroids, page_size, ratio)
 
 
-def _assembled(postings: DataFrame, centroids: np.ndarray, page_size: int) -> VectorIndex:
+def _assembled(postings: DataFrame, centroids: np.ndarray, page_size: int, ratio: float) -> VectorIndex:
     posted, own = np.zeros((2, len(centroids)), np.int64)
     for number, *counts in postings.groupBy("list_no").agg(F.count("*"), F.count_if(F.col("replica") == 0)).collect():
         posted[number], own[number] = counts
     per_page = min(2 * int(posted.mean()) + 1, page_size)
-    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // per_page))
+    return VectorIndex(postings, CentroidGraph(centroids, own), -(-posted // per_page), ratio)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -181,6 +205,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _lists_of(vectors: pa.Array, centroids: np.ndarray, replicas: int, ratio: float) -> pa.Array:
     numbers, distances = closest_centroids(as_matrix(vectors, centroids.shape[1]), centroids, replicas)
     near = distances <= ratio * distances[:, :1]
+    for earlier, later in combinations(range(numbers.shape[1]), 2):
+        apart = np.linalg.norm(centroids[numbers[:, earlier]] - centroids[numbers[:, later]], axis=1)
+        near[:, later] &= ~near[:, earlier] | (apart >= distances[:, later])
     return pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()), numbers[near])
 
 

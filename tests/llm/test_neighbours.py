@@ -55,11 +55,23 @@ def test_a_crowd_of_equal_vectors_is_paged_and_ties_go_to_smaller_ids(spark, as_
     assert index.recall(found, queries) == pytest.approx(recall)
 
 
+def test_clustered_vectors_cost_under_a_quarter_of_brute_force_and_only_visited_lists_are_read(spark):
+    vectors = clustered(8000)
+    table = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
+    index, queries = build_index(table, list_size=50), table.where("vec_id % 100 = 0")
+    assert 8000 < index.postings.count() < 1.5 * 8000
+    assert index.distances(queries) < 80 * 8000 / 4
+    found = index.search(queries)
+    assert checked_recall(found.collect(), vectors, range(0, 8000, 100)) >= 0.9
+    assert "In(list_no" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
     table = frame(spark, SCHEMA, list(enumerate(clustered(600).tolist())))
     index = build_index(table, list_size=40)
     index.save(str(tmp_path / "index"))
     loaded = load_index(spark, str(tmp_path / "index"))
+    assert loaded.ratio == index.ratio > 1
     assert sorted(loaded.search(table, ratio=1.1).collect()) == sorted(index.search(table, ratio=1.1).collect())
 
 
