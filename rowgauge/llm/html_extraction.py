@@ -8,16 +8,18 @@ partitions, so a host may be of any size. The markup itself is shuffled once, co
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowgauge.functions.fields import as_rows
 from rowgauge.llm.alignment import shared_positions
 from rowgauge.llm.documents import text_or_empty
-from rowgauge.llm.html_lines import Cue, Line, visible_lines
+from rowgauge.llm.html_lines import Aside, Cue, Line, visible_lines
 from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import with_previous
 from rowgauge.scale.scratch import spill
@@ -27,46 +29,41 @@ _PLACE = ["host", "path"]
 
 # A partner that leaves a page less than this share of its text carries the same article.
 _LEAST_OWN_SHARE = 0.1
+# Up to this many characters, text that is no paragraph is taken for a label or a slogan.
+_LABEL_CHARS = 200
+
+_RESULT = pa.struct([("text", pa.string()), *((name, pa.int32()) for name in ("n_lines", "n_shared", "n_marked"))])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """A row per row of ``pages`` (``page_id``, ``url``, ``html``): its ``page_id``, ``url`` and main ``text``.
 
-    The text is the page's blocks in order, one per line, less:
+    The text is the page's ``n_lines`` blocks in order, one per line, less:
 
-    - the lines that it shares, by longest common subsequence, with the page at the nearest other path of its
-      host. Paragraphs stay if they are marked up as the article's, or stand among the page's own. If the nearest
-      page is a copy of the article, the neighbour on the other side takes its place;
-    - the lines that the markup gives away as surroundings: by tag or class name, as bare links, or by lying
-      outside an article element that has most of the text. This catches what differs on every page, such as
-      adverts and reader comments, and is all that a page without a partner has.
+    - first the ``n_shared`` lines that it has in common, by longest common subsequence, with the page at the nearest
+      other path of its host, the one that starts alike for longest. Paragraphs stay if they are marked up as the
+      article's, or stand among the page's own. If the nearest page is a copy of the article, the neighbour on the
+      other side takes its place;
+    - then, of the page's own lines, the ``n_marked`` ones that the markup gives away. They are what differs on every
+      page, such as adverts and reader comments. No wrapper's name or tag removes the article inside it.
 
-    Null or empty markup gives the empty text and is no page's partner. A page with a null or hostless URL has
-    none. Pages at the same path, repeated rows included, are never each other's partner. Ids are only passed
-    on, other columns are ignored, and no rows give no rows.
+    Very long pages are read and aligned whole. Null or empty markup gives the empty text and is no page's partner.
+    A page with a null or hostless URL has none. Pages at the same path, repeated rows included, are never each
+    other's partner, and a tie between two neighbours goes by their content. Ids are only passed on, other columns
+    are ignored, and no rows give no rows.
     """
     host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
     place = F.lower(host).alias("host"), F.rtrim(path, F.lit("/")).alias("path")
     placed = pages.select("page_id", "url", *place, text_or_empty("html").alias("html"))
     compressed = F.arrow_udf(_compressed, "binary")(F.col("html").cast("binary"))
     paired = attach(placed.withColumn("html", compressed), spill(_partners(placed)), _PLACE, row_count="pages")
-    return paired.select("page_id", "url", F.arrow_udf(_main_texts, "string")("html", "partners").alias("text"))
+    result = F.arrow_udf(_main_texts, from_arrow_type(_RESULT))("html", "partners").alias("result")
+    return paired.select("page_id", "url", result).select("page_id", "url", "result.*")
 
 
 def main_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) -> list[str]:
     """The lines of a page that stay, given the :func:`outline` of each of its partners, nearest first."""
-    possible = {number: line for number, line in enumerate(lines) if line.cue is not Cue.SURROUNDINGS}
-    kept = alone = _without_template(possible, set())
-    for partner in partners:
-        left = _without_template(possible, set(shared_positions(outline(lines), partner)))
-        if _size(left) >= _LEAST_OWN_SHARE * _size(alone):
-            kept = left
-            break
-        # Little is left of a copy, but also of a short article in a large template.
-        kept = left or kept
-    marked = [line for line in kept if line.cue in (Cue.IN_ARTICLE, Cue.ARTICLE_PROSE)]
-    is_marked_up = any(line.cue is Cue.ARTICLE_PROSE for line in marked) and 2 * _size(marked) > _size(kept)
-    return [line.text for line in (marked if is_marked_up else kept)]
+    return [line.text for line in _article_among(_own_lines(lines, partners))]
 
 
 def outline(lines: Sequence[Line]) -> list[int]:
@@ -91,19 +88,63 @@ def _nearness(path: Column, other: Column) -> Column:
     return F.array_position(F.zip_with(F.split(path, ""), F.split(other, ""), F.equal_null), False)
 
 
-def _without_template(lines: dict[int, Line], shared: set[int]) -> list[Line]:
-    own: dict[int, list[int]] = {}
-    for number, line in lines.items():
-        if number not in shared and line.cue is not Cue.LINKS:
-            own.setdefault(line.box, []).append(number)
-    return [
-        line
-        for number, line in lines.items()
-        if line.cue is Cue.ARTICLE_PROSE or (line.box in own and own[line.box][0] <= number <= own[line.box][-1])
-    ]
+def _own_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) -> Sequence[Line]:
+    """What differencing leaves."""
+    hashes, kept, enough = outline(lines), lines, _LEAST_OWN_SHARE * _size(_plain(lines))
+    for partner in partners:
+        left = _without(lines, set(shared_positions(hashes, partner)))
+        if (size := _size(_plain(left))) >= enough:
+            return left
+        # Little is left of a copy, but also of a short article in a large template.
+        kept = left if size else kept
+    return kept
+
+
+def _article_among(lines: Sequence[Line]) -> list[Line]:
+    """What the markup leaves of a page's own lines."""
+    lines = _without(lines, {number for number, line in enumerate(lines) if line.cue is Cue.LINKS})
+    kept, doubtful = ([line for line in lines if line.aside is level] for level in (Aside.NO, Aside.LIKELY))
+    may_be_article = _has(doubtful, Cue.ARTICLE_PROSE) or _has(doubtful, Cue.TITLE) or _size(doubtful) > _LABEL_CHARS
+    if may_be_article and not _has(kept, Cue.ARTICLE_PROSE) and _size(kept) < _LEAST_OWN_SHARE * _size(doubtful):
+        kept = [line for line in lines if line.aside is not Aside.SURELY]
+
+    marked = [line for line in kept if line.cue in (Cue.TITLE, Cue.IN_ARTICLE, Cue.ARTICLE_PROSE)]
+    if _has(marked, Cue.ARTICLE_PROSE) and 2 * _size(marked) > _size(kept):
+        return marked
+    titled, written = ({line.box for line in kept if line.cue is cue} for cue in (Cue.TITLE, Cue.PROSE))
+    if titled.isdisjoint(written):
+        return kept
+    # Beside a title with its paragraphs, an element that has only a few bare words is not part of the article.
+    sizes = Counter()
+    for line in kept:
+        sizes[line.box] += len(line.text)
+    return [line for line in kept if line.cue is not Cue.BARE or line.box in written or sizes[line.box] > _LABEL_CHARS]
+
 
+def _without(lines: Sequence[Line], numbers: set[int]) -> list[Line]:
+    """The lines less those numbered, but for the article's and what heads or interrupts the rest of its element."""
+    others: dict[int, list[int]] = {}
+    for number, line in enumerate(lines):
+        if number not in numbers and line.cue is not Cue.LINKS:
+            others.setdefault(line.box, []).append(number)
 
-def _size(lines: Sequence[Line]) -> int:
+    def is_spared(number: int, line: Line) -> bool:
+        beside = others.get(line.box)
+        is_among = beside is not None and (line.cue is Cue.TITLE or beside[0] < number) and number < beside[-1]
+        return is_among or line.cue is Cue.ARTICLE_PROSE
+
+    return [line for number, line in enumerate(lines) if number not in numbers or is_spared(number, line)]
+
+
+def _plain(lines: Iterable[Line]) -> Iterable[Line]:
+    return (line for line in lines if line.aside is not Aside.SURELY and line.cue is not Cue.LINKS)
+
+
+def _has(lines: Iterable[Line], cue: Cue) -> bool:
+    return any(line.cue is cue for line in lines)
+
+
+def _size(lines: Iterable[Line]) -> int:
     return sum(len(line.text) for line in lines)
 
 
@@ -116,6 +157,9 @@ def _compressed(pages: pa.Array) -> pa.Array:
 
 
 def _main_texts(pages: pa.Array, partners: pa.Array) -> pa.Array:
-    read = (visible_lines(zlib.decompress(page.as_py()).decode()) for page in pages)
-    kept = (main_lines(lines, near.as_py() or []) for lines, near in zip(read, partners))
-    return pa.array(map("\n".join, kept), pa.string())
+    def judged(page: pa.Scalar, near: pa.Scalar) -> tuple[str, int, int, int]:
+        lines = visible_lines(zlib.decompress(page.as_py()).decode())
+        article = _article_among(own := _own_lines(lines, near.as_py() or []))
+        return "\n".join(line.text for line in article), len(lines), len(lines) - len(own), len(own) - len(article)
+
+    return pa.array(map(judged, pages, partners), _RESULT)

@@ -9,11 +9,13 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from enum import Enum, auto
+from dataclasses import dataclass
+from enum import Enum, IntEnum, auto
 from typing import NamedTuple
 
 # Elements that begin a new line.
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p li dt dd blockquote pre td th caption figcaption".split())
 _BOXES = frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header hgroup html legend "
     "main menu nav ol section summary table tbody tfoot thead tr ul".split()
@@ -25,14 +27,22 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset("audio button canvas object select svg template video".split())
 _SURROUNDINGS = frozenset("aside dialog footer header menu nav".split())
 
-# Words by which class, id and role attributes name the surroundings of an article, and the article itself.
-_SURROUNDING_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertis(?:ement|ing)|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|repl(?:y|ies)|share|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])"
+# Words in class, id and role names: those that always mean surroundings, those that do unless another word gives
+# them a subject as in "related-work", and those that only say where or what kind of element something is.
+_SURE_WORDS = frozenset("ad ads advert adverts advertisement breadcrumb breadcrumbs navbar popup promo".split())
+_SURROUNDING_WORDS = frozenset(
+    "advertising banner comment comments complementary consent contentinfo cookie cookies footer masthead menu nav "
+    "navigation newsletter notice pagination related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container entry form global icons inner item left "
+    "link links list main outer page post posts primary reader right secondary section signup site slot stories text "
+    "thread top user wrap wrapper".split()
 )
 # Classes such as "has-sidebar" describe an element without naming it.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S+")
+_NAME_WORD = re.compile("(?<![a-z0-9])[a-z0-9]*[a-z]")
 _ARTICLE_NAME = re.compile(r"(?<![\w-])(?:article|entry|post|story)(?:[-_]?(?:body|content|text))?(?![\w-])")
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -50,27 +60,61 @@ _LETTER = re.compile(r"\w")
 class Cue(Enum):
     """What the markup says a line is."""
 
-    NONE = auto()
-    SURROUNDINGS = auto()
+    BARE = auto()
+    PROSE = auto()
     LINKS = auto()
+    TITLE = auto()
     IN_ARTICLE = auto()
     ARTICLE_PROSE = auto()
 
 
+class Aside(IntEnum):
+    """Whether the markup puts a line among the surroundings of the article."""
+
+    NO = 0
+    LIKELY = 1
+    SURELY = 2
+
+
 class Line(NamedTuple):
-    """A line of text, its cue, and a number for the element that holds it and the paragraphs beside it."""
+    """A line of text, its cues, and a number for the element that holds it and the paragraphs beside it."""
 
     text: str
     cue: Cue
+    aside: Aside
     box: int
 
 
+class _Content(IntEnum):
+    """The strongest sign within an element that it wraps the article."""
+
+    NOTHING = 0
+    ARTICLE = 1
+    TITLED_ARTICLE = 2
+    MAIN = 3
+
+
+# How far a tag, a name and a form each mark their element as surroundings, by the content that is found in it.
+_BY_TAG = (Aside.SURELY, Aside.SURELY, Aside.LIKELY, Aside.NO)
+_BY_NAME = (Aside.SURELY, Aside.LIKELY, Aside.NO, Aside.NO)
+_AS_FORM = (Aside.LIKELY, Aside.NO, Aside.NO, Aside.NO)
+
+
+@dataclass(slots=True)
+class _Mark:
+    """An element that looks like surroundings. Whether it is shows only once its content has been read."""
+
+    outer: _Mark | None
+    verdicts: tuple[Aside, ...]
+    content: _Content = _Content.NOTHING
+    aside: Aside = Aside.NO
+
+
 class _Element(NamedTuple):
     tag: str = ""
     box: int = 0
     unread: bool = False
-    named_aside: bool = False
-    tagged_aside: bool = False
+    mark: _Mark | None = None
     in_article: bool = False
     prose: bool = False
     linked: bool = False
@@ -79,16 +123,24 @@ class _Element(NamedTuple):
 
 def visible_lines(markup: str) -> list[Line]:
     """The non-empty lines in page order, with character references decoded and white space collapsed."""
-    lines = []
-    for parts in _blocks(markup):
-        own = [(text, element) for text, element in parts if not (element.named_aside or element.tagged_aside)]
-        if text := _cleaned(own):
-            lines.append(Line(text, _cue(own), own[-1][1].box))
-        elif text := _cleaned(parts):
-            lines.append(Line(text, Cue.SURROUNDINGS, parts[-1][1].box))
+    lines, marks = [], []
+    blocks = list(_blocks(markup, marks))
+    for mark in marks:
+        mark.aside = max(mark.verdicts[mark.content], _aside(mark.outer))
+    for parts in blocks:
+        # An advert within a paragraph is cut out of it.
+        for aside in sorted({_aside(element.mark) for _, element in parts}):
+            own = [part for part in parts if _aside(part[1].mark) <= aside]
+            if text := _cleaned(own):
+                lines.append(Line(text, _cue(own), aside, own[-1][1].box))
+                break
     return lines
 
 
+def _aside(mark: _Mark | None) -> Aside:
+    return mark.aside if mark else Aside.NO
+
+
 def _cue(parts: list[tuple[str, _Element]]) -> Cue:
     element = parts[-1][1]
     if element.in_article and element.prose:
@@ -96,15 +148,17 @@ def _cue(parts: list[tuple[str, _Element]]) -> Cue:
     unlinked = [text for text, element in parts if not element.linked]
     if len(unlinked) < len(parts) and not _LETTER.search(html.unescape("".join(unlinked))):
         return Cue.LINKS
-    return Cue.IN_ARTICLE if element.in_article or element.title else Cue.NONE
+    if element.in_article:
+        return Cue.IN_ARTICLE
+    return Cue.TITLE if element.title else Cue.PROSE if element.prose else Cue.BARE
 
 
 def _cleaned(parts: list[tuple[str, _Element]]) -> str:
     return " ".join("".join([html.unescape(text) for text, _ in parts]).split())
 
 
-def _blocks(markup: str) -> Iterator[list[tuple[str, _Element]]]:
-    """The stretches of text of each block, with the element that each lies in."""
+def _blocks(markup: str, marks: list[_Mark]) -> Iterator[list[tuple[str, _Element]]]:
+    """The stretches of text of each block, with the element that each lies in. Adds to ``marks`` in page order."""
     stack, open_tags, parts, done = [_Element()], Counter(), [], 0
     for match in _MARKUP.finditer(markup):
         if match.start() > done and not stack[-1].unread:
@@ -123,23 +177,27 @@ def _blocks(markup: str) -> Iterator[list[tuple[str, _Element]]]:
             if last == ended:
                 break
         if tag and not closing and tag not in _VOID and not attributes.endswith("/"):
-            stack.append(_opened(stack[-1], tag, attributes, done))
+            stack.append(_opened(stack[-1], tag, attributes, done, marks))
             open_tags[tag] += 1
     if not stack[-1].unread:
         parts.append((markup[done:], stack[-1]))
     yield parts
 
 
-def _opened(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
-    hidden, named_aside, named_article = _read_attributes(attributes.lower()) if attributes else (False, False, False)
-    article = named_article or tag in ("article", "main")
+def _opened(parent: _Element, tag: str, attributes: str, position: int, marks: list[_Mark]) -> _Element:
+    hidden, named_aside, named_article = _read_attributes(tag, attributes.lower()) if attributes else (False,) * 3
+    article, mark = named_article or tag in ("article", "main"), parent.mark
+    if tag in _SURROUNDINGS and not (tag == "header" and parent.in_article):
+        marks.append(mark := _Mark(mark, _BY_TAG))
+    elif (named_aside or tag == "form") and tag not in ("html", "body"):
+        marks.append(mark := _Mark(mark, _BY_NAME if named_aside else _AS_FORM))
+    if article or (tag == "h1" and parent.in_article):
+        _note({"main": _Content.MAIN, "h1": _Content.TITLED_ARTICLE}.get(tag, _Content.ARTICLE), mark)
     return _Element(
         tag=tag,
         box=position if tag in _BOXES else parent.box,
         unread=parent.unread or hidden or tag in _UNREAD,
-        # Some sites wrap the whole page in a form. The main element overrules whatever lies around it.
-        named_aside=(parent.named_aside or named_aside or tag == "form") and tag not in ("html", "body", "main"),
-        tagged_aside=parent.tagged_aside or (tag in _SURROUNDINGS and not (tag == "header" and parent.in_article)),
+        mark=mark,
         in_article=parent.in_article or article,
         prose=tag in _PROSE or article or (parent.prose and tag not in _BOXES),
         linked=tag == "a" or (parent.linked and tag not in _BLOCKS),
@@ -147,10 +205,23 @@ def _opened(parent: _Element, tag: str, attributes: str, position: int) -> _Elem
     )
 
 
-def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
+def _note(content: _Content, mark: _Mark | None) -> None:
+    while mark and mark.content < content:
+        mark.content, mark = content, mark.outer
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[bool, bool, bool]:
     """Whether attributes hide their element, name it as surroundings, and name it as the article."""
     given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    if tag in _HEADINGS:
+        # A heading's id repeats its words, for links to point at.
+        given["id"] = ""
     names = _DESCRIPTION.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
     article = given.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
-    return hidden, bool(_SURROUNDING_NAME.search(names)), article
+    return hidden, any(map(_names_surroundings, names.split())), article
+
+
+def _names_surroundings(name: str) -> bool:
+    words = set(_NAME_WORD.findall(name)) - _LAYOUT_WORDS
+    return bool(words & _SURE_WORDS or (words and words <= _SURROUNDING_WORDS))

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import defaultdict
 from functools import cache
+from itertools import combinations, pairwise
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -101,11 +106,67 @@ def test_copies_lone_pages_and_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
-def test_the_query_returns_each_article_exactly(spark, data_root):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<article class="post comments-open">{}{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}{}</article><div class="sidebar"><p>Popular</div></div>',
+        '<div class="sidebar-wrapper"><article>{}{}</article></div>',
+        '<form id="aspnetForm"><article>{}{}<form><p>Subscribe</form></article></form>',
+        '<form id="aspnetForm"><div>{}{}</div></form>',
+        '<article><h2 id="related-work">{}</h2><section id="social-history">{}</section></article>',
+        '<div><h2 id="comments">{}</h2><section id="social-history">{}</section></div>',
+        '<article>{}{}<ol class="comment-list"><li><article><p>' + "Me too. " * 300 + "</article></ol></article>",
+    ],
+    ids=range(8),
+)
+def test_no_name_of_a_wrapper_or_section_removes_the_article(markup):
+    page, other = (visible_lines(markup.format(f"{prose(n, 5)}<br>", f"<p>{prose(n)}</p>")) for n in (1, 2))
+    assert main_lines(page, []) == main_lines(page, [outline(other)]) == [prose(1, 5), prose(1)]
+
+
+def test_each_page_is_paired_with_a_nearest_url_of_its_host(spark, as_if_large):
+    chance = random.Random(3)
+    paths = ["".join(chance.choices("x/y", k=chance.randrange(7))) for _ in range(90)]
+    urls = sorted({f"{chance.choice('aab')}.example/{path}z" for path in paths})
+    # Every two pages share one line of their own, so the line that a page loses names its partner.
+    bonds = list(combinations(urls, 2))
+    markup = {url: "".join(f"<div>{a} {b}</div>" for a, b in bonds if url in (a, b)) for url in urls}
+    for number, text in extracted(spark, [(n, f"http://{url}", markup[url]) for n, url in enumerate(urls)]):
+        url, others = urls[number], set(urls) - {urls[number]}
+        (partner,) = others - set(text.split())
+        assert len(commonprefix([url, partner])) == max(len(commonprefix([url, other])) for other in others)
+
+
+def articles_of(pages):
     expected = []
-    for page_id, url, markup in read_table(spark, folder, "pages").collect():
+    for page_id, url, markup in pages:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert in_order(page_texts(spark, folder).collect()) == in_order(expected)
+    return in_order(expected)
+
+
+def test_the_query_returns_each_article_exactly(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assert in_order(page_texts(spark, folder).collect()) == articles_of(read_table(spark, folder, "pages").collect())
+
+
+def test_the_query_finds_the_articles_where_only_differencing_tells_the_template(spark, data_root, tmp_path):
+    def disguised(url, markup):
+        before, after = (f"<div><p>{prose(part + url.split('/')[2].lower(), 60)}</p></div>" for part in "ab")
+        padded = markup.replace("<article>", f"{before}<article>").replace("</article>", f"</article>{after}")
+        return re.sub(r'(</?)(?:nav|article|footer|div class="ad")>', r"\1div>", padded)
+
+    pages = read_table(spark, str(data_root / "sf0.1"), "pages").collect()
+    rows = [(page_id, url, disguised(url, markup)) for page_id, url, markup in pages]
+    frame(spark, "page_id long, url string, html string", rows).write.parquet(str(tmp_path / "pages.parquet"))
+    wrong = set(articles_of(pages)).difference(in_order(page_texts(spark, str(tmp_path)).collect()))
+
+    # Only where two neighbours happen to have a sentence in common is there no telling it from the template.
+    lines = defaultdict(set)
+    for _, url, markup in pages:
+        lines[urlsplit(url)[1:3]].update(outline(visible_lines(markup)))
+    overlapping = {place for pair in pairwise(sorted(lines)) if lines[pair[0]] & lines[pair[1]] for place in pair}
+    assert {urlsplit(url)[1:3] for _, url, *_ in wrong} <= overlapping
+    assert len(wrong) < 0.05 * len(pages)
