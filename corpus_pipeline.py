@@ -23,7 +23,12 @@ from rowgauge.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier trained on the good labels accepts. Texts without words go."""
+    """The documents that a classifier trained on the good labels accepts.
+
+    Null and blank texts go, and a very long one is judged whole. A score of exactly one half stays, and repeated rows
+    stay or go together. With under two good labels every text with words stays. Further columns pass through,
+    whatever their names, and no rows give no rows.
+    """
     return quality_model(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
 
 
@@ -32,6 +37,10 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The first document to have such a line keeps it, so that an article copied to many sites is not lost
     altogether. A document goes only if this stage took all its words.
+
+    Null and empty texts stay as they are, and very long ones are searched whole. Null sources count as one source and
+    a null id comes last. Rows that share the first id all keep the line, and repeated rows stay repeated. Further
+    columns pass through, whatever their names, and no rows give no rows.
     """
     rows = packed(docs, "doc_id", "source", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_boilerplate_lines(rows, min_sites=5, keep_first=True)
@@ -42,21 +51,35 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose fingerprints are linked within two bits."""
+    """The first document of each group whose fingerprints are linked within two bits.
+
+    Null and blank texts form one group, and all of a very long text counts. A null id comes last, rows that share
+    an id go by their content, and of repeated rows one stays. Further columns pass through, whatever their names,
+    and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
+    """The documents that contain no benchmark item.
+
+    Null and empty texts stay, and a very long one is searched whole. A text with exactly 80% of an item goes. Each
+    row is judged by its text, so repeated rows stay or go together. Further columns pass through, whatever their
+    names. An empty benchmark removes nothing, and no rows give no rows.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix in order: a row per use of a document, with its ``epoch`` and ``word_offset``."""
-    return weighted_mix(docs).documents()
+    """The training mix: a row per use of a document, with its ``epoch`` and its place, the ``word_offset``.
+
+    Null and blank texts are never taken, and a very long one is taken whole or not at all. A null source is a source
+    of its own, repeated rows count each time, and equal finish times go by id. Further columns pass through, but
+    for any of the two added names. No rows give no rows.
+    """
+    return weighted_mix(docs).documents(in_order=False)
 
 
-# Every stage passes further columns on, gives no rows for no rows, and treats nulls and repeats as its operator does.
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", strip_boilerplate),

@@ -32,7 +32,8 @@ def remove_boilerplate_lines(
 
     Adds ``n_lines`` (before) and ``n_removed``, in place of input columns of those names. A null text stays
     null and, like an empty one, has no lines. A text that loses every line becomes empty. Null sites count as
-    one site, a null id comes last, repeated rows get the same result, and no rows give no rows.
+    one site, a null id comes last, repeated rows get the same result, and no rows give no rows. Very long
+    texts and lines are compared whole.
     """
     lines = spill(_lines(docs, site))
     boilerplate = spill(_widespread(lines, min_sites, precision).select("line", "occurrences", "first_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rowgauge.functions.fields import column
 from rowgauge.llm.documents import KEY, keyed, packed, unpacked, word_count
 from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import first_per_group, with_running_total
+from rowgauge.scale.ordering import one_per_key, with_running_total
 from rowgauge.scale.scratch import spill
 
 _ROW_KEY = [*KEY, "key_rest"]
@@ -47,11 +47,16 @@ class Mix:
         rows = self.queues.join(uses, place, "left")
         return rows.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
 
-    def documents(self) -> DataFrame:
-        """The mixed corpus in order: a whole row per use, with its ``epoch`` from 0 and its ``word_offset``."""
-        rows = first_per_group(packed(self.docs, _other_columns(self.docs)), _ROW_KEY, KEY, 1)
+    def documents(self, *, in_order: bool = True) -> DataFrame:
+        """The mixed corpus: a whole row per use, with its ``epoch`` from 0 and its ``word_offset``.
+
+        These two replace input columns of their names. The offset gives the order of the mix. If whoever reads the
+        rows sorts by it anyway, turn ``in_order`` off, and the texts are shuffled once instead of twice.
+        """
+        rows = one_per_key(packed(self.docs, _other_columns(self.docs)), _ROW_KEY, KEY, self.queues)
         drawn = rows.join(self.schedule.select(*_ROW_KEY, "epoch", "word_offset"), _ROW_KEY)
-        return unpacked(drawn, epoch=F.col("epoch"), word_offset=F.col("word_offset")).orderBy("word_offset")
+        mixed = unpacked(drawn, epoch=F.col("epoch"), word_offset=F.col("word_offset"))
+        return mixed.orderBy("word_offset") if in_order else mixed
 
 
 def mix_sources(
@@ -63,8 +68,9 @@ def mix_sources(
     Documents are taken whole, so each source misses its target by less than its largest document.
 
     A null source is a source of its own. Sources without a positive weight get nothing, and of several weights
-    the highest counts. Texts without words are never taken. Repeated rows and null ids are documents like any
-    other. The plan depends on the rows and ``seed`` alone, not on their partitioning. No rows give no rows.
+    the highest counts. Texts without words, null ones included, are never taken, and very long ones are counted and
+    taken whole. Repeated rows and null ids are documents like any other, and equal finish times go by ``doc_id``.
+    The plan depends on the rows and ``seed`` alone, not on their partitioning. No rows give no rows.
     """
     sized = spill(keyed(docs, _other_columns(docs), "doc_id", "source", word_count("text").alias("size")))
     targets, budget = _targets(sized, weights, budget_share, max_epochs)

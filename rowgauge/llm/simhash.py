@@ -22,8 +22,8 @@ from rowgauge.llm.documents import KEY, LAST_ID, keyed, packed, text_bytes, unpa
 from rowgauge.llm.sampling import bounded_sample
 from rowgauge.llm.vantage_tree import VantageTree, depth_for, hamming
 from rowgauge.scale.components import connected_components
-from rowgauge.scale.joins import attach
-from rowgauge.scale.ordering import first_per_group
+from rowgauge.scale.joins import attach, without_keys
+from rowgauge.scale.ordering import one_per_key
 from rowgauge.scale.scratch import spill
 
 HASH_SEED = 42
@@ -56,9 +56,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest
     ``doc_id`` that links lead to. ``sharding`` takes the options of :func:`close_pairs`.
 
-    Null and blank texts are linked like any other. Rows with a null id still link their neighbours; a group
-    of only such rows has a null ``component_id``. Sharing an id does not link two rows. Other columns are
-    ignored, and no rows give no rows.
+    Every shingle of a very long text votes. Null and blank texts are linked like any other. Rows with a null id
+    still link their neighbours; a group of only such rows has a null ``component_id``. Sharing an id does not link
+    two rows. Other columns are ignored, and no rows give no rows.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, sharding)
     return grouped.select("doc_id", "fingerprint", F.nullif("first.key_id", F.lit(LAST_ID)).alias("component_id"))
@@ -67,12 +67,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, **sharding: int) -> DataFrame:
     """Exactly one whole row of each of the :func:`near_duplicate_groups`: that with the smallest ``doc_id``.
 
-    A null id comes last. Ties are broken by the rows' content, so reruns agree.
+    A null id comes last. Ties are broken by the rows' content, so reruns agree, and of repeated rows one stays. Other
+    columns pass through. Most texts stay where they are, unless millions of documents go.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, sharding)
-    staying = grouped.where(F.struct(*KEY) == F.col("first")).select(*KEY)
-    content = F.to_json(F.col("row").dropFields("text"))
-    return unpacked(first_per_group(packed(docs), KEY, [content], 1).join(staying, KEY, "left_semi"))
+    verdicts = spill(grouped.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")))
+    rows = one_per_key(packed(docs), KEY, [F.to_json(F.col("row").dropFields("text"))], verdicts)
+    going = spill(verdicts.where(~F.col("stays")).select(*KEY).distinct())
+    return unpacked(without_keys(rows, going))
 
 
 def close_pairs(

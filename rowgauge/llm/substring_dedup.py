@@ -49,6 +49,7 @@ def remove_repeated_substrings(
 
     A null text is empty. A null id comes last, and different texts under one id are ordered by their hash.
     Repeated rows are one document and get the same result. Other columns are ignored; no rows give no rows.
+    A very long text is searched whole, in pieces that spread over the shards like any others.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from itertools import accumulate, cycle
 
 import pytest
@@ -71,6 +71,27 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     assert [row.epoch for row in mixed if row.source == "a"] == [0] * 100 + [1] * 50
 
 
+def test_the_schedule_is_that_of_a_plain_fair_queue(spark, as_if_large):
+    rows = [(n, prose(n, 1 + n * 7 % 23), "aabcd"[n % 5]) for n in range(200)]
+    mix, queues, sizes = weighted_mix(documents(spark, rows)), defaultdict(list), Counter()
+    for row in mix.queues.orderBy("queued_at").collect():
+        queues[row.source].append((row.doc_id, len(rows[row.doc_id][1].split())))
+        sizes[row.source] += queues[row.source][-1][1]
+    assert queues["a"] != sorted(queues["a"])
+
+    targets, waiting = plain_targets(sizes), {source: deque(queue * 2) for source, queue in queues.items()}
+    sent, taken, expected = Counter(), Counter(), []
+    while heads := [(*waiting[source][0], source) for source in waiting if sent[source] < targets[source]]:
+        doc_id, size, source = min(heads, key=lambda head: ((sent[head[2]] + head[1]) / targets[head[2]], head[0]))
+        if sent.total() + size / 2 > 1.5 * sizes.total():
+            break
+        expected.append((sent.total(), waiting[source].popleft()[0]))
+        sent[source] += size
+        taken[doc_id] += size
+    assert mix.documents().select("word_offset", "doc_id").collect() == expected
+    assert {row.doc_id: row.taken for row in mix.usage().collect() if row.taken} == taken
+
+
 def test_sources_are_weighted_by_code_point_with_null_last(spark):
     sources = ["B", "a10", "a2", "￿", "\U0001f600", None]
     weights = repeating_weights(documents(spark, [(1, "", source) for source in sources * 2]), (5, 2, 1))
