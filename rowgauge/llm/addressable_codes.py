@@ -17,6 +17,8 @@ _WORD = np.dtype("<u8")
 _RANKS = np.dtype([("before", "<u4"), ("within", "u1", 4)])
 # What a chunk costs beyond its own bits if another level follows: its bit, and its share of the directory.
 _CONTINUATION_BITS = 1.25
+# A multiple of 8, so that the chunks of so many numbers fill whole bytes.
+_PACKED_AT_ONCE = 2**16
 
 
 def encode(numbers: np.ndarray, widths: list[int] | None = None) -> bytes:
@@ -27,12 +29,11 @@ def encode(numbers: np.ndarray, widths: list[int] | None = None) -> bytes:
     table, levels = [len(widths)], []
     for level, width in enumerate(widths, 1):
         table += width, len(rest)
-        bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
-        levels.append(_packed(bits, _chunk_words(len(rest), width)))
+        levels.append(_as_words(_low_bits(rest, width), _chunk_words(len(rest), width)))
         if level < len(widths):
             rest = rest >> width
             continues = rest > 0
-            bitmap = _packed(continues, 4 * _rank_words(len(rest)))
+            bitmap = _as_words(np.packbits(continues, bitorder="little"), 4 * _rank_words(len(rest)))
             levels += bitmap, _rank_directory(bitmap)
             rest = rest[continues]
     return b"".join(part.tobytes() for part in [np.array(table, _WORD), *levels])
@@ -40,8 +41,8 @@ def encode(numbers: np.ndarray, widths: list[int] | None = None) -> bytes:
 
 def best_widths(numbers: np.ndarray) -> list[int]:
     """The chunk widths that give the shortest code, by dynamic programming over the numbers' bit lengths."""
-    lengths = np.bincount(np.frexp(np.maximum(numbers, 1))[1], minlength=2)
-    longer_than, top = len(numbers) - lengths.cumsum(), len(lengths) - 1
+    top = int(numbers.max(initial=1)).bit_length()
+    longer_than = [len(numbers), *(np.count_nonzero(numbers >= 2**bits) for bits in range(1, top))]
     # By bit, the cost and the widths of the best code for everything from that bit up.
     best: dict[int, tuple[float, list[int]]] = {top: (0, [])}
     for low in reversed(range(top)):
@@ -116,8 +117,14 @@ def _rank_words(count: int) -> int:
     return -(-count // 256)
 
 
-def _packed(bits: np.ndarray, words: int) -> np.ndarray:
-    packed = np.packbits(bits, bitorder="little")
+def _low_bits(numbers: np.ndarray, width: int) -> np.ndarray:
+    """The lowest ``width`` bits of all numbers without gaps, as bytes."""
+    parts = np.split(numbers.view(np.uint8).reshape(-1, 4), range(_PACKED_AT_ONCE, len(numbers), _PACKED_AT_ONCE))
+    bits = (np.unpackbits(part, axis=1, count=width, bitorder="little") for part in parts)
+    return np.concatenate([np.packbits(each, bitorder="little") for each in bits])
+
+
+def _as_words(packed: np.ndarray, words: int) -> np.ndarray:
     return np.pad(packed, (0, words * _WORD.itemsize - len(packed))).view(_WORD)
 
 

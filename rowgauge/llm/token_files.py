@@ -39,8 +39,8 @@ from rowgauge.sources.storage import literal
 _MARK = b"TOKDAC01"
 _HEADER = "<8s6q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_TEXT_AT_ONCE = 2**22
-_DOCUMENTS_AT_ONCE = 128
+_TEXT_AT_ONCE = 2**18
+_DOCUMENTS_AT_ONCE = 32
 
 
 class Header(NamedTuple):

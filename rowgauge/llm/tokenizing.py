@@ -1,4 +1,4 @@
-"""Turning batches of texts into token ids with the ``tokenizers`` library, without encoding any word twice.
+"""Turning batches of texts into token ids with the ``tokenizers`` library, without encoding common words again.
 
 A byte-level tokenizer first cuts a text into words and never merges across those cuts. So the texts can be cut at
 some of the same places beforehand, and only the pieces that a worker has not met yet go to the library. That is
@@ -8,7 +8,8 @@ several times faster and gives the very same ids. Tokenizers of any other kind g
 from __future__ import annotations
 
 import os
-import string
+import re
+from collections.abc import Iterable
 from itertools import batched, chain
 
 import numpy as np
@@ -19,14 +20,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from rowgauge.llm.batches import flat_bytes, ranges
 
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 2**20, 2**25
-_PIECES_AT_ONCE = 1024
+_PIECES_AT_ONCE = 256
+_NO_IDS = np.zeros(0, np.uint32)
+# How byte-level vocabularies write a space, and what an added token must not look like if words are to be joined.
+_SPACE, _WORDS = "Ġ", re.compile(r"[\w ]+")
+
+# The memory has 2^21 slots, each for a piece of up to 15 bytes and 8 ids.
+_SLOT_BITS, _SLOT_BYTES, _SLOT_IDS = 21, 15, 8
+_MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
-_BYTES = np.arange(256)
-_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
-_IS_OTHER_ASCII = ~_IS_LETTER & (_BYTES < 0x80)
 # In UTF-8, white space begins with a byte up to 0x20 or with one of these four.
-_BEGINS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 class Encoder:
@@ -47,27 +52,43 @@ class Encoder:
         is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         self._may_cut = is_byte_level and tokenizer.normalizer is None
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = pa.array([], pa.large_string())
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, int)
+        vocabulary = tokenizer.get_vocab()
+        self._may_join = self._may_cut and _SPACE in vocabulary and not any(map(_WORDS.fullmatch, self._added))
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+        self._memory = _Memory(max(vocabulary.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after the other, and the place at which each text's ids end."""
         data, ends = flat_bytes(texts)
         cuts = self._cuts(texts, data, ends)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = pieces.dictionary_encode()
-        entries = self._look_up(distinct.dictionary)[distinct.indices.to_numpy()]
-        lengths = np.diff(self._starts)[entries]
-        ids = self._ids[ranges(self._starts[entries], lengths)]
-        return ids, np.append(0, lengths.cumsum())[cuts.searchsorted(ends)]
+        keys = _keys(data, cuts)
+        counts, known_ids = self._memory.recall(keys)
+
+        unknown = (counts == 0).nonzero()[0]
+        pieces = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(cuts), pa.py_buffer(data))
+        fresh = pieces.take(unknown).dictionary_encode()
+        fresh_ids, fresh_starts, fresh_counts = self._tokenized(fresh.dictionary)
+        which = fresh.indices.to_numpy()
+        counts[unknown] = fresh_counts[which]
+        unknown_ids = fresh_ids[ranges(fresh_starts[which], counts[unknown])]
+        self._memory.store(keys[:, unknown], counts[unknown], unknown_ids)
+
+        starts = np.append(0, counts.cumsum())
+        ids, is_known = np.zeros(starts[-1], np.uint32), np.ones(starts[-1], bool)
+        is_known[ranges(starts[unknown], counts[unknown])] = False
+        ids[is_known], ids[~is_known] = known_ids, unknown_ids
+        return ids, starts[cuts.searchsorted(ends)]
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The texts' ends, the ends of runs of letters, and the places before a space that leads a word."""
+        """The texts' ends, the ends of words that end in ASCII, and the places before a space that leads a word."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut and len(data):
-            is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_NO_SPACE[data[1:]]
+            spaces = (data[:-1] == ord(" ")).nonzero()[0]
+            is_cut[spaces] = _BEGINS_NO_SPACE.take(data[spaces + 1])
             is_cut[ends - 1] = False
-            is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_OTHER_ASCII[data[1:]]
+            is_letter = (data | 0x20) - ord("a") < 26
+            is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
             # Added tokens are looked for before anything is cut, and may take white space beside them along.
             for row in self._with_added_tokens(texts):
                 is_cut[ends[row - 1] if row else 0 : ends[row]] = False
@@ -79,24 +100,56 @@ class Encoder:
         pattern = "|".join(spelled_out)
         return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist() if pattern else []
 
-    def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The places of distinct pieces in the memory, after adding those that it lacks."""
-        while len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > _REMEMBERED_BYTES:
-            # Common words are met early, so the later half is the one to forget.
-            half = len(self._pieces) // 2
-            self._pieces, self._starts = self._pieces[:half], self._starts[: half + 1]
-            self._ids = self._ids[: self._starts[-1]]
-        entries = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        unknown = entries < 0
-        entries[unknown] = len(self._pieces) + np.arange(unknown.sum())
-        self._remember(pieces.filter(unknown))
-        return entries
-
-    def _remember(self, pieces: pa.Array) -> None:
-        ids, lengths = [self._ids], []
-        for some in batched(pieces.to_pylist(), _PIECES_AT_ONCE):
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), np.concatenate(ids)
-        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(lengths, dtype=int))
+    def _tokenized(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids from the library, with the place at which each piece's ids start and their number."""
+        # A call costs as much as a word. So words go as one text, in which each begins with the id of its space.
+        is_word = np.asarray(pc.match_substring_regex(pieces, r"\A \pL+\z")) & self._may_join
+        words, others = (pieces.filter(mask).to_numpy(zero_copy_only=False) for mask in (is_word, ~is_word))
+        joined = self._ids_of(map("".join, batched(words, _PIECES_AT_ONCE)))
+        apart = self._ids_of(others)
+        starts, ids = np.cumsum([sum(map(len, joined)), *map(len, apart)]), np.concatenate([_NO_IDS, *joined, *apart])
+        bounds = np.append(self._opens_word.take(ids[: starts[0]]).nonzero()[0], starts)
+        place = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
+        return ids, bounds[place], np.diff(bounds)[place]
+
+    def _ids_of(self, texts: Iterable[str]) -> list[np.ndarray]:
+        calls = map(list, batched(texts, _PIECES_AT_ONCE))
+        encoded = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+        return [np.array(each.ids, np.uint32) for each in chain.from_iterable(encoded)]
+
+
+class _Memory:
+    """The ids of short pieces, in a table of fixed size. A piece has one slot, and ousts whichever was there."""
+
+    def __init__(self, largest_id: int) -> None:
+        self._keys, self._counts = np.zeros((2**_SLOT_BITS, 2), np.uint64), np.zeros(2**_SLOT_BITS, np.uint8)
+        self._ids = np.zeros((2**_SLOT_BITS, _SLOT_IDS), np.min_scalar_type(largest_id))
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each piece, 0 if it is not known, and the ids of the known ones."""
+        slots = _slots(keys)
+        held = self._keys.take(slots, axis=0)
+        counts = (self._counts.take(slots) * ((held[:, 0] == keys[0]) & (held[:, 1] == keys[1]))).astype(np.int64)
+        return counts, self._ids.take(ranges(slots * _SLOT_IDS, counts))
+
+    def store(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Keep those of the pieces that fit a slot."""
+        fitting = ((keys[1] >> 56 <= _SLOT_BYTES) & (counts <= _SLOT_IDS)).nonzero()[0]
+        slots, first = np.unique(_slots(keys)[fitting], return_index=True)
+        kept, starts = fitting[first], counts.cumsum() - counts
+        self._keys[slots], self._counts[slots] = keys[:, kept].T, counts[kept]
+        self._ids.put(ranges(slots * _SLOT_IDS, counts[kept]), ids[ranges(starts[kept], counts[kept])])
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Two words per piece: its first 15 bytes, and a byte for its length. So a short piece's key is no one else's."""
+    word_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
+    starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), _SLOT_BYTES + 1)
+    low = word_at[starts] & _LOW_BYTES.take(np.minimum(sizes, 8))
+    high = word_at[starts + 8] & _LOW_BYTES.take((sizes - 8).clip(0, 7)) | sizes.astype(np.uint64) << 56
+    return np.array([low, high])
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    mixed = keys[0] * _MIXERS[0] + keys[1]
+    return ((mixed ^ mixed >> 32) * _MIXERS[1] >> 64 - _SLOT_BITS).astype(np.int64)

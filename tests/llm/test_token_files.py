@@ -24,7 +24,7 @@ from rowgauge.llm.tokenizing import Encoder
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
 
 FRAGMENTS = [*"aZ1.,'é字😀 \n\t\r\0\x1c\x85\xa0\u1680\u2003\u3000\u0301"]
-FRAGMENTS += [" ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS += [" ", "  ", "'s", "'ll", "the", " misunderstand", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +99,7 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(vocabulary, monkeypa
     definition, chance = vocabulary.with_stem(name).read_text(encoding="utf-8"), random.Random(3)
     encoder, tokenizer = Encoder(definition, literal), Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = literal
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 300)
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 8)
     for size in [1, 1, 2, *[500] * 20]:
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(9) * (size > 1))) for _ in range(size)]
         ids, ends = encoder.encode(pa.array(["skipped", *texts])[1:])
