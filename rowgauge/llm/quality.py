@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rowgauge.llm.documents import text_bytes
 from rowgauge.llm.sampling import bounded_sample
 from rowgauge.llm.text_features import FEATURES, PROFILE, WORD_BUCKETS, Features, Profile, profile_of, typical_style
+from rowgauge.scale.joins import shuffle_partitions
 
 ACCEPT_AT = 0.5
 
@@ -165,8 +166,10 @@ def _mean_of_shards(start: QualityModel, trusted: list[Features], docs: DataFram
 
     hashed = docs.select(F.xxhash64("text").alias("hash"), text_bytes().alias("text"))
     profiled = hashed.mapInArrow(_distinct_profiles, f"hash long, profile {from_arrow_type(PROFILE).simpleString()}")
-    shards = profiled.withColumn("shard", F.pmod("hash", F.lit(math.ceil(docs.count() / shard_texts))))
-    in_order = shards.repartition("shard").sortWithinPartitions("shard", "hash")
+    count = math.ceil(docs.count() / shard_texts)
+    shards = profiled.withColumn("shard", F.pmod("hash", F.lit(count)).cast("int"))
+    tasks = min(count, shuffle_partitions(docs.sparkSession))
+    in_order = shards.repartitionById(tasks, "shard").sortWithinPartitions("shard", "hash")
     sums = in_order.mapInArrow(descents, "feature long, total long, texts long").groupBy("feature")
     means = sums.agg((F.sum("total") * _WEIGHT_UNIT / F.sum("texts")).alias("weight"))
     return means.toArrow().sort_by("feature")["weight"].to_numpy()
