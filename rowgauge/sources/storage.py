@@ -30,6 +30,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri_of = getattr(spark._jvm, "java.net.URI")
         self._matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -59,6 +60,12 @@ class Folder:
                 else:
                     yield StoredFile(name, uri, status.getLen(), status.getModificationTime())
 
+    def still_has(self, file: StoredFile) -> bool:
+        """Whether a file that :meth:`walk` gave is still there with the same size and time."""
+        path = self._path_of(self._uri_of(file.uri))
+        status = self._files.getFileStatus(path) if self._files.exists(path) else None
+        return status is not None and (status.getLen(), status.getModificationTime()) == (file.size, file.modified)
+
     def names(self) -> Iterator[str]:
         """The names in the folder, without hidden ones; none if it does not exist."""
         if self.exists():

@@ -63,7 +63,7 @@ class TextFiles:
     def __init__(
         self, spark: SparkSession, path: str, identify: Callable[[Sequence[str]], Iterable[int]] = in_name_order
     ) -> None:
-        listed, self.skipped = _listing(Folder(spark, path))
+        listed, self.skipped = _listing(place := Folder(spark, path))
         names = [file.name for file in listed]
         self.ids = dict(zip(names, identify(names), strict=True))
         opener = _Opener(spark, path, listed)
@@ -76,7 +76,7 @@ class TextFiles:
         files = spill(spark.createDataFrame(described, _FILES).coalesce(len(listed) // 100_000 + 1))
         shift = F.sum("lines").over(Window.partitionBy("opened_as").orderBy("offset")) - F.col("last")
         read = materialize(files.join(splits, "opened_as", "left").withColumn("shift", shift))
-        _require_complete(read)
+        _require_complete(read, place)
 
         shifts = read.select("scanned", "offset", "file_id", "lines", "shift")
         placed = attach(rows, shifts, ["scanned", "offset"], "inner", row_count="lines")
@@ -156,9 +156,11 @@ def _with_plain_path(splits: DataFrame) -> DataFrame:
     return splits.withColumn("opened_as", F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
 
 
-def _require_complete(read: DataFrame) -> None:
-    """Raise unless each listed file was scanned with its listed size and time. Only an empty one has no lines."""
-    may_be_empty = F.col("size").isin(0, len(codecs.BOM_UTF8)) | F.col("file_name").rlike(_COMPRESSED.pattern)
-    as_listed = F.coalesce(F.col("state") == F.struct("size", "modified"), may_be_empty)
-    if first := read.where(~as_listed).agg(F.min("file")).first()[0]:
-        raise IncompleteReadError(f"{first} was not read as it was listed; is it still being written?")
+def _require_complete(read: DataFrame, place: Folder) -> None:
+    """Raise unless each listed file was scanned with its listed size and time, or has no lines to show."""
+    as_listed = F.coalesce(F.col("state") == F.struct("size", "modified"), F.col("size") == 0)
+    for row in sorted(set(read.where(~as_listed).select("file_name", "file", "size", "modified").collect())):
+        file = StoredFile(*row)
+        may_have_no_lines = file.size == len(codecs.BOM_UTF8) or _COMPRESSED.search(file.name)
+        if not (may_have_no_lines and place.still_has(file)):
+            raise IncompleteReadError(f"{file.uri} was not read as it was listed; is it still being written?")
