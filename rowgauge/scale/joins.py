@@ -57,7 +57,7 @@ def attach(
         return marked.withColumn("_salt", salt).drop("_hot", "_parts")
 
     # The salt comes from the row's content, so a retried task sends each row the same way again.
-    spread = salted(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), parts))
+    spread = salted(rows, F.pmod(F.xxhash64(*map(_hashable, rows.schema)), parts))
     copied = salted(facts, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     return _join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -107,6 +107,12 @@ def _join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(facts.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def _hashable(field: StructField) -> Column:
+    """The column, or its JSON if it holds a type that Spark refuses to hash."""
+    is_refused = re.search(r"\bmap<|\bvariant\b", field.dataType.simpleString())
+    return F.to_json(column(field.name)) if is_refused else column(field.name)
+
+
 def _cell_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = F.octet_length(column(field.name))
