@@ -65,11 +65,8 @@ def add_flags(df: DataFrame, flags: Mapping[str, Flag]) -> DataFrame:
 
 
 def tidy(df: DataFrame, rules: RuleSet, names: Sequence[str] | None = None) -> DataFrame:
-    """The steps that rewrite text, on all columns or the named ones: trim, and standardize categories.
-
-    A column that only gives the position, such as a file name, stays as it is.
-    """
-    names = rules.content_columns(df.columns if names is None else names)
+    """The steps that rewrite text, on all columns or the named ones: trim, and standardize categories."""
+    names = [name for name in (df.columns if names is None else names) if name not in rules.verbatim_fields]
     categories = [name for name in rules.category_fields if name in names]
     others = trimmed_values(Fields(df), [name for name in names if name not in categories])
     return standardize(df, rules.aliases, categories).withColumns(others)

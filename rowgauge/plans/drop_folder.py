@@ -61,7 +61,7 @@ class DropFolder:
     def __init__(self, output: FixedOutput, schema: StructType, rules: RuleSet) -> None:
         self._output = output
         self._schema = schema
-        self._rules = replace(rules, position=PLACE)
+        self._rules = replace(rules, position=PLACE, verbatim_fields=(*rules.verbatim_fields, "file_name"))
 
     def receive(self, path: str, delivery: int) -> None:
         """Note every file at ``path`` and store the records of those whose content is new, all in one commit.

@@ -73,6 +73,7 @@ class RuleSet:
         date_layout: How the table writes its dates, if not as YYYY-MM-DD. Every rule then treats such a
             date like its ISO form, which stays readable too.
         email_fields: Columns whose malformed addresses cleaning counts but keeps.
+        verbatim_fields: Columns that cleaning does not even trim, such as the name of a row's file.
         flags: The columns that cleaning adds to mark suspect values.
         table_weights: The weights of the composite score, added in this order.
         record_weights: The weights of a record's score, added in this order.
@@ -92,6 +93,7 @@ class RuleSet:
     date_fields: tuple[str, ...] = ()
     date_layout: DateLayout | None = None
     email_fields: tuple[str, ...] = ()
+    verbatim_fields: tuple[str, ...] = ()
     flags: Mapping[str, Flag] = field(default_factory=dict)
     table_weights: Mapping[str, float] = field(default_factory=TABLE_WEIGHTS.copy)
     record_weights: Mapping[str, float] = field(default_factory=RECORD_WEIGHTS.copy)
