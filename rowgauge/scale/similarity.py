@@ -31,7 +31,7 @@ BLOCK_SIZE = 1_000
 TRIGRAM_BLOCK_SIZE = 24
 
 _COUNTED_PER_BLOCK = 64
-_MAJORITY_SHARE = 1 / 4
+_MOST_COUNTED = 1 / 4
 _RARITY_BUCKETS = 2**14
 _TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _ROUNDING_SLACK = 1e-9
@@ -142,7 +142,7 @@ def _crowded_blocks(members: DataFrame, block_size: int) -> DataFrame:
     ``fan_out`` is the number of rows that a split would make of a member. It is 0 in a block that
     cannot be split, because next to nothing is left in which its members could differ.
     """
-    share = min(_COUNTED_PER_BLOCK / block_size, 1)
+    share = min(_COUNTED_PER_BLOCK / block_size, _MOST_COUNTED)
     crowd, fan_out = F.count("*") / share, F.avg("fan_out")
     return (
         _census(members, share)
@@ -290,7 +290,7 @@ def _without_majority_tokens(members: DataFrame) -> DataFrame:
     """The members without the tokens that most of a sample of their block has. All of it lose the same ones."""
     # Each member also counts once under the null token, which gives its block's size.
     token = F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token")
-    tokens = _census(members, _MAJORITY_SHARE).select("block", token)
+    tokens = _census(members, _MOST_COUNTED).select("block", token)
     size = F.max("count").over(Window.partitionBy("block"))
     counts = tokens.groupBy("block", "token").count().withColumn("all", size)
     majority = counts.where(F.col("count") * 2 > F.col("all")).dropna()
