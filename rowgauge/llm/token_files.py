@@ -135,7 +135,7 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode each whole ``text``, append ``end_id``, and write the ids to a new folder by rising ``doc_id``.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library that the driver can open; see
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library that this process can open; see
     :class:`~rowgauge.llm.tokenizing.Encoder` for ``literal_specials``. A shard is closed by the document with which it
     reaches ``shard_tokens``, so a very long text only makes its shard larger. The texts are shuffled once, into ranges.
 
