@@ -50,7 +50,7 @@ class TextFiles:
     """A file, or all files at any depth of a folder, read once with many tasks per file.
 
     ``identify`` gives the sorted names their ids. A name is the file's path below the folder. Only the listing
-    passes through the driver, as it does for any Spark scan.
+    is held in this process, as it is for any Spark scan.
 
     Attributes:
         files: A row per file, empty ones included: ``file_id``, ``file_name``, its URI as ``file``, and ``size``.
