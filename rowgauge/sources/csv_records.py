@@ -31,17 +31,22 @@ def as_records(lines: DataFrame) -> DataFrame:
 
 
 def headers_of(records: DataFrame) -> DataFrame:
-    """Per ``file_id``, its first record's ``header_line`` and column ``names``; none if its quoting is broken."""
+    """Per ``file_id``, its first record's ``header_line``, whether that ``is_utf8``, and its column ``names``.
+
+    A header in another encoding, or with broken quoting, has no names.
+    """
     starts = records.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     # With the last place at which any header stands, the scan can skip nearly all the text.
     last_start = starts.agg(F.max("line_no")).first()[0]
-    cells = split_cells(F.regexp_replace(F.min_by("record_text", "line_no"), "\\A\ufeff", ""))
-    names = F.when(has_broken_quoting(F.col("cells")), F.array()).otherwise(F.transform("cells", unquote))
+    header = F.min_by("record_text", "line_no")
+    cells = split_cells(F.regexp_replace(header, "\\A\ufeff", ""))
+    is_sound = F.col("is_utf8") & ~has_broken_quoting(F.col("cells"))
+    names = F.when(is_sound, F.transform("cells", unquote)).otherwise(F.array())
     return materialize(
         records.where(F.col("line_no") <= last_start)
         .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_line"), cells.alias("cells"))
-        .select("file_id", "header_line", names.alias("names"))
+        .agg(F.min("line_no").alias("header_line"), F.is_valid_utf8(header).alias("is_utf8"), cells.alias("cells"))
+        .select("file_id", "header_line", "is_utf8", names.alias("names"))
     )
 
 
@@ -52,17 +57,22 @@ def below_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def with_cells(records: DataFrame) -> DataFrame:
-    """Add to :func:`below_headers` the ``cells`` and the :data:`REJECTION`, whose ``reason`` is null if sound."""
-    found, expected = F.col("cells_found"), F.col("cells_expected")
+    """Add to :func:`below_headers` the ``cells`` and the :data:`REJECTION`, whose ``reason`` is null if sound.
+
+    A record that is no UTF-8, or whose header is none, has BAD_ENCODING. Its text shows the faulty bytes as U+FFFD,
+    so that any tool can read the quarantine.
+    """
+    text, found, expected = map(F.col, ("record_text", "cells_found", "cells_expected"))
     reason = (
-        F.when(found.isNull(), "BAD_QUOTING")
+        F.when(~(F.col("is_utf8") & F.is_valid_utf8(text)), "BAD_ENCODING")
+        .when(found.isNull(), "BAD_QUOTING")
         .when(found < expected, "TOO_FEW_CELLS")
         .when(found > expected, "TOO_MANY_CELLS")
     )
     return (
-        records.withColumn("cells", evaluated_once(split_cells(F.col("record_text"))))
+        records.withColumn("cells", evaluated_once(split_cells(text)))
         .withColumn("cells_found", F.when(~has_broken_quoting(F.col("cells")), F.size("cells")))
-        .withColumn("reason", reason)
+        .withColumns({"reason": reason, "record_text": F.make_valid_utf8(text)})
     )
 
 
@@ -118,4 +128,6 @@ def _spanned_lines(turns: DataFrame) -> DataFrame:
 
 
 def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    """Cut by bytes, because in text that is no UTF-8 the return may count as part of the letter before it."""
+    shorter = F.left(text.cast("binary"), F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), shorter).otherwise(text)

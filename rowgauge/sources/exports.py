@@ -45,7 +45,7 @@ class Exports:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Per ``file_id``, the ``header_line`` and its column ``names``; none if its quoting is broken."""
+        """Per ``file_id``, the ``header_line`` and its column ``names``; none if it cannot be read."""
         return headers_of(self.lines)
 
     def only(self, files: DataFrame) -> Exports:
@@ -64,7 +64,7 @@ class Exports:
         return self._outcomes.where(F.isnull("reason")).select(*(_SPAN if last_line else POSITION), *typed)
 
     def rejected(self, *, last_line: bool = False) -> DataFrame:
-        """The records that cannot be loaded, with the reason and the unchanged text."""
+        """The records that cannot be loaded, with the reason and the text, which is unchanged if it is UTF-8."""
         return self._outcomes.where(F.isnotnull("reason")).select(*(_SPAN if last_line else POSITION), *REJECTION)
 
     @contextmanager
