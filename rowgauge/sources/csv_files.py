@@ -19,6 +19,7 @@ from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import with_block_starts
 from rowgauge.scale.scratch import materialize, spill
 from rowgauge.sources.csv_records import POSITION, REJECTION, as_records, below_headers, headers_of, with_cells
+from rowgauge.sources.listing import NULL_FOLDER
 from rowgauge.sources.storage import literal
 from rowgauge.sources.text_files import TextFiles
 
@@ -35,7 +36,6 @@ _LINES_NUMBERED_TOGETHER = 20_000
 
 # A folder that names a column's value, as partitioned writes make them, and their word for null.
 _VALUE_FOLDER = re.compile(r"(?<![^/])([^/=]+)=([^/]*)/")
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MalformedCsvError(ValueError):
@@ -79,9 +79,9 @@ def load_csv(
     have a column ``position``, one is added that numbers the records from 1 by file name and place in the file.
     A subfolder such as ``office=east`` adds its column to the records below it.
 
-    Records with broken quoting or the wrong number of cells go to ``quarantine``, as a table of their ``file``,
-    ``line_no``, ``reason`` and text; an empty line is a record of one cell. Without a quarantine, empty lines are
-    skipped and the other such records raise :class:`MalformedCsvError`.
+    Records that are no UTF-8, or have broken quoting or the wrong number of cells, go to ``quarantine``, as a table
+    of their ``file``, ``line_no``, ``reason`` and text; an empty line is a record of one cell. Without a quarantine,
+    empty lines are skipped and the other such records raise :class:`MalformedCsvError`.
     """
     types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
@@ -134,7 +134,7 @@ def _with_folder_values(rows: DataFrame, source: TextFiles, taken: list[str]) ->
 
     def named_in(path: str) -> dict[str, str | None]:
         pairs = (map(parse.unquote, pair) for pair in _VALUE_FOLDER.findall(path))
-        return {name: None if value == _NULL_FOLDER else value for name, value in pairs if name not in taken}
+        return {name: None if value == NULL_FOLDER else value for name, value in pairs if name not in taken}
 
     values = [(file_id, named) for path, file_id in source.ids.items() if (named := named_in(path))]
     if not values:

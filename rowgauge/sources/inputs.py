@@ -16,7 +16,8 @@ from rowgauge.scale.scratch import spill
 from rowgauge.sources.csv_files import load_csv
 from rowgauge.sources.export_files import ExportFiles
 from rowgauge.sources.exports import Exports
-from rowgauge.sources.storage import Folder, literal
+from rowgauge.sources.parquet_files import holds_parquet, read_parquet
+from rowgauge.sources.storage import Folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}(?<!\.csv)(?<!\.parquet)")
 
@@ -29,7 +30,7 @@ def open_input(
     position: str | None = "row_id",
     quarantine: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Open a catalog table, a Parquet file or folder, or else headed CSV.
+    """Open a catalog table, a Parquet file or folder, or else headed CSV. Files are told apart by their content.
 
     If the column ``position`` is absent, one is added that numbers the rows by file name and place in the
     file. ``types`` and ``quarantine`` apply to CSV only; see :func:`~rowgauge.sources.csv_files.load_csv`.
@@ -47,11 +48,21 @@ def open_exports(spark: SparkSession, source: str, schema: StructType) -> Export
 
 
 def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:
-    if _TABLE_NAME.fullmatch(source) and spark.catalog.tableExists(source):
+    if _is_table(spark, source):
         return spark.table(source)
-    if not Folder(spark, source).exists():
+    if not (place := Folder(spark, source)).exists():
         raise FileNotFoundError(f"{source} is neither a catalog table nor a file or folder")
-    return spark.read.parquet(literal(source)) if _first_file(spark, source).endswith(".parquet") else None
+    return read_parquet(spark, source) if holds_parquet(place) else None
+
+
+def _is_table(spark: SparkSession, source: str) -> bool:
+    try:
+        return bool(_TABLE_NAME.fullmatch(source)) and spark.catalog.tableExists(source)
+    except AnalysisException as error:
+        # A name such as "deals.csv.gz" has the form of a table in a catalog that does not exist.
+        if error.getCondition() != "REQUIRES_SINGLE_PART_NAMESPACE":
+            raise
+        return False
 
 
 def _in_stored_order(df: DataFrame, position: str) -> DataFrame:
@@ -63,9 +74,3 @@ def _in_stored_order(df: DataFrame, position: str) -> DataFrame:
         rows = spill(df).withColumns(place)
     number = F.col("_block_start") + F.col("_index") + 1
     return with_block_starts(rows, ["_file"]).select(number.alias(position), *map(column, df.columns))
-
-
-def _first_file(spark: SparkSession, path: str) -> str:
-    name = next(Folder(spark, path).names(), path)
-    is_partition = "=" in name and not path.endswith(name)
-    return _first_file(spark, f"{path}/{name}") if is_partition else name

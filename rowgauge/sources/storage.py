@@ -10,6 +10,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Hadoop's usual local file system looks for a checksum file beside each file, which fails on names with a colon.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class StoredFile(NamedTuple):
     """A file as it was listed: its path below the folder, its URI, its bytes and when it changed, in milliseconds."""
@@ -33,7 +36,8 @@ class Folder:
         self._uri_of = getattr(spark._jvm, "java.net.URI")
         self._matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._path_of(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._new_settings = spark._jsparkSession.sessionState().newHadoopConf
+        self._files = self._path.getFileSystem(self._new_settings())
 
     def location(self) -> str:
         """The absolute path, with the file system's scheme."""
@@ -66,6 +70,19 @@ class Folder:
         status = self._files.getFileStatus(path) if self._files.exists(path) else None
         return status is not None and (status.getLen(), status.getModificationTime()) == (file.size, file.modified)
 
+    def ends_of(self, file: StoredFile, count: int) -> tuple[bytes, bytes]:
+        """The first and the last ``count`` bytes of a file that :meth:`walk` gave, which must have that many."""
+        path, settings = self._path_of(self._uri_of(file.uri)), self._new_settings()
+        for name, value in PLAIN_LOCAL_FILES.items():
+            settings.set(name, value)
+        stream = path.getFileSystem(settings).open(path)
+        try:
+            first = bytes(stream.readNBytes(count))
+            stream.seek(file.size - count)
+            return first, bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def names(self) -> Iterator[str]:
         """The names in the folder, without hidden ones; none if it does not exist."""
         if self.exists():

@@ -8,7 +8,6 @@ those that Spark would hide are opened under another name, and what the scan rea
 from __future__ import annotations
 
 import codecs
-import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,22 +19,13 @@ from pyspark.sql import functions as F
 from rowgauge.functions.fields import rows_digest
 from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.scratch import materialize, spill
-from rowgauge.sources.storage import Folder, StoredFile, literal
+from rowgauge.sources.listing import list_files, mount, out_of_reach, warn_of_skipped
+from rowgauge.sources.storage import PLAIN_LOCAL_FILES, Folder, StoredFile, literal
 
-# What writers and file browsers leave beside the data: their notes, and output or uploads that are not finished.
-_NOT_DATA = re.compile(
-    r"(?:\A|/)(?:(?:_SUCCESS|\.DS_Store)\Z|(?:_temporary|_spark_metadata|\.spark-staging-[^/]*)/)|\._COPYING_\Z"
-)
-_HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_(?:/|\Z)")
 _COMPRESSED = re.compile(r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\Z")
 
-# Hadoop's usual local file system looks for a checksum file beside each file, which fails on names with a colon.
-_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 _FILES = "file_id long, file_name string, file string, size long, modified long, opened_as string"
 
-_log = logging.getLogger(__name__)
-
 
 class IncompleteReadError(OSError):
     """A file was not read as it was listed, most likely because it was still being written."""
@@ -63,7 +53,8 @@ class TextFiles:
     def __init__(
         self, spark: SparkSession, path: str, identify: Callable[[Sequence[str]], Iterable[int]] = in_name_order
     ) -> None:
-        listed, self.skipped = _listing(place := Folder(spark, path))
+        listed, self.skipped = list_files(place := Folder(spark, path))
+        warn_of_skipped(place, self.skipped)
         names = [file.name for file in listed]
         self.ids = dict(zip(names, identify(names), strict=True))
         opener = _Opener(spark, path, listed)
@@ -94,20 +85,13 @@ class TextFiles:
 
 
 class _Opener:
-    """The scans that together read the listed files.
-
-    A file that Spark would hide is mounted under a plain name in a Hadoop view file system, which exists only in
-    the options of its scan. Nothing is copied or renamed, and the file is split like any other.
-    """
+    """The scans that together read the listed files: one of the path itself, and one of those that it would miss."""
 
     def __init__(self, spark: SparkSession, path: str, listed: Sequence[StoredFile]) -> None:
-        self._spark, self._pattern, self._view = spark, literal(path), f"files{uuid.uuid4().hex}"
-        # Hadoop cannot follow a pattern through a name with a colon.
-        unreachable = self._pattern != path and ":" in path.split(":/", 1)[-1]
-        hidden = (file for file in listed if unreachable or _HIDDEN.search(file.name))
+        self._spark, self._pattern, unique = spark, literal(path), uuid.uuid4().hex
         self._aliases = {
-            file: f"/{self._view}-{number}{''.join(_COMPRESSED.findall(file.name))}"
-            for number, file in enumerate(hidden)
+            file: f"/{unique}-{number}{''.join(_COMPRESSED.findall(file.name))}"
+            for number, file in enumerate(out_of_reach(path, listed))
         }
         self._has_others = len(listed) > len(self._aliases)
 
@@ -117,26 +101,13 @@ class _Opener:
 
     def scans(self) -> Iterator[DataFrame]:
         """One table of lines, or two."""
-        yield self._text([self._pattern] if self._has_others else [], {})
+        yield self._text([self._pattern] if self._has_others else [], PLAIN_LOCAL_FILES)
         if self._aliases:
-            links = {f"fs.viewfs.mounttable.{self._view}.link.{path}": file.uri for file, path in self._aliases.items()}
-            yield self._text([f"viewfs://{self._view}{path}" for path in self._aliases.values()], links)
+            root, options = mount(self._aliases)
+            yield self._text([root + alias for alias in self._aliases.values()], options)
 
     def _text(self, paths: list[str], options: dict[str, str]) -> DataFrame:
-        reader = self._spark.read.options(**_PLAIN_LOCAL_FILES, **options)
-        return reader.text(paths, lineSep="\n", recursiveFileLookup=True)
-
-
-def _listing(place: Folder) -> tuple[list[StoredFile], list[StoredFile]]:
-    """The data files and the others, by name."""
-    if not place.exists():
-        raise FileNotFoundError(f"{place.location()} does not exist")
-    data, skipped, is_folder = [], [], place.is_folder()
-    for file in sorted(place.walk()):
-        (skipped if is_folder and _NOT_DATA.search(file.name) else data).append(file)
-    if filled := [file.name for file in skipped if file.size]:
-        _log.warning("Not reading these notes or unfinished files in %s: %s", place.location(), ", ".join(filled))
-    return data, skipped
+        return self._spark.read.options(**options).text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:
