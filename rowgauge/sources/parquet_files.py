@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from rowgauge.sources.listing import NULL_FOLDER, is_hidden, list_files, mount, out_of_reach, warn_of_skipped
 from rowgauge.sources.storage import Folder, StoredFile, literal
@@ -34,31 +37,49 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
     A subfolder such as ``office=east`` adds its column, which is null for files outside such folders. ``_late.parquet``
     is read like any other file. Hidden folders, footer summaries and hidden files of another format are left out, and
-    a warning names them. In the output of a stream, its log says which files count.
+    a warning names them. In the output of a stream, its log says which files count. The table has the columns of all
+    files, and one that a file lacks is null there. Files that disagree on a column's type are an error.
     """
-    place = Folder(spark, path)
-    if place.is_folder() and place.has("_spark_metadata"):
-        return spark.read.parquet(literal(path))
-    files = _table_files(place)
+    reader = spark.read.option("mergeSchema", True)
+    if _is_stream_output(Folder(spark, path)):
+        return reader.parquet(literal(path))
+    files, skipped = list_parquet(spark, path)
+    warn_of_skipped(Folder(spark, path), skipped)
     columns = list(dict.fromkeys(name for file in files for name in _folder_values(file)))
     # Where folders name columns, Spark skips or refuses each file that does not lie in just those folders.
     is_regular = not columns or all(_lies_in(file, columns) for file in files)
     if is_regular and not out_of_reach(path, files) and not any(":" in file.name for file in files):
-        return spark.read.parquet(literal(path), recursiveFileLookup=not columns)
-    aliases = {file: _alias(number, file, columns) for number, file in enumerate(files)}
+        return reader.parquet(literal(path), recursiveFileLookup=not columns)
+    return _mounted(reader, dict(enumerate(files)), columns).drop(_FILE_NO)
+
+
+def list_parquet(spark: SparkSession, path: str) -> tuple[list[StoredFile], list[StoredFile]]:
+    """The files that :func:`read_parquet` takes for the table's, and the others."""
+    listed, skipped = list_files(place := Folder(spark, path))
+    if _is_stream_output(place):
+        logged = {urlsplit(uri).path for uri in spark.read.parquet(literal(path)).inputFiles()}
+        data = {file for file in listed if urlsplit(file.uri).path in logged}
+    else:
+        candidates = (file for file in listed if file.size and not _BOOKKEEPING.search(file.name))
+        data = {file for file in candidates if not is_hidden(file) or _is_parquet(place, file)}
+    return sorted(data), [*skipped, *(file for file in listed if file not in data)]
+
+
+def read_listed(spark: SparkSession, files: Mapping[int, StoredFile], schema: StructType, number: str) -> DataFrame:
+    """Just these files, with the columns of ``schema`` and each file's key as the column ``number``."""
+    rows = _mounted(spark.read.schema(schema), files, [])
+    return rows.withColumn(number, rows[_FILE_NO].cast("long")).drop(_FILE_NO)
+
+
+def _mounted(reader: DataFrameReader, files: Mapping[int, StoredFile], columns: list[str]) -> DataFrame:
+    aliases = {file: _alias(number, file, columns) for number, file in files.items()}
     root, options = mount(aliases)
     paths = (root + literal(alias) for alias in aliases.values())
-    return spark.read.options(**options, basePath=f"{root}/table").parquet(*paths).drop(_FILE_NO)
+    return reader.options(**options, basePath=f"{root}/table").parquet(*paths)
 
 
-def _table_files(place: Folder) -> list[StoredFile]:
-    listed, skipped = list_files(place)
-    files = []
-    for file in listed:
-        is_data = not _BOOKKEEPING.search(file.name) and (_is_parquet(place, file) if is_hidden(file) else file.size)
-        (files if is_data else skipped).append(file)
-    warn_of_skipped(place, skipped)
-    return files
+def _is_stream_output(place: Folder) -> bool:
+    return place.is_folder() and place.has("_spark_metadata")
 
 
 def _is_parquet(place: Folder, file: StoredFile) -> bool:
@@ -79,5 +100,5 @@ def _lies_in(file: StoredFile, columns: list[str]) -> bool:
 
 def _alias(number: int, file: StoredFile, columns: list[str]) -> str:
     """A plain path that keeps the file's place in the order, and has a folder for each of the columns."""
-    values = {_FILE_NO: f"{number:09}"} | dict.fromkeys(columns, NULL_FOLDER) | _folder_values(file)
+    values = {_FILE_NO: f"{number:09}"} | {name: _folder_values(file).get(name, NULL_FOLDER) for name in columns}
     return "/".join(["/table", *map("=".join, values.items()), "part"])

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowgauge.sources.inputs import open_input
-from rowgauge.sources.parquet_files import holds_parquet, read_parquet
+from rowgauge.sources.parquet_files import holds_parquet, list_parquet, read_parquet
 from rowgauge.sources.storage import Folder
 from tests.plans import plan_of
 from tests.rows import values_of, write_files
@@ -65,6 +65,13 @@ def test_folders_name_columns_and_filters_reach_the_scan_in_any_layout(spark, tm
     assert "GreaterThan(n,1)" in plan and "PartitionFilters: [isnotnull(office" in plan
 
 
+@pytest.mark.parametrize("name", ["b.parquet", "b/_late.parquet"])
+def test_a_column_that_only_later_files_have_is_kept(spark, tmp_path, name):
+    pq.write_table(pa.table({"owner": ["Kim"], "n": [2]}), wider := io.BytesIO())
+    folder = write_files(tmp_path, {"a.parquet": parquet(1), name: wider.getvalue()})
+    assert values_of(open_input(spark, folder), "row_id", "n", "owner") == [(1, 1, None), (2, 2, "Kim")]
+
+
 def test_bookkeeping_is_reported_instead_of_read(spark, tmp_path, caplog):
     others = dict.fromkeys(["_metadata", "_log/10.parquet", ".staging/a.parquet", "b.parquet._COPYING_"], parquet(0))
     folder = write_files(tmp_path, {"_kind=a/a.parquet": parquet(1), "_committed": "a note of the writer"} | others)
@@ -78,6 +85,8 @@ def test_the_log_of_a_stream_says_which_of_its_files_count(spark, tmp_path):
     writer.start(str(tmp_path / "out")).awaitTermination()
     folder = write_files(tmp_path / "out", {"part-of-a-failed-task.parquet": parquet(1)})
     assert open_input(spark, folder, position=None).collect() == [(1,)]
+    counted, others = list_parquet(spark, folder)
+    assert len(counted) == 1 and "part-of-a-failed-task.parquet" in [file.name for file in others]
 
 
 def test_a_file_name_with_two_dots_is_not_taken_for_a_table(spark, tmp_path):
