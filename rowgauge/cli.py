@@ -34,6 +34,7 @@ from rowgauge.sources.inputs import open_exports, open_input
 from rowgauge.sources.output import OutputFolder
 from rowgauge.sources.text_files import IncompleteReadError
 from rowgauge.streaming import cleaning, monitors, scorecard
+from rowgauge.streaming.inbox import Inbox
 
 # Each streaming job: the kind of table that arrives, how it starts, and how its result is read.
 _STREAMS = {
@@ -54,7 +55,7 @@ _ARGUMENTS = {
     "fixes": {"help": "a table of corrections: fix_id, row_id, field_name, new_value, fixed_at"},
     "output": {"help": "the folder in which results are published"},
     "job": {"choices": list(_STREAMS)},
-    "inbox": {"help": "the folder in which Parquet files arrive"},
+    "inbox": {"help": "the folder in which Parquet files arrive, or for the running scorecard CSV exports"},
     "table": {"nargs": "?", "help": "a published table; without it, all are listed with their folders"},
     "name": {"nargs": "?", "choices": list(named_queries()), "metavar": "name", "help": "without it, all are listed"},
     "data_dir": {"nargs": "?", "default": ".", "help": "a folder of Parquet tables"},
@@ -231,8 +232,9 @@ def _fix(run: Run) -> DataFrame:
 def _watch(run: Run) -> DataFrame:
     """Run or resume a streaming job on the files in a folder."""
     kind, start, read = _STREAMS[run.options.job]
-    stream = run.spark.readStream.schema(TABLE_SCHEMAS[kind]).parquet(run.options.inbox, recursiveFileLookup=True)
-    start(stream, run.rules, run.output, run.options.every).awaitTermination()
+    inbox, every = Inbox(run.spark, run.options.inbox, TABLE_SCHEMAS[kind], run.output.root), run.options.every
+    inbox.feed(lambda stream: start(stream, run.rules, run.output, every), every)
+    inbox.account().orderBy("file_id", ascending=False).select("file_id", "file_name", "status").show(truncate=False)
     return run.current(lambda: read(run.output))
 
 

@@ -40,7 +40,8 @@ class TextFiles:
     """A file, or all files at any depth of a folder, read once with many tasks per file.
 
     ``identify`` gives the sorted names their ids. A name is the file's path below the folder. Only the listing
-    is held in this process, as it is for any Spark scan.
+    is held in this process, as it is for any Spark scan. With ``only``, some files of an earlier listing, no others
+    are opened.
 
     Attributes:
         files: A row per file, empty ones included: ``file_id``, ``file_name``, its URI as ``file``, and ``size``.
@@ -51,13 +52,19 @@ class TextFiles:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, identify: Callable[[Sequence[str]], Iterable[int]] = in_name_order
+        self,
+        spark: SparkSession,
+        path: str,
+        identify: Callable[[Sequence[str]], Iterable[int]] = in_name_order,
+        *,
+        only: Iterable[StoredFile] | None = None,
     ) -> None:
-        listed, self.skipped = list_files(place := Folder(spark, path))
+        place = Folder(spark, path)
+        listed, self.skipped = list_files(place) if only is None else (sorted(only), [])
         warn_of_skipped(place, self.skipped)
         names = [file.name for file in listed]
         self.ids = dict(zip(names, identify(names), strict=True))
-        opener = _Opener(spark, path, listed)
+        opener = _Opener(spark, path, listed, out_of_reach(path, listed) if only is None else listed)
         rows = spill(union_all(map(_with_origin, opener.scans())))
 
         # Within a split the lines are consecutive, so only the splits' sizes have to be put in order.
@@ -85,13 +92,15 @@ class TextFiles:
 
 
 class _Opener:
-    """The scans that together read the listed files: one of the path itself, and one of those that it would miss."""
+    """The scans that together read the listed files: one of those to be ``mounted``, and one of the path."""
 
-    def __init__(self, spark: SparkSession, path: str, listed: Sequence[StoredFile]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, listed: Sequence[StoredFile], mounted: Sequence[StoredFile]
+    ) -> None:
         self._spark, self._pattern, unique = spark, literal(path), uuid.uuid4().hex
         self._aliases = {
             file: f"/{unique}-{number}{''.join(_COMPRESSED.findall(file.name))}"
-            for number, file in enumerate(out_of_reach(path, listed))
+            for number, file in enumerate(mounted)
         }
         self._has_others = len(listed) > len(self._aliases)
 
