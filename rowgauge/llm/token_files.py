@@ -84,6 +84,28 @@ class TokenFiles:
         """Like :meth:`documents`, but with ``ids_crc32`` of the ids as little-endian unsigned 32-bit numbers."""
         return self._read("ids_crc32", "long", _as_checksums)
 
+    def take(self, positions: DataFrame) -> DataFrame:
+        """A row per distinct ``position`` in the whole corpus, with the ``doc_id`` and the ``id`` of the token there.
+
+        Only shards that hold one of the positions are opened, and only those tokens are decoded. Repeats are merged
+        first, so no shard is asked for more tokens than it has. Null positions, and those outside the corpus, give no
+        row. Other columns are ignored.
+        """
+        position, start, end = F.col("position"), F.col("start"), F.col("start") + F.col("n_tokens")
+        # Positions meet their shards in stretches as long as the average shard, so each meets only a few.
+        length = F.lit(self.index().agg(F.ceil(F.avg("n_tokens"))).first()[0] or 1)
+        own, first, last = (F.call_function("div", place, length) for place in (position, start, end - 1))
+        homes = self.index().withColumn("stretch", F.explode(F.sequence(first, last)))
+        wanted = positions.select(position.cast("long")).distinct().withColumn("stretch", own)
+        met = attach(wanted, homes, ["stretch"], "inner", skewed=False).where(position.between(start, end - 1))
+        visits = spill(met.groupBy("file_name", "start").agg(F.collect_list(position).alias("positions")))
+
+        # As for any scan, the names of its files are held in this process.
+        names = [name for (name,) in visits.select("file_name").collect()]
+        opened = attach(_shard_files(self.spark, self.folder, names), visits, ["file_name"], "inner", skewed=False)
+        taken = opened.mapInArrow(_taken, "position long, doc_id long, id long")
+        return taken.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
+
     def _read(self, name: str, kind: str, summarize: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
         schema = f"file_name string, key_id long, offset long, n_tokens long, {name} {kind}"
         decoded = _shard_files(self.spark, self.folder).mapInArrow(partial(_decoded, name, summarize), schema)
@@ -189,8 +211,9 @@ def _header_of(content: bytes | memoryview | np.ndarray) -> Header:
     return Header(*fields[1:])
 
 
-def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(literal(f"{folder}/shards")).select("_metadata.file_name", "content")
+def _shard_files(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
+    paths = [f"{folder}/shards"] if names is None else [f"{folder}/shards/{name}" for name in names]
+    return spark.read.format("binaryFile").load(list(map(literal, paths))).select("_metadata.file_name", "content")
 
 
 def _index_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +241,14 @@ def _decoded(
                 yield pa.record_batch({"file_name": pa.repeat(file_name, len(starts)), **places, name: summary})
 
 
+def _taken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content, start, positions in zip(batch["content"], batch["start"], batch["positions"]):
+            shard, places = Shard(content.as_py()), positions.values.to_numpy() - start.as_py()
+            doc_ids, ids = shard.doc_ids[shard.ends.searchsorted(places, "right")], shard.code.take(places)
+            yield pa.record_batch({"position": positions.values, "doc_id": doc_ids, "id": ids.astype(np.int64)})
+
+
 def _as_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, ends), ids.astype(np.int64))
 

@@ -127,9 +127,24 @@ def test_odd_rows_round_trip_in_order_and_any_token_is_found_without_spark(
     with pytest.raises(KeyError):
         reader.document(399)
 
+    owners = [row.doc_id for row in found for _ in row.ids]
+    everywhere = spark.range(-2, len(stream) + 2).toDF("position")
+    assert sorted(files.take(everywhere).collect()) == list(zip(range(len(stream)), owners, stream))
+
+
+def test_spark_opens_only_the_shards_that_hold_the_wanted_tokens(spark, tmp_path, vocabulary, plain_ids):
+    rows = [(n, prose(n, 50)) for n in range(12)]
+    files = write_token_files(documents(spark, rows), str(tmp_path), vocabulary, shard_tokens=1)
+    second = len(plain_ids(rows[0][1]))
+    asked = [(second - 1, "x"), (None, "x"), (-1, "x"), (2**31 - 1, "x"), *[(second, "y")] * 500]
+    taken = files.take(spark.createDataFrame(asked, "position int, start string"))
+    assert sorted(taken.collect()) == [(second - 1, 0, 0), (second, 1, plain_ids(rows[1][1])[0])]
+    assert sum("/shards/" in path for path in taken.inputFiles()) == 2 < files.index().count()
+
 
 def test_no_rows_give_no_shards_and_a_folder_is_never_overwritten(spark, tmp_path, vocabulary):
-    assert write_token_files(documents(spark, []), str(tmp_path), vocabulary).checksums().collect() == []
+    files = write_token_files(documents(spark, []), str(tmp_path), vocabulary)
+    assert files.checksums().collect() == files.take(spark.range(1).toDF("position")).collect() == []
     assert len(TokenReader(tmp_path)) == 0
     with pytest.raises(Exception, match="already exists"):
         write_token_files(documents(spark, [(1, "a")]), str(tmp_path), vocabulary)
