@@ -35,7 +35,7 @@ def encode(numbers: np.ndarray, widths: list[int] | None = None) -> bytes:
             continues = rest > 0
             bitmap = _as_words(np.packbits(continues, bitorder="little"), 4 * _rank_words(len(rest)))
             levels += bitmap, _rank_directory(bitmap)
-            rest = rest[continues]
+            rest = rest.compress(continues)
     return b"".join(part.tobytes() for part in [np.array(table, _WORD), *levels])
 
 
@@ -72,14 +72,22 @@ class Code:
         places = np.asarray(positions, np.int64)
         if len(places) and not 0 <= places.min() <= places.max() < len(self):
             raise IndexError(f"the code holds {len(self)} numbers")
-        return self._from_level(0, places)
+        return self._from_level(0, places, is_run=False)
 
-    def _from_level(self, number: int, places: np.ndarray) -> np.ndarray:
+    def run(self, start: int, end: int) -> np.ndarray:
+        """The numbers from ``start`` to before ``end``. They are neighbours on every level, so each takes one rank."""
+        if not 0 <= start <= end <= len(self):
+            raise IndexError(f"the code holds {len(self)} numbers")
+        return self._from_level(0, np.arange(start, end), is_run=True)
+
+    def _from_level(self, number: int, places: np.ndarray, is_run: bool) -> np.ndarray:
         level = self._levels[number]
         values = level.chunks_at(places)
         if number + 1 < len(self._levels):
             longer = level.continues_at(places).nonzero()[0]
-            values[longer] |= self._from_level(number + 1, level.ranks_at(places[longer])) << level.width
+            ranks = level.ranks_at(places[longer[:1] if is_run else longer])
+            onward = ranks + np.arange(len(longer)) if is_run else ranks
+            values[longer] |= self._from_level(number + 1, onward, is_run) << level.width
         return values
 
 
@@ -119,9 +127,20 @@ def _rank_words(count: int) -> int:
 
 def _low_bits(numbers: np.ndarray, width: int) -> np.ndarray:
     """The lowest ``width`` bits of all numbers without gaps, as bytes."""
-    parts = np.split(numbers.view(np.uint8).reshape(-1, 4), range(_PACKED_AT_ONCE, len(numbers), _PACKED_AT_ONCE))
-    bits = (np.unpackbits(part, axis=1, count=width, bitorder="little") for part in parts)
-    return np.concatenate([np.packbits(each, bitorder="little") for each in bits])
+    parts = np.split(numbers, range(_PACKED_AT_ONCE, len(numbers), _PACKED_AT_ONCE))
+    return np.concatenate([_packed_by_eights(part, width) for part in parts])[: -(-len(numbers) * width // 8)]
+
+
+def _packed_by_eights(numbers: np.ndarray, width: int) -> np.ndarray:
+    """Eight chunks fill ``width`` bytes, and the same eight shifts put the chunks of all such groups in place."""
+    chunks = (np.pad(numbers, (0, -len(numbers) % 8)) & (2**width - 1)).astype(_WORD).reshape(-1, 8)
+    words = np.zeros((len(chunks), -(-width // 8)), _WORD)
+    for place in range(8):
+        word, shift = divmod(place * width, 64)
+        words[:, word] |= chunks[:, place] << shift
+        if shift + width > 64:
+            words[:, word + 1] |= chunks[:, place] >> (64 - shift)
+    return words.view(np.uint8)[:, :width].ravel()
 
 
 def _as_words(packed: np.ndarray, words: int) -> np.ndarray:

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgauge.llm.addressable_codes import Code, encode
@@ -139,7 +139,7 @@ class TokenReader:
         if (home := self._last_ids.searchsorted(doc_id)) < len(self._paths):
             shard = self._shard(home)
             if shard.doc_ids[place := shard.doc_ids.searchsorted(doc_id)] == doc_id:
-                return shard.code.take(np.arange(shard.starts[place], shard.ends[place]))
+                return shard.code.run(shard.starts[place], shard.ends[place])
         raise KeyError(doc_id)
 
     def _shard(self, number: int) -> Shard:
@@ -217,16 +217,18 @@ def _shard_files(spark: SparkSession, folder: str, names: Iterable[str] | None =
 
 
 def _index_of(spark: SparkSession, folder: str) -> DataFrame:
-    def fields(contents: pa.Array) -> pa.Array:
-        return pa.array((list(_header_of(content.as_py())) for content in contents), pa.list_(pa.int64()))
-
-    header = F.arrow_udf(fields, "array<long>")(F.substring("content", 1, _HEADER_BYTES))
-    named = (header[place].alias(name) for place, name in enumerate(Header._fields))
+    named = (_word_of("content", place).alias(name) for place, name in enumerate(Header._fields, 1))
     shards = spill(_shard_files(spark, folder).select("file_name", *named))
     placed = with_running_total(shards, [], ["part", "number"], F.col("n_tokens"))
     return placed.select(*shards.columns, F.col("total_before").alias("start"))
 
 
+def _word_of(content: str, place: int) -> Column:
+    """The signed little-endian word at a ``place`` from 0 in a binary column."""
+    highest_first = F.concat(*(F.substring(content, 8 * (place + 1) - byte, 1) for byte in range(8)))
+    return F.conv(F.hex(highest_first), 16, -10).cast("long")
+
+
 def _decoded(
     name: str, summarize: Callable[[np.ndarray, np.ndarray], pa.Array], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -236,7 +238,7 @@ def _decoded(
             for first in range(0, len(shard.doc_ids), _DOCUMENTS_AT_ONCE):
                 some = slice(first, first + _DOCUMENTS_AT_ONCE)
                 starts, ends = shard.starts[some], shard.ends[some]
-                summary = summarize(shard.code.take(np.arange(starts[0], ends[-1])), ends - starts[0])
+                summary = summarize(shard.code.run(starts[0], ends[-1]), ends - starts[0])
                 places = {"key_id": shard.doc_ids[some], "offset": starts, "n_tokens": ends - starts}
                 yield pa.record_batch({"file_name": pa.repeat(file_name, len(starts)), **places, name: summary})
 

@@ -52,6 +52,15 @@ def test_any_number_is_read_back_from_any_position(numbers, repeats, widths):
     numbers = np.array(numbers * repeats, np.uint32)
     code, order = Code(encode(numbers, widths)), np.random.default_rng(0).permutation(len(numbers))
     assert len(code) == len(numbers) and code.take(order).tolist() == numbers[order].tolist()
+    for start, end in [(0, len(numbers)), (len(numbers) // 3, len(numbers) // 2), (len(numbers), len(numbers))]:
+        assert code.run(start, end).tolist() == numbers[start:end].tolist()
+
+
+@pytest.mark.parametrize("width", range(1, 33))
+def test_chunks_of_any_width_lie_without_gaps(width):
+    numbers = np.random.default_rng(width).integers(0, 2**width, 2**16 + 13)
+    bits = np.packbits(numbers[:, None] >> np.arange(width) & 1, bitorder="little").tobytes()
+    assert encode(numbers, [width])[24:].rstrip(b"\0") == bits.rstrip(b"\0")
 
 
 def test_the_layout_of_a_small_code():
@@ -90,6 +99,8 @@ def test_damage_and_wrong_positions_are_refused():
     for position in (-1, 100):
         with pytest.raises(IndexError):
             Code(content).take([position])
+        with pytest.raises(IndexError):
+            Code(content).run(position, position + 1)
 
 
 @pytest.mark.parametrize(
@@ -118,7 +129,8 @@ def test_odd_rows_round_trip_in_order_and_any_token_is_found_without_spark(
     assert in_order((row.doc_id, row.ids) for row in found) == in_order((n, plain_ids(text)) for n, text in rows)
     assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows if n is not None), None]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
-    assert files.index().count() > 20
+    shards = files.index().orderBy("start").collect()
+    assert len(shards) > 20 and (shards[0].first_doc_id, shards[-1].last_doc_id) == (-100, 2**63 - 1)
 
     stream, reader = list(chain.from_iterable(row.ids for row in found)), TokenReader(files.folder)
     positions = [0, len(stream) - 1, *random.Random(1).sample(range(len(stream)), 3000)]
