@@ -28,6 +28,7 @@ from rowgauge.queries.catalog import named_queries
 from rowgauge.rules import RuleSet
 from rowgauge.session import get_session
 from rowgauge.sources.csv_files import MalformedCsvError
+from rowgauge.sources.dialects import DialectError, Dialects
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.fixed_paths import FixedOutput, open_output
 from rowgauge.sources.inputs import open_exports, open_input
@@ -64,6 +65,9 @@ _ARGUMENTS = {
     "--allowed-values": {"help": "a table of standard values: field_name, allowed_value, parent_industry"},
     "--value-aliases": {"help": "a table of aliases: field_name, dirty, clean"},
     "--date-layout": {"type": date_layout, "help": "how the input writes dates, such as MM/DD/YYYY or DD.MM.YYYY"},
+    "--delimiters": {"default": ",", "help": r"the delimiters that CSV files may have, such as ',;\t'"},
+    "--code-page": {"help": "the encoding of CSV files that are no UTF-8, such as cp1252"},
+    "--decimal-comma": {"action": "store_true", "help": "files with another delimiter write 1234.5 as 1.234,5"},
     "--reprofile": {"action": "store_true", "help": "also profile the cleaned rows"},
     "--batches": {"type": int, "default": 1, "help": "the number of batches to publish the backlog in"},
     "--snapshot": {"action": "store_true", "help": "also publish the whole result as the plain table 'current'"},
@@ -77,8 +81,17 @@ _ARGUMENTS = {
 }
 _RULE_OPTIONS = ("--audit-date", "--rules", "--allowed-values", "--value-aliases", "--date-layout")
 _OUTPUT_OPTIONS = ("--database", "--fixed-paths")
+_CSV_OPTIONS = ("--delimiters", "--code-page", "--decimal-comma")
+_SOURCES = {"input", "exports", "files", "inbox"}
 _REJECTED = "rejected_input"
-_INPUT_ERRORS = (MissingColumnsError, MalformedCsvError, FileNotFoundError, IncompleteReadError, DeliveryConflictError)
+_INPUT_ERRORS = (
+    MissingColumnsError,
+    MalformedCsvError,
+    DialectError,
+    FileNotFoundError,
+    IncompleteReadError,
+    DeliveryConflictError,
+)
 
 
 class Run:
@@ -92,14 +105,21 @@ class Run:
         """The session, started on first use."""
         return get_session()
 
+    @cached_property
+    def dialects(self) -> Dialects:
+        """The ways in which CSV inputs may be written."""
+        delimiters = self.options.delimiters.replace(r"\t", "\t")
+        return Dialects(delimiters, self.options.code_page, self.options.decimal_comma)
+
     def table(self, source: str, kind: str) -> DataFrame:
         """A further input. If it is CSV, ``kind`` gives the column types and a malformed record is an error."""
-        return open_input(self.spark, source, TABLE_SCHEMAS[kind], position=None)
+        return open_input(self.spark, source, TABLE_SCHEMAS[kind], position=None, dialects=self.dialects)
 
     @cached_property
     def input(self) -> DataFrame:
         """The main input, with a ``row_id``."""
-        return open_input(self.spark, self.options.input, TABLE_SCHEMAS["crm_deals"], quarantine=self.quarantine)
+        source, types = self.options.input, TABLE_SCHEMAS["crm_deals"]
+        return open_input(self.spark, source, types, quarantine=self.quarantine, dialects=self.dialects)
 
     def quarantine(self, rejected: DataFrame) -> None:
         """Report the malformed records of a CSV input, as a view and, if there is an output folder, as a table."""
@@ -113,7 +133,7 @@ class Run:
     @cached_property
     def exports(self) -> Exports:
         """The exports of deals."""
-        return open_exports(self.spark, self.options.exports, DEAL_SCHEMA)
+        return open_exports(self.spark, self.options.exports, DEAL_SCHEMA, self.dialects)
 
     @cached_property
     def output(self) -> OutputFolder:
@@ -171,7 +191,7 @@ def _adopt_aliases(run: Run) -> DataFrame:
 
 def _load(run: Run) -> DataFrame:
     """Load CSV files into a numbered table, noting each record's file and lines."""
-    return run_csv_load(run.options.files, DEAL_SCHEMA, run.output).groupBy("status").count()
+    return run_csv_load(run.options.files, DEAL_SCHEMA, run.output, run.dialects).groupBy("status").count()
 
 
 def _checks(run: Run) -> DataFrame:
@@ -195,7 +215,8 @@ def _audit(run: Run) -> DataFrame:
 def _receive(run: Run) -> DataFrame:
     """Take in a delivery to a drop folder, and audit all deliveries so far at fixed paths."""
     output = FixedOutput(run.spark, run.options.output, run.options.database)
-    account = run_drop_folder_audit(run.options.files, run.options.delivery, DEAL_SCHEMA, run.rules, output)
+    files, delivery = run.options.files, run.options.delivery
+    account = run_drop_folder_audit(files, delivery, DEAL_SCHEMA, run.rules, output, run.dialects)
     return account.orderBy(*FILE, ascending=[False, True])
 
 
@@ -232,7 +253,8 @@ def _fix(run: Run) -> DataFrame:
 def _watch(run: Run) -> DataFrame:
     """Run or resume a streaming job on the files in a folder."""
     kind, start, read = _STREAMS[run.options.job]
-    inbox, every = Inbox(run.spark, run.options.inbox, TABLE_SCHEMAS[kind], run.output.root), run.options.every
+    inbox = Inbox(run.spark, run.options.inbox, TABLE_SCHEMAS[kind], run.output.root, run.dialects)
+    every = run.options.every
     inbox.feed(lambda stream: start(stream, run.rules, run.output, every), every)
     inbox.account().orderBy("file_id", ascending=False).select("file_id", "file_name", "status").show(truncate=False)
     return run.current(lambda: read(run.output))
@@ -285,7 +307,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (action, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in [*names, *_OUTPUT_OPTIONS, "--rows"] if "output" in names else [*names, "--rows"]:
+        reading = _CSV_OPTIONS if _SOURCES.intersection(names) else ()
+        writing = _OUTPUT_OPTIONS if "output" in names else ()
+        for argument in [*names, *reading, *writing, "--rows"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
     try:

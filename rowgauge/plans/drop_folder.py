@@ -19,7 +19,8 @@ from rowgauge.scale.background import Background
 from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.ordering import first_per_group
 from rowgauge.scale.scratch import materialize
-from rowgauge.sources.csv_records import REJECTION, as_records
+from rowgauge.sources.csv_records import REJECTION
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.fixed_paths import FixedOutput
 from rowgauge.sources.output import CSV, Commit
@@ -40,14 +41,14 @@ class DeliveryConflictError(ValueError):
 
 
 def run_drop_folder_audit(
-    path: str, delivery: int, schema: StructType, rules: RuleSet, output: FixedOutput
+    path: str, delivery: int, schema: StructType, rules: RuleSet, output: FixedOutput, dialects: Dialects = STANDARD
 ) -> DataFrame:
     """Take in one delivery, a CSV file or folder, audit all deliveries so far, and return the account of their files.
 
     Repeating a run changes nothing, and repeating one that stopped finishes it. See :class:`DropFolder`.
     """
     folder = DropFolder(output, schema, rules)
-    folder.receive(path, delivery)
+    folder.receive(path, delivery, dialects)
     return folder.audit()
 
 
@@ -63,11 +64,12 @@ class DropFolder:
         self._schema = schema
         self._rules = replace(rules, position=PLACE, verbatim_fields=(*rules.verbatim_fields, "file_name"))
 
-    def receive(self, path: str, delivery: int) -> None:
+    def receive(self, path: str, delivery: int, dialects: Dialects = STANDARD) -> None:
         """Note every file at ``path`` and store the records of those whose content is new, all in one commit.
 
         A delivery may be received again with further files. If one of its known files has changed, nothing is
-        stored and :class:`DeliveryConflictError` is raised: that file belongs to a new delivery.
+        stored and :class:`DeliveryConflictError` is raised: that file belongs to a new delivery. A content is parsed
+        once, with the ``dialects`` of the run that first meets it.
         """
         source = TextFiles(self._output.spark, path)
         skipped = self._output.spark.createDataFrame([(file.name,) for file in source.skipped], "file_name string")
@@ -81,7 +83,7 @@ class DropFolder:
             unknown = unknown.join(self._output.read(RECEIVED).dropna(subset="loaded"), "digest", "left_anti")
         firsts = materialize(first_per_group(unknown, ["digest"], ["file_name"], 1).select("file_id", *FILE))
         with self._output.commit() as commit:
-            counts = self._store(commit, Exports(as_records(source.lines), self._schema).only(firsts), firsts)
+            counts = self._store(commit, Exports(dialects.records(source.lines), self._schema).only(firsts), firsts)
             commit.append(RECEIVED, arrived.drop("file_id").join(counts, list(FILE), "left"))
 
     def audit(self) -> DataFrame:

@@ -11,20 +11,21 @@ from rowgauge.scale.joins import attach, union_all
 from rowgauge.scale.ordering import with_running_total
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_records import REJECTION
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.export_files import ExportFiles
 from rowgauge.sources.output import OutputFolder
 
 PLACE = ("file_name", "first_line", "last_line")
 
 
-def run_csv_load(path: str, schema: StructType, output: OutputFolder) -> DataFrame:
+def run_csv_load(path: str, schema: StructType, output: OutputFolder, dialects: Dialects = STANDARD) -> DataFrame:
     """Load a CSV file or folder, and return each record's :data:`PLACE`, ``status`` and fields.
 
     Publishes the sound records as ``loaded`` and the others, with their reason and text, as ``quarantine``. In
     the result those have the reason as their status and null fields. ``loaded`` can be profiled and cleaned as it
     is: its ``row_id`` counts lines through all files, which keeps their order without sorting any record.
     """
-    exports, fields = ExportFiles(output.spark, path, schema), [column(name) for name in schema.names]
+    exports, fields = ExportFiles(output.spark, path, schema, dialects), [column(name) for name in schema.names]
     lengths = exports.lines.groupBy("file_id").agg(F.max("line_no").alias("lines")).join(exports.files, "file_id")
     files = with_running_total(lengths, [], ["file_id"], F.col("lines"))
     files = materialize(files.select("file_id", "file_name", "total_before"))

@@ -18,7 +18,8 @@ from rowgauge.functions.numbers import is_whole_number, parse_number, plain_nota
 from rowgauge.scale.joins import attach
 from rowgauge.scale.ordering import with_block_starts
 from rowgauge.scale.scratch import materialize, spill
-from rowgauge.sources.csv_records import POSITION, REJECTION, as_records, below_headers, headers_of, with_cells
+from rowgauge.sources.csv_records import POSITION, REJECTION, below_headers, headers_of, with_cells
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.listing import NULL_FOLDER
 from rowgauge.sources.storage import literal
 from rowgauge.sources.text_files import TextFiles
@@ -71,13 +72,15 @@ def load_csv(
     position: str | None = "row_id",
     missing: tuple[str, ...] = MISSING_TOKENS,
     quarantine: Callable[[DataFrame], object] | None = None,
+    dialects: Dialects = STANDARD,
 ) -> DataFrame:
     """Load a headed file, or all files below a folder, whatever their names, sizes and columns, for repeated use.
 
     Cells go to columns by exact header name, and a column that a file lacks is null there. A column named in
     ``types`` gets that type. Any other becomes bigint, double or string, going by all its values. Unless the files
     have a column ``position``, one is added that numbers the records from 1 by file name and place in the file.
-    A subfolder such as ``office=east`` adds its column to the records below it.
+    A subfolder such as ``office=east`` adds its column to the records below it. Each file is read in whichever of the
+    ``dialects`` it shows.
 
     Records that are no UTF-8, or have broken quoting or the wrong number of cells, go to ``quarantine``, as a table
     of their ``file``, ``line_no``, ``reason`` and text; an empty line is a record of one cell. Without a quarantine,
@@ -86,7 +89,7 @@ def load_csv(
     types = StructType.fromDDL(types) if isinstance(types, str) else types
     declared = {field.name: field.dataType for field in types or []}
     source = TextFiles(spark, path)
-    records = as_records(source.lines)
+    records = dialects.records(source.lines)
     records = records if quarantine else records.where(F.col("record_text") != "")
     names, layouts = _shared_columns(headers_of(records), declared)
     if not names:

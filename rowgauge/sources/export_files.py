@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowgauge.sources.csv_records import as_records
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.text_files import TextFiles
 
@@ -24,9 +24,9 @@ class ExportFiles(Exports):
     ids in their alphabetical order, and so come before all numbered files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, dialects: Dialects = STANDARD) -> None:
         self._source = TextFiles(spark, path, _ids_from_digits)
-        super().__init__(as_records(self._source.lines), schema)
+        super().__init__(dialects.records(self._source.lines), schema)
 
     @property
     def files(self) -> DataFrame:

@@ -14,6 +14,7 @@ from rowgauge.functions.fields import column
 from rowgauge.scale.ordering import with_block_starts
 from rowgauge.scale.scratch import spill
 from rowgauge.sources.csv_files import load_csv
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.export_files import ExportFiles
 from rowgauge.sources.exports import Exports
 from rowgauge.sources.parquet_files import holds_parquet, read_parquet
@@ -29,22 +30,23 @@ def open_input(
     *,
     position: str | None = "row_id",
     quarantine: Callable[[DataFrame], object] | None = None,
+    dialects: Dialects = STANDARD,
 ) -> DataFrame:
     """Open a catalog table, a Parquet file or folder, or else headed CSV. Files are told apart by their content.
 
     If the column ``position`` is absent, one is added that numbers the rows by file name and place in the
-    file. ``types`` and ``quarantine`` apply to CSV only; see :func:`~rowgauge.sources.csv_files.load_csv`.
+    file. The other options apply to CSV only; see :func:`~rowgauge.sources.csv_files.load_csv`.
     """
     stored = _open_stored(spark, source)
     if stored is None:
-        return load_csv(spark, source, types, position=position, quarantine=quarantine)
+        return load_csv(spark, source, types, position=position, quarantine=quarantine, dialects=dialects)
     return stored if position is None or position in stored.columns else _in_stored_order(stored, position)
 
 
-def open_exports(spark: SparkSession, source: str, schema: StructType) -> Exports:
+def open_exports(spark: SparkSession, source: str, schema: StructType, dialects: Dialects = STANDARD) -> Exports:
     """Open landed export records in a catalog table or Parquet, or else land a folder of CSV files."""
     stored = _open_stored(spark, source)
-    return ExportFiles(spark, source, schema) if stored is None else Exports(stored, schema)
+    return ExportFiles(spark, source, schema, dialects) if stored is None else Exports(stored, schema)
 
 
 def _open_stored(spark: SparkSession, source: str) -> DataFrame | None:

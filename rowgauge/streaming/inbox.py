@@ -20,7 +20,8 @@ from rowgauge.functions.fields import column, rows_digest
 from rowgauge.scale.joins import attach
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.csv_files import MalformedCsvError
-from rowgauge.sources.csv_records import POSITION, as_records
+from rowgauge.sources.csv_records import POSITION
+from rowgauge.sources.dialects import STANDARD, Dialects
 from rowgauge.sources.listing import list_files, warn_of_skipped
 from rowgauge.sources.parquet_files import holds_parquet, list_parquet, read_listed
 from rowgauge.sources.storage import Folder, StoredFile, literal
@@ -48,8 +49,10 @@ class Inbox:
     so a run that stops loses and repeats nothing. Use a file system that renames folders in one step, such as HDFS.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, home: str) -> None:
-        self._spark, self._path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, home: str, dialects: Dialects = STANDARD
+    ) -> None:
+        self._spark, self._path, self._dialects = spark, path, dialects
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._drafts, self._landed = f"{home}/_inbox/drafts", f"{home}/_inbox/landed"
         self._reported: set[str] = set()
@@ -134,7 +137,7 @@ class Inbox:
         if self._schema.names != [*POSITION, "record_text"]:
             raise MalformedCsvError(f"this job takes Parquet files, and {self._path} holds others")
         source = TextFiles(self._spark, self._path, lambda _: files.keys(), only=files.values())
-        records = as_records(source.lines).withColumn(_FILE, F.col("file_id"))
+        records = self._dialects.records(source.lines).withColumn(_FILE, F.col("file_id"))
         return records, source.with_digests().select("file_id", "digest")
 
 

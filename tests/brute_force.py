@@ -30,21 +30,21 @@ def components(links: Iterable[tuple]) -> set[frozenset]:
     return {nodes for nodes in sets.values() if len(nodes) > 1}
 
 
-def csv_records(lines: list[str]) -> list[tuple[int, str]]:
+def csv_records(lines: list[str], delimiter: str = ",") -> list[tuple[int, str]]:
     """Each record with its first line number. A line stands alone unless it begins a sound longer record."""
     records, start = [], 0
     while start < len(lines):
         line, end = lines[start], start + 1
         # While only a closing quote is wanting, the next line is read as the inside of a quoted cell.
-        while end < len(lines) and not csv_cells(line) and csv_cells(f'{line}"'):
+        while end < len(lines) and not csv_cells(line, delimiter) and csv_cells(f'{line}"', delimiter):
             line, end = f'"{lines[end]}', end + 1
-        end = end if csv_cells(line) else start + 1
+        end = end if csv_cells(line, delimiter) else start + 1
         records.append((start + 1, "\n".join(lines[start:end])))
         start = end
     return records
 
 
-def csv_cells(record: str) -> list[str] | None:
+def csv_cells(record: str, delimiter: str = ",") -> list[str] | None:
     """A record's cell contents, read character by character; None if its quoting is broken."""
     cells, state = [""], "start"
     for character in record:
@@ -53,7 +53,7 @@ def csv_cells(record: str) -> list[str] | None:
                 state = "closed"
             else:
                 cells[-1] += character
-        elif character == ",":
+        elif character == delimiter:
             cells.append("")
             state = "start"
         elif character == '"' and state != "plain":
