@@ -7,15 +7,16 @@ Both joins work in three steps, none of which can lose a pair:
    ", inc.", is split again by the same rule.
 2. Those that meet compare parity bitmaps of their contents, which rules out nearly all false
    candidates in a few instructions (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
-3. Only the remaining candidates fetch their texts and are measured.
+3. Only the remaining candidates are measured on their texts.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgauge.functions.fields import as_rows, column, evaluated_once
@@ -23,18 +24,18 @@ from rowgauge.functions.numbers import uniform_draw
 from rowgauge.functions.text import trigrams
 from rowgauge.scale.joins import attach, shuffle_partitions, union_all
 from rowgauge.scale.scratch import materialize, spill
+from rowgauge.scale.trigram_blocks import MEMBERS, RARITY_BUCKETS, close_members, split_blocks, trigram_counts
 
 # Splitting a block pays from about this many members per row that the split makes of each.
 BLOCK_SIZE = 1_000
 
-# Rare trigrams are few, so their blocks grow with the table. Splitting them early keeps the work per text level.
-TRIGRAM_BLOCK_SIZE = 24
+# The most texts of one trigram block that a task takes on. It splits them further in memory.
+TRIGRAM_BLOCK_SIZE = 100_000
 
 _COUNTED_PER_BLOCK = 64
 _MOST_COUNTED = 1 / 4
-_RARITY_BUCKETS = 2**14
-_TRIGRAM_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
-_ROUNDING_SLACK = 1e-9
+_CHARACTERS_PER_BUNDLE = 2**19
+_BUNDLES_PER_TASK = 32
 
 
 def edit_distance_pairs(
@@ -63,8 +64,8 @@ def edit_distance_pairs(
     def split(members: DataFrame) -> DataFrame:
         return _split_by_segment(members, max_distance)
 
-    meetings = _meetings(split(whole), split, block_size).where(
-        (_differing_bits(["bits"]) <= 2 * max_distance - F.col("probe.extra"))
+    meetings = _joined_in_blocks(split(whole), split, block_size).where(
+        (F.bit_count(F.col("indexed.bits").bitwiseXOR(F.col("probe.bits"))) <= 2 * max_distance - F.col("probe.extra"))
         & ((F.col("probe.extra") > 0) | (F.col("indexed.id") < F.col("probe.id")))
     )
     x, y = F.col("x"), F.col("y")
@@ -83,35 +84,40 @@ def trigram_pairs(texts: DataFrame, threshold: float, block_size: int = TRIGRAM_
     whose trigram sets have a Jaccard similarity of at least ``threshold``.
 
     With trigrams in order of rarity, similar texts share one among their first few (Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). A crowded block is split
-    by the next shared trigram. Trigrams that most of its members have are passed over, so each split
-    at least halves the block, also if its texts share a whole phrase.
+    "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008), so a text is shuffled once for each of
+    those. Rare trigrams are few, and their blocks grow with the table. A block is therefore split by the next shared
+    trigram, again and again, but in the memory of its task: the many rows that this makes never reach a disk.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    items = _numbered(_spread(texts.toDF("text").distinct()))
-    sets = materialize(_rarest_first(items.where(F.length("text") >= 3)))
+    distinct = spill(_spread(texts.toDF("text").distinct())).where(F.length("text") >= 3)
+    a, b = trigrams("a"), trigrams("b")
+    similarity = evaluated_once(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+    met = _meetings(distinct, threshold, block_size).where(F.col("x") != F.col("y"))
+    candidates = _spread(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))).distinct()
+    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+
+
+def _meetings(texts: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The texts ``x`` and ``y`` that meet in a trigram block and have bitmaps close enough to be measured."""
+    grades = _rarity_grades(texts)
 
     def split(members: DataFrame) -> DataFrame:
-        return _split_by_next_token(_without_majority_tokens(members))
-
-    members = _split_by_next_token(_by_size_class(sets, threshold))
-    small, large = F.col("indexed.size"), F.col("probe.size")
-    most_differing = (small + large) * ((1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
-    meetings = _meetings(members, split, block_size).where(
-        ((small < large) | ((small == large) & (F.col("indexed.id") < F.col("probe.id"))))
-        & (_differing_bits(_TRIGRAM_WORDS) <= most_differing)
-    )
-    x, y = trigrams("x"), trigrams("y")
-    similarity = evaluated_once(F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))
-    return (
-        _fetch(meetings, items.select("id", "text"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        return members.mapInArrow(partial(split_blocks, grades, threshold), MEMBERS)
+
+    start = {"block": F.lit(0).cast("long"), "passed": F.lit(0), "skipped": F.lit(0), "indexed": F.lit(True)}
+    members = _within_size(split(texts.withColumns(start)), split, block_size)
+    # Most blocks are small, so they travel in bundles. More text makes more bundles and tasks, not larger ones.
+    characters = texts.agg(F.sum(F.length("text") * (F.length("text") * (1 - threshold) + 1))).first()[0]
+    bundles = int(characters or 0) // _CHARACTERS_PER_BUNDLE + shuffle_partitions(texts.sparkSession)
+    tasks = max(bundles // _BUNDLES_PER_TASK, shuffle_partitions(texts.sparkSession))
+    bundled = members.withColumn("bundle", F.pmod("block", F.lit(bundles))).repartition(tasks, "bundle")
+    return bundled.groupBy("bundle").applyInArrow(
+        lambda blocks: close_members(grades, threshold, blocks), "x string, y string"
     )
 
 
-def _meetings(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
+def _joined_in_blocks(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
     """Join indexed members to the probes of their block, after splitting the crowded blocks.
 
     Splitting ends once the crowds that are left cost no more to compare than the rows last split would have in
@@ -170,7 +176,7 @@ def _fetch(meetings: DataFrame, items: DataFrame) -> DataFrame:
     return candidates.join(items.toDF("id_x", "x"), "id_x").join(items.toDF("id_y", "y"), "id_y")
 
 
-def _census(rows: DataFrame, share: float = 1 / 16) -> DataFrame:
+def _census(rows: DataFrame, share: float) -> DataFrame:
     """A sample from which frequencies are estimated. They steer the work and cannot change the result."""
     return rows.where(uniform_draw("id", seed=0) < share)
 
@@ -195,10 +201,6 @@ def _parity(numbers: Column) -> Column:
     return F.aggregate(numbers, zero, flip)
 
 
-def _differing_bits(words: Sequence[str]) -> Column:
-    return sum(F.bit_count(F.col(f"indexed.{word}").bitwiseXOR(F.col(f"probe.{word}"))) for word in words)
-
-
 def _split_by_segment(members: DataFrame, max_distance: int) -> DataFrame:
     """Move one segment of ``rest`` into the block's identity, in each way that can lead to a match.
 
@@ -227,73 +229,47 @@ def _split_by_segment(members: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _rarest_first(items: DataFrame) -> DataFrame:
-    """Per ``id``, the text's hashed trigrams as ``tokens`` from rare to common, and their bitmap."""
-    hashes = F.transform(trigrams("text"), lambda gram: F.shiftrightunsigned(F.xxhash64(gram), 10))
-
-    def bucket(hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(_RARITY_BUCKETS)).cast("int")
-
-    # Frequencies are kept per hash bucket, so the table has a fixed size for any alphabet.
-    counts = _census(items).select(F.explode(hashes).alias("hashed")).groupBy(bucket(F.col("hashed")).alias("bucket"))
-    grades = dict(counts.agg(F.floor(F.log2(F.count("*") + 1) * 8)).collect())
-    table = F.from_json(F.lit(json.dumps([grades.get(place, 0) for place in range(_RARITY_BUCKETS)])), "array<bigint>")
-    tokens = F.transform(hashes, lambda hashed: F.shiftleft(F.get(table, bucket(hashed)), 54) + hashed)
-
-    def word(place: int) -> Column:
-        words = F.lit(len(_TRIGRAM_WORDS))
-        return _parity(F.filter("tokens", lambda token: F.pmod(F.shiftright(token, 6), words) == place))
-
-    return items.select("id", F.sort_array(tokens).alias("tokens")).withColumns(
-        {"size": F.size("tokens"), **{name: word(place) for place, name in enumerate(_TRIGRAM_WORDS)}}
-    )
+def _rarity_grades(texts: DataFrame) -> np.ndarray:
+    """How common trigrams are. They are counted per hash bucket, so the table has a fixed size for any alphabet."""
+    counts = texts.mapInArrow(trigram_counts, "bucket long, count long").groupBy("bucket").sum("count")
+    grades = np.zeros(RARITY_BUCKETS, np.uint16)
+    for bucket, count in counts.collect():
+        grades[bucket] = np.log2(count + 1) * 8
+    return grades
 
 
-def _by_size_class(sets: DataFrame, threshold: float) -> DataFrame:
-    """Index each set under its own size class, and let it probe the classes of its smaller matches.
+def _within_size(members: DataFrame, split: Callable[[DataFrame], DataFrame], block_size: int) -> DataFrame:
+    """Split the trigram blocks that are too large for a task, and cut those that still are into tiles."""
+    oversized = _oversized_blocks(members, block_size)
+    if oversized.isEmpty():
+        return members
+    fitting, crowds = (attach(members, oversized, ["block"], how, row_count="crowd") for how in ("anti", "semi"))
+    parts = split(crowds)
+    marked = attach(parts, _oversized_blocks(parts, block_size), ["block"], row_count="crowd")
+    return fitting.unionByName(_tiled(marked))
 
-    ``slack`` is the number of its tokens that a match may lack.
-    """
-    size, probe = F.col("size"), F.col("probe")
-    least_share = F.when(probe, threshold).otherwise(2 * threshold / (1 + threshold))
-    least_overlap = F.greatest(F.ceil(size * least_share - _ROUNDING_SLACK), F.lit(1)).cast("int")
-    classes = F.sequence(_size_class(F.when(probe, least_overlap).otherwise(size)), _size_class(size))
-    return (
-        sets.withColumn("probe", F.explode(F.lit([False, True])))
-        .withColumn("block", F.explode(classes))
-        .withColumn("slack", size - least_overlap)
-    )
 
+def _oversized_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Each ``block`` whose estimated ``crowd`` is too large, with the ``rows`` and ``columns`` of tiles it needs."""
+    share = min(_COUNTED_PER_BLOCK / block_size, 1)
+    crowd, indexed = F.count("*") / share, F.greatest(F.count_if("indexed"), F.lit(1)) / share
+    tiles = F.ceil(indexed / block_size).alias("rows"), F.ceil(crowd / block_size).alias("columns")
+    counted = _census(members.withColumnRenamed("text", "id"), share).groupBy("block").agg(crowd.alias("crowd"), *tiles)
+    return materialize(counted.where(F.col("columns") > 1))
 
-def _size_class(size: Column) -> Column:
-    return F.length(F.bin(size))
 
+def _tiled(members: DataFrame) -> DataFrame:
+    """Send each member down one column of tiles, and if it is indexed also along one row, so that all still meet."""
 
-def _split_by_next_token(members: DataFrame) -> DataFrame:
-    """Add each possible next shared token to the block. The place after the last means "no more"."""
-    skipped, slack, left = F.col("skipped"), F.col("slack"), F.size("tokens")
-    return (
-        members.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.least(slack, left))))
-        .withColumns(
-            {
-                "block": F.xxhash64("block", F.get("tokens", skipped)),
-                "tokens": F.slice("tokens", skipped + 2, left),
-                "slack": slack - skipped,
-                "fan_out": F.when(skipped < left, slack - skipped + 1).otherwise(0),
-            }
-        )
-        .drop("skipped")
-    )
+    def line(own: str, across: str, indexed: bool) -> Column:
+        def tile(place: Column) -> Column:
+            at = {own: F.pmod(F.xxhash64("text"), F.col(own)), across: place}
+            block = F.xxhash64("block", at["rows"], at["columns"])
+            return F.struct(block.alias("block"), F.lit(indexed).alias("indexed"))
 
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(across) - 1), tile)
 
-def _without_majority_tokens(members: DataFrame) -> DataFrame:
-    """The members without the tokens that most of a sample of their block has. All of it lose the same ones."""
-    # Each member also counts once under the null token, which gives its block's size.
-    token = F.explode(F.array_append("tokens", F.lit(None).cast("long"))).alias("token")
-    tokens = _census(members, _MOST_COUNTED).select("block", token)
-    size = F.max("count").over(Window.partitionBy("block"))
-    counts = tokens.groupBy("block", "token").count().withColumn("all", size)
-    majority = counts.where(F.col("count") * 2 > F.col("all")).dropna()
-    common = materialize(majority.groupBy("block", "all").agg(F.collect_list("token").alias("common")))
-    marked = attach(members, common, ["block"], row_count="all")
-    return marked.withColumn("tokens", F.coalesce(F.array_except("tokens", "common"), "tokens")).drop("all", "common")
+    down, along = line("columns", "rows", False), line("rows", "columns", True)
+    whole = F.array(F.struct("block", "indexed"))
+    tiles = F.when(F.isnull("crowd"), whole).when(F.col("indexed"), F.concat(down, along)).otherwise(down)
+    return members.select("text", "passed", "skipped", F.inline(tiles))

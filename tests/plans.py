@@ -13,3 +13,19 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run the plan, and count the rows that all its shuffles write."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
