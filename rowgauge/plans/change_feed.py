@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rowgauge.functions.fields import Fields, column
 from rowgauge.functions.text import is_blank, strip
 from rowgauge.plans.batches import batch_ranges
-from rowgauge.scale.joins import attach
+from rowgauge.scale.joins import without_keys
 from rowgauge.scale.ordering import continue_numbering, first_per_group
-from rowgauge.scale.scratch import materialize
+from rowgauge.scale.scratch import materialize, spill
 from rowgauge.sources.keyed_tables import KeyedLog
 from rowgauge.sources.output import Commit, OutputFolder
 
@@ -64,7 +64,7 @@ class MergedTable:
 
         if not self._output.has(CHANGES):
             return shown(base, "table", "row_id")
-        alive = _latest(self._output.read(CHANGES)).where(~F.col("is_deleted"))
+        alive = self._latest_changes().where(~F.col("is_deleted"))
         return shown(self._untouched(), "table", "row_id").unionByName(shown(alive, "update", "update_id"))
 
     def snapshot(self) -> DataFrame:
@@ -92,9 +92,18 @@ class MergedTable:
             strays = strays.join(self._set_aside.lookup(strays.select("update_id")), "update_id", "left_anti")
         self._set_aside.add(commit, commit.append(QUARANTINE, strays).result().select("update_id"))
 
+    def _latest_changes(self) -> DataFrame:
+        changes = self._output.read(CHANGES)
+        return changes if self._has_one_change_per_id() else _latest(changes)
+
+    def _has_one_change_per_id(self) -> bool:
+        """A lone piece is a single batch or a compaction, as older pieces are only merged beside a new one."""
+        return len(self._output.pieces(CHANGES)) == 1
+
     def _untouched(self) -> DataFrame:
-        changed = materialize(self._output.read(CHANGES).select("_id").distinct())
-        return attach(self._with_id(self._output.read(BASE)), changed, ["_id"], "left_anti").drop("_id")
+        ids = self._output.read(CHANGES).select("_id")
+        changed = ids if self._has_one_change_per_id() else spill(ids.distinct())
+        return without_keys(self._with_id(self._output.read(BASE)), changed).drop("_id")
 
     def _with_id(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_id", strip(column(self._id_field)))

@@ -33,7 +33,13 @@ PARQUET, CSV, JSON = "parquet", "csv", "json"
 MERGED_TOGETHER = 8
 _MERGED_FILE_BYTES = 2**26
 
-_WRITERS = {PARQUET: lambda df, path: df.write.parquet(path), CSV: write_csv, JSON: write_json}
+
+def _write_parquet(df: DataFrame, path: str) -> None:
+    """Published tables are kept, so unless the session names a codec they get one that packs tighter than Snappy."""
+    df.write.parquet(path, compression=df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
+_WRITERS = {PARQUET: _write_parquet, CSV: write_csv, JSON: write_json}
 
 # Writes rows to folders whose paths begin with the one given, and returns each path with notes on its layout.
 Store = Callable[[DataFrame, str], dict[str, dict]]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from rowgauge.operators import cleaning, review
+from rowgauge.plans.change_feed import MergedTable
 from tests.comparing import assert_same_rows
 from tests.plans import shuffled_rows
-from tests.rows import NEW_YEAR, deals, table, values_of
+from tests.rows import NEW_YEAR, deals, table, update, values_of
 
 _COMPANIES = [*(f"Firm {number}" for number in range(2_700)), *(f" FIRM {number}" for number in range(298)), None, " "]
 
@@ -29,3 +30,14 @@ def test_fixes_shuffle_little_more_than_their_rows(spark, stored):
     fixed = review.apply_fixes(stored, fixes)
     assert shuffled_rows(fixed) < 600
     assert values_of(fixed, "row_id", "city") == [(row, "Fixed" if row <= 200 else "City") for row in range(1, 3_001)]
+
+
+def test_reading_a_merged_table_shuffles_little_more_than_the_replaced_rows(spark, stored, output):
+    merged = MergedTable(output, "deal_id")
+    merged.start(stored)
+    merged.apply(table(spark, "deal_updates", [update(n, n, deal_id=f"D-{n % 200 + 1}") for n in range(400)]))
+    current = merged.read()
+    assert shuffled_rows(current) < 600
+    expected = [("table", row) for row in range(201, 3_001)] + [("update", n) for n in range(200, 400)]
+    assert values_of(current, "origin", "origin_id") == expected
+    assert all(path.endswith(".zstd.parquet") for path in output.read("base").inputFiles())
