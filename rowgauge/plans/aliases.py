@@ -13,7 +13,7 @@ from rowgauge.operators.categories import suggest_aliases
 from rowgauge.operators.reports import compare_scorecards, report_scorecard
 from rowgauge.plans import audit
 from rowgauge.rules import RuleSet, TableLookup
-from rowgauge.scale.joins import attach
+from rowgauge.scale.joins import attach, attach_sparse
 from rowgauge.scale.scratch import materialize
 from rowgauge.sources.output import CSV, OutputFolder
 
@@ -56,6 +56,7 @@ def _changed_cells(df: DataFrame, rules: RuleSet, adopted: DataFrame, before: Da
     cells = attach(typed.withColumnRenamed("value", "spelling"), adopted, ["field", "spelling"], "left_semi")
     value = F.map_from_arrays(F.lit(names), F.array(*map(column, names)))[F.col("field")]
     for name, saved in {"old_value": before, "new_value": after}.items():
-        found = attach(saved.select(*rules.position, *names), materialize(cells), rules.position, "inner", skewed=False)
+        categories = saved.select(*rules.position, *names)
+        found = attach_sparse(categories, materialize(cells), rules.position, "inner", skewed=False)
         cells = found.select(*cells.columns, value.alias(name))
     return cells.where(~F.equal_null("old_value", "new_value"))

@@ -18,6 +18,7 @@ from rowgauge.presets import event_rules
 from rowgauge.queries.data import ALIASES, ALLOWED, read_deals, read_rules
 from rowgauge.rules import InlineLookup, TableLookup
 from tests.comparing import assert_same_rows
+from tests.plans import plan_of, shuffled_rows
 from tests.rows import deals, table, values_of
 
 _DIRTY_DEAL = st.fixed_dictionaries(
@@ -162,3 +163,22 @@ def test_merging_fills_gaps_from_the_earliest_copy_that_can(spark, rules):
     merged = duplicates.merge_duplicates(rows, rules)
     found = values_of(merged, "row_id", "city", "state", "notes", "records", "fields_filled")
     assert found == [(1, "C", "B", "kept", 3, 2)]
+
+
+def test_the_log_joins_many_aliases_to_distinct_values_only(spark, rules, as_if_large):
+    spellings = [" hc", "Healthcare", "odd one", " ", None]
+    rows = deals(spark, *({"industry": spelling, "source": "referral"} for spelling in spellings * 400))
+    joined = replace(rules, aliases=TableLookup(rules.aliases.table(spark), max_inline=0))
+    log = audit_trail.input_log(rows, joined)
+    assert shuffled_rows(log) < 500
+    assert_same_rows(log.collect(), audit_trail.input_log(rows, rules).collect())
+
+
+def test_usual_values_are_put_in_title_case_once_and_like_any_others(spark):
+    texts = ["o'vel b2b-labs", "R&D  and_more", "3RD party", "ǆungla ßtraße"]
+    rows, none = table(spark, "kind string", zip([*texts, " r&d  AND_more ", "other", " ", None])), InlineLookup({})
+    usual = InlineLookup.of_keys({"kind": texts})
+    prepared = cleaning.standardize(rows, none, ["kind"], usual)
+    assert_same_rows(prepared.collect(), cleaning.standardize(rows, none, ["kind"]).collect())
+    unread = spark.range(1).selectExpr("string(id) AS kind")
+    assert "O'Vel B2B-Labs" in plan_of(cleaning.standardize(unread, none, ["kind"], usual))
