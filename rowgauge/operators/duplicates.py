@@ -15,7 +15,7 @@ from rowgauge.functions.fields import Fields, as_rows, column
 from rowgauge.functions.numbers import count_true
 from rowgauge.functions.text import strip
 from rowgauge.rules import RuleSet
-from rowgauge.scale.joins import attach, hash_of, sift
+from rowgauge.scale.joins import attach, attach_sparse, hash_of, sift
 from rowgauge.scale.ordering import SLICE, first_overall, first_per_group, in_slices, with_running_total
 from rowgauge.scale.scratch import materialize
 
@@ -197,7 +197,7 @@ def list_groups_in_pages(
 
 def _with_groups(df: DataFrame, rules: RuleSet, how: str) -> DataFrame:
     repeated = materialize(repeated_keys(df, rules))
-    return attach(with_key(df, rules), repeated, rules.duplicate_key.names, how, row_count="group_size")
+    return attach_sparse(with_key(df, rules), repeated, rules.duplicate_key.names, how, row_count="group_size")
 
 
 def _joined_ids(id_field: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rowgauge.operators import cleaning, review
+from rowgauge.operators import cleaning, duplicates, review
 from rowgauge.plans.change_feed import MergedTable
 from tests.comparing import assert_same_rows
 from tests.plans import shuffled_rows
@@ -41,3 +41,11 @@ def test_reading_a_merged_table_shuffles_little_more_than_the_replaced_rows(spar
     expected = [("table", row) for row in range(201, 3_001)] + [("update", n) for n in range(200, 400)]
     assert values_of(current, "origin", "origin_id") == expected
     assert all(path.endswith(".zstd.parquet") for path in output.read("base").inputFiles())
+
+
+def test_listing_duplicates_shuffles_little_more_than_them(stored, rules):
+    listed = duplicates.duplicate_rows(stored, rules)
+    assert shuffled_rows(listed) < 1_100
+    assert values_of(listed, "row_id", "group_size") == [(row, 2) for row in [*range(1, 299), *range(2_701, 3_001)]]
+    later = duplicates.flag_duplicates(stored, rules).where("is_duplicate")
+    assert values_of(later, "row_id") == [*range(2_701, 2_999), 3_000]
