@@ -15,8 +15,8 @@ from rowgauge.functions.numbers import count_true
 from rowgauge.functions.text import strip, strip_to_null
 from rowgauge.learning.splits import TEST, TRAIN, in_split, split_by_day
 from rowgauge.presets.deals import AMOUNT_FIELDS, DATE_FIELDS, DEAL_FIELDS
-from rowgauge.scale.joins import attach
-from rowgauge.scale.scratch import materialize
+from rowgauge.scale.joins import attach, hash_of, sift
+from rowgauge.scale.scratch import spill
 from rowgauge.sources.output import JSON, OutputFolder
 
 # The gap between two dates, and the relative gap between two amounts, at which closeness falls to 1/e.
@@ -40,7 +40,7 @@ def score_pairs(deals: DataFrame, pairs: DataFrame, test_from: date) -> DataFram
     field says. Its features are the same whichever row comes first. Until both verdicts have been
     seen, the share of agreeing fields stands in for it.
     """
-    compared = materialize(_compare(deals, pairs, test_from)).withColumn("features", array_to_vector("features"))
+    compared = spill(_compare(deals, pairs, test_from)).withColumn("features", array_to_vector("features"))
     train = compared.where(in_split(TRAIN)).withColumn("label", F.col("is_match").cast("double"))
     probability = F.col("agreement")
     if train.agg(F.min("label") < F.max("label")).first()[0]:
@@ -71,8 +71,9 @@ def _compare(deals: DataFrame, pairs: DataFrame, test_from: date) -> DataFrame:
         split_by_day(is_labelled, F.col("reviewed_at").cast("date"), test_from),
         F.explode(F.array("left_row_id", "right_row_id")).alias("row_id"),
     )
-    involved = attach(deals, materialize(sides.select("row_id").distinct()), ["row_id"], "left_semi", skewed=False)
-    records = materialize(involved.select("row_id", _comparable(Fields(deals)).alias("record")))
+    # Deals are sifted and reduced where they lie. The few that pass without being in a pair drop out in the join.
+    _, involved = sift(deals, ["row_id"], sides.select(hash_of(deals, ["row_id"])))
+    records = spill(involved.select("row_id", _comparable(Fields(deals)).alias("record")))
     both = (
         attach(sides, records, ["row_id"], "inner")
         .groupBy("pair_id", "split", "is_match")
