@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowgauge.functions.text import strip
+from rowgauge.functions.text import WHITE_SPACE
 
 # The parts of a layout's name, in ISO order, and the digits that each stands for.
 _PARTS = {"YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{1,2}", "DD": "[0-9]{1,2}"}
+_PADDING = f"[{WHITE_SPACE}]*+"
 _LAYOUT_NAME = re.compile(r"([A-Z]+)([-/. ])([A-Z]+)\2([A-Z]+)")
 
 
@@ -26,22 +27,28 @@ class DateLayout:
         if not named or set(named.group(1, 3, 4)) != _PARTS.keys():
             raise ValueError(f"{self.name!r} is no date layout: join YYYY, MM and DD by '-', '/', '.' or a space")
 
-    def read(self, text: Column) -> Column:
-        """The real day that the whole text names in this layout; null for any other text."""
+    def read(self, text: Column, *, padded: bool = False) -> Column:
+        """The real day that the whole text, if ``padded`` less its white space, names in this layout; else null."""
         first, separator, *others = _LAYOUT_NAME.fullmatch(self.name).groups()
         order = [first, *others]
-        shape = r"\A" + f"[{separator}]".join(f"({_PARTS[part]})" for part in order) + r"\z"
-        reordered = F.regexp_replace(text, shape, "-".join(f"${order.index(part) + 1}" for part in _PARTS))
+        shape = f"[{separator}]".join(f"({_PARTS[part]})" for part in order)
+        # Once the shape is known, cutting at the separators costs less than a second regular expression.
+        cut = (F.substring_index(text, separator, order.index(part) + 1) for part in _PARTS)
+        reordered = F.concat_ws("-", *(F.substring_index(start, separator, -1) for start in cut))
         # A bare cast would also accept padding, a lone year and a trailing time.
-        return F.when(text.rlike(shape), (text if self == ISO else reordered).try_cast("date"))
+        iso = F.when(text.rlike(rf"\A{shape}\z"), text if self == ISO else reordered)
+        if padded:
+            loose, groups = rf"\A{_PADDING}{shape}{_PADDING}\z", (f"${order.index(part) + 1}" for part in _PARTS)
+            iso = iso.when(text.rlike(loose), F.regexp_replace(text, loose, "-".join(groups)))
+        return iso.try_cast("date")
 
     def read_or_iso(self, text: Column) -> Column:
         """The day that the stripped text names in this layout, or else the one that it names as it stands in ISO."""
-        return ISO.read(text) if self == ISO else F.coalesce(self.read(strip(text)), ISO.read(text))
+        return ISO.read(text) if self == ISO else F.coalesce(self.read(text, padded=True), ISO.read(text))
 
     def to_iso(self, text: Column) -> Column:
         """The text as YYYY-MM-DD if this layout reads it once stripped; else, and under ISO itself, unchanged."""
-        return text if self == ISO else F.coalesce(self.read(strip(text)).cast("string"), text)
+        return text if self == ISO else F.coalesce(self.read(text, padded=True).cast("string"), text)
 
 
 ISO, MONTH_FIRST, DAY_FIRST = USUAL_LAYOUTS = tuple(map(DateLayout, ["YYYY-MM-DD", "MM/DD/YYYY", "DD/MM/YYYY"]))

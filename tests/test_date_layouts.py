@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowgauge.cli import main
 from rowgauge.functions.dates import DAY_FIRST, ISO, MONTH_FIRST, USUAL_LAYOUTS, DateLayout, date_layout
+from rowgauge.functions.text import WHITE_SPACE
 from rowgauge.operators.audit_trail import change_history
 from rowgauge.operators.cleaning import remediate
 from rowgauge.operators.date_layouts import find_layouts, with_iso_dates
@@ -22,6 +23,7 @@ from rowgauge.plans.sql_checks import DealChecks
 from rowgauge.presets.deals import DATE_FIELDS
 from rowgauge.queries.data import AUDIT_DATE
 from rowgauge.scale.scratch import materialize
+from tests.plans import plan_of
 from tests.published import csv_at, json_at
 from tests.rows import csv_of, deals, evaluate, table, values_of, write_files
 
@@ -50,6 +52,14 @@ def test_a_layout_reads_real_days_in_its_own_shape_and_nothing_else(spark, layou
     assert evaluate(spark, layout.read(F.col("x")), texts) == [plain_day(text, layout) for text in texts]
 
 
+def test_padded_dates_are_read_without_trimming_every_text(spark):
+    day = MONTH_FIRST.read_or_iso(F.col("x"))
+    readable = ["03/05/2024", "2024-03-05", *(f"{space}3/5/2024{space} " for space in WHITE_SPACE)]
+    unreadable = [" 2024-03-05", "\u200b3/5/2024", "3/ 5/2024", " 2/30/2024", " 1/1/0000", "", None]
+    assert evaluate(spark, day, readable + unreadable) == [date(2024, 3, 5)] * len(readable) + [None] * len(unreadable)
+    assert "trim" not in plan_of(spark.range(1).selectExpr("string(id) AS x").select(day))
+
+
 def test_layouts_are_named_as_people_write_them():
     assert list(map(date_layout, ["iso", "mm/dd/yyyy", "day/month/year"])) == [ISO, MONTH_FIRST, DAY_FIRST]
     for name in ["", "MM/DD/YY", "MM/MM/YYYY", "DD/MM-YYYY"]:
