@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowgauge.scale.background import Background
+from rowgauge.session import TUNING, lent_settings
 from rowgauge.sources.catalog import ensure_database, point_views
 from rowgauge.sources.csv_files import read_csv, write_csv
 from rowgauge.sources.json_files import write_json
@@ -84,8 +85,11 @@ class OutputFolder:
 
     @contextmanager
     def commit(self, tag: str = "") -> Iterator[Commit]:
-        """Publish the tables written in the block together, if the block and all writes succeed."""
-        with Background(self.spark) as background:
+        """Publish the tables written in the block together, if the block and all writes succeed.
+
+        The block runs with those of the :data:`~rowgauge.session.TUNING` settings that the session has left unset.
+        """
+        with lent_settings(self.spark, TUNING), Background(self.spark) as background:
             commit = Commit(self, background, tag)
             yield commit
         with self._lock:
